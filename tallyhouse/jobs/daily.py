@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, total
 from tallyhouse.jobs.bronze import ingest
-from tallyhouse.jobs.gold import refresh_gold
+from tallyhouse.jobs.gold import refresh_gold, refuse_past_day
 from tallyhouse.jobs.silver import Routing, refresh_silver
 from tallyhouse.operators.joins import union_all
 from tallyhouse.reports.dashboards import DASHBOARDS
 from tallyhouse.settings import Settings
 from tallyhouse.sources.landing import Landing
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.tables import SNAPSHOT_DATE, StoredTables, last_run_date
+from tallyhouse.tables import SNAPSHOT_DATE, StoredTables
 
 
 def run_day(landing: Landing, warehouse: Warehouse, database: str | None, settings: Settings) -> list[Routing]:
     """Ingest, validate, load the star schema and take the snapshots of ``settings.today``.
 
     The run can be stopped anywhere and started again, in any session, and repeating the newest day
-    changes nothing. An earlier day is refused: its snapshots would be rewritten with later knowledge.
+    changes nothing. An earlier day is refused.
 
     Args:
         database: If given, the tables and dashboards are made queryable afterwards; see :func:`serve`.
@@ -29,9 +29,7 @@ def run_day(landing: Landing, warehouse: Warehouse, database: str | None, settin
     Returns:
         Where the rows of each Silver entity went.
     """
-    newest = last_run_date(warehouse)
-    if newest and settings.today < newest:
-        raise ValueError(f"Cannot run {settings.today}: the warehouse already holds {newest}")
+    refuse_past_day(warehouse, settings.today)
     ingest(landing, warehouse, settings)
     routing = refresh_silver(StoredTables(warehouse, settings), warehouse)
     refresh_gold(warehouse, settings)

@@ -16,7 +16,7 @@ from tallyhouse.plans.dimensions import DIMENSIONS, Dimension, calendar
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import Settings
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.tables import FACTS, SNAPSHOT_DATE, SNAPSHOTS, StoredTables
+from tallyhouse.tables import FACTS, SNAPSHOT_DATE, SNAPSHOTS, StoredTables, last_run_date
 
 # Each Gold table and the column whose sum serves as its control total.
 CONTROL_COLUMNS = {
@@ -40,6 +40,7 @@ def refresh_gold(warehouse: Warehouse, settings: Settings) -> None:
     Each stage reads what the one before it stored. Facts thus resolve against the merged dimensions,
     which still hold the records that have since left the source or turned invalid.
     """
+    refuse_past_day(warehouse, settings.today)
     spark, stored = warehouse.spark, StoredTables(warehouse, settings)
 
     def merge(dimension: Dimension) -> None:
@@ -62,6 +63,13 @@ def refresh_gold(warehouse: Warehouse, settings: Settings) -> None:
     side_by_side(spark, [partial(snapshot, table) for table in SNAPSHOTS])
 
 
+def refuse_past_day(warehouse: Warehouse, day: date) -> None:
+    """Fail if a later day was run already, since this day's snapshots would be rewritten with later knowledge."""
+    newest = last_run_date(warehouse)
+    if newest and day < newest:
+        raise ValueError(f"Cannot run {day}: the warehouse already holds {newest}")
+
+
 def merge_dimension(dimension: Dimension, rows: DataFrame, warehouse: Warehouse, settings: Settings) -> None:
     """Upsert rows in dimension form: matches are overwritten, new ones added and none deleted."""
     warehouse.upsert(dimension.table, rows.withColumn("_loaded_at", F.lit(settings.started_at)), [dimension.key])

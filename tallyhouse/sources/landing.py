@@ -40,9 +40,17 @@ class Landing:
     stream_options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def under(cls, root: str, bundled: bool = False) -> Landing:
+    def under(cls, root: str, bundled: bool = False, **stream_options: str) -> Landing:
         """The usual layout below one folder."""
-        return cls(f"{root}/rdbms", f"{root}/timetracking", f"{root}/documents_raw", bundled)
+        return cls(f"{root}/rdbms", f"{root}/timetracking", f"{root}/documents_raw", bundled, stream_options)
+
+    def stream_time_exports(self, spark: SparkSession) -> DataFrame:
+        """The time exports as a stream."""
+        return stream_time_exports(spark, self.time_exports, self.bundled, **self.stream_options)
+
+    def stream_sidecars(self, spark: SparkSession) -> DataFrame:
+        """The sidecars as a stream."""
+        return stream_sidecars(spark, self.sidecars, self.bundled, **self.stream_options)
 
 
 TIME_EXPORT_BUNDLE = schemas.ddl({"source_file": "string", "landed_at": "timestamp_ntz", **schemas.TIME_EXPORT})

@@ -7,6 +7,8 @@ differs from run to run. Hours and money are therefore added as decimals and bec
 from __future__ import annotations
 
 import math
+from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,14 +25,26 @@ def exact(value: Column | str) -> Column:
     return _column(value).cast(EXACT)
 
 
-def exact_sum(value: Column | str) -> Column:
-    """Aggregate: the decimal sum of the values, null without any."""
-    return F.sum(exact(value))
+@cache
+def exact_sum(column: str) -> Column:
+    """Aggregate: the sum of a column of doubles as a decimal of six places, null without values.
 
+    Whole units and millionths are added apart, as integers, and only the two totals become decimals. That
+    spares a decimal conversion per row, and is exact for totals of up to 2^53 units.
+    """
+    units = F.rint(column)
+    millionths = F.rint((F.col(column) - units) * 1e6).try_cast("bigint")
+    return F.sum(units).cast("decimal(31,0)") + F.sum(millionths).cast("decimal(19,0)") * Decimal("0.000001")
 
-def total(value: Column | str) -> Column:
-    """Aggregate: the exact sum as a double, 0 without values."""
-    return or_zero(exact_sum(value).cast("double"))
+
+def total(column: str) -> Column:
+    """Aggregate: the :func:`exact_sum` as a double, 0 without values."""
+    return or_zero(exact_sum(column).cast("double"))
+
+
+def grand_total(subtotal: Column | str) -> Column:
+    """Aggregate: like :func:`total`, for values that are decimals already."""
+    return or_zero(F.sum(subtotal).cast("double"))
 
 
 def rounded(value: Column | str, places: int) -> Column:

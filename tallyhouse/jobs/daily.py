@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero, total
 from tallyhouse.jobs.bronze import ingest
 from tallyhouse.jobs.gold import refresh_gold, refuse_past_day
+from tallyhouse.jobs.live import apply_dimensions
 from tallyhouse.jobs.silver import Routing, refresh_silver
 from tallyhouse.operators.joins import union_all
 from tallyhouse.reports.dashboards import DASHBOARDS
@@ -33,6 +34,7 @@ def run_day(landing: Landing, warehouse: Warehouse, database: str | None, settin
     ingest(landing, warehouse, settings)
     routing = refresh_silver(StoredTables(warehouse, settings), warehouse)
     refresh_gold(warehouse, settings)
+    apply_dimensions(warehouse, settings)
     if database:
         serve(warehouse, database)
     return routing

@@ -56,11 +56,14 @@ def refresh_gold(warehouse: Warehouse, settings: Settings) -> None:
     def snapshot(table: str) -> None:
         write_snapshot(table, stored[SNAPSHOTS[table]], settings.today, warehouse)
 
+    def finish_projects() -> None:
+        replace_mart("agg_project_overview", _project_mart(stored), warehouse, settings)
+        snapshot("fact_project_snapshot")
+
     side_by_side(spark, [replace_calendar, *(partial(merge, dimension) for dimension in DIMENSIONS)])
     side_by_side(spark, [partial(replace_resolved, fact) for fact in FACTS])
     replace_mart("agg_task_overview", _task_mart(stored), warehouse, settings)
-    replace_mart("agg_project_overview", _project_mart(stored), warehouse, settings)
-    side_by_side(spark, [partial(snapshot, table) for table in SNAPSHOTS])
+    side_by_side(spark, [finish_projects, partial(snapshot, "fact_task_snapshot")])
 
 
 def refuse_past_day(warehouse: Warehouse, day: date) -> None:

@@ -19,11 +19,22 @@ def catch_up(landing: Landing, warehouse: Warehouse, settings: Settings) -> None
 
     Totals and alerts use the dimensions that the last daily run stored.
     """
-    spark, stored = warehouse.spark, StoredTables(warehouse, settings)
-    entries = LiveEntries(warehouse, settings, [weekly_labor_view(stored), overrun_alert_view(stored)])
+    spark = warehouse.spark
     steps = [
-        partial(entries.catch_up, landing.stream_time_exports(spark)),
+        partial(_live_entries(warehouse, settings).catch_up, landing.stream_time_exports(spark)),
         partial(monitor_ingest, landing.stream_time_exports(spark), warehouse),
         partial(route_sidecars, landing.stream_sidecars(spark), warehouse, settings),
     ]
     side_by_side(spark, steps)
+
+
+def apply_dimensions(warehouse: Warehouse, settings: Settings) -> None:
+    """Carry new rates, projects and estimates into the live totals and alerts, if the warehouse keeps any."""
+    entries = _live_entries(warehouse, settings)
+    kept = [view for view in entries.views if warehouse.exists(view.table)]
+    side_by_side(warehouse.spark, [partial(entries.recompute, view) for view in kept])
+
+
+def _live_entries(warehouse: Warehouse, settings: Settings) -> LiveEntries:
+    stored = StoredTables(warehouse, settings)
+    return LiveEntries(warehouse, settings, [weekly_labor_view(stored), overrun_alert_view(stored)])

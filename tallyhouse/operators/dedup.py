@@ -11,49 +11,48 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None, bulky: Sequence[str] = ()
 ) -> DataFrame:
     """Keep the greatest row of each key by ``order``, nulls lowest; null keys count as one key.
 
     The other columns break ties, so the result never depends on input order. This is an aggregate
     rather than a ranking window: the copies of a hot key are reduced in every task before the shuffle.
+    Rows are shuffled as a whole, so all branches of a plan that read the result share that shuffle.
 
     Args:
         count_as: Name of an extra column that counts the key's rows.
+        bulky: Columns that are shuffled only if the plan uses them. They break no ties.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    counts = [F.count("*").alias(count_as)] if count_as else []
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"), *counts)
-    return latest.select(*keys, "_latest.*", *([count_as] if count_as else []))
+    others = [name for name in rows.columns if name not in (*keys, *order, *bulky)]
+    extras = {name: F.max_by(name, F.struct(*order)) for name in bulky} | ({count_as: F.count("*")} if count_as else {})
+    latest = rows.groupBy(*keys).agg(
+        F.max(F.struct(*order, *others)).alias("_latest"), *(value.alias(name) for name, value in extras.items())
+    )
+    return latest.select(*keys, "_latest.*", *extras)
 
 
 def latest_on_each_day(
-    rows: DataFrame, key: str, order: Sequence[str], known_from: str, days: Sequence[date], day_column: str
+    arrivals: DataFrame, key: str, order: Sequence[str], known_from: str, days: Sequence[date], day_column: str
 ) -> DataFrame:
     """What :func:`latest_per_key` would have given on each of ``days``, in a single pass over the rows.
 
-    Copies are first reduced to one per key and day of arrival, so the window that follows holds at
-    most ``len(days)`` rows. Rows are repeated per day only after the last shuffle.
+    Rows are repeated per day only after the shuffle.
 
     Args:
+        arrivals: One row per key and ``known_from``, so that no key has more rows than there are days.
         known_from: Column with the row's :func:`first_day_number`; rows without one are never known.
         days: Ascending dates.
         day_column: Name of the result's date column.
     """
-    others = [name for name in rows.columns if name not in (key, known_from, *order)]
-    arrivals = (
-        rows.where(F.col(known_from).isNotNull())
-        .groupBy(key, known_from)
-        .agg(F.max(F.struct(*order, *others)).alias("_latest"))
-    )
+    others = [name for name in arrivals.columns if name not in (key, known_from, *order)]
     by_arrival = Window.partitionBy(key).orderBy(known_from)
-    reigns = arrivals.select(
+    reigns = arrivals.where(F.col(known_from).isNotNull()).select(
         key,
-        known_from,
-        F.max("_latest").over(by_arrival.rowsBetween(Window.unboundedPreceding, 0)).alias("_latest"),
+        F.max(F.struct(*order, *others)).over(by_arrival.rowsBetween(Window.unboundedPreceding, 0)).alias("_latest"),
+        F.col(known_from).alias("_from"),
         F.lead(known_from, default=len(days) + 1).over(by_arrival).alias("_until"),
     )
-    reigning_days = F.slice(_array_of(days, "date"), F.col(known_from), F.col("_until") - F.col(known_from))
+    reigning_days = F.slice(_array_of(days, "date"), F.col("_from"), F.col("_until") - F.col("_from"))
     return reigns.select(key, "_latest.*", F.explode(reigning_days).alias(day_column))
 
 

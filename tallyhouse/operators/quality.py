@@ -26,8 +26,8 @@ class Rule:
     message: str
 
 
-def judge(rows: DataFrame, rules: Sequence[Rule], quarantine_undecided: bool = False) -> DataFrame:
-    """Add ``outcome`` and ``issue_reason``.
+def verdict(rules: Sequence[Rule], quarantine_undecided: bool = False) -> dict[str, Column]:
+    """The columns ``outcome`` and ``issue_reason``, which make a row a judged one.
 
     A row passes if all rules are true and is quarantined if any is false, with the messages of all
     false rules in their order. Otherwise a null has left it undecided and it is dropped, or quarantined
@@ -39,7 +39,7 @@ def judge(rows: DataFrame, rules: Sequence[Rule], quarantine_undecided: bool = F
         reason = reason.when(valid.isNull(), UNDECIDED_REASON)
     undecided = QUARANTINED if quarantine_undecided else DROPPED
     outcome = F.when(valid, PASSED).when(~valid, QUARANTINED).otherwise(undecided)
-    return rows.withColumns({"outcome": outcome, "issue_reason": reason})
+    return {"outcome": outcome, "issue_reason": reason}
 
 
 def has_outcome(outcome: str) -> Column:

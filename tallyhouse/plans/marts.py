@@ -7,6 +7,7 @@ or project arrives as one row. A rollup's ``grain`` may name the surrogate key o
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,9 +135,13 @@ def task_overview(
     )
     rows = lookup(join_rollups(tasks, progress), project_names, ["project_id", *by])
     rows = lookup(rows, assignees, ["assigned_user_id", *by])
+    return rows.withColumns(_task_figures()).select(*TASK_MART_COLUMNS, *by)
 
+
+@cache
+def _task_figures() -> dict[str, Column]:
     hours, done_pct, estimate = or_zero("actual_hours_logged"), or_zero("latest_progress_pct"), F.col("estimated_hours")
-    figures = {
+    return {
         "project_id": F.col("_known_project"),
         "task_status": F.col("status"),
         "actual_hours_logged": hours,
@@ -145,7 +150,6 @@ def task_overview(
         "hours_per_progress_pct": rounded(F.coalesce(ratio(hours, done_pct), hours), 2),
         "execution_health": execution_health(F.col("status"), hours, estimate, done_pct),
     }
-    return rows.withColumns(figures).select(*TASK_MART_COLUMNS, *by)
 
 
 def project_overview(
@@ -171,8 +175,14 @@ def project_overview(
         project_task_counts(task_mart, ["project_id", *by]),
     ]
     totals = {name: or_zero(name) for rollup in rollups for name in rollup.columns if name not in projects.columns}
+    rows = join_rollups(projects, *rollups).withColumns(totals)
+    return rows.withColumns(_project_figures()).select(*PROJECT_MART_COLUMNS, *by)
+
+
+@cache
+def _project_figures() -> dict[str, Column]:
     cost = F.col("labor_cost") + F.col("non_labor_cost")
-    figures = {
+    return {
         "hours_variance": rounded(F.col("budget_hours") - F.col("actual_hours"), 2),
         "hours_burn_rate_pct": rounded(percent("actual_hours", "budget_hours"), 1),
         "total_actual_cost": rounded(cost, 2),
@@ -180,4 +190,3 @@ def project_overview(
         "cost_burn_rate_pct": rounded(percent(cost, "budget_amount"), 1),
         "task_completion_pct": rounded(percent("completed_tasks", "total_tasks"), 1),
     }
-    return join_rollups(projects, *rollups).withColumns(totals).withColumns(figures).select(*PROJECT_MART_COLUMNS, *by)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +41,11 @@ class Entity:
         columns: The Silver columns; the first is the record's id.
         precedence: The copy that is greatest by these cleaned columns survives.
         undecidable: The columns in which a null leaves a rule undecided.
-        clean: Gives one cleaned row per copy in a Bronze table, keeping the named further columns.
+        copies: Gives one raw row per copy of a record in a Bronze table.
+        fields: Gives the cleaned columns of such a row, by name.
         rules: Gives the rules, in the order of their messages, for the day that counts as today.
         details: Columns that Silver keeps for the reports although the star schema has no use for them.
+        free_text: Long columns that no rule and few reports need.
     """
 
     name: str
@@ -49,9 +53,11 @@ class Entity:
     columns: tuple[str, ...]
     precedence: tuple[str, ...]
     undecidable: tuple[str, ...]
-    clean: Callable[[DataFrame, Sequence[str]], DataFrame]
+    copies: Callable[[DataFrame], DataFrame]
+    fields: Callable[[], dict[str, Column]]
     rules: Callable[[Column], list[Rule]]
     details: tuple[str, ...] = ()
+    free_text: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -66,28 +72,45 @@ class Entity:
         """The entity's ``source_table`` in the quarantine."""
         return f"bronze_{self.name}"
 
+    def clean(self, bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """One cleaned row per copy of a record, with the Bronze columns ``keep``."""
+        return self.copies(bronze).select(*self._cleaned_columns, *keep)
+
+    def survivors(self, bronze: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The copy of each record that counts, with the number of its ``COPIES``."""
+        return latest_per_key(self.clean(bronze, by), [self.key, *by], self.precedence, COPIES, self.free_text)
+
     def judged(self, bronze: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
-        """The surviving copy of each record, with its ``outcome``, ``issue_reason`` and number of ``COPIES``."""
-        survivors = latest_per_key(self.clean(bronze, by), [self.key, *by], self.precedence, count_as=COPIES)
-        return self.judge(survivors, settings)
+        """The :meth:`survivors` with their ``outcome`` and ``issue_reason``."""
+        return self.judge(self.survivors(bronze, by), settings)
 
-    def judge(self, cleaned: DataFrame, settings: Settings, today: Column | None = None) -> DataFrame:
-        """Apply the rules to cleaned rows. ``today`` can give each row a day of its own."""
-        today = F.lit(settings.today) if today is None else today
-        return quality.judge(cleaned, self.rules(today), settings.quarantine_undecided)
+    def judge(self, cleaned: DataFrame, settings: Settings, today: str | None = None) -> DataFrame:
+        """Apply the rules to cleaned rows. ``today`` can name a column that gives each row a day of its own."""
+        return cleaned.withColumns(_verdict(self, today or settings.today, settings.quarantine_undecided))
 
     def passed(self, judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The Silver rows among the judged ones."""
-        return judged.where(quality.has_outcome(quality.PASSED)).select(*self.columns, *self.details, *by)
+        """The Silver rows among the judged ones, with their free text unless that was left behind."""
+        left_behind = set(self.free_text) - set(judged.columns)
+        columns = [name for name in (*self.columns, *self.details, *by) if name not in left_behind]
+        return judged.where(quality.has_outcome(quality.PASSED)).select(*columns)
 
     def rejects(self, judged: DataFrame, settings: Settings) -> DataFrame:
         """The quarantine rows among the judged ones."""
         return quality.quarantine_rows(judged, self.source_label, self.key, settings.started_at)
 
+    @cached_property
+    def _cleaned_columns(self) -> list[Column]:
+        return [value.alias(name) for name, value in self.fields().items()]
+
+
+@lru_cache
+def _verdict(entity: Entity, today: date | str, quarantine_undecided: bool) -> dict[str, Column]:
+    return quality.verdict(entity.rules(F.lit(today) if isinstance(today, date) else F.col(today)), quarantine_undecided)
 
-def optional_column(rows: DataFrame, name: str, fallback: Column) -> Column:
-    """The column, or ``fallback`` if the source does not send it at all. Nulls in a present column stay."""
-    return F.col(name) if name in rows.columns else fallback
+
+def with_default(rows: DataFrame, name: str, fallback: Column) -> DataFrame:
+    """Add the column from ``fallback`` if the source does not send it at all. Nulls in a present column stay."""
+    return rows if name in rows.columns else rows.withColumn(name, fallback)
 
 
 def is_invoice() -> Column:
@@ -95,24 +118,23 @@ def is_invoice() -> Column:
     return F.col("document_category") == INVOICE_CATEGORY
 
 
-def _trimmed(*names: str) -> list[Column]:
-    return [F.trim(name).alias(name) for name in names]
+def _each(cleaning: Callable[[str], Column], *names: str) -> dict[str, Column]:
+    return {name: cleaning(name) for name in names}
 
 
 def _present(name: str) -> Column:
     return F.col(name).isNotNull()
 
 
-def _clean_users(bronze: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return bronze.select(
-        F.col("user_id").try_cast("bigint").alias("user_id"),
-        F.initcap(F.trim("full_name")).alias("full_name"),
-        F.lower(F.trim("email")).alias("email"),
-        *_trimmed("department", "role"),
-        finite(optional_column(bronze, "hourly_rate", F.lit(DEFAULT_HOURLY_RATE))).alias("hourly_rate"),
-        F.col("is_active").try_cast("boolean").alias("is_active"),
-        *keep,
-    )
+def _user_fields() -> dict[str, Column]:
+    return {
+        "user_id": F.col("user_id").try_cast("bigint"),
+        "full_name": F.initcap(F.trim("full_name")),
+        "email": F.lower(F.trim("email")),
+        **_each(F.trim, "department", "role"),
+        "hourly_rate": finite("hourly_rate"),
+        "is_active": F.col("is_active").try_cast("boolean"),
+    }
 
 
 def _user_rules(today: Column) -> list[Rule]:
@@ -123,15 +145,12 @@ def _user_rules(today: Column) -> list[Rule]:
     ]
 
 
-def _clean_projects(bronze: DataFrame, keep: Sequence[str]) -> DataFrame:
-    hours = finite("budget_hours")
-    return bronze.select(
-        *_trimmed("project_id", "project_name", "status"),
-        *(parse_date(name).alias(name) for name in ("start_date", "due_date")),
-        hours.alias("budget_hours"),
-        finite(optional_column(bronze, "budget_amount", hours * DEFAULT_HOURLY_RATE)).alias("budget_amount"),
-        *keep,
-    )
+def _project_fields() -> dict[str, Column]:
+    return {
+        **_each(F.trim, "project_id", "project_name", "status"),
+        **_each(parse_date, "start_date", "due_date"),
+        **_each(finite, "budget_hours", "budget_amount"),
+    }
 
 
 def _project_rules(today: Column) -> list[Rule]:
@@ -143,13 +162,12 @@ def _project_rules(today: Column) -> list[Rule]:
     ]
 
 
-def _clean_tasks(bronze: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return bronze.select(
-        *_trimmed("task_id", "project_id", "task_name", "priority", "status"),
-        F.col("assigned_user_id").try_cast("bigint").alias("assigned_user_id"),
-        finite("estimated_hours").try_cast("int").alias("estimated_hours"),
-        *keep,
-    )
+def _task_fields() -> dict[str, Column]:
+    return {
+        **_each(F.trim, "task_id", "project_id", "task_name", "priority", "status"),
+        "assigned_user_id": F.col("assigned_user_id").try_cast("bigint"),
+        "estimated_hours": finite("estimated_hours").try_cast("int"),
+    }
 
 
 def _task_rules(today: Column) -> list[Rule]:
@@ -161,15 +179,19 @@ def _task_rules(today: Column) -> list[Rule]:
     ]
 
 
-def _clean_entries(bronze: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _entry_copies(bronze: DataFrame) -> DataFrame:
+    """The raw entries, each with the lineage columns of its file."""
     exports = bronze.withColumn("_extracted_at", parse_instant("extracted_at"))
-    return raw_entries(exports, ["_extracted_at", *keep]).select(
-        *_trimmed("entry_id", "project_id", "task_id", "activity_description"),
-        parse_date("date").alias("work_date"),
-        or_zero("progress_pct").alias("progress_pct"),
-        *("user_id", "hours_worked", "is_billable", "_extracted_at", "_source_file", "log_position"),
-        *keep,
-    )
+    return raw_entries(exports, [name for name in exports.columns if name.startswith("_") and name != "_source_file"])
+
+
+def _entry_fields() -> dict[str, Column]:
+    return {
+        **_each(F.trim, "entry_id", "project_id", "task_id", "activity_description"),
+        "work_date": parse_date("date"),
+        "progress_pct": or_zero("progress_pct"),
+        **_each(F.col, "user_id", "hours_worked", "is_billable", "_extracted_at", "_source_file", "log_position"),
+    }
 
 
 def _entry_rules(today: Column) -> list[Rule]:
@@ -183,19 +205,18 @@ def _entry_rules(today: Column) -> list[Rule]:
     ]
 
 
-def _sidecar_lineage() -> list[Column | str]:
-    return ["raw_uri", parse_instant("created_at").alias("_created_at"), "_source_file"]
+def _sidecar_lineage() -> dict[str, Column]:
+    return {"_created_at": parse_instant("created_at"), **_each(F.col, "raw_uri", "_source_file")}
 
 
-def _clean_documents(bronze: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return bronze.where(~is_invoice()).select(
-        *_trimmed("document_id", "project_id", "task_id", "document_category", "file_name"),
-        F.upper(F.trim("file_extension")).alias("file_type"),
-        rounded(F.col("file_size_bytes") / BYTES_PER_MB, 2).alias("file_size_mb"),
-        F.nullif(hex_digest("sha256_checksum"), F.lit("")).alias("sha256_checksum"),
-        *_sidecar_lineage(),
-        *keep,
-    )
+def _document_fields() -> dict[str, Column]:
+    return {
+        **_each(F.trim, "document_id", "project_id", "task_id", "document_category", "file_name"),
+        "file_type": F.upper(F.trim("file_extension")),
+        "file_size_mb": rounded(F.col("file_size_bytes") / BYTES_PER_MB, 2),
+        "sha256_checksum": F.nullif(hex_digest("sha256_checksum"), F.lit("")),
+        **_sidecar_lineage(),
+    }
 
 
 def _document_rules(today: Column) -> list[Rule]:
@@ -206,15 +227,14 @@ def _document_rules(today: Column) -> list[Rule]:
     ]
 
 
-def _clean_expenses(bronze: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return bronze.where(is_invoice()).select(
-        *_trimmed("expense_id", "project_id", "category"),
-        parse_date("expense_date").alias("expense_date"),
-        F.initcap(F.trim("vendor_name")).alias("vendor_name"),
-        finite("amount").alias("amount"),
-        *_sidecar_lineage(),
-        *keep,
-    )
+def _expense_fields() -> dict[str, Column]:
+    return {
+        **_each(F.trim, "expense_id", "project_id", "category"),
+        "expense_date": parse_date("expense_date"),
+        "vendor_name": F.initcap(F.trim("vendor_name")),
+        "amount": finite("amount"),
+        **_sidecar_lineage(),
+    }
 
 
 def _expense_rules(today: Column) -> list[Rule]:
@@ -236,7 +256,8 @@ USERS = Entity(
     columns=("user_id", *_USER_VALUES),
     precedence=_USER_VALUES,
     undecidable=("email", "hourly_rate"),
-    clean=_clean_users,
+    copies=lambda bronze: with_default(bronze, "hourly_rate", F.lit(DEFAULT_HOURLY_RATE)),
+    fields=_user_fields,
     rules=_user_rules,
 )
 PROJECTS = Entity(
@@ -245,7 +266,8 @@ PROJECTS = Entity(
     columns=("project_id", *_PROJECT_VALUES),
     precedence=_PROJECT_VALUES,
     undecidable=("start_date", "due_date", "budget_hours", "budget_amount"),
-    clean=_clean_projects,
+    copies=lambda bronze: with_default(bronze, "budget_amount", finite("budget_hours") * DEFAULT_HOURLY_RATE),
+    fields=_project_fields,
     rules=_project_rules,
 )
 TASKS = Entity(
@@ -254,7 +276,8 @@ TASKS = Entity(
     columns=("task_id", *_TASK_VALUES),
     precedence=_TASK_VALUES,
     undecidable=("estimated_hours", "status"),
-    clean=_clean_tasks,
+    copies=lambda bronze: bronze,
+    fields=_task_fields,
     rules=_task_rules,
 )
 ENTRIES = Entity(
@@ -273,9 +296,11 @@ ENTRIES = Entity(
     ),
     precedence=("_extracted_at", "_source_file", "log_position"),
     undecidable=("hours_worked", "work_date"),
-    clean=_clean_entries,
+    copies=_entry_copies,
+    fields=_entry_fields,
     rules=_entry_rules,
     details=("is_billable",),
+    free_text=("activity_description",),
 )
 DOCUMENTS = Entity(
     name="documents",
@@ -292,7 +317,8 @@ DOCUMENTS = Entity(
     ),
     precedence=("_created_at", "_source_file"),
     undecidable=("file_size_mb",),
-    clean=_clean_documents,
+    copies=lambda bronze: bronze.where(~is_invoice()),
+    fields=_document_fields,
     rules=_document_rules,
     details=("sha256_checksum",),
 )
@@ -302,7 +328,8 @@ EXPENSES = Entity(
     columns=("expense_id", "project_id", "expense_date", "category", "vendor_name", "amount", "raw_uri"),
     precedence=("_created_at", "_source_file"),
     undecidable=("amount",),
-    clean=_clean_expenses,
+    copies=lambda bronze: bronze.where(is_invoice()),
+    fields=_expense_fields,
     rules=_expense_rules,
 )
 ENTITIES = (USERS, PROJECTS, TASKS, ENTRIES, DOCUMENTS, EXPENSES)

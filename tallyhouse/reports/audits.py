@@ -124,7 +124,7 @@ def conflicting_entry_copies(spark: SparkSession, source: Source) -> DataFrame:
     Padding, descriptions and exact repeats make no conflict.
     """
     tables = open_tables(spark, source)
-    copies = ENTRIES.clean(tables[ENTRIES.bronze_table], ()).where(F.col("entry_id").isNotNull())
+    copies = ENTRIES.clean(tables[ENTRIES.bronze_table]).where(F.col("entry_id").isNotNull())
     judged = ENTRIES.judge(copies, tables.settings)
     verdict = F.struct(*ENTRIES.precedence, F.when(has_outcome(PASSED), F.col("hours_worked")).alias("hours"))
     versions = judged.groupBy("entry_id", *_ENTRY_VERSION, "_source_file").agg(

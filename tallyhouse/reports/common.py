@@ -29,9 +29,12 @@ def spend(tables: Tables) -> DataFrame:
 
 def daily_spend(tables: Tables) -> DataFrame:
     """The exact amount ``spent`` per known project and day, in any year. Undated invoices are left out."""
-    dated = spend(tables).where(F.col("date_key").isNotNull())
-    return dated.groupBy("project_key", "date_key").agg(
-        exact_sum(F.coalesce("labor_cost", "expense_amount")).alias("spent")
+    return (
+        spend(tables)
+        .where(F.col("date_key").isNotNull())
+        .withColumn("spent", F.coalesce("labor_cost", "expense_amount"))
+        .groupBy("project_key", "date_key")
+        .agg(exact_sum("spent").alias("spent"))
     )
 
 

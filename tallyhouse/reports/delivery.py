@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, week_start
 from tallyhouse.functions.keys import is_known
-from tallyhouse.functions.numbers import exact, exact_sum, or_zero, percent, rounded, total
+from tallyhouse.functions.numbers import exact, exact_sum, grand_total, or_zero, percent, rounded
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.joins import join_rollups, lookup
 from tallyhouse.plans import marts
@@ -102,7 +102,7 @@ def task_health_transitions(spark: SparkSession, source: Source) -> DataFrame:
     return (
         moves.where(F.col("previous_date").isNotNull())
         .groupBy(SNAPSHOT_DATE, "from_health", "to_health")
-        .agg(F.count("*").alias("tasks"), total("gain").alias("hours_added"))
+        .agg(F.count("*").alias("tasks"), grand_total("gain").alias("hours_added"))
     )
 
 
@@ -141,7 +141,7 @@ def project_burndown_velocity(spark: SparkSession, source: Source) -> DataFrame:
     weeks = (
         task_weeks.withColumn("earned", gain_pct * F.col("estimated_hours"))
         .groupBy("project_id", "work_week")
-        .agg(total("hours").alias("hours_worked"), F.sum("earned").alias("gained"))
+        .agg(grand_total("hours").alias("hours_worked"), F.sum("earned").alias("gained"))
     )
     scope = (
         tasks.groupBy("project_id")
@@ -239,7 +239,9 @@ def project_task_hours_reconciliation(spark: SparkSession, source: Source) -> Da
         "booked_elsewhere_hours": ~booked & apart,
         "task_hours": ~booked,
     }
-    sums = sides.groupBy("project_id").agg(*(total(F.when(part, F.col("hours"))).alias(n) for n, part in parts.items()))
+    sums = sides.groupBy("project_id").agg(
+        *(grand_total(F.when(part, F.col("hours"))).alias(name) for name, part in parts.items())
+    )
     projects = tables["dim_project"].select("project_id")
     return join_rollups(projects, sums).withColumns({name: or_zero(name) for name in parts})
 

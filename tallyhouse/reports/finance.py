@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_of_key, month_start
 from tallyhouse.functions.keys import card_rate, is_known
-from tallyhouse.functions.numbers import exact, exact_sum, or_zero, percent, ratio, total
+from tallyhouse.functions.numbers import exact, exact_sum, grand_total, or_zero, percent, ratio, total
 from tallyhouse.functions.text import is_filled
 from tallyhouse.operators.joins import join_rollups, lookup
 from tallyhouse.operators.ordered import medians, with_previous, with_rank, with_share
@@ -35,7 +35,7 @@ def budget_exhaustion_dates(spark: SparkSession, source: Source) -> DataFrame:
 
     return (
         days.groupBy("project_key", "project_id", "budget_amount", "due_date")
-        .agg(total("spent").alias("dated_spend"), *map(reached, _BUDGET_MILESTONES_PCT))
+        .agg(grand_total("spent").alias("dated_spend"), *map(reached, _BUDGET_MILESTONES_PCT))
         .withColumn("days_before_due", F.datediff("due_date", "reached_100_date"))
         .drop("project_key", "due_date")
     )
@@ -85,7 +85,7 @@ def project_spend_forecast(spark: SparkSession, source: Source, trend_days: int
         daily_spend(tables)
         .where(age >= 0)
         .groupBy("project_key")
-        .agg(total("spent").alias("to_date"), ratio(weighted, F.lit(trend_days**3 - trend_days)).alias("slope"))
+        .agg(grand_total("spent").alias("to_date"), ratio(weighted, F.lit(trend_days**3 - trend_days)).alias("slope"))
     )
     forecast = or_zero("to_date") + or_zero("slope") * F.greatest(F.datediff("due_date", today), F.lit(0))
     return join_rollups(tables["dim_project"], fitted).select(
@@ -123,8 +123,9 @@ def labor_cost_at_historic_rates(spark: SparkSession, source: Source) -> DataFra
     pricings = ("current_cost", "historic_card_cost", "historic_source_cost")
     return (
         lookup(tables["silver_timetracking"], rates, in_force)
+        .withColumns({pricing: labor_cost(pricing, card) for pricing in pricings})
         .groupBy("project_id")
-        .agg(*(total(labor_cost(rate, card)).alias(rate) for rate in pricings))
+        .agg(*(total(pricing).alias(pricing) for pricing in pricings))
         .join(tables["dim_project"], "project_id", "left_semi")
     )
 
@@ -143,8 +144,8 @@ def department_cost_subtotals(spark: SparkSession, source: Source) -> DataFrame:
         user_months.cube("department", "work_month")
         .agg(
             F.get(levels, F.grouping_id().cast("int")).alias("level"),
-            total("worked").alias("hours"),
-            total("cost").alias("labor_cost"),
+            grand_total("worked").alias("hours"),
+            grand_total("cost").alias("labor_cost"),
             F.count_distinct("user_key").alias("people"),
         )
         .select("level", "department", "work_month", "hours", "labor_cost", "people")

@@ -38,8 +38,9 @@ def billable_utilization(spark: SparkSession, source: Source) -> DataFrame:
     kinds = {"billable_hours": billable, "non_billable_hours": ~billable, "unmarked_hours": billable.isNull()}
     monthly = (
         tables["silver_timetracking"]
+        .withColumns({name: F.when(kind, F.col("hours_worked")) for name, kind in kinds.items()})
         .groupBy("user_id", month_start("work_date").alias("work_month"))
-        .agg(*(total(F.when(kind, F.col("hours_worked"))).alias(name) for name, kind in kinds.items()))
+        .agg(*(total(name).alias(name) for name in kinds))
     )
     share = percent("billable_hours", F.col("billable_hours") + F.col("non_billable_hours"))
     return monthly.join(tables["dim_user"].select("user_id", "department"), "user_id").select(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -18,16 +16,16 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The absolute path with its file system, which means the same in every process."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         if not self._system.exists(self._path):
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
-    def has(self, name: str) -> bool:
-        """Whether a file or folder of this name is directly inside."""
-        return self._system.exists(self._child(name))
-
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._child(name))
@@ -47,13 +45,6 @@ class Folder:
         if not self._system.rename(draft, self._child(name)):
             raise OSError(f"Could not create {name} in {self._path.toString()}")
 
-    @contextmanager
-    def marked(self, name: str) -> Iterator[None]:
-        """Keep an empty marker file while the block runs. It stays behind if the block does not finish."""
-        self._system.create(self._child(name)).close()
-        yield
-        self._system.delete(self._child(name), False)
-
     def create_until_exit(self) -> None:
         """Create this folder anew and have it removed when the application ends."""
         if self._system.exists(self._path):

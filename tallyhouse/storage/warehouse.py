@@ -6,6 +6,7 @@ import json
 from collections.abc import Sequence
 from datetime import date
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,152 +16,148 @@ from tallyhouse.functions.text import quoted
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import scratch_folder
 
-_LAYOUT_PREFIX = "_layout_"
+
+class _Layout(NamedTuple):
+    """Where a table's rows are and what columns they have. The greatest ``version`` is the one in force."""
+
+    version: int
+    location: str
+    schema: StructType
+    sliced_by: str | None = None
 
 
 class Warehouse:
     """A folder of tables. All state is in the folder, so any later session can carry on.
 
-    A table is a Parquet folder with a small layout file that holds its schema. Readers need no schema
-    inference, and files written before a column was added read it as null. A *sliced* table is
-    partitioned by one column and is replaced slice by slice.
+    A table is plain Parquet with a note of its schema. Readers need no schema inference, and files
+    written before a column was added read it as null. A *sliced* table is partitioned by one column and is
+    replaced slice by slice. Any other table alternates between two folders, ``blue`` and ``green``: the
+    old rows stay readable until the new ones are complete.
 
-    Plain Parquet gives no isolation: use one writing application at a time, and read between its runs.
+    Use one writing application at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the warehouse at ``root``; without one, a new warehouse that ends with the application."""
         self.spark = spark
-        self.root = (root or scratch_folder(spark)).rstrip("/")
-        self._layout_lock = Lock()
-
-    def path(self, table: str) -> str:
-        """The table's folder."""
-        return f"{self.root}/{table}"
-
-    def checkpoint_path(self, table: str) -> str:
-        """Where the stream that fills the table keeps its progress: inside it, so that the two stay together."""
-        return f"{self.path(table)}/_checkpoint"
+        self.root = Folder(spark, root or scratch_folder(spark)).full_path()
+        self._extending = Lock()
 
     def tables(self) -> list[str]:
         """The names of all complete tables."""
-        return sorted(name for name in self._folder().names() if name[0] not in "_." and self.exists(name))
+        return sorted(filter(self.exists, Folder(self.spark, self.root).names()))
 
     def exists(self, table: str) -> bool:
         """Whether the table is there and complete."""
-        return self._layout(self._current_copy(table)) is not None
+        return self._layout(table).version > 0
+
+    def location(self, table: str) -> str:
+        """The Parquet folder that holds the table's rows at present."""
+        return self._layout(table).location
+
+    def checkpoint_path(self, table: str) -> str:
+        """Where the stream that fills the table keeps its progress: beside the rows, so that they stay together."""
+        return f"{self.root}/{table}/_checkpoint"
 
     def read(self, table: str) -> DataFrame:
         """Scan the table as it is now."""
-        copy = self._current_copy(table)
-        layout = self._layout(copy)
-        if layout is None:
+        layout = self._layout(table)
+        if not layout.version:
             raise LookupError(f"There is no complete table {table} in {self.root}")
-        return self.spark.read.schema(layout[0]).parquet(self.path(copy))
+        return self.spark.read.schema(layout.schema).parquet(layout.location)
 
     def slices(self, table: str) -> list[str]:
         """The slices of a sliced table, as sorted text."""
-        return sorted(name.partition("=")[2] for name in self._folder(table).names() if "=" in name)
+        names = Folder(self.spark, self.location(table)).names()
+        return sorted(name.partition("=")[2] for name in names if "=" in name)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace the table's rows and schema."""
-        rows.write.mode("overwrite").parquet(self.path(table))
-        self.extend(table, rows.schema)
+        """Replace the table's rows and schema, wholly or not at all. ``rows`` may read the table."""
+        old = self._layout(table)
+        blue, green = self._locations(table)
+        spare = green if old.version and old.location == blue else blue
+        rows.write.mode("overwrite").parquet(spare)
+        self._record(_Layout(old.version + 1, spare, rows.schema.toNullable()))
 
     def replace_slice(self, table: str, rows: DataFrame, column: str, value: str | int | date) -> None:
         """Make ``rows`` the only rows with this value in ``column``; no rows leave the slice empty."""
-        rows = rows.withColumn(column, F.lit(value))
-        self.extend(table, rows.schema, sliced_by=column)
-        rows.drop(column).write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
+        location = self.extend(table, rows.withColumn(column, F.lit(value)).schema, sliced_by=column)
+        rows.drop(column).write.mode("overwrite").parquet(f"{location}/{column}={value}")
 
     def replace_slices(self, table: str, rows: DataFrame, column: str) -> None:
         """Replace every slice that has a row in ``rows``, in one job, and keep the others."""
-        self.extend(table, rows.schema, sliced_by=column)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.path(table))
+        location = self.extend(table, rows.schema, sliced_by=column)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(location)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], withdrawn: DataFrame | None = None) -> None:
         """Create the table, or replace its matching rows, add the new ones and keep the rest.
 
-        The merge is written to a staging copy before the table is touched, so one whole copy exists at
-        every moment and a stopped upsert can simply be repeated.
-
         Args:
             rows: One row per key, without null keys.
-            withdrawn: Keys whose stored rows go even if ``rows`` has none for them.
+            withdrawn: The keys whose stored rows go, if those are more than the keys of ``rows``.
         """
-        if self._current_copy(table) != table:
-            self._publish(table)
-        if not self.exists(table):
-            self.replace(table, rows)
-            return
-        superseded = rows.select(*key) if withdrawn is None else rows.select(*key).union(withdrawn.select(*key))
-        kept = self.read(table).join(superseded, list(key), "left_anti")
-        self.replace(_staging(table), rows.unionByName(kept, allowMissingColumns=True))
-        self._publish(table)
-
-    def extend(self, table: str, schema: StructType, sliced_by: str | None = None) -> None:
-        """Give the table the columns of ``schema`` that it lacks, or create it empty. No data file is touched."""
-        with self._layout_lock:
-            layout = self._layout(table)
-            known = {field.name: field for field in layout[0]} if layout else {}
+        if self.exists(table):
+            superseded = (rows if withdrawn is None else withdrawn).select(*key)
+            kept = self.read(table).join(superseded, list(key), "left_anti")
+            rows = rows.unionByName(kept, allowMissingColumns=True)
+        self.replace(table, rows)
+
+    def extend(self, table: str, schema: StructType, sliced_by: str | None = None) -> str:
+        """Give the table the columns of ``schema`` that it lacks, or create it empty. No data file is touched.
+
+        Returns:
+            The table's :meth:`location`.
+        """
+        with self._extending:
+            old = self._layout(table)
+            known = {field.name: field.dataType for field in old.schema}
             offered = schema.toNullable().fields
             for field in offered:
-                if known.get(field.name, field).dataType != field.dataType:
-                    raise TypeError(f"{table}.{field.name} is {known[field.name].dataType}, not {field.dataType}")
-            fields = [*known.values(), *(field for field in offered if field.name not in known)]
-            if len(fields) > len(known):
-                text = json.dumps({"schema": StructType(fields).jsonValue(), "sliced_by": sliced_by})
-                self._folder(table).write_new_text(f"{_LAYOUT_PREFIX}{len(fields):06}.json", text)
+                if known.get(field.name, field.dataType) != field.dataType:
+                    raise TypeError(f"{table}.{field.name} is {known[field.name]}, not {field.dataType}")
+            if added := [field for field in offered if field.name not in known]:
+                self._record(_Layout(old.version + 1, old.location, StructType([*old.schema, *added]), sliced_by))
+            return old.location
 
     def register(self, database: str) -> None:
-        """Make every table known to Spark SQL as the external table ``database.table``."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_sql_text(self.root)}")
+        """Point the external tables ``database.table`` of Spark SQL at the tables as they are now."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
         for table in self.tables():
-            self._register(f"{quoted(database)}.{quoted(table)}", self._current_copy(table))
+            self._register(f"{quoted(database)}.{quoted(table)}", self._layout(table))
 
-    def _register(self, name: str, copy: str) -> None:
+    def _register(self, name: str, layout: _Layout) -> None:
         catalog = self.spark.catalog
         if catalog.tableExists(name):
             # Dropping an external table only forgets it. Dropping a managed one would delete its files.
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table")
             self.spark.sql(f"DROP TABLE {name}")
-        schema, sliced_by = self._layout(copy)
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-        partitioning = f"PARTITIONED BY ({quoted(sliced_by)})" if sliced_by else ""
-        location = _sql_text(self.path(copy))
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in layout.schema)
+        partitioning = f"PARTITIONED BY ({quoted(layout.sliced_by)})" if layout.sliced_by else ""
+        location = _sql_text(layout.location)
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
-        if sliced_by:
+        if layout.sliced_by:
             catalog.recoverPartitions(name)
 
-    def _publish(self, table: str) -> None:
-        with self._folder().marked(_publishing(table)):
-            self.replace(table, self.read(_staging(table)))
-
-    def _current_copy(self, table: str) -> str:
-        """The table itself, or its staging copy if copying that over the table was cut short."""
-        return _staging(table) if self._folder().has(_publishing(table)) else table
-
-    def _layout(self, table: str) -> tuple[StructType, str | None] | None:
-        """Schema and slice column. Layout files are numbered by their columns, so the greatest is the newest."""
-        folder = self._folder(table)
-        names = [name for name in folder.names() if name.startswith(_LAYOUT_PREFIX)]
-        if not names:
-            return None
-        layout = json.loads(folder.read_text(max(names)))
-        return StructType.fromJson(layout["schema"]), layout["sliced_by"]
-
-    def _folder(self, table: str | None = None) -> Folder:
-        return Folder(self.spark, self.path(table) if table else self.root)
-
-
-def _staging(table: str) -> str:
-    return f"_staging/{table}"
-
-
-def _publishing(table: str) -> str:
-    return f"_publishing_{table}"
+    def _locations(self, table: str) -> tuple[str, str]:
+        return f"{self.root}/{table}/blue", f"{self.root}/{table}/green"
+
+    def _notes(self, location: str) -> Folder:
+        return Folder(self.spark, f"{location}/_schema")
+
+    def _layout(self, table: str) -> _Layout:
+        """The layout in force; version 0, without columns, if the table was never completed."""
+        locations = self._locations(table)
+        versions = [(int(name), at) for at in locations for name in self._notes(at).names() if name.isdigit()]
+        if not versions:
+            return _Layout(0, locations[0], StructType())
+        version, location = max(versions)
+        note = json.loads(self._notes(location).read_text(str(version)))
+        return _Layout(version, location, StructType.fromJson(note["schema"]), note["sliced_by"])
+
+    def _record(self, layout: _Layout) -> None:
+        note = json.dumps({"schema": layout.schema.jsonValue(), "sliced_by": layout.sliced_by})
+        self._notes(layout.location).write_new_text(str(layout.version), note)
 
 
 def _sql_text(text: str) -> str:

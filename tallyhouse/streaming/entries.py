@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import exact, exact_sum, total
 from tallyhouse.jobs.silver import replace_rejects
-from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.joins import lookup, lookup_group
 from tallyhouse.operators.ordered import in_blocks, running_totals
 from tallyhouse.operators.quality import PASSED, has_outcome
 from tallyhouse.plans.facts import priced_entries
-from tallyhouse.plans.silver import ENTRIES
+from tallyhouse.plans.silver import COPIES, ENTRIES
 from tallyhouse.settings import Settings
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.drain import BATCH, append_batch, declare_batched, drain
@@ -69,7 +68,11 @@ class LiveEntries:
         drain(exports, self._apply, self.warehouse.checkpoint_path(CHANGES))
         for view in self.views:
             if not self.warehouse.exists(view.table):
-                self._refresh(view)
+                self.recompute(view)
+
+    def recompute(self, view: LiveView) -> None:
+        """Work the whole view out anew, as is needed once a dimension behind it has changed."""
+        self.warehouse.replace(view.table, view.compute(self.silver().withColumns(view.key)))
 
     def survivors(self) -> DataFrame:
         """The newest copy of every entry, with its outcome."""
@@ -90,8 +93,7 @@ class LiveEntries:
 
     def _contenders(self, exports: DataFrame, number: int) -> DataFrame:
         """The newest copy of each entry in the batch."""
-        newest = latest_per_key(ENTRIES.clean(exports, ()), ["entry_id"], ENTRIES.precedence)
-        return newest.withColumn(_VERSION, F.lit(number))
+        return ENTRIES.survivors(exports).drop(COPIES).withColumn(_VERSION, F.lit(number))
 
     def _added(self, copies: DataFrame) -> DataFrame:
         judged = ENTRIES.judge(copies, self.settings)
@@ -124,14 +126,15 @@ class LiveEntries:
         replaced = contests.where((F.col("winner")[_VERSION] == number) & ~F.coalesce(unchanged, F.lit(False)))
         return replaced.select(F.inline(effect))
 
-    def _refresh(self, view: LiveView, changed: DataFrame | None = None) -> None:
+    def _refresh(self, view: LiveView, changed: DataFrame) -> None:
         """Recompute the keys of the ``changed`` entries, or everything if the view is not stored yet."""
-        key, entries = list(view.key), self.silver().withColumns(view.key)
-        if changed is None or not self.warehouse.exists(view.table):
-            self.warehouse.upsert(view.table, view.compute(entries), key)
+        if not self.warehouse.exists(view.table):
+            self.recompute(view)
             return
+        key = list(view.key)
         touched = changed.withColumns(view.key).select(*key).distinct()
-        self.warehouse.upsert(view.table, view.compute(lookup(entries, touched, key, "left_semi")), key, touched)
+        entries = lookup(self.silver().withColumns(view.key), touched, key, "left_semi")
+        self.warehouse.upsert(view.table, view.compute(entries), key, withdrawn=touched)
 
 
 def weekly_labor_view(tables: Tables) -> LiveView:

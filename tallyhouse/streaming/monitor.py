@@ -39,7 +39,7 @@ def monitor_ingest(exports: DataFrame, warehouse: Warehouse) -> None:
     batch writes all of it, so a repeated or interrupted write needs no repair.
     """
     volume = ingest_volume(exports)
-    checkpoint = warehouse.checkpoint_path(f"_{INGEST_MONITOR}")
+    checkpoint = warehouse.checkpoint_path(INGEST_MONITOR)
     drain(volume, lambda totals, _: warehouse.replace(INGEST_MONITOR, totals), checkpoint, mode="complete")
     warehouse.extend(INGEST_MONITOR, volume.schema)
 

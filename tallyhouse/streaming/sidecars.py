@@ -29,7 +29,7 @@ def routes(sidecars: DataFrame, settings: Settings) -> dict[str, DataFrame]:
     outputs = {}
     rejects = [sidecars.where(is_invoice().isNull()).select("_source_file", F.lit(DROPPED).alias("outcome"))]
     for table, entity in PASSED_SIDECARS.items():
-        judged = entity.judge(entity.clean(sidecars, ()), settings)
+        judged = entity.judge(entity.clean(sidecars), settings)
         outputs[table] = entity.passed(judged, ["_source_file"])
         rejects.append(_verdicts(judged.where(~has_outcome(PASSED)), entity, "outcome", "issue_reason"))
     return {**outputs, REJECTED_SIDECARS: union_all(rejects)}

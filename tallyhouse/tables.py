@@ -18,7 +18,7 @@ from tallyhouse.operators.dedup import first_day_number, latest_on_each_day
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import facts, marts
 from tallyhouse.plans.dimensions import DIMENSIONS, Dimension, calendar
-from tallyhouse.plans.silver import DOCUMENTS, ENTITIES, ENTRIES, QUARANTINE, Entity
+from tallyhouse.plans.silver import COPIES, DOCUMENTS, ENTITIES, ENTRIES, QUARANTINE, Entity
 from tallyhouse.settings import Settings
 from tallyhouse.sources import schemas
 from tallyhouse.sources.archive import Archive
@@ -144,21 +144,20 @@ class History(ArchiveTables):
     """The dimensions, the Silver tables of landed files and the marts on every run date, by ``snapshot_date``.
 
     A run date sees the extracts dated and the files landed through that day, and is its own today.
-    Each file is parsed once, however many run dates see it.
+    Each file is parsed once, however many run dates see it. Free text is left out.
     """
 
     _by = (SNAPSHOT_DATE,)
 
     def judged(self, entity: Entity) -> DataFrame:
         files = self._with_day_number(self[entity.bronze_table], "_landed_at")
-        survivors = self._on_each_day(entity.clean(files, [_DAY_NUMBER]), entity.key, entity.precedence)
-        return entity.judge(survivors, self.settings, today=F.col(SNAPSHOT_DATE))
+        arrivals = entity.survivors(files, [_DAY_NUMBER]).drop(COPIES, *entity.free_text)
+        return entity.judge(self._on_each_day(arrivals, entity.key, entity.precedence), self.settings, SNAPSHOT_DATE)
 
     def _dimension(self, dimension: Dimension) -> DataFrame:
-        entity, by = dimension.entity, [_DAY_NUMBER]
+        entity, by = dimension.entity, (_DAY_NUMBER,)
         lines = self._with_day_number(self.archive.extracts(entity.name), "extract_date")
-        versions = entity.passed(entity.judged(lines, self.settings, by), by).withColumn("_version", F.col(_DAY_NUMBER))
-        newest = self._on_each_day(versions, entity.key, ("_version",))
+        newest = self._on_each_day(entity.passed(entity.judged(lines, self.settings, by), by), entity.key, by)
         return dimension.rows(newest.select(*entity.columns, SNAPSHOT_DATE), self.settings)
 
     def _with_day_number(self, rows: DataFrame, arrival: str) -> DataFrame:

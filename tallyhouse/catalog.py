@@ -1,4 +1,4 @@
-"""The reports that can be asked for by name."""
+"""The reports and rebuilds that can be asked for by name."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs import rebuild
 from tallyhouse.models import categories, effort, rebalancing, topics
 from tallyhouse.reports import audits, delivery, documents, finance, people
 from tallyhouse.reports.dashboards import DASHBOARDS
+from tallyhouse.streaming import entries, monitor, sidecars
 from tallyhouse.tables import Source
 
 Report = Callable[[SparkSession, Source], DataFrame]
@@ -61,3 +63,45 @@ ESTIMATES: tuple[Report, ...] = (
     rebalancing.workload_rebalancing,
 )
 REPORTS = {report.__name__: report for report in (*EXACT_REPORTS, *ESTIMATES)}
+# Reports on past extracts or on binaries, which a warehouse does not keep.
+NEED_ARCHIVE: tuple[Report, ...] = (
+    audits.dimension_merge_counts,
+    audits.quarantine_releases,
+    finance.labor_cost_at_historic_rates,
+    documents.file_manifest,
+    documents.asset_checksum_audit,
+)
+
+# Jobs that fill a warehouse from a feed archive. They take the warehouse as a third argument.
+REBUILDS = {
+    job.__name__: job
+    for job in (
+        rebuild.bronze_timetracking,
+        rebuild.bronze_documents_manifest,
+        rebuild.silver_refresh,
+        rebuild.silver_users,
+        rebuild.silver_projects,
+        rebuild.silver_tasks,
+        rebuild.silver_timetracking,
+        rebuild.silver_documents,
+        rebuild.silver_expenses,
+        rebuild.quarantine_master,
+        rebuild.gold_refresh,
+        rebuild.dim_user,
+        rebuild.dim_project,
+        rebuild.dim_task,
+        rebuild.fact_timesheet,
+        rebuild.fact_expenses,
+        rebuild.fact_project_documents,
+        rebuild.agg_task_overview,
+        rebuild.agg_project_overview,
+        rebuild.fact_task_snapshot,
+        rebuild.fact_project_snapshot,
+        entries.stream_silver_timetracking,
+        entries.stream_project_weekly_labor,
+        entries.stream_task_overrun_alerts,
+        monitor.stream_ingest_monitor,
+        sidecars.stream_manifest_routing,
+        sidecars.stream_asset_sidecar_pairs,
+    )
+}

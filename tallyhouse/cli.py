@@ -1,4 +1,4 @@
-"""The command line: run a whole day or a single layer, catch up on landed files, or ask for a report."""
+"""The command line: run a whole day or a single layer, catch up on landed files, backfill, or ask for a report."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.catalog import REPORTS
+from tallyhouse.catalog import NEED_ARCHIVE, REBUILDS, REPORTS
 from tallyhouse.jobs import bronze, daily, gold, live, silver
 from tallyhouse.plans.silver import ENTITIES
 from tallyhouse.session import start_session
@@ -18,6 +18,8 @@ from tallyhouse.sources.landing import Landing
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.tables import ArchiveTables, StoredTables
 
+Action = Callable[[SparkSession, Namespace], None]
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name, by default those of the process."""
@@ -57,10 +59,18 @@ def _live(spark: SparkSession, options: Namespace) -> None:
     live.catch_up(_landing(options), Warehouse(spark, options.warehouse), _settings(options))
 
 
+def _rebuild(spark: SparkSession, options: Namespace) -> None:
+    """Build a table or a layer from a feed archive, and show its first rows."""
+    tables = ArchiveTables(Archive(spark, options.archive), _settings(options))
+    REBUILDS[options.name](spark, tables, Warehouse(spark, options.warehouse)).show(truncate=False)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Show the first rows of a report, or write all of it as Parquet."""
     settings = Settings(today=options.date) if options.date else None
     if options.warehouse:
+        if REPORTS[options.name] in NEED_ARCHIVE:
+            raise SystemExit(f"{options.name} reads past extracts or binaries; give it --archive")
         tables = StoredTables(Warehouse(spark, options.warehouse), settings)
     else:
         tables = ArchiveTables(Archive(spark, options.archive), settings)
@@ -104,7 +114,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable[[SparkSession, Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
+    def command(name: str, action: Action, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         return added
@@ -114,6 +124,9 @@ def _parser() -> ArgumentParser:
     command("silver", _silver, job).add_argument("--only", nargs="+", choices=[entity.name for entity in ENTITIES])
     command("gold", _gold, job)
     command("live", _live, job, feeds)
+    rebuild = command("rebuild", _rebuild, job)
+    rebuild.add_argument("name", choices=sorted(REBUILDS), metavar="name", help="one of: %(choices)s")
+    rebuild.add_argument("--archive", required=True, help="folder of the feed archive")
     report = command("report", _report)
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
     source = report.add_mutually_exclusive_group(required=True)

@@ -20,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def path_of_uri(uri: Column | str) -> Column:
+    """The path in a file URI as Spark reports it, with escapes such as ``%20`` undone. A plus sign is no space here."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def file_name(path: Column | str) -> Column:
     """What follows the last slash."""
     return F.substring_index(path, "/", -1)

@@ -42,7 +42,7 @@ def refresh_silver(source: Tables, warehouse: Warehouse, entities: Sequence[Enti
 
 def refresh_entity(entity: Entity, bronze: DataFrame, warehouse: Warehouse, settings: Settings) -> Routing:
     """Replace the entity's Silver table and its slice of the quarantine. Bronze is parsed and shuffled once."""
-    with cached(entity.judged(bronze, settings)) as judged:
+    with cached(entity.judge(entity.counted_survivors(bronze), settings)) as judged:
         routing = Routing(entity.name, **route_counts(judged, COPIES).first().asDict())
         silver = entity.passed(judged).withColumn("_transformed_at", F.lit(settings.started_at))
         writes = [

@@ -10,25 +10,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None, bulky: Sequence[str] = ()
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bulky: Sequence[str] = ()) -> DataFrame:
     """Keep the greatest row of each key by ``order``, nulls lowest; null keys count as one key.
 
-    The other columns break ties, so the result never depends on input order. This is an aggregate
-    rather than a ranking window: the copies of a hot key are reduced in every task before the shuffle.
-    Rows are shuffled as a whole, so all branches of a plan that read the result share that shuffle.
+    Spark applies the rank filter before the shuffle as well as after it, so each task sends one row per key,
+    however many copies a hot key has. The other columns break ties. The result thus never depends on input
+    order, and all branches of a plan that read it need the same columns and share the shuffle.
 
     Args:
-        count_as: Name of an extra column that counts the key's rows.
         bulky: Columns that are shuffled only if the plan uses them. They break no ties.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order, *bulky)]
-    extras = {name: F.max_by(name, F.struct(*order)) for name in bulky} | ({count_as: F.count("*")} if count_as else {})
-    latest = rows.groupBy(*keys).agg(
-        F.max(F.struct(*order, *others)).alias("_latest"), *(value.alias(name) for name, value in extras.items())
-    )
-    return latest.select(*keys, "_latest.*", *extras)
+    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, _with_tie_breakers(order, rows, (*keys, *bulky))))
+    return rows.withColumn("_rank", F.row_number().over(greatest_first)).where("_rank = 1").drop("_rank")
+
+
+def group_to_latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+) -> DataFrame:
+    """:func:`latest_per_key` as an aggregate, which is somewhat slower.
+
+    In return it can count each key's rows in the column ``count_as``. Spark also knows that the keys are unique,
+    and so leaves out a lookup in the result if none of its columns is used.
+    """
+    latest = F.max(F.struct(*_with_tie_breakers(order, rows, keys))).alias("_latest")
+    counts = [count_as] if count_as else []
+    grouped = rows.groupBy(*keys).agg(latest, *(F.count("*").alias(name) for name in counts))
+    return grouped.select(*keys, "_latest.*", *counts)
 
 
 def latest_on_each_day(
@@ -44,11 +51,11 @@ def latest_on_each_day(
         days: Ascending dates.
         day_column: Name of the result's date column.
     """
-    others = [name for name in arrivals.columns if name not in (key, known_from, *order)]
+    copy = F.struct(*_with_tie_breakers(order, arrivals, (key, known_from)))
     by_arrival = Window.partitionBy(key).orderBy(known_from)
     reigns = arrivals.where(F.col(known_from).isNotNull()).select(
         key,
-        F.max(F.struct(*order, *others)).over(by_arrival.rowsBetween(Window.unboundedPreceding, 0)).alias("_latest"),
+        F.max(copy).over(by_arrival.rowsBetween(Window.unboundedPreceding, 0)).alias("_latest"),
         F.col(known_from).alias("_from"),
         F.lead(known_from, default=len(days) + 1).over(by_arrival).alias("_until"),
     )
@@ -65,6 +72,10 @@ def first_day_number(arrival: Column, days: Sequence[date]) -> Column:
     return F.when(arrival.isNotNull(), F.get(_array_of(numbers, "int"), offset))
 
 
+def _with_tie_breakers(order: Sequence[str], rows: DataFrame, ignored: Sequence[str]) -> list[str]:
+    return [*order, *(name for name in rows.columns if name not in (*order, *ignored))]
+
+
 def _array_of(values: Sequence[int | date], kind: str) -> Column:
     """A constant array, sent to Spark as one text rather than element by element."""
     elements = F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.keys import card_rate, surrogate_key
-from tallyhouse.operators.dedup import latest_per_key
+from tallyhouse.operators.dedup import group_to_latest
 from tallyhouse.plans.silver import PROJECTS, TASKS, USERS, Entity
 from tallyhouse.settings import Settings
 
@@ -43,7 +43,7 @@ class Dimension:
 
     def after_all(self, extracts: DataFrame, settings: Settings) -> DataFrame:
         """What upserting the extracts one by one would leave: each record's newest valid version."""
-        newest = latest_per_key(self.versions(extracts, settings), [self.entity.key], ["extract_date"])
+        newest = group_to_latest(self.versions(extracts, settings), [self.entity.key], ["extract_date"])
         return self.rows(newest.select(*self.entity.columns), settings)
 
 

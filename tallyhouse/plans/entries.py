@@ -9,14 +9,22 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.nested import flatten_json_array, parse_json_array
 from tallyhouse.sources import schemas
 
-_ENTRY = f"struct<{schemas.ddl(schemas.TIME_ENTRY)}>"
+_ALL_MEMBERS = tuple(schemas.TIME_ENTRY)
 
 
-def with_parsed_logs(exports: DataFrame) -> DataFrame:
-    """Turn ``logs`` into an array of entries; null where the text is missing, cut off or no JSON array."""
-    return parse_json_array(exports, "logs", _ENTRY)
+def with_parsed_logs(exports: DataFrame, members: Sequence[str] = _ALL_MEMBERS) -> DataFrame:
+    """Turn ``logs`` into an array of entries; null where the text is missing, cut off or no JSON array.
 
+    Spark cannot tell which members of an array's elements a plan uses. Naming the ``members`` skips the others.
+    """
+    return parse_json_array(exports, "logs", _entry_type(members))
 
-def raw_entries(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+
+def raw_entries(exports: DataFrame, keep: Sequence[str] = (), members: Sequence[str] = _ALL_MEMBERS) -> DataFrame:
     """One uncleaned row per entry, located by ``_source_file`` and ``log_position``, with its file's ``keep``."""
-    return flatten_json_array(exports.select("_source_file", *keep, "logs"), "logs", _ENTRY, "log_position")
+    logs = exports.select("_source_file", *keep, "logs")
+    return flatten_json_array(logs, "logs", _entry_type(members), "log_position")
+
+
+def _entry_type(members: Sequence[str]) -> str:
+    return f"struct<{schemas.ddl({name: schemas.TIME_ENTRY[name] for name in members})}>"

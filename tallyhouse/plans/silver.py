@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import parse_date, parse_instant
 from tallyhouse.functions.numbers import finite, or_zero, rounded
 from tallyhouse.functions.text import hex_digest, is_filled
 from tallyhouse.operators import quality
-from tallyhouse.operators.dedup import latest_per_key
+from tallyhouse.operators.dedup import group_to_latest, latest_per_key
 from tallyhouse.operators.quality import Rule
 from tallyhouse.plans.entries import raw_entries
 from tallyhouse.settings import Settings
@@ -77,8 +77,12 @@ class Entity:
         return self.copies(bronze).select(*self._cleaned_columns, *keep)
 
     def survivors(self, bronze: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The copy of each record that counts, with the number of its ``COPIES``."""
-        return latest_per_key(self.clean(bronze, by), [self.key, *by], self.precedence, COPIES, self.free_text)
+        """The copy of each record that counts."""
+        return latest_per_key(self.clean(bronze, by), [self.key, *by], self.precedence, self.free_text)
+
+    def counted_survivors(self, bronze: DataFrame) -> DataFrame:
+        """The :meth:`survivors`, each with the number of its ``COPIES``."""
+        return group_to_latest(self.clean(bronze), [self.key], self.precedence, count_as=COPIES)
 
     def judged(self, bronze: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
         """The :meth:`survivors` with their ``outcome`` and ``issue_reason``."""
@@ -105,7 +109,8 @@ class Entity:
 
 @lru_cache
 def _verdict(entity: Entity, today: date | str, quarantine_undecided: bool) -> dict[str, Column]:
-    return quality.verdict(entity.rules(F.lit(today) if isinstance(today, date) else F.col(today)), quarantine_undecided)
+    day = F.lit(today) if isinstance(today, date) else F.col(today)
+    return quality.verdict(entity.rules(day), quarantine_undecided)
 
 
 def with_default(rows: DataFrame, name: str, fallback: Column) -> DataFrame:

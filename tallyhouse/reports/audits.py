@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.numbers import exact_sum, or_zero, rounded, total
-from tallyhouse.operators.joins import join_rollups, union_all
+from tallyhouse.operators.joins import join_rollups, lookup, union_all
 from tallyhouse.operators.quality import DROPPED, PASSED, QUARANTINED, UNDECIDED_REASON, has_outcome, record_id
 from tallyhouse.plans.dimensions import DIMENSIONS, Dimension
 from tallyhouse.plans.entries import raw_entries, with_parsed_logs
 from tallyhouse.plans.silver import ENTITIES, ENTRIES, Entity
 from tallyhouse.reports.common import quantiles
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.tables import SNAPSHOT_DATE, ArchiveTables, Source, open_archive, open_tables
 
 # Each fact, the Silver table behind it, the ids that it looks up and the measure booked on them.
@@ -96,7 +97,7 @@ def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
 def export_count_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Each time export's declared number of entries against what it held and what of that reached Silver."""
     tables = open_tables(spark, source)
-    files = with_parsed_logs(tables[ENTRIES.bronze_table]).select(
+    files = with_parsed_logs(tables[ENTRIES.bronze_table], ["entry_id"]).select(
         "_source_file", "system_name", "record_count", F.array_size("logs").cast("bigint").alias("held")
     )
     survivors = tables[ENTRIES.silver_table].groupBy("_source_file").agg(F.count("*").alias("survivors"))
@@ -121,24 +122,24 @@ def export_count_reconciliation(spark: SparkSession, source: Source) -> DataFram
 def conflicting_entry_copies(spark: SparkSession, source: Source) -> DataFrame:
     """Time entries sent in differing versions, with the hours that Silver has for them, if any.
 
-    Padding, descriptions and exact repeats make no conflict.
+    Padding, descriptions and exact repeats make no conflict. Most entries come only once, and a count of the
+    ids alone rules those out before any versions are compared.
     """
     tables = open_tables(spark, source)
-    copies = ENTRIES.clean(tables[ENTRIES.bronze_table]).where(F.col("entry_id").isNotNull())
-    judged = ENTRIES.judge(copies, tables.settings)
+    judged = ENTRIES.judge(ENTRIES.clean(tables[ENTRIES.bronze_table]).dropna(subset="entry_id"), tables.settings)
+    copies = materialize(judged.select("entry_id", *_ENTRY_VERSION, *ENTRIES.precedence, "outcome"))
+    resent = copies.groupBy("entry_id").count().where("count > 1")
     verdict = F.struct(*ENTRIES.precedence, F.when(has_outcome(PASSED), F.col("hours_worked")).alias("hours"))
-    versions = judged.groupBy("entry_id", *_ENTRY_VERSION, "_source_file").agg(
-        F.count("*").alias("repeats"), F.max(verdict).alias("newest")
-    )
     return (
-        versions.groupBy("entry_id")
+        lookup(copies, resent, "entry_id", "left_semi")
+        .groupBy("entry_id")
         .agg(
-            F.sum("repeats").alias("copies"),
+            F.count("*").alias("copies"),
             F.count_distinct(F.struct(*_ENTRY_VERSION)).alias("versions"),
             F.count_distinct("_source_file").alias("files"),
             F.min("hours_worked").alias("min_hours"),
             F.max("hours_worked").alias("max_hours"),
-            F.max("newest")["hours"].alias("silver_hours"),
+            F.max(verdict)["hours"].alias("silver_hours"),
         )
         .where(F.col("versions") > 1)
     )
@@ -194,7 +195,7 @@ def late_entry_restatement(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_reporting_lag_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """How many days the entries of each sending system take to arrive. Entries dated ahead are left out."""
-    entries = raw_entries(open_tables(spark, source)[ENTRIES.bronze_table], ["system_name", "_landed_at"])
+    entries = raw_entries(open_tables(spark, source)[ENTRIES.bronze_table], ["system_name", "_landed_at"], ["date"])
     lags = entries.select("system_name", F.datediff(F.col("_landed_at").cast("date"), parse_date("date")).alias("lag"))
     return (
         lags.where(F.col("lag") >= 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import exact, exact_sum, or_zero, total
 from tallyhouse.functions.text import asset_path, hex_digest, is_filled
 from tallyhouse.operators.components import with_component
-from tallyhouse.operators.dedup import latest_per_key
+from tallyhouse.operators.dedup import group_to_latest
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.silver import DOCUMENTS
 from tallyhouse.sources.assets import describe_assets
@@ -39,7 +39,7 @@ def verify_assets(manifest: DataFrame, sidecars: DataFrame) -> DataFrame:
         F.col("file_size_bytes").alias("declared_size"),
         hex_digest("sha256_checksum").alias("declared_checksum"),
     )
-    newest = latest_per_key(declarations, ["file_path"], ["declared_at", "sidecar_file"], count_as="sidecars")
+    newest = group_to_latest(declarations, ["file_path"], ["declared_at", "sidecar_file"], count_as="sidecars")
     verdict = (
         F.when(F.col("sidecar_file").isNull(), "no_sidecar")
         .when(F.col("declared_size") != F.col("file_size_bytes"), "size_mismatch")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.functions.text import SIDECAR_SUFFIX, raw_uri
+from tallyhouse.functions.text import SIDECAR_SUFFIX, path_of_uri, raw_uri
 from tallyhouse.sources import schemas
 
 # JSON object text whose members beyond the known fields become new Bronze columns.
@@ -100,7 +100,7 @@ def file_lineage() -> list[Column]:
     """``_source_file`` and ``_landed_at`` of a row read from a plain file."""
     since_epoch = F.unix_micros("_metadata.file_modification_time")
     landed_at = F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz"))
-    return [F.col("_metadata.file_path").alias("_source_file"), landed_at.alias("_landed_at")]
+    return [path_of_uri("_metadata.file_path").alias("_source_file"), landed_at.alias("_landed_at")]
 
 
 def _reader(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,10 +23,12 @@ from tallyhouse.functions.numbers import exact, exact_sum, total
 from tallyhouse.jobs.silver import replace_rejects
 from tallyhouse.operators.joins import lookup, lookup_group
 from tallyhouse.operators.ordered import in_blocks, running_totals
-from tallyhouse.operators.quality import PASSED, has_outcome
+from tallyhouse.operators.quality import PASSED, QUARANTINED, has_outcome
 from tallyhouse.plans.facts import priced_entries
-from tallyhouse.plans.silver import COPIES, ENTRIES
+from tallyhouse.plans.silver import ENTRIES
+from tallyhouse.session import side_by_side
 from tallyhouse.settings import Settings
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.drain import BATCH, append_batch, declare_batched, drain
 from tallyhouse.tables import Source, Tables, open_archive
@@ -86,14 +89,13 @@ class LiveEntries:
 
     def _apply(self, exports: DataFrame, number: int) -> None:
         append_batch(self.warehouse, CHANGES, self._changes(exports, number), number)
-        replace_rejects(ENTRIES, self.survivors(), self.warehouse, self.settings)
         changed = self.warehouse.read(CHANGES).where((F.col(BATCH) == number) & has_outcome(PASSED))
-        for view in self.views:
-            self._refresh(view, changed)
+        rejects = partial(replace_rejects, ENTRIES, self.survivors(), self.warehouse, self.settings)
+        side_by_side(self.warehouse.spark, [rejects, *(partial(self._refresh, view, changed) for view in self.views)])
 
     def _contenders(self, exports: DataFrame, number: int) -> DataFrame:
         """The newest copy of each entry in the batch."""
-        return ENTRIES.survivors(exports).drop(COPIES).withColumn(_VERSION, F.lit(number))
+        return ENTRIES.survivors(exports).withColumn(_VERSION, F.lit(number))
 
     def _added(self, copies: DataFrame) -> DataFrame:
         judged = ENTRIES.judge(copies, self.settings)
@@ -103,28 +105,12 @@ class LiveEntries:
         contenders = self._contenders(exports, number)
         if number == 0:
             return self._added(contenders)
-        # Every version beat the one before it, so an entry's greatest logged copy is the one that it holds now.
         logged = self.warehouse.read(CHANGES).where((F.col(BATCH) < number) & ~F.col(_RETRACTED)).drop(BATCH)
         # An entry dated ahead runs again once its day has come, and then takes the place of its own rejected self.
         has_come = (F.col("work_date") > F.col(_JUDGED_ON)) & (F.col("work_date") <= F.lit(self.settings.today))
-        due = logged.where(has_come).select(*contenders.columns).withColumn(_VERSION, F.lit(number))
-        challengers = self._added(contenders.unionByName(due))
-        challenged = lookup_group(logged, challengers.select("entry_id"), ["entry_id"], "left_semi")
-
-        order = (*ENTRIES.precedence, _VERSION)
-        copy = F.struct(*order, *(name for name in logged.columns if name not in order))
-        contests = (
-            challengers.unionByName(challenged)
-            .groupBy("entry_id")
-            .agg(F.max(copy).alias("winner"), F.max(F.when(F.col(_VERSION) < number, copy)).alias("holder"))
-        )
-        same_copy = F.struct(*(f"winner.{n}" for n in ENTRIES.precedence)) == F.struct(
-            *(f"holder.{n}" for n in ENTRIES.precedence)
-        )
-        unchanged = same_copy & F.col("winner.issue_reason").eqNullSafe(F.col("holder.issue_reason"))
-        effect = F.array_compact(F.array("winner", F.col("holder").withField(_RETRACTED, F.lit(True))))
-        replaced = contests.where((F.col("winner")[_VERSION] == number) & ~F.coalesce(unchanged, F.lit(False)))
-        return replaced.select(F.inline(effect))
+        due = logged.where(has_outcome(QUARANTINED) & has_come).withColumn(_VERSION, F.lit(number))
+        challengers = materialize(self._added(contenders.unionByName(due.select(*contenders.columns))))
+        return _contest(challengers, _copies_of(challengers, logged), number)
 
     def _refresh(self, view: LiveView, changed: DataFrame) -> None:
         """Recompute the keys of the ``changed`` entries, or everything if the view is not stored yet."""
@@ -137,6 +123,32 @@ class LiveEntries:
         self.warehouse.upsert(view.table, view.compute(entries), key, withdrawn=touched)
 
 
+def _copies_of(entries: DataFrame, logged: DataFrame) -> DataFrame:
+    """The logged copies of the entries. Ids grow with time, so their range lets the scan skip the older batches."""
+    first, last = entries.agg(F.min("entry_id"), F.max("entry_id")).first()
+    nearby = logged.where(F.col("entry_id").isNull() | F.col("entry_id").between(F.lit(first), F.lit(last)))
+    return lookup_group(nearby, entries.select("entry_id"), ["entry_id"], "left_semi")
+
+
+def _contest(challengers: DataFrame, challenged: DataFrame, number: int) -> DataFrame:
+    """The challengers of batch ``number`` that win their entry, and a retraction of each copy that they displace."""
+    order = (*ENTRIES.precedence, _VERSION)
+    copy = F.struct(*order, *(name for name in challenged.columns if name not in order))
+    # Every version beat the one before it, so an entry's greatest logged copy is the one that it holds now.
+    contests = (
+        challengers.unionByName(challenged)
+        .groupBy("entry_id")
+        .agg(F.max(copy).alias("winner"), F.max(F.when(F.col(_VERSION) < number, copy)).alias("holder"))
+    )
+
+    def standing(side: str) -> Column:
+        return F.struct(*(f"{side}.{name}" for name in (*ENTRIES.precedence, "issue_reason")))
+
+    replaced = contests.where((F.col("winner")[_VERSION] == number) & (standing("winner") != standing("holder")))
+    effect = F.array_compact(F.array("winner", F.col("holder").withField(_RETRACTED, F.lit(True))))
+    return replaced.select(F.inline(effect))
+
+
 def weekly_labor_view(tables: Tables) -> LiveView:
     """Entries, hours and labor cost per known project and week. A week left without entries has no row."""
 
@@ -157,7 +169,8 @@ def weekly_labor_view(tables: Tables) -> LiveView:
 
 def overrun_alert_view(tables: Tables) -> LiveView:
     """The known tasks whose hours exceed their estimate; see :func:`overrun_alerts`."""
-    return LiveView(OVERRUN_ALERTS, {"task_id": F.col("task_id")}, lambda rows: overrun_alerts(rows, tables["dim_task"]))
+    key = {"task_id": F.col("task_id")}
+    return LiveView(OVERRUN_ALERTS, key, lambda entries: overrun_alerts(entries, tables["dim_task"]))
 
 
 def overrun_alerts(entries: DataFrame, tasks: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ LATE_AFTER_DAYS = 7
 def ingest_volume(exports: DataFrame) -> DataFrame:
     """Files, empty files, raw entries and late entries per day of arrival and sending system."""
     landed = F.col("landed_date")
-    files = with_parsed_logs(exports).withColumn("landed_date", F.col("_landed_at").cast("date"))
+    files = with_parsed_logs(exports, ["date"]).withColumn("landed_date", F.col("_landed_at").cast("date"))
     late = F.filter("logs", lambda entry: F.datediff(landed, parse_date(entry["date"])) > LATE_AFTER_DAYS)
     sizes = files.select(
         landed, "system_name", or_zero(F.array_size("logs")).alias("held"), or_zero(F.array_size(late)).alias("late")

@@ -18,7 +18,7 @@ from tallyhouse.operators.dedup import first_day_number, latest_on_each_day
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import facts, marts
 from tallyhouse.plans.dimensions import DIMENSIONS, Dimension, calendar
-from tallyhouse.plans.silver import COPIES, DOCUMENTS, ENTITIES, ENTRIES, QUARANTINE, Entity
+from tallyhouse.plans.silver import DOCUMENTS, ENTITIES, ENTRIES, QUARANTINE, Entity
 from tallyhouse.settings import Settings
 from tallyhouse.sources import schemas
 from tallyhouse.sources.archive import Archive
@@ -151,7 +151,7 @@ class History(ArchiveTables):
 
     def judged(self, entity: Entity) -> DataFrame:
         files = self._with_day_number(self[entity.bronze_table], "_landed_at")
-        arrivals = entity.survivors(files, [_DAY_NUMBER]).drop(COPIES, *entity.free_text)
+        arrivals = entity.survivors(files, [_DAY_NUMBER]).drop(*entity.free_text)
         return entity.judge(self._on_each_day(arrivals, entity.key, entity.precedence), self.settings, SNAPSHOT_DATE)
 
     def _dimension(self, dimension: Dimension) -> DataFrame:

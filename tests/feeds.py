@@ -39,11 +39,15 @@ _FIELDS = {
 }
 
 
+def as_table(table: str, rows: Sequence[dict]) -> pa.Table:
+    """Rows of one archive table, with its columns and types."""
+    return pa.Table.from_pylist(list(rows), pa.schema([(name, _ARROW[kind]) for name, kind in _FIELDS[table].items()]))
+
+
 def write_rows(path: Path, table: str, rows: Sequence[dict]) -> None:
     """Write rows of one archive table as a Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    schema = pa.schema([(name, _ARROW[kind]) for name, kind in _FIELDS[table].items()])
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    pq.write_table(as_table(table, rows), path)
 
 
 def write_archive(folder: Path, **tables: Sequence[dict]) -> str:

@@ -1,16 +1,20 @@
-"""Comparing Spark results with the SQL statements."""
+"""The test session, and comparing Spark results with the SQL statements."""
 
 from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.expected import expected_sql, standalone
+from tallyhouse.session import start_session
 
 ARCHIVE_TABLES = (
     "user_extracts",
@@ -22,6 +26,44 @@ ARCHIVE_TABLES = (
 )
 
 
+def session_in(folder: Path) -> SparkSession:
+    """A local session that keeps its files in ``folder``. Its time zone is far from UTC, which must not matter."""
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.sql.warehouse.dir": str(folder / "catalog"),
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "FATAL",
+    }
+    return start_session("local[*]", config)
+
+
+@contextmanager
+def computed_ahead(compute: Callable[[Hashable], object], cases: Iterable[Hashable]) -> Iterator[Callable]:
+    """Work on several cases at once, since small queries leave most cores idle. Gives a case's result on demand."""
+    pool = ThreadPoolExecutor(4)
+    pending = {case: pool.submit(compute, case) for case in cases}
+    try:
+        yield lambda case: compute(case) if pending[case].cancel() else pending[case].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def sample_archive(scale: str) -> str:
     """The folder of one of the sample archives."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -20,8 +20,10 @@ EXACT_REPORTS: tuple[Report, ...] = (
     *DASHBOARDS,
     audits.flatten_time_exports,
     audits.undecided_records,
+    audits.rule_failure_rates,
     audits.dimension_merge_counts,
     audits.orphan_reference_audit,
+    audits.questionable_bookings,
     audits.export_count_reconciliation,
     audits.conflicting_entry_copies,
     audits.quarantine_releases,
@@ -32,19 +34,23 @@ EXACT_REPORTS: tuple[Report, ...] = (
     delivery.task_health_transitions,
     delivery.cumulative_flow,
     delivery.project_burndown_velocity,
+    delivery.project_cycle_times,
     delivery.stale_task_streaks,
     delivery.task_progress_regressions,
     delivery.project_task_hours_reconciliation,
     finance.budget_exhaustion_dates,
+    finance.project_plan_revisions,
     finance.project_earned_value,
     finance.project_spend_forecast,
     finance.labor_cost_at_historic_rates,
     finance.department_cost_subtotals,
     finance.vendor_monthly_spend,
+    finance.project_currency_mix,
     finance.duplicate_invoice_suspects,
     finance.invoice_amount_outliers,
     people.daily_hours_overload,
     people.billable_utilization,
+    people.project_key_person_risk,
     people.staffing_clusters,
     documents.file_manifest,
     documents.asset_checksum_audit,
@@ -67,6 +73,7 @@ REPORTS = {report.__name__: report for report in (*EXACT_REPORTS, *ESTIMATES)}
 NEED_ARCHIVE: tuple[Report, ...] = (
     audits.dimension_merge_counts,
     audits.quarantine_releases,
+    finance.project_plan_revisions,
     finance.labor_cost_at_historic_rates,
     documents.file_manifest,
     documents.asset_checksum_audit,

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import NEED_ARCHIVE, REBUILDS, REPORTS
 from tallyhouse.jobs import bronze, daily, gold, live, silver
@@ -74,7 +75,17 @@ def _report(spark: SparkSession, options: Namespace) -> None:
         tables = StoredTables(Warehouse(spark, options.warehouse), settings)
     else:
         tables = ArchiveTables(Archive(spark, options.archive), settings)
-    rows = REPORTS[options.name](spark, tables)
+    _deliver(REPORTS[options.name](spark, tables), options)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a Spark SQL query that names the warehouse's tables or the dashboards."""
+    daily.serve(Warehouse(spark, options.warehouse), options.database)
+    spark.catalog.setCurrentDatabase(options.database)
+    _deliver(spark.sql(options.query), options)
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -83,7 +94,8 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _landing(options: Namespace) -> Landing:
     batching = {"maxFilesPerTrigger": str(options.files_per_batch)} if options.files_per_batch else {}
-    return Landing.under(options.landing, options.bundled, **batching)
+    landing = Landing.under(options.landing, options.bundled, **batching)
+    return replace(landing, csv_line_breaks=not options.one_line_csv)
 
 
 def _settings(options: Namespace) -> Settings:
@@ -110,6 +122,10 @@ def _parser() -> ArgumentParser:
     feeds.add_argument("--landing", required=True, help="folder that holds rdbms, timetracking and documents_raw")
     feeds.add_argument("--bundled", action="store_true", help="exports and sidecars come as Parquet, a row per file")
     feeds.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
+    feeds.add_argument("--one-line-csv", action="store_true", help="split CSV files; no value may have a line break")
+    result = ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new folder for the whole result, as Parquet")
+    result.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
 
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -127,12 +143,14 @@ def _parser() -> ArgumentParser:
     rebuild = command("rebuild", _rebuild, job)
     rebuild.add_argument("name", choices=sorted(REBUILDS), metavar="name", help="one of: %(choices)s")
     rebuild.add_argument("--archive", required=True, help="folder of the feed archive")
-    report = command("report", _report)
+    report = command("report", _report, result)
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
     source = report.add_mutually_exclusive_group(required=True)
     source.add_argument("--warehouse", help="read the stored tables in this folder")
     source.add_argument("--archive", help="derive the tables from the feed archive in this folder")
     report.add_argument("--date", type=date.fromisoformat, help="the day that counts as today")
-    report.add_argument("--output", help="new folder for the whole report")
-    report.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    sql = command("sql", _sql, result)
+    sql.add_argument("query")
+    sql.add_argument("--warehouse", required=True, help="folder of the tables")
+    sql.add_argument("--database", default="tallyhouse", help="register the tables under this database")
     return parser

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d:\d\d)"
+_SATURDAY = 5
 
 
 def parse_date(text: Column | str) -> Column:
@@ -45,3 +46,8 @@ def week_start(day: Column | str) -> Column:
 def month_start(day: Column | str) -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")
+
+
+def is_weekend(day: Column | str) -> Column:
+    """True on Saturdays and Sundays."""
+    return F.weekday(day) >= _SATURDAY

@@ -1,7 +1,11 @@
 """Arithmetic whose result does not depend on how rows are partitioned.
 
 A sum of doubles changes with the order of its terms, and a total that sits on a rounding tie then
-differs from run to run. Hours and money are therefore added as decimals and become doubles last.
+differs from run to run. Hours and money are therefore added exactly, to six decimal places.
+
+Spark converts between doubles and decimals by way of text, which costs about as much as parsing a time
+entry does. Everyday sums and roundings here get the same results from whole numbers. Real decimals are
+kept for running totals and for comparisons with thresholds.
 """
 
 from __future__ import annotations
@@ -14,6 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT = "decimal(38,6)"
+MILLION = 1e6
+# Up to here a number that ends in ".5" has no more than the fifteen digits that a double always preserves.
+_SAFE_MAGNITUDE = 1e14
 
 
 def _column(value: Column | str) -> Column:
@@ -25,21 +32,30 @@ def exact(value: Column | str) -> Column:
     return _column(value).cast(EXACT)
 
 
-@cache
-def exact_sum(column: str) -> Column:
-    """Aggregate: the sum of a column of doubles as a decimal of six places, null without values.
+def millionths(value: Column | str) -> Column:
+    """The value as a whole number of millionths, held in a double."""
+    return F.rint(_column(value) * MILLION)
 
-    Whole units and millionths are added apart, as integers, and only the two totals become decimals. That
-    spares a decimal conversion per row, and is exact for totals of up to 2^53 units.
-    """
+
+def _summed_apart(column: str) -> tuple[Column, Column]:
+    """Aggregates: the whole units and the remaining millionths. Apart, they are exact for up to 2^53 units."""
     units = F.rint(column)
-    millionths = F.rint((F.col(column) - units) * 1e6).try_cast("bigint")
-    return F.sum(units).cast("decimal(31,0)") + F.sum(millionths).cast("decimal(19,0)") * Decimal("0.000001")
+    return F.sum(units), F.sum(millionths(F.col(column) - units).try_cast("bigint"))
+
+
+@cache
+def exact_sum(column: str) -> Column:
+    """Aggregate: the sum of a column of doubles as a decimal of six places, null without values."""
+    units, rest = _summed_apart(column)
+    return units.cast("decimal(31,0)") + rest.cast("decimal(19,0)") * Decimal("0.000001")
 
 
-def total(column: str) -> Column:
-    """Aggregate: the :func:`exact_sum` as a double, 0 without values."""
-    return or_zero(exact_sum(column).cast("double"))
+@cache
+def total(column: str, places: int | None = None) -> Column:
+    """Aggregate: the :func:`exact_sum` as a double, :func:`rounded` to ``places`` if given; 0 without values."""
+    units, rest = _summed_apart(column)
+    value = (units * MILLION + rest) / MILLION
+    return or_zero(value if places is None else rounded(value, places))
 
 
 def grand_total(subtotal: Column | str) -> Column:
@@ -48,7 +64,19 @@ def grand_total(subtotal: Column | str) -> Column:
 
 
 def rounded(value: Column | str, places: int) -> Column:
-    """The value rounded half away from zero, as a double."""
+    """A double rounded half away from zero as it is written, so that 1.005 gives 1.01. It equals Spark's ``round``.
+
+    A double is written as at least the tie above it exactly if it is at least the double nearest to that tie.
+    """
+    scale, size = 10.0**places, F.abs(value)
+    below = F.floor(size * scale)
+    steps = below + (size >= (below + 0.5) / scale).cast("int")
+    quick = steps * F.signum(value).cast("int") / scale
+    return F.when(size < _SAFE_MAGNITUDE / scale, quick).otherwise(F.round(value, places))
+
+
+def rounded_decimal(value: Column | str, places: int) -> Column:
+    """A decimal rounded half away from zero, as a double."""
     return F.round(value, places).cast("double")
 
 

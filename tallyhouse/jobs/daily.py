@@ -17,6 +17,11 @@ from tallyhouse.sources.landing import Landing
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.tables import SNAPSHOT_DATE, StoredTables
 
+_TOTALLED = {
+    "fact_project_snapshot": ("project_key", "actual_hours", "total_actual_cost"),
+    "fact_task_snapshot": ("task_key", "estimated_hours"),
+}
+
 
 def run_day(landing: Landing, warehouse: Warehouse, database: str | None, settings: Settings) -> list[Routing]:
     """Ingest, validate, load the star schema and take the snapshots of ``settings.today``.
@@ -50,20 +55,22 @@ def serve(warehouse: Warehouse, database: str) -> None:
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:
     """One row per day that was run, with the size and the main totals of its two snapshots."""
-    run_dates = F.lit(warehouse.slices("fact_project_snapshot")).cast("array<date>")
-    rows = [
-        warehouse.spark.range(1).select(F.explode(run_dates).alias(SNAPSHOT_DATE)),
-        warehouse.read("fact_project_snapshot").select(SNAPSHOT_DATE, "project_key", "actual_hours", "total_actual_cost"),
-        warehouse.read("fact_task_snapshot").select(SNAPSHOT_DATE, "task_key", "estimated_hours"),
+    # A blank row for each day keeps the days whose snapshots are empty.
+    run_dates = F.explode(F.lit(warehouse.slices("fact_project_snapshot")).cast("array<date>")).alias(SNAPSHOT_DATE)
+    blanks = [F.lit(None).alias(name) for columns in _TOTALLED.values() for name in columns]
+    snapshots = [
+        warehouse.read(table).select(SNAPSHOT_DATE, *columns)
+        for table, columns in _TOTALLED.items()
+        if warehouse.exists(table)
     ]
     return (
-        union_all(rows)
+        union_all([warehouse.spark.range(1).select(run_dates, *blanks), *snapshots])
         .groupBy(SNAPSHOT_DATE)
         .agg(
             F.count("project_key").alias("projects"),
             F.count("task_key").alias("tasks"),
             total("actual_hours").alias("actual_hours"),
             total("total_actual_cost").alias("total_actual_cost"),
-            or_zero(F.sum("estimated_hours")).alias("estimated_hours"),
+            or_zero(F.sum("estimated_hours")).cast("bigint").alias("estimated_hours"),
         )
     )

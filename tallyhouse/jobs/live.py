@@ -6,18 +6,19 @@ from functools import partial
 
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import Settings
-from tallyhouse.sources.landing import Landing
+from tallyhouse.sources.landing import Landing, stream_assets
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.entries import LiveEntries, overrun_alert_view, weekly_labor_view
 from tallyhouse.streaming.monitor import monitor_ingest
-from tallyhouse.streaming.sidecars import route_sidecars
+from tallyhouse.streaming.sidecars import pair_assets, route_sidecars
 from tallyhouse.tables import StoredTables
 
 
 def catch_up(landing: Landing, warehouse: Warehouse, settings: Settings) -> None:
     """Update the live entries with their weekly totals and alerts, the ingest monitor and the sidecar routing.
 
-    Totals and alerts use the dimensions that the last daily run stored.
+    Totals and alerts use the dimensions that the last daily run stored. Where sidecars are plain files, they are
+    also checked against the binaries beside them.
     """
     spark = warehouse.spark
     steps = [
@@ -25,6 +26,9 @@ def catch_up(landing: Landing, warehouse: Warehouse, settings: Settings) -> None
         partial(monitor_ingest, landing.stream_time_exports(spark), warehouse),
         partial(route_sidecars, landing.stream_sidecars(spark), warehouse, settings),
     ]
+    if not landing.bundled:
+        assets = stream_assets(spark, landing.sidecars, **landing.stream_options)
+        steps.append(partial(pair_assets, assets, landing.stream_sidecars(spark), warehouse))
     side_by_side(spark, steps)
 
 

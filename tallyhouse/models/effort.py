@@ -1,83 +1,78 @@
 """Learning from finished tasks how estimates turn out.
 
-Both models are linear in what is known when a task is planned: the words of its name, its priority, the
-size of its estimate and its assignee. Features are hashed, so the model's size is fixed and unseen values
-need no special care. A ridge penalty keeps rare words and people from being trusted too far.
+The model explains a task's *drift*, the logarithm of actual over estimated hours. That aims at the typical
+case and is not thrown by the odd task that takes a hundred times as long. It has two parts:
+
+* A ridge regression on the commonest traits known at planning time: the words of the name, the priority, the
+  size of the estimate and the assignee's department and role. It is solved in a single pass over the tasks.
+* Each assignee's habit, which is their mean drift beyond what the traits explain. There can be any number of
+  people, so this part is a table that is joined rather than a set of coefficients.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import math
+
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import words
-from tallyhouse.models.holdout import SCORE, TRAIN, in_split, split
-from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.marts import is_finished
+from tallyhouse.models.holdout import TRAIN, in_split, split
+from tallyhouse.operators.joins import join_rollups, lookup
+from tallyhouse.plans.marts import is_finished, task_progress
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.tables import Source, Tables, open_tables
 
-_FEATURES = 1 << 16
-_ITERATIONS = 25
-# The penalty, in tasks: a feature seen about this often gets half of the weight that its tasks suggest.
+_TRAITS = 1000
+# A trait or a person seen in about this many tasks gets half of the weight that those tasks suggest.
 _PRIOR_TASKS = 8
+# A name of thousands of words could add up to any drift; none beyond a thousandfold is believable.
+_MAX_DRIFT = math.log(1000)
+# However well the train rows are explained, a forecast is taken to be uncertain by this much.
+_MIN_SPREAD = 0.05
 
 
 def task_examples(tables: Tables) -> DataFrame:
-    """Every task with its ``split``, its ``traits`` as text, and ``actual_hours`` if it is finished."""
+    """Every task with its ``split``, its known ``assignee``, its ``traits`` and, if finished, its ``actual_hours``."""
     assignees = tables["dim_user"].select(F.col("user_id").alias("assigned_user_id"), "user_id", "department", "role")
-    plans = lookup(tables["dim_task"].select("task_id", "assigned_user_id"), assignees, "assigned_user_id")
+    tasks = tables["dim_task"].withColumnRenamed("status", "task_status")
+    worked = join_rollups(tasks, task_progress(tables["silver_timetracking"], ["task_id"]))
     traits = {
         "priority": F.lower("priority"),
         "size": F.floor(F.log2("estimated_hours")),
         "department": F.col("department"),
         "role": F.lower("role"),
-        "assignee": F.col("user_id"),
     }
     named = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
-    return (
-        tables["agg_task_overview"]
-        .join(plans, "task_id")
-        .select(
-            "task_id",
-            split(is_finished(), F.col("task_key")),
-            "estimated_hours",
-            F.when(is_finished(), F.col("actual_hours_logged")).alias("actual_hours"),
-            F.concat(words("task_name"), named).alias("traits"),
-        )
+    return lookup(worked, assignees, "assigned_user_id").select(
+        "task_id",
+        split(is_finished(), F.col("task_key")),
+        "estimated_hours",
+        F.when(is_finished(), F.col("actual_hours_logged")).alias("actual_hours"),
+        F.col("user_id").alias("assignee"),
+        F.concat(words("task_name"), named).alias("traits"),
     )
 
 
 def forecast_effort(examples: DataFrame) -> DataFrame:
-    """Add ``predicted_hours``: the estimate times a factor learned from the train rows; 1 if there are none.
-
-    The model fits the logarithm of actual over estimated hours, which aims at the typical case and is
-    not thrown by the odd task that takes a hundred times as long.
-    """
-    rows, train, size = _prepared(examples, F.log(F.col("actual_hours") / F.col("estimated_hours")))
-    if not size:
-        return examples.withColumn("predicted_hours", F.col("estimated_hours").cast("double"))
-    penalty = _PRIOR_TASKS / size
-    model = LinearRegression(solver="l-bfgs", maxIter=_ITERATIONS, regParam=penalty, standardization=False).fit(train)
-    # A name of thousands of words could add up to any factor; none beyond a thousandfold is believable.
-    factor = F.least(F.exp("prediction"), F.lit(1000.0))
-    return model.transform(rows).select(*examples.columns, (F.col("estimated_hours") * factor).alias("predicted_hours"))
+    """Add ``predicted_hours``: the estimate times the factor learned from the train rows, or 1 if there are none."""
+    hours = F.col("estimated_hours") * F.exp("expected_drift")
+    return _with_expected_drift(examples).select(*examples.columns, hours.alias("predicted_hours"))
 
 
 def assess_overrun(examples: DataFrame) -> DataFrame:
-    """Add ``overrun_probability``, learned from the train rows; one half if there are none."""
-    rows, train, size = _prepared(examples, _overran().cast("double"))
-    if not size:
-        return examples.withColumn("overrun_probability", F.lit(0.5))
-    # A yes-or-no outcome carries at most a quarter of the information that the penalty is set against.
-    penalty = _PRIOR_TASKS / 4 / size
-    model = LogisticRegression(family="binomial", maxIter=_ITERATIONS, regParam=penalty, standardization=False).fit(train)
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*examples.columns, risk.alias("overrun_probability"))
+    """Add ``overrun_probability``: the chance of a positive drift, or one half if there are no train rows.
+
+    Real drifts are taken to scatter logistically around the expected one, as widely as they do in the train rows.
+    """
+    rows = _with_expected_drift(examples)
+    (spread,) = rows.where(in_split(TRAIN)).agg(F.stddev_pop(_drift() - F.col("expected_drift"))).first()
+    steepness = math.pi / math.sqrt(3) / max(spread or 0, _MIN_SPREAD)
+    risk = 1 / (1 + F.exp(F.col("expected_drift") * -steepness))
+    return rows.select(*examples.columns, risk.alias("overrun_probability"))
 
 
 def task_effort_forecast(spark: SparkSession, source: Source) -> DataFrame:
@@ -89,15 +84,30 @@ def task_effort_forecast(spark: SparkSession, source: Source) -> DataFrame:
 def task_overrun_risk(spark: SparkSession, source: Source) -> DataFrame:
     """How likely each task is to exceed its estimate. Test rows are held out, to show how good the ranking is."""
     examples = materialize(task_examples(open_tables(spark, source)))
-    return assess_overrun(examples).select("task_id", "split", _overran().alias("overran"), "overrun_probability")
+    overran = F.col("actual_hours") > F.col("estimated_hours")
+    return assess_overrun(examples).select("task_id", "split", overran.alias("overran"), "overrun_probability")
+
 
+def _drift() -> Column:
+    return F.log(F.col("actual_hours") / F.col("estimated_hours"))
 
-def _overran() -> Column:
-    return F.when(~in_split(SCORE), F.col("actual_hours") > F.col("estimated_hours"))
 
+def _with_expected_drift(examples: DataFrame) -> DataFrame:
+    rows = _explained_by_traits(examples)
+    habit = F.sum(_drift() - F.col("explained")) / (F.count("*") + _PRIOR_TASKS)
+    habits = rows.where(in_split(TRAIN)).groupBy("assignee").agg(habit.alias("habit"))
+    expected = F.least(F.col("explained") + or_zero("habit"), F.lit(_MAX_DRIFT))
+    return lookup(rows, habits, "assignee").withColumn("expected_drift", expected)
 
-def _prepared(examples: DataFrame, label: Column) -> tuple[DataFrame, DataFrame, int]:
-    """All rows with their features, the labelled train rows, and the number of those."""
-    rows = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True).transform(examples)
-    train = rows.where(in_split(TRAIN)).select("features", label.alias("label"))
-    return rows, train, train.count()
+
+def _explained_by_traits(examples: DataFrame) -> DataFrame:
+    counted = examples.where(in_split(TRAIN)).select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    common = [row.trait for row in counted.orderBy(F.desc("count"), "trait").limit(_TRAITS).collect()]
+    if not common:
+        return examples.withColumn("explained", F.lit(0.0))
+    rows = CountVectorizerModel.from_vocabulary(common, "traits", "features", binary=True).transform(examples)
+    train = rows.where(in_split(TRAIN)).select("features", _drift().alias("label"))
+    ridge = LinearRegression(
+        solver="normal", regParam=_PRIOR_TASKS / train.count(), standardization=False, predictionCol="explained"
+    )
+    return ridge.fit(train).transform(rows).drop("features")

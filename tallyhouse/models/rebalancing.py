@@ -15,10 +15,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import exact, or_zero, rounded
+from tallyhouse.functions.numbers import exact, or_zero, rounded_decimal
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.joins import join_rollups, lookup
 from tallyhouse.operators.ordered import in_blocks, running_totals
+from tallyhouse.plans.marts import task_progress
 from tallyhouse.plans.silver import BLOCKED, DONE, TO_DO
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.tables import Source, Tables, open_tables
@@ -35,15 +36,14 @@ def open_work(tables: Tables) -> DataFrame:
     has most of its project's tasks.
     """
     assignees = tables["dim_user"].select(F.col("user_id").alias("assigned_user_id"), "department", "is_active")
-    tasks = lookup(tables["dim_task"], assignees, "assigned_user_id")
-    staffing = tasks.where(F.col("department").isNotNull()).groupBy("project_id", "department").count()
-    leads = latest_per_key(staffing, ["project_id"], ["count"]).select("project_id", F.col("department").alias("lead"))
+    tasks = lookup(tables["dim_task"].where(F.col("status") != DONE), assignees, "assigned_user_id")
+    leads = _lead_departments(tables["dim_task"], assignees)
     projects = join_rollups(tables["dim_project"].select("project_id", "due_date"), leads)
-    progress = tables["agg_task_overview"].select("task_id", "latest_progress_pct")
-    remaining = exact(F.col("estimated_hours") * (1 - F.col("latest_progress_pct") / 100))
+    progress = task_progress(tables["silver_timetracking"], ["task_id"])
+    remaining = exact(F.col("estimated_hours") * (1 - or_zero("latest_progress_pct") / 100))
     active = F.col("is_active")
     return (
-        lookup(tasks.where(F.col("status") != DONE).join(progress, "task_id"), projects, "project_id")
+        lookup(join_rollups(tasks, progress), projects, "project_id")
         .select(
             *("task_id", "project_id", "due_date", "status", "assigned_user_id"),
             F.when(active, F.col("department")).otherwise(F.coalesce("department", "lead")).alias("department"),
@@ -80,8 +80,8 @@ def propose_moves(work: DataFrame, people: DataFrame, today: date, weekly_hours:
     for side, person in (("from", "old_owner"), ("to", "owner")):
         hours = loads.select(
             F.col("owner").alias(person),
-            rounded("load", 2).alias(f"{side}_hours_before"),
-            rounded(or_zero("new_load"), 2).alias(f"{side}_hours_after"),
+            rounded_decimal("load", 2).alias(f"{side}_hours_before"),
+            rounded_decimal(or_zero("new_load"), 2).alias(f"{side}_hours_after"),
         )
         moves = lookup(moves, hours, person)
     return moves.select(
@@ -101,6 +101,12 @@ def workload_rebalancing(spark: SparkSession, source: Source) -> DataFrame:
     return propose_moves(materialize(open_work(tables)), people, tables.settings.today)
 
 
+def _lead_departments(tasks: DataFrame, assignees: DataFrame) -> DataFrame:
+    assignments = lookup(tasks.groupBy("project_id", "assigned_user_id").count(), assignees, "assigned_user_id")
+    staffing = assignments.dropna(subset="department").groupBy("project_id", F.col("department").alias("lead"))
+    return latest_per_key(staffing.agg(F.sum("count").alias("tasks")), ["project_id"], ["tasks"]).drop("tasks")
+
+
 def _loads(work: DataFrame, name: str) -> DataFrame:
     return work.groupBy("owner").agg(F.sum("remaining").alias(name))
 
@@ -136,7 +142,7 @@ def _staff(work: DataFrame, people: DataFrame) -> DataFrame:
 def _surplus(work: DataFrame, staff: DataFrame, today: date) -> DataFrame:
     """The tasks that overloaded people can give up: first those that can still be saved, then unstarted ones."""
     overloaded = staff.select("owner", (F.col("load") - F.col("mean")).alias("excess")).where("excess > 0")
-    movable = lookup(work, overloaded, "owner", "inner").where((F.col("status") != BLOCKED) & F.expr("remaining <= excess"))
+    movable = lookup(work.where(F.col("status") != BLOCKED), overloaded, "owner", "inner").where("remaining <= excess")
     can_be_saved = ~F.col("on_time") & (F.col("due_date") > F.lit(today))
     order = [can_be_saved.desc_nulls_last(), (F.col("status") == TO_DO).desc(), F.asc_nulls_last("due_date"), "task_id"]
     queued = running_totals(in_blocks(movable, ["owner"], order), ["owner"], order, {"given_up": F.col("remaining")})
@@ -160,5 +166,6 @@ def _takers(offered: DataFrame, staff: DataFrame) -> DataFrame:
     )
     tasks = on_a_line(offered, [F.xxhash64("task_id"), "task_id"], "remaining")
     middle = F.col("end") - F.col("remaining") / 2
-    placed = lookup(tasks, staff.select(*team, "mean").distinct(), team, "inner").withColumn("slot", F.floor(middle / slot))
+    means = staff.select(*team, "mean").distinct()
+    placed = lookup(tasks, means, team, "inner").withColumn("slot", F.floor(middle / slot))
     return lookup(placed, slots, [*team, "slot"], "inner").select("task_id", "reason", "taker")

@@ -3,22 +3,23 @@
 A single description is too short to cluster, and it says both what was done and what it was done to. The
 entries of a task supply the missing context. Words that run through nearly all of them name the task's
 subject and are set aside. Words that come and go name activities, and activities that keep meeting in
-the same tasks are one kind of work. So tasks are clustered by their activity words, and each entry then
-goes to the nearest cluster by its own words.
+the same tasks are one kind of work. So tasks are clustered by their activity words, each kind keeps the
+words that it uses more than all other kinds together, and an entry goes to the kind that has most of its words.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import exact_sum, or_zero
+from tallyhouse.functions.numbers import or_zero, total
 from tallyhouse.functions.text import words
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_share
-from tallyhouse.storage.scratch import cached, materialize
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.tables import Source, open_tables
 
 UNCLASSIFIED = "unclassified"
@@ -29,28 +30,25 @@ _LABEL_WORDS = 6
 _SUBJECT_PERSISTENCE = 0.6
 # A task's words are weighted by their share of its entries, in this many steps.
 _WEIGHT_STEPS = 10
+# There may be more clusters than kinds of work. Those whose centres are at least this alike are merged.
+_SAME_KIND_COSINE = 0.6
 
 
-def hours_by_topic(entries: DataFrame, topics: int = 8, seed: int = 1) -> DataFrame:
+def hours_by_topic(entries: DataFrame, topics: int = 12, seed: int = 1) -> DataFrame:
     """Entries, hours and share of hours per ``project_id`` and kind of work, of which there are at most ``topics``.
 
-    A kind is labelled by its most typical words. Entries without any activity word are ``UNCLASSIFIED``,
-    so every project's rows add up to its hours.
+    A kind is labelled by its most typical words. Entries without a typical word of any kind are
+    ``UNCLASSIFIED``, so every project's rows add up to its hours.
     """
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    phrases = materialize(
-        entries.groupBy("project_id", "task_id", words("activity_description").alias("words"))
-        .agg(F.count("*").alias("entries"), exact_sum("hours_worked").alias("hours"))
-        .withColumn("words", F.array_except("words", stop_words))
-    )
-    usage = materialize(_word_usage(phrases))
+    described = entries.select("project_id", "task_id", "hours_worked", words("activity_description").alias("words"))
+    described = materialize(described)
+    usage = materialize(_word_usage(described))
     vocabulary = _activity_words(usage)
-    if vocabulary:
-        labelled = _classified(phrases, _fit(usage, vocabulary, topics, seed), vocabulary)
-    else:
-        labelled = phrases.withColumn("topic", F.lit(UNCLASSIFIED))
-    totals = labelled.groupBy("project_id", "topic").agg(
-        F.sum("entries").alias("entries"), F.sum("hours").cast("double").alias("hours")
+    kinds = _typical_words(_cluster_centres(usage, vocabulary, topics, seed), vocabulary) if vocabulary else []
+    totals = (
+        described.withColumn("topic", _topic(kinds))
+        .groupBy("project_id", "topic")
+        .agg(F.count("*").alias("entries"), total("hours_worked").alias("hours"))
     )
     return with_share(materialize(totals), ["project_id"], "hours", "share_pct")
 
@@ -60,11 +58,12 @@ def activity_topic_hours(spark: SparkSession, source: Source) -> DataFrame:
     return hours_by_topic(open_tables(spark, source)["silver_timetracking"])
 
 
-def _word_usage(phrases: DataFrame) -> DataFrame:
+def _word_usage(described: DataFrame) -> DataFrame:
     """Per task and word, the entries that have the word (``uses``) and all the task's entries (``size``)."""
-    mentions = phrases.select("task_id", "entries", F.explode("words").alias("word"))
-    uses = mentions.groupBy("task_id", "word").agg(F.sum("entries").alias("uses"))
-    return lookup(uses, phrases.groupBy("task_id").agg(F.sum("entries").alias("size")), "task_id")
+    mentions = described.select("task_id", F.explode("words").alias("word"))
+    meaningful = mentions.where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+    uses = meaningful.groupBy("task_id", "word").agg(F.count("*").alias("uses"))
+    return lookup(uses, described.groupBy("task_id").agg(F.count("*").alias("size")), "task_id")
 
 
 def _activity_words(usage: DataFrame) -> list[str]:
@@ -81,33 +80,36 @@ def _activity_words(usage: DataFrame) -> list[str]:
     return [row.word for row in ranked if row.subject == ranked[0].subject]
 
 
-def _fit(usage: DataFrame, vocabulary: list[str], topics: int, seed: int) -> KMeansModel:
+def _cluster_centres(usage: DataFrame, vocabulary: list[str], clusters: int, seed: int) -> np.ndarray:
     weight = F.ceil(F.col("uses") * _WEIGHT_STEPS / F.col("size")).cast("int")
     # Only vocabulary words are gathered, which bounds a task's list however much was written about it.
-    tasks = (
-        usage.where(F.col("word").isin(vocabulary))
-        .groupBy("task_id")
-        .agg(F.flatten(F.collect_list(F.array_repeat("word", weight))).alias("words"))
-        .sortWithinPartitions("task_id")
-    )
-    with cached(_unit_vectors(tasks, vocabulary).select("features")) as vectors:
-        return KMeans(k=topics, seed=seed, initSteps=4, maxIter=12, tol=0.01).fit(vectors)
+    weighted = F.collect_list(F.struct("word", weight.alias("weight")))
+    repeated = F.flatten(F.transform(weighted, lambda use: F.array_repeat(use["word"], use["weight"])))
+    tasks = usage.where(F.col("word").isin(vocabulary)).groupBy("task_id").agg(repeated.alias("words"))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
+    counts = counter.transform(tasks.sortWithinPartitions("task_id"))
+    vectors = materialize(Normalizer(inputCol="counts", outputCol="features").transform(counts).select("features"))
+    return np.array(KMeans(k=clusters, seed=seed, maxIter=10, tol=0.02).fit(vectors).clusterCenters())
 
 
-def _classified(phrases: DataFrame, model: KMeansModel, vocabulary: list[str]) -> DataFrame:
-    labels = [
-        ", ".join(vocabulary[at] for at in (-centre).argsort(kind="stable")[:_LABEL_WORDS] if centre[at] > 0)
-        for centre in model.clusterCenters()
-    ]
-    nearest = model.transform(_unit_vectors(phrases, vocabulary))
-    label = F.when(_has_any(F.col("features")), F.get(F.lit(labels), "prediction")).otherwise(UNCLASSIFIED)
-    return nearest.withColumn("topic", label)
+def _typical_words(centres: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
+    """For each kind of work, the words that it has more than half the use of, commonest first."""
+    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    related = np.linalg.matrix_power(directions @ directions.T >= _SAME_KIND_COSINE, len(centres))
+    profiles = np.array([centres[members].mean(axis=0) for members in np.unique(related, axis=0)])
+    typical = np.where(profiles * 2 > profiles.sum(axis=0), profiles, 0)
+    kinds = [[vocabulary[at] for at in (-weights).argsort(kind="stable") if weights[at]] for weights in typical]
+    return [kind for kind in kinds if kind]
 
 
-def _unit_vectors(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    return Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(rows))
+def _topic(kinds: list[list[str]]) -> Column:
+    """The label of the kind that has most of the row's ``words``."""
+
+    def bid(votes: Column, label: str) -> Column:
+        return F.struct(votes.cast("double").alias("votes"), F.lit(label).alias("label"))
 
+    def bid_of(kind: list[str]) -> Column:
+        return bid(F.size(F.filter("words", lambda word: word.isin(kind))), ", ".join(kind[:_LABEL_WORDS]))
 
-def _has_any(vector: Column) -> Column:
-    return F.size(F.unwrap_udt(vector)["values"]) > 0
+    # Half a vote wins only against none.
+    return F.array_max(F.array(bid(F.lit(0.5), UNCLASSIFIED), *map(bid_of, kinds)))["label"]

@@ -9,6 +9,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SINCE, UNTIL = "_since", "_until"
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bulky: Sequence[str] = ()) -> DataFrame:
     """Keep the greatest row of each key by ``order``, nulls lowest; null keys count as one key.
@@ -38,29 +40,26 @@ def group_to_latest(
     return grouped.select(*keys, "_latest.*", *counts)
 
 
-def latest_on_each_day(
-    arrivals: DataFrame, key: str, order: Sequence[str], known_from: str, days: Sequence[date], day_column: str
-) -> DataFrame:
-    """What :func:`latest_per_key` would have given on each of ``days``, in a single pass over the rows.
+def with_reign(arrivals: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Say during which days each row was its key's greatest by ``order``, in one pass however many days there are.
 
-    Rows are repeated per day only after the shuffle.
+    A row reigns from its arrival ``SINCE`` to just before ``UNTIL``, the first arrival of a greater row, which is
+    null if there is none. Rows that never reigned are left out.
 
     Args:
-        arrivals: One row per key and ``known_from``, so that no key has more rows than there are days.
-        known_from: Column with the row's :func:`first_day_number`; rows without one are never known.
-        days: Ascending dates.
-        day_column: Name of the result's date column.
+        arrivals: Rows with the :func:`first_day_number` of their arrival in ``SINCE``. A key has at most one row
+            for each day.
     """
-    copy = F.struct(*_with_tie_breakers(order, arrivals, (key, known_from)))
-    by_arrival = Window.partitionBy(key).orderBy(known_from)
-    reigns = arrivals.where(F.col(known_from).isNotNull()).select(
-        key,
-        F.max(copy).over(by_arrival.rowsBetween(Window.unboundedPreceding, 0)).alias("_latest"),
-        F.col(known_from).alias("_from"),
-        F.lead(known_from, default=len(days) + 1).over(by_arrival).alias("_until"),
-    )
-    reigning_days = F.slice(_array_of(days, "date"), F.col("_from"), F.col("_until") - F.col("_from"))
-    return reigns.select(key, "_latest.*", F.explode(reigning_days).alias(day_column))
+    greatest_first = map(F.desc, _with_tie_breakers(order, arrivals, [key]))
+    greater = Window.partitionBy(key).orderBy(*greatest_first).rowsBetween(Window.unboundedPreceding, -1)
+    known = arrivals.where(F.col(SINCE).isNotNull())
+    return known.withColumn(UNTIL, F.min(SINCE).over(greater)).where(f"{UNTIL} IS NULL OR {SINCE} < {UNTIL}")
+
+
+def on_each_day(reigns: DataFrame, days: Sequence[date], day_column: str) -> DataFrame:
+    """Repeat each row for those of the ascending ``days`` that lie within its reign."""
+    length = F.greatest(F.coalesce(UNTIL, F.lit(len(days) + 1)) - F.col(SINCE), F.lit(0))
+    return reigns.withColumn(day_column, F.explode(F.slice(_array_of(days, "date"), SINCE, length))).drop(SINCE, UNTIL)
 
 
 def first_day_number(arrival: Column, days: Sequence[date]) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import exact_sum, or_zero, percent
+from tallyhouse.functions.numbers import or_zero, percent, total
 from tallyhouse.operators.joins import lookup_group
 from tallyhouse.storage.scratch import materialize
 
@@ -71,7 +71,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
 
 def with_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``value`` as a percentage of its group's total; null if that total is 0."""
-    totals = rows.groupBy(*keys).agg(exact_sum(value).alias("_total"))
+    totals = rows.groupBy(*keys).agg(total(value).alias("_total"))
     return lookup_group(rows, totals, keys).withColumn(name, percent(value, "_total")).drop("_total")
 
 

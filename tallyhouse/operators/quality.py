@@ -16,6 +16,7 @@ from tallyhouse.functions.numbers import or_zero
 PASSED, QUARANTINED, DROPPED = "passed", "quarantined", "dropped"
 UNDECIDED_REASON = "Rule could not be evaluated"
 UNKNOWN_RECORD = "UNKNOWN"
+REASON_SEPARATOR = "; "
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ def verdict(rules: Sequence[Rule], quarantine_undecided: bool = False) -> dict[s
     if ``quarantine_undecided`` is set. Only quarantined rows have a reason.
     """
     valid = reduce(operator.and_, (rule.holds for rule in rules))
-    reason = F.when(~valid, F.concat_ws("; ", *(F.when(~rule.holds, rule.message) for rule in rules)))
+    reason = F.when(~valid, F.concat_ws(REASON_SEPARATOR, *(F.when(~rule.holds, rule.message) for rule in rules)))
     if quarantine_undecided:
         reason = reason.when(valid.isNull(), UNDECIDED_REASON)
     undecided = QUARANTINED if quarantine_undecided else DROPPED

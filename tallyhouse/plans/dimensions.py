@@ -8,14 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_key
+from tallyhouse.functions.dates import date_key, is_weekend
 from tallyhouse.functions.keys import card_rate, surrogate_key
 from tallyhouse.operators.dedup import group_to_latest
 from tallyhouse.plans.silver import PROJECTS, TASKS, USERS, Entity
 from tallyhouse.settings import Settings
 
-_SATURDAY = 5
-
 
 @dataclass(frozen=True)
 class Dimension:
@@ -64,5 +62,5 @@ def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
         F.date_format(day, "MMMM").alias("month_name"),
         F.day(day).alias("day_of_month"),
         F.date_format(day, "EEEE").alias("day_name"),
-        (F.weekday(day) >= _SATURDAY).alias("is_weekend"),
+        is_weekend(day).alias("is_weekend"),
     )

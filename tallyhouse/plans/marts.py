@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import exact_sum, or_zero, percent, ratio, rounded
+from tallyhouse.functions.numbers import or_zero, percent, ratio, rounded, total
 from tallyhouse.operators.joins import join_rollups, lookup
 from tallyhouse.plans.silver import BLOCKED, DONE
 
@@ -65,7 +65,7 @@ PROJECT_MART_COLUMNS = (
 def task_progress(entries: DataFrame, grain: Sequence[str], *more: Column) -> DataFrame:
     """Hours and progress per task. The "latest" progress is the greatest ever reported."""
     return entries.groupBy(*grain).agg(
-        rounded(exact_sum("hours_worked"), 1).alias("actual_hours_logged"),
+        total("hours_worked", 1).alias("actual_hours_logged"),
         F.max("progress_pct").alias("latest_progress_pct"),
         *more,
     )
@@ -74,30 +74,30 @@ def task_progress(entries: DataFrame, grain: Sequence[str], *more: Column) -> Da
 def project_labor(timesheet: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Hours and their cost per project."""
     return timesheet.groupBy(*grain).agg(
-        rounded(exact_sum("hours_worked"), 2).alias("actual_hours"),
-        rounded(exact_sum("labor_cost"), 2).alias("labor_cost"),
+        total("hours_worked", 2).alias("actual_hours"),
+        total("labor_cost", 2).alias("labor_cost"),
     )
 
 
 def project_non_labor(expenses: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Invoiced amounts per project."""
-    return expenses.groupBy(*grain).agg(rounded(exact_sum("expense_amount"), 2).alias("non_labor_cost"))
+    return expenses.groupBy(*grain).agg(total("expense_amount", 2).alias("non_labor_cost"))
 
 
 def project_documents(documents: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Deliverables and their size per project."""
     return documents.groupBy(*grain).agg(
-        F.count("*").alias("total_documents"), rounded(exact_sum("file_size_mb"), 2).alias("total_storage_mb")
+        F.count("*").alias("total_documents"), total("file_size_mb", 2).alias("total_storage_mb")
     )
 
 
 def project_task_counts(task_mart: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Tasks by status and their mean progress per project; idle tasks count as 0%."""
+    """Tasks by status and their summed progress per project; idle tasks count as 0%."""
     return task_mart.groupBy(*grain).agg(
         F.count("*").alias("total_tasks"),
         F.count_if(F.col("task_status") == DONE).alias("completed_tasks"),
         F.count_if(F.col("task_status") == BLOCKED).alias("blocked_tasks"),
-        rounded(ratio(exact_sum("latest_progress_pct"), F.count("*")), 1).alias("avg_task_progress_pct"),
+        total("latest_progress_pct").alias("summed_progress_pct"),
     )
 
 
@@ -189,4 +189,5 @@ def _project_figures() -> dict[str, Column]:
         "financial_variance": rounded(F.col("budget_amount") - cost, 2),
         "cost_burn_rate_pct": rounded(percent(cost, "budget_amount"), 1),
         "task_completion_pct": rounded(percent("completed_tasks", "total_tasks"), 1),
+        "avg_task_progress_pct": or_zero(rounded(ratio("summed_progress_pct", "total_tasks"), 1)),
     }

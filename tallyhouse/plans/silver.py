@@ -96,7 +96,8 @@ class Entity:
         """The Silver rows among the judged ones, with their free text unless that was left behind."""
         left_behind = set(self.free_text) - set(judged.columns)
         columns = [name for name in (*self.columns, *self.details, *by) if name not in left_behind]
-        return judged.where(quality.has_outcome(quality.PASSED)).select(*columns)
+        # No null id passes. Spark would infer that only in branches that join on the id, and not share their shuffle.
+        return judged.where(quality.has_outcome(quality.PASSED)).where(f"{self.key} IS NOT NULL").select(*columns)
 
     def rejects(self, judged: DataFrame, settings: Settings) -> DataFrame:
         """The quarantine rows among the judged ones."""
@@ -238,6 +239,7 @@ def _expense_fields() -> dict[str, Column]:
         "expense_date": parse_date("expense_date"),
         "vendor_name": F.initcap(F.trim("vendor_name")),
         "amount": finite("amount"),
+        "currency": F.nullif(F.upper(F.trim("currency")), F.lit("")),
         **_sidecar_lineage(),
     }
 
@@ -336,5 +338,6 @@ EXPENSES = Entity(
     copies=lambda bronze: bronze.where(is_invoice()),
     fields=_expense_fields,
     rules=_expense_rules,
+    details=("currency",),
 )
 ENTITIES = (USERS, PROJECTS, TASKS, ENTRIES, DOCUMENTS, EXPENSES)

@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import parse_date
-from tallyhouse.functions.numbers import exact_sum, or_zero, rounded, total
+from tallyhouse.functions.dates import is_weekend, parse_date
+from tallyhouse.functions.numbers import exact_sum, or_zero, percent, rounded, rounded_decimal, total
 from tallyhouse.operators.joins import join_rollups, lookup, union_all
-from tallyhouse.operators.quality import DROPPED, PASSED, QUARANTINED, UNDECIDED_REASON, has_outcome, record_id
+from tallyhouse.operators.quality import (
+    DROPPED,
+    PASSED,
+    QUARANTINED,
+    REASON_SEPARATOR,
+    UNDECIDED_REASON,
+    has_outcome,
+    record_id,
+)
 from tallyhouse.plans.dimensions import DIMENSIONS, Dimension
 from tallyhouse.plans.entries import raw_entries, with_parsed_logs
 from tallyhouse.plans.silver import ENTITIES, ENTRIES, Entity
@@ -48,6 +56,29 @@ def undecided_records(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(map(undecided, ENTITIES))
 
 
+def rule_failure_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """How many records each single rule rejects, and how many of them fail no other, to tell which fix pays most."""
+    tables = open_tables(spark, source)
+    verdicts = union_all(
+        tables.judged(entity).select(F.lit(entity.source_label).alias("source_table"), "issue_reason")
+        for entity in ENTITIES
+    )
+    failed = F.split("issue_reason", REASON_SEPARATOR)
+    return (
+        verdicts.groupBy("source_table", "issue_reason")
+        .count()
+        # One row per combination of failed rules, so the window's size does not depend on the data.
+        .withColumn("checked_records", F.sum("count").over(Window.partitionBy("source_table")))
+        .withColumn("rule", F.explode(failed))
+        .groupBy("source_table", "rule", "checked_records")
+        .agg(
+            F.sum("count").alias("failed_records"),
+            or_zero(F.sum(F.when(F.size(failed) == 1, F.col("count")))).alias("sole_failures"),
+        )
+        .withColumn("failure_pct", percent("failed_records", "checked_records"))
+    )
+
+
 def dimension_merge_counts(spark: SparkSession, source: Source) -> DataFrame:
     """What each extract's upsert did to its dimension: rows inserted, changed, unchanged and merely retained."""
     tables = open_archive(spark, source)
@@ -94,6 +125,31 @@ def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def questionable_bookings(spark: SparkSession, source: Source) -> DataFrame:
+    """Each known project's hours, and those that pass every rule yet deserve a look before they are billed.
+
+    An entry can be questionable for several reasons; ``questionable_hours`` counts it once.
+    """
+    tables = open_tables(spark, source)
+    schedules = tables["dim_project"].select("project_id", "start_date", "due_date")
+    entries = lookup(tables[ENTRIES.silver_table], tables["dim_user"].select("user_id", "is_active"), "user_id")
+    days = entries.groupBy("project_id", "work_date", "is_active").agg(total("hours_worked").alias("hours"))
+    day = F.col("work_date")
+    doubts = {
+        "before_start_hours": day < F.col("start_date"),
+        "after_due_hours": day > F.col("due_date"),
+        "weekend_hours": is_weekend(day),
+        "inactive_user_hours": ~F.col("is_active"),
+    }
+    doubts["questionable_hours"] = F.greatest(*doubts.values())
+    return (
+        days.join(schedules, "project_id")
+        .withColumns({name: F.when(doubt, F.col("hours")) for name, doubt in doubts.items()})
+        .groupBy("project_id")
+        .agg(*(total(name).alias(name) for name in ("hours", *doubts)))
+    )
+
+
 def export_count_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Each time export's declared number of entries against what it held and what of that reached Silver."""
     tables = open_tables(spark, source)
@@ -181,7 +237,7 @@ def late_entry_restatement(spark: SparkSession, source: Source) -> DataFrame:
     through_day = Window.partitionBy("project_id").orderBy("day")
     return (
         union_all([reported, worked])
-        .withColumn("restated_hours", or_zero(rounded(F.sum("hours").over(through_day), 2)))
+        .withColumn("restated_hours", or_zero(rounded_decimal(F.sum("hours").over(through_day), 2)))
         .where(F.col("reported_hours").isNotNull())
         .select(
             "project_id",

@@ -21,7 +21,7 @@ def in_calendar(facts: DataFrame, tables: Tables) -> DataFrame:
 
 
 def spend(tables: Tables) -> DataFrame:
-    """Time entries and invoices of known projects as one ledger; a row has a ``labor_cost`` or an ``expense_amount``."""
+    """Time entries and invoices of known projects as one ledger; a row has ``labor_cost`` or ``expense_amount``."""
     labor = tables["fact_timesheet"].select("project_key", "date_key", "labor_cost")
     invoices = tables["fact_expenses"].select("project_key", "date_key", "expense_amount")
     return union_all([labor, invoices]).where(is_known("project_key"))

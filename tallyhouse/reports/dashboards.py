@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.keys import is_known
-from tallyhouse.functions.numbers import exact_sum, or_zero, ratio, rounded, total
+from tallyhouse.functions.numbers import exact_sum, or_zero, ratio, rounded, rounded_decimal, total
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.joins import join_rollups, lookup
 from tallyhouse.operators.ordered import running_totals, with_share
@@ -58,12 +58,12 @@ def project_storage(spark: SparkSession, source: Source) -> DataFrame:
         tables["fact_project_documents"]
         .where(is_known("project_key"))
         .groupBy("project_key", "file_type")
-        .agg(F.count("*").alias("files"), exact_sum("file_size_mb").alias("megabytes"))
+        .agg(F.count("*").alias("files"), total("file_size_mb").alias("megabytes"))
     )
     return (
         lookup(by_key, tables["dim_project"].select("project_key", "project_name"), "project_key", "inner")
         .groupBy("project_name", "file_type")
-        .agg(F.sum("files").alias("file_count"), rounded(F.sum("megabytes"), 2).alias("storage_mb"))
+        .agg(F.sum("files").alias("file_count"), total("megabytes", 2).alias("storage_mb"))
         .orderBy(F.desc("storage_mb"), "project_name", "file_type")
     )
 
@@ -91,9 +91,9 @@ def project_weekly_burn_trend(spark: SparkSession, source: Source) -> DataFrame:
     return cumulative.orderBy("project_name", "work_week", "project_key").select(
         "project_name",
         "work_week",
-        rounded("labor_so_far", 2).alias("cumulative_labor_spend"),
-        rounded("invoiced_so_far", 2).alias("cumulative_expense_spend"),
-        rounded(F.col("labor_so_far") + F.col("invoiced_so_far"), 2).alias("cumulative_total_spend"),
+        rounded_decimal("labor_so_far", 2).alias("cumulative_labor_spend"),
+        rounded_decimal("invoiced_so_far", 2).alias("cumulative_expense_spend"),
+        rounded_decimal(F.col("labor_so_far") + F.col("invoiced_so_far"), 2).alias("cumulative_total_spend"),
     )
 
 
@@ -107,15 +107,15 @@ def resource_summary_kpi(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count_distinct("date_key").alias("days"),
             F.count_distinct("project_key").alias("projects"),
-            exact_sum("hours_worked").alias("hours"),
-            exact_sum("labor_cost").alias("cost"),
+            total("hours_worked").alias("hours"),
+            total("labor_cost", 2).alias("cost"),
         )
     )
     return join_rollups(tables["dim_user"], activity).select(
         *("user_id", "full_name", "department", "role", "hourly_rate", "is_active"),
         or_zero("days").alias("active_working_days"),
         or_zero(rounded("hours", 1)).alias("total_logged_hours"),
-        or_zero(rounded("cost", 2)).alias("total_cost_generated"),
+        or_zero("cost").alias("total_cost_generated"),
         rounded(ratio("hours", "days"), 2).alias("avg_daily_hours"),
         or_zero("projects").alias("total_assigned_projects"),
     )
@@ -128,7 +128,7 @@ def resource_project_allocation(spark: SparkSession, source: Source) -> DataFram
         tables["fact_timesheet"]
         .where(is_known("user_key") & is_known("project_key"))
         .groupBy("user_key", "project_key")
-        .agg(exact_sum("hours_worked").alias("hours"), exact_sum("labor_cost").alias("cost"))
+        .agg(total("hours_worked").alias("hours"), total("labor_cost").alias("cost"))
     )
     projects = tables["dim_project"].select("project_key", "project_name", F.col("status").alias("project_status"))
     named = lookup(pairs, tables["dim_user"].select("user_key", "full_name"), "user_key", "inner")
@@ -136,9 +136,9 @@ def resource_project_allocation(spark: SparkSession, source: Source) -> DataFram
     effort = (
         lookup(named, projects, "project_key", "inner")
         .groupBy(*names)
-        .agg(rounded(F.sum("hours"), 1).alias("hours_on_project"), rounded(F.sum("cost"), 2).alias("cost_on_project"))
+        .agg(total("hours", 1).alias("hours_on_project"), total("cost", 2).alias("cost_on_project"))
         # Always true. It keeps the cost in the branch that totals the hours, so that both share their shuffles.
-        .where(F.col("cost_on_project").isNotNull())
+        .where(~F.isnan("cost_on_project"))
     )
     return (
         with_share(effort, ["full_name"], "hours_on_project", "allocation_share_pct")
@@ -153,12 +153,12 @@ def resource_weekly_pacing(spark: SparkSession, source: Source) -> DataFrame:
     weekly = (
         in_calendar(tables["fact_timesheet"].where(is_known("user_key")), tables)
         .groupBy("user_key", week_start("calendar_date").alias("work_week"))
-        .agg(exact_sum("hours_worked").alias("hours"))
+        .agg(total("hours_worked").alias("hours"))
     )
     return (
         weekly.join(tables["dim_user"].select("user_key", "full_name"), "user_key")
         .groupBy("full_name", "work_week")
-        .agg(rounded(F.sum("hours"), 1).alias("weekly_hours"))
+        .agg(total("hours", 1).alias("weekly_hours"))
         .orderBy("work_week", "full_name")
     )
 
@@ -209,7 +209,7 @@ def stale_tasks(spark: SparkSession, source: Source, snapshots: int = 2) -> Data
             F.min("actual_hours_logged").alias("stalled_hours"),
             F.min(SNAPSHOT_DATE).alias("stalled_since_date"),
             (F.min("actual_hours_logged") == F.max("actual_hours_logged")).alias("unchanged"),
-            F.size(F.collect_set(SNAPSHOT_DATE)).alias("days"),
+            F.count_distinct(SNAPSHOT_DATE).alias("days"),
         )
         .where(F.col("unchanged") & (F.col("days") == snapshots))
         .drop("unchanged", "days")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, week_start
 from tallyhouse.functions.keys import is_known
-from tallyhouse.functions.numbers import exact, exact_sum, grand_total, or_zero, percent, rounded
+from tallyhouse.functions.numbers import MILLION, millionths, or_zero, percent, total
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.joins import join_rollups, lookup
 from tallyhouse.plans import marts
@@ -21,6 +21,8 @@ from tallyhouse.tables import SNAPSHOT_DATE, Source, open_tables
 
 _NUMBERED_ENTRY = r"\ALOG-(\d{1,18})\z"
 _VELOCITY_WEEKS = 4
+# Earned work is counted in whole millionths of a percent of an hour, in a type that no total outgrows.
+_EARNED_PER_HOUR, _WIDE = 100_000_000, "decimal(20,0)"
 # 2^14 registers give a standard error of 0.8%. Small sets stay in the sketch's sparse form and are near exact.
 _SKETCH_BITS = 14
 
@@ -31,7 +33,7 @@ def task_effort(spark: SparkSession, source: Source) -> DataFrame:
     effort = marts.task_progress(
         entries,
         ["task_key"],
-        rounded(exact_sum("labor_cost"), 2).alias("total_labor_cost"),
+        total("labor_cost", 2).alias("total_labor_cost"),
         F.count("*").alias("total_work_sessions"),
     )
     return effort.select(
@@ -97,12 +99,12 @@ def task_health_transitions(spark: SparkSession, source: Source) -> DataFrame:
         "previous_date",
         F.coalesce(earlier("execution_health"), F.lit("New")).alias("from_health"),
         F.col("execution_health").alias("to_health"),
-        (exact("actual_hours_logged") - exact(or_zero(earlier("actual_hours_logged")))).alias("gain"),
+        (F.col("actual_hours_logged") - or_zero(earlier("actual_hours_logged"))).alias("gain"),
     )
     return (
         moves.where(F.col("previous_date").isNotNull())
         .groupBy(SNAPSHOT_DATE, "from_health", "to_health")
-        .agg(F.count("*").alias("tasks"), grand_total("gain").alias("hours_added"))
+        .agg(F.count("*").alias("tasks"), total("gain").alias("hours_added"))
     )
 
 
@@ -133,37 +135,67 @@ def project_burndown_velocity(spark: SparkSession, source: Source) -> DataFrame:
     task_weeks = (
         tables["silver_timetracking"]
         .groupBy("task_id", week_start("work_date").alias("work_week"))
-        .agg(exact_sum("hours_worked").alias("hours"), F.max("progress_pct").alias("progress"))
+        .agg(total("hours_worked").alias("hours"), millionths(F.max("progress_pct")).cast("bigint").alias("progress"))
         .join(tasks, "task_id")
     )
     earlier_weeks = Window.partitionBy("task_id").orderBy("work_week").rowsBetween(Window.unboundedPreceding, -1)
-    gain_pct = F.greatest(exact("progress") - exact(or_zero(F.max("progress").over(earlier_weeks))), F.lit(0))
+    gain = F.greatest(F.col("progress") - or_zero(F.max("progress").over(earlier_weeks)), F.lit(0))
     weeks = (
-        task_weeks.withColumn("earned", gain_pct * F.col("estimated_hours"))
+        task_weeks.withColumn("earned", (gain * F.col("estimated_hours")).cast(_WIDE))
         .groupBy("project_id", "work_week")
-        .agg(grand_total("hours").alias("hours_worked"), F.sum("earned").alias("gained"))
+        .agg(total("hours").alias("hours_worked"), F.sum("earned").alias("gained"))
     )
     scope = (
         tasks.groupBy("project_id")
-        .agg(F.sum("estimated_hours").alias("scope"))
+        .agg((F.sum("estimated_hours").cast(_WIDE) * _EARNED_PER_HOUR).alias("scope"))
         .join(tables["dim_project"], "project_id", "left_semi")
     )
     by_week = Window.partitionBy("project_id").orderBy(F.unix_date("work_week"))
     recent = by_week.rangeBetween(-7 * (_VELOCITY_WEEKS - 1), 0)
 
-    def in_hours(percent_hours: Column) -> Column:
-        return (percent_hours.cast("decimal(28,6)") / 100).cast("double")
+    def in_hours(earned: Column) -> Column:
+        return earned.cast("double") / _EARNED_PER_HOUR
 
     return weeks.join(scope, "project_id").select(
         "project_id",
         "work_week",
         "hours_worked",
         in_hours(F.col("gained")).alias("velocity_hours"),
-        in_hours(exact("scope") * 100 - F.sum("gained").over(by_week)).alias("remaining_hours"),
+        in_hours(F.col("scope") - F.sum("gained").over(by_week)).alias("remaining_hours"),
         (in_hours(F.sum("gained").over(recent)) / _VELOCITY_WEEKS).alias("avg_velocity_4w"),
     )
 
 
+def project_cycle_times(spark: SparkSession, source: Source) -> DataFrame:
+    """Per known project and month, the done tasks that were last worked on then, and how many days they took.
+
+    A task's cycle runs from its first day of work to its last. ``flow_efficiency_pct`` is the share of those days on
+    which anybody worked on it; the rest was waiting.
+    """
+    tables = open_tables(spark, source)
+    first, last = F.min("work_date"), F.max("work_date")
+    cycles = (
+        tables["silver_timetracking"]
+        .groupBy("task_id")
+        .agg(
+            month_start(last).alias("finish_month"),
+            (F.datediff(last, first) + 1).alias("cycle_days"),
+            F.count_distinct("work_date").alias("active_days"),
+        )
+    )
+    return (
+        cycles.join(tables["dim_task"].where(F.col("status") == DONE), "task_id")
+        .groupBy("project_id", "finish_month")
+        .agg(
+            F.count("*").alias("finished_tasks"),
+            F.avg("cycle_days").alias("avg_cycle_days"),
+            F.max("cycle_days").alias("longest_cycle_days"),
+            percent(F.sum("active_days"), F.sum("cycle_days")).alias("flow_efficiency_pct"),
+        )
+        .join(tables["dim_project"], "project_id", "left_semi")
+    )
+
+
 def stale_task_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """How long each task under way has gone without new hours, if for at least two snapshots.
 
@@ -202,14 +234,14 @@ def task_progress_regressions(spark: SparkSession, source: Source) -> DataFrame:
     )
     before = F.lag("closing").over(Window.partitionBy("task_id").orderBy("work_date"))
     return (
-        days.withColumn("fall", F.when(F.col("opening") < before, exact(before) - exact("opening")))
+        days.withColumn("fall", F.when(F.col("opening") < before, millionths(before) - millionths("opening")))
         .groupBy("task_id")
         .agg(
             F.max("work_date").alias("last_report_date"),
             F.max_by("closing", "work_date").alias("current_progress_pct"),
             F.max("closing").alias("peak_progress_pct"),
             F.count("fall").alias("regressions"),
-            or_zero(F.max("fall").cast("double")).alias("largest_drop"),
+            or_zero(F.max("fall") / MILLION).alias("largest_drop"),
         )
     )
 
@@ -221,7 +253,7 @@ def project_task_hours_reconciliation(spark: SparkSession, source: Source) -> Da
     that were booked elsewhere, give the hours of its tasks.
     """
     tables = open_tables(spark, source)
-    pairs = tables["silver_timetracking"].groupBy("project_id", "task_id").agg(exact_sum("hours_worked").alias("hours"))
+    pairs = tables["silver_timetracking"].groupBy("project_id", "task_id").agg(total("hours_worked").alias("hours"))
     owners = tables["dim_task"].select("task_id", F.col("project_id").alias("owner"))
     booked_on, owner = F.col("project_id"), F.col("owner")
     # Every pair counts once for the project that it was booked on and once for the owner of its task.
@@ -239,9 +271,8 @@ def project_task_hours_reconciliation(spark: SparkSession, source: Source) -> Da
         "booked_elsewhere_hours": ~booked & apart,
         "task_hours": ~booked,
     }
-    sums = sides.groupBy("project_id").agg(
-        *(grand_total(F.when(part, F.col("hours"))).alias(name) for name, part in parts.items())
-    )
+    split = sides.withColumns({name: F.when(part, F.col("hours")) for name, part in parts.items()})
+    sums = split.groupBy("project_id").agg(*(total(name).alias(name) for name in parts))
     projects = tables["dim_project"].select("project_id")
     return join_rollups(projects, sums).withColumns({name: or_zero(name) for name in parts})
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_of_key, month_start
 from tallyhouse.functions.keys import card_rate, is_known
-from tallyhouse.functions.numbers import exact, exact_sum, grand_total, or_zero, percent, ratio, total
+from tallyhouse.functions.numbers import exact, grand_total, or_zero, percent, ratio, rounded, total
 from tallyhouse.functions.text import is_filled
 from tallyhouse.operators.joins import join_rollups, lookup
 from tallyhouse.operators.ordered import medians, with_previous, with_rank, with_share
-from tallyhouse.plans.dimensions import DIM_USER
+from tallyhouse.plans.dimensions import DIM_PROJECT, DIM_USER
 from tallyhouse.plans.facts import labor_cost
 from tallyhouse.reports.common import daily_spend, in_calendar
 from tallyhouse.storage.scratch import materialize
@@ -41,6 +41,25 @@ def budget_exhaustion_dates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def project_plan_revisions(spark: SparkSession, source: Source) -> DataFrame:
+    """Every change of a project's budget or due date between two valid extracts.
+
+    The dimension keeps only the newest plan, so a project whose budget was just raised looks as if it never overran.
+    """
+    tables = open_archive(spark, source)
+    plan = F.struct("budget_hours", "budget_amount", "due_date")
+    versions = DIM_PROJECT.versions(tables.archive.extracts("projects"), tables.settings)
+    compared = versions.withColumn("old", F.lag(plan).over(Window.partitionBy("project_id").orderBy("extract_date")))
+    return compared.where(F.col("old") != plan).select(
+        "project_id",
+        F.col("extract_date").alias("revised_on"),
+        *("budget_hours", "budget_amount", "due_date"),
+        rounded(F.col("budget_hours") - F.col("old.budget_hours"), 2).alias("hours_change"),
+        rounded(F.col("budget_amount") - F.col("old.budget_amount"), 2).alias("amount_change"),
+        F.datediff("due_date", "old.due_date").alias("days_slipped"),
+    )
+
+
 def project_earned_value(spark: SparkSession, source: Source) -> DataFrame:
     """Earned value analysis: each project's progress against its cost and schedule, and its cost at completion.
 
@@ -136,7 +155,7 @@ def department_cost_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     user_months = (
         in_calendar(tables["fact_timesheet"].where(is_known("user_key")), tables)
         .groupBy("user_key", month_start("calendar_date").alias("work_month"))
-        .agg(exact_sum("hours_worked").alias("worked"), exact_sum("labor_cost").alias("cost"))
+        .agg(total("hours_worked").alias("worked"), total("labor_cost").alias("cost"))
         .join(tables["dim_user"].select("user_key", "department"), "user_key")
     )
     levels = F.lit(["department_month", "department", "month", "total"])
@@ -144,8 +163,8 @@ def department_cost_subtotals(spark: SparkSession, source: Source) -> DataFrame:
         user_months.cube("department", "work_month")
         .agg(
             F.get(levels, F.grouping_id().cast("int")).alias("level"),
-            grand_total("worked").alias("hours"),
-            grand_total("cost").alias("labor_cost"),
+            total("worked").alias("hours"),
+            total("cost").alias("labor_cost"),
             F.count_distinct("user_key").alias("people"),
         )
         .select("level", "department", "work_month", "hours", "labor_cost", "people")
@@ -161,16 +180,25 @@ def vendor_monthly_spend(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("invoices"),
             F.count_distinct(F.nullif("project_id", F.lit(""))).alias("projects"),
-            exact_sum("amount").alias("spend"),
+            total("amount").alias("spend"),
         )
     )
     month = ["spend_month"]
     return with_share(with_rank(monthly, month, "spend", "spend_rank"), month, "spend", "share_pct").select(
-        *("vendor_name", "spend_month", "invoices", "projects"),
-        F.col("spend").cast("double"),
-        "share_pct",
-        F.col("spend_rank").cast("int"),
+        "vendor_name", "spend_month", "invoices", "projects", "spend", "share_pct", F.col("spend_rank").cast("int")
+    )
+
+
+def project_currency_mix(spark: SparkSession, source: Source) -> DataFrame:
+    """Each known project's invoices by currency, with their share of the project mart's unconverted sum."""
+    tables = open_tables(spark, source)
+    by_currency = (
+        tables["silver_expenses"]
+        .groupBy("project_id", "currency")
+        .agg(F.count("*").alias("invoices"), total("amount").alias("amount"))
     )
+    known = materialize(lookup(by_currency, tables["dim_project"], "project_id", "left_semi"))
+    return with_share(known, ["project_id"], "amount", "share_pct")
 
 
 def duplicate_invoice_suspects(spark: SparkSession, source: Source, within_days: int = 7) -> DataFrame:

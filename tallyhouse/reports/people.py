@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.numbers import exact_sum, or_zero, percent, total
+from tallyhouse.functions.numbers import or_zero, percent, ratio, rounded, total
 from tallyhouse.operators.components import with_component
 from tallyhouse.operators.joins import join_rollups, lookup
 from tallyhouse.plans.silver import MAX_DAILY_HOURS
@@ -21,13 +21,12 @@ def daily_hours_overload(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id", "work_date")
         .agg(
-            exact_sum("hours_worked").alias("total_hours"),
+            total("hours_worked").alias("total_hours"),
             F.count("*").alias("entries"),
             F.count_distinct("task_id").alias("tasks"),
             F.max("hours_worked").alias("longest_entry_hours"),
         )
         .where(F.col("total_hours") > MAX_DAILY_HOURS)
-        .withColumn("total_hours", F.col("total_hours").cast("double"))
     )
 
 
@@ -48,6 +47,31 @@ def billable_utilization(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def project_key_person_risk(spark: SparkSession, source: Source) -> DataFrame:
+    """How much each known project rests on one person: who logged the most hours on it, and what share of all.
+
+    ``effective_people`` is the number of equal contributors that would be as concentrated. Entries without a
+    user are left out, and of people with equal hours the greatest id is named.
+    """
+    tables = open_tables(spark, source)
+    entries = tables["silver_timetracking"].where(F.col("user_id").isNotNull())
+    top, hours = F.max(F.struct("worked", "user_id")), total("worked")
+    return (
+        entries.groupBy("project_id", "user_id")
+        .agg(total("hours_worked").alias("worked"))
+        .withColumn("squared", rounded(F.col("worked") * F.col("worked"), 6))
+        .groupBy("project_id")
+        .agg(
+            F.count("*").alias("people"),
+            hours.alias("hours"),
+            top["user_id"].alias("top_user_id"),
+            percent(top["worked"], hours).alias("top_user_share_pct"),
+            ratio(hours * hours, total("squared")).alias("effective_people"),
+        )
+        .join(tables["dim_project"], "project_id", "left_semi")
+    )
+
+
 def staffing_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of projects that share people, directly or through other projects, and so must be planned together.
 

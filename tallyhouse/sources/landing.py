@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.text import SIDECAR_SUFFIX, path_of_uri, raw_uri
 from tallyhouse.sources import schemas
+from tallyhouse.sources.extracts import read_extract
 
 # JSON object text whose members beyond the known fields become new Bronze columns.
 EXTRA_FIELDS = "extra_fields"
@@ -31,6 +32,7 @@ class Landing:
         sidecars: Folder of sidecars, which may also hold the assets that they describe.
         bundled: Whether exports and sidecars come as Parquet bundles rather than JSON files.
         stream_options: Options for Spark's file stream source, such as ``maxFilesPerTrigger``.
+        csv_line_breaks: Whether CSV values may hold line breaks. If not, many tasks can share one large file.
     """
 
     extracts: str
@@ -38,12 +40,17 @@ class Landing:
     sidecars: str
     bundled: bool = False
     stream_options: Mapping[str, str] = field(default_factory=dict)
+    csv_line_breaks: bool = True
 
     @classmethod
     def under(cls, root: str, bundled: bool = False, **stream_options: str) -> Landing:
         """The usual layout below one folder."""
         return cls(f"{root}/rdbms", f"{root}/timetracking", f"{root}/documents_raw", bundled, stream_options)
 
+    def read_extract(self, spark: SparkSession, name: str) -> DataFrame:
+        """The lines of the extract of ``users``, ``projects`` or ``tasks``."""
+        return read_extract(spark, f"{self.extracts}/{name}.csv", schemas.EXTRACTS[name], self.csv_line_breaks)
+
     def stream_time_exports(self, spark: SparkSession) -> DataFrame:
         """The time exports as a stream."""
         return stream_time_exports(spark, self.time_exports, self.bundled, **self.stream_options)

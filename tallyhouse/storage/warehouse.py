@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from threading import Lock
 from typing import NamedTuple
 
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import quoted
+from tallyhouse.session import side_by_side
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import scratch_folder
 
@@ -73,7 +76,7 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace the table's rows and schema, wholly or not at all. ``rows`` may read the table."""
-        old = self._layout(table)
+        old = self._layout(_plain(table))
         blue, green = self._locations(table)
         spare = green if old.version and old.location == blue else blue
         rows.write.mode("overwrite").parquet(spare)
@@ -81,8 +84,9 @@ class Warehouse:
 
     def replace_slice(self, table: str, rows: DataFrame, column: str, value: str | int | date) -> None:
         """Make ``rows`` the only rows with this value in ``column``; no rows leave the slice empty."""
+        folder = f"{_plain(column)}={_plain(str(value))}"
         location = self.extend(table, rows.withColumn(column, F.lit(value)).schema, sliced_by=column)
-        rows.drop(column).write.mode("overwrite").parquet(f"{location}/{column}={value}")
+        rows.drop(column).write.mode("overwrite").parquet(f"{location}/{folder}")
 
     def replace_slices(self, table: str, rows: DataFrame, column: str) -> None:
         """Replace every slice that has a row in ``rows``, in one job, and keep the others."""
@@ -109,7 +113,7 @@ class Warehouse:
             The table's :meth:`location`.
         """
         with self._extending:
-            old = self._layout(table)
+            old = self._layout(_plain(table))
             known = {field.name: field.dataType for field in old.schema}
             offered = schema.toNullable().fields
             for field in offered:
@@ -121,12 +125,13 @@ class Warehouse:
 
     def register(self, database: str) -> None:
         """Point the external tables ``database.table`` of Spark SQL at the tables as they are now."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        for table in self.tables():
-            self._register(f"{quoted(database)}.{quoted(table)}", self._layout(table))
+        # The database gets a folder apart from the tables, so that dropping it cannot take them along.
+        folder = _sql_text(f"{self.root}/_databases/{database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {folder}")
+        side_by_side(self.spark, [partial(self._register, database, table) for table in self.tables()])
 
-    def _register(self, name: str, layout: _Layout) -> None:
-        catalog = self.spark.catalog
+    def _register(self, database: str, table: str) -> None:
+        name, layout, catalog = f"{quoted(database)}.{quoted(table)}", self._layout(table), self.spark.catalog
         if catalog.tableExists(name):
             # Dropping an external table only forgets it. Dropping a managed one would delete its files.
             if catalog.getTable(name).tableType != "EXTERNAL":
@@ -160,5 +165,12 @@ class Warehouse:
         self._notes(layout.location).write_new_text(str(layout.version), note)
 
 
+def _plain(name: str) -> str:
+    """Names become folders that are overwritten, so none may lead out of its table."""
+    if not re.fullmatch(r"[\w-]+", name):
+        raise ValueError(f"{name!r} may hold only letters, digits, underscores and hyphens")
+    return name
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,9 +1,9 @@
 """Silver time entries kept current file by file, and the totals and alerts that follow from them.
 
 A correction may come months late and so may hit any part of the table. Rewriting the parts that it hits
-would cost far more than the batch itself. Each batch therefore only appends its effect to a change table:
-the copies that now survive, and a retraction of every copy that they displace. Rejected survivors are
-recorded too, since they must keep older copies out.
+would cost far more than the batch itself. Each batch therefore only appends its effect: the copies that now
+survive go to one table, and the copies that they displace to a second, far smaller one. Rejected survivors
+are recorded too, since they must keep older copies out.
 
 A batch's effect depends only on its files and on earlier batches. Repeating it after a failure gives the
 same changes, and thus refreshes the same rows downstream.
@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start
-from tallyhouse.functions.numbers import exact, exact_sum, total
+from tallyhouse.functions.numbers import MILLION, millionths, total
 from tallyhouse.jobs.silver import replace_rejects
-from tallyhouse.operators.joins import lookup, lookup_group
+from tallyhouse.operators.dedup import latest_per_key
+from tallyhouse.operators.joins import lookup, lookup_group, union_all
 from tallyhouse.operators.ordered import in_blocks, running_totals
 from tallyhouse.operators.quality import PASSED, QUARANTINED, has_outcome
 from tallyhouse.plans.facts import priced_entries
@@ -33,12 +34,13 @@ from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.drain import BATCH, append_batch, declare_batched, drain
 from tallyhouse.tables import Source, Tables, open_archive
 
-CHANGES = "live_entry_changes"
+VERSIONS = "live_entry_versions"
+RETRACTIONS = "live_entry_retractions"
 WEEKLY_LABOR = "live_project_weekly_labor"
 OVERRUN_ALERTS = "live_task_overrun_alerts"
 
 # The batch that added a copy, and the day against which it was judged.
-_VERSION, _JUDGED_ON, _RETRACTED = "_version", "_judged_on", "_retracted"
+_VERSION, _JUDGED_ON = "_version", "_judged_on"
 
 
 @dataclass(frozen=True)
@@ -65,10 +67,11 @@ class LiveEntries:
 
     def catch_up(self, exports: DataFrame) -> None:
         """Apply all unseen exports of the stream to the entries, their quarantine slice and the views."""
-        if not self.warehouse.exists(CHANGES):
-            nothing = self.warehouse.spark.createDataFrame([], exports.schema)
-            declare_batched(self.warehouse, CHANGES, self._added(self._contenders(nothing, 0)).schema)
-        drain(exports, self._apply, self.warehouse.checkpoint_path(CHANGES))
+        if not self.warehouse.exists(RETRACTIONS):
+            schema = self._judged(ENTRIES.clean(exports), 0).schema
+            for table in (VERSIONS, RETRACTIONS):
+                declare_batched(self.warehouse, table, schema)
+        drain(exports, self._apply, self.warehouse.checkpoint_path(VERSIONS))
         for view in self.views:
             if not self.warehouse.exists(view.table):
                 self.recompute(view)
@@ -77,76 +80,63 @@ class LiveEntries:
         """Work the whole view out anew, as is needed once a dimension behind it has changed."""
         self.warehouse.replace(view.table, view.compute(self.silver().withColumns(view.key)))
 
-    def survivors(self) -> DataFrame:
-        """The newest copy of every entry, with its outcome."""
-        changes = self.warehouse.read(CHANGES)
-        retracted = changes.where(_RETRACTED).select("entry_id", _VERSION)
-        return lookup_group(changes.where(~F.col(_RETRACTED)), retracted, ["entry_id", _VERSION], "left_anti")
+    def survivors(self, before_batch: int | None = None) -> DataFrame:
+        """The newest copy of every entry with its outcome, now or as it was before a batch."""
+        seen = F.lit(True) if before_batch is None else F.col(BATCH) < before_batch
+        versions, retractions = (self.warehouse.read(table).where(seen) for table in (VERSIONS, RETRACTIONS))
+        identity = ["entry_id", _VERSION]
+        return lookup_group(versions.drop(BATCH), retractions.select(*identity), identity, "left_anti")
 
     def silver(self) -> DataFrame:
         """The valid entries, as a full rebuild would give them."""
         return ENTRIES.passed(self.survivors())
 
     def _apply(self, exports: DataFrame, number: int) -> None:
-        append_batch(self.warehouse, CHANGES, self._changes(exports, number), number)
-        changed = self.warehouse.read(CHANGES).where((F.col(BATCH) == number) & has_outcome(PASSED))
+        for table, rows in self._effect(ENTRIES.survivors(exports), number).items():
+            append_batch(self.warehouse, table, rows, number)
         rejects = partial(replace_rejects, ENTRIES, self.survivors(), self.warehouse, self.settings)
-        side_by_side(self.warehouse.spark, [rejects, *(partial(self._refresh, view, changed) for view in self.views)])
+        side_by_side(self.warehouse.spark, [rejects, *(partial(self._refresh, view, number) for view in self.views)])
 
-    def _contenders(self, exports: DataFrame, number: int) -> DataFrame:
-        """The newest copy of each entry in the batch."""
-        return ENTRIES.survivors(exports).withColumn(_VERSION, F.lit(number))
-
-    def _added(self, copies: DataFrame) -> DataFrame:
+    def _judged(self, copies: DataFrame, number: int) -> DataFrame:
         judged = ENTRIES.judge(copies, self.settings)
-        return judged.withColumns({_JUDGED_ON: F.lit(self.settings.today), _RETRACTED: F.lit(False)})
+        return judged.withColumns({_VERSION: F.lit(number), _JUDGED_ON: F.lit(self.settings.today)})
 
-    def _changes(self, exports: DataFrame, number: int) -> DataFrame:
-        contenders = self._contenders(exports, number)
+    def _effect(self, arrivals: DataFrame, number: int) -> dict[str, DataFrame]:
+        """What a batch with these newest copies adds to each of the two tables."""
         if number == 0:
-            return self._added(contenders)
-        logged = self.warehouse.read(CHANGES).where((F.col(BATCH) < number) & ~F.col(_RETRACTED)).drop(BATCH)
+            return {VERSIONS: self._judged(arrivals, number)}
+        held = self.survivors(before_batch=number)
         # An entry dated ahead runs again once its day has come, and then takes the place of its own rejected self.
         has_come = (F.col("work_date") > F.col(_JUDGED_ON)) & (F.col("work_date") <= F.lit(self.settings.today))
-        due = logged.where(has_outcome(QUARANTINED) & has_come).withColumn(_VERSION, F.lit(number))
-        challengers = materialize(self._added(contenders.unionByName(due.select(*contenders.columns))))
-        return _contest(challengers, _copies_of(challengers, logged), number)
-
-    def _refresh(self, view: LiveView, changed: DataFrame) -> None:
-        """Recompute the keys of the ``changed`` entries, or everything if the view is not stored yet."""
+        due = held.where(has_outcome(QUARANTINED) & has_come).select(*arrivals.columns)
+        challengers = materialize(self._judged(arrivals.unionByName(due), number))
+        holders = materialize(_copies_of(challengers, held))
+        winners = latest_per_key(challengers.unionByName(holders), ["entry_id"], [*ENTRIES.precedence, _VERSION])
+        added = winners.where(F.col(_VERSION) == number)
+        return {VERSIONS: added, RETRACTIONS: _with_ids_of(added, holders)}
+
+    def _refresh(self, view: LiveView, number: int) -> None:
+        """Recompute the keys that the batch touched, or everything if the view is not stored yet."""
         if not self.warehouse.exists(view.table):
             self.recompute(view)
             return
         key = list(view.key)
-        touched = changed.withColumns(view.key).select(*key).distinct()
+        changed = union_all(map(self.warehouse.read, (VERSIONS, RETRACTIONS))).where(F.col(BATCH) == number)
+        # Stored first, so that Spark sees how few the keys are before it starts to shuffle all entries against them.
+        touched = materialize(changed.where(has_outcome(PASSED)).withColumns(view.key).select(*key).distinct())
         entries = lookup(self.silver().withColumns(view.key), touched, key, "left_semi")
         self.warehouse.upsert(view.table, view.compute(entries), key, withdrawn=touched)
 
 
-def _copies_of(entries: DataFrame, logged: DataFrame) -> DataFrame:
-    """The logged copies of the entries. Ids grow with time, so their range lets the scan skip the older batches."""
+def _copies_of(entries: DataFrame, held: DataFrame) -> DataFrame:
+    """The held copies of the entries. Where ids grow with time, their range lets the scan skip the older batches."""
     first, last = entries.agg(F.min("entry_id"), F.max("entry_id")).first()
-    nearby = logged.where(F.col("entry_id").isNull() | F.col("entry_id").between(F.lit(first), F.lit(last)))
-    return lookup_group(nearby, entries.select("entry_id"), ["entry_id"], "left_semi")
-
-
-def _contest(challengers: DataFrame, challenged: DataFrame, number: int) -> DataFrame:
-    """The challengers of batch ``number`` that win their entry, and a retraction of each copy that they displace."""
-    order = (*ENTRIES.precedence, _VERSION)
-    copy = F.struct(*order, *(name for name in challenged.columns if name not in order))
-    # Every version beat the one before it, so an entry's greatest logged copy is the one that it holds now.
-    contests = (
-        challengers.unionByName(challenged)
-        .groupBy("entry_id")
-        .agg(F.max(copy).alias("winner"), F.max(F.when(F.col(_VERSION) < number, copy)).alias("holder"))
-    )
+    nearby = F.col("entry_id").isNull() | F.col("entry_id").between(F.lit(first), F.lit(last))
+    return _with_ids_of(entries, held.where(nearby))
 
-    def standing(side: str) -> Column:
-        return F.struct(*(f"{side}.{name}" for name in (*ENTRIES.precedence, "issue_reason")))
 
-    replaced = contests.where((F.col("winner")[_VERSION] == number) & (standing("winner") != standing("holder")))
-    effect = F.array_compact(F.array("winner", F.col("holder").withField(_RETRACTED, F.lit(True))))
-    return replaced.select(F.inline(effect))
+def _with_ids_of(entries: DataFrame, copies: DataFrame) -> DataFrame:
+    return lookup_group(copies, entries.select("entry_id"), ["entry_id"], "left_semi")
 
 
 def weekly_labor_view(tables: Tables) -> LiveView:
@@ -177,22 +167,23 @@ def overrun_alerts(entries: DataFrame, tasks: DataFrame) -> DataFrame:
     """Tasks over their estimate, each with the first entry, by date and id, that took it over.
 
     The day of the crossing is found from daily totals. Only that day's entries are then put in order.
+    Hours are added as whole millionths.
     """
     day = ["task_id", "work_date"]
     by_task = Window.partitionBy("task_id")
-    estimate = F.col("estimated_hours")
-    crossing_days = (
+    estimate = millionths("estimated_hours")
+    crossing_days = materialize(
         entries.groupBy(*day)
-        .agg(exact_sum("hours_worked").alias("hours"))
+        .agg(F.sum(millionths("hours_worked")).cast("bigint").alias("hours"))
         .join(tasks.select("task_id", "estimated_hours"), "task_id")
         .withColumn("before", F.sum("hours").over(by_task.orderBy("work_date")) - F.col("hours"))
-        .withColumn("logged_hours", F.sum("hours").over(by_task).cast("double"))
+        .withColumn("logged_hours", F.sum("hours").over(by_task) / MILLION)
         .where((F.col("before") <= estimate) & (F.col("before") + F.col("hours") > estimate))
     )
     candidates = lookup(entries.select(*day, "entry_id", "hours_worked"), crossing_days, day, "inner")
     in_order = in_blocks(candidates, ["task_id"], ["entry_id"])
     return (
-        running_totals(in_order, ["task_id"], ["entry_id"], {"that_day": exact("hours_worked")})
+        running_totals(in_order, ["task_id"], ["entry_id"], {"that_day": millionths("hours_worked")})
         .where(F.col("before") + F.col("that_day") > estimate)
         .groupBy("task_id", "estimated_hours", "logged_hours")
         .agg(F.min("entry_id").alias("crossing_entry_id"), F.min("work_date").alias("crossing_date"))

@@ -11,10 +11,11 @@ from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import first_day_number, latest_on_each_day
+from tallyhouse.functions.numbers import total
+from tallyhouse.operators.dedup import SINCE, UNTIL, first_day_number, on_each_day, with_reign
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import facts, marts
 from tallyhouse.plans.dimensions import DIMENSIONS, Dimension, calendar
@@ -29,8 +30,6 @@ FACTS = ("fact_timesheet", "fact_expenses", "fact_project_documents")
 SNAPSHOTS = {"fact_task_snapshot": "agg_task_overview", "fact_project_snapshot": "agg_project_overview"}
 SNAPSHOT_DATE = "snapshot_date"
 
-_DAY_NUMBER = "_day_number"
-
 
 class Tables(ABC):
     """Gives any table of the model as ``tables[name]``."""
@@ -125,8 +124,11 @@ class ArchiveTables(Tables):
     # join with the dimension, which saves looking up a project key and a task key for every entry.
 
     def _task_mart(self) -> DataFrame:
-        progress = marts.task_progress(self["silver_timetracking"], ["task_id", *self._by])
-        return marts.task_overview(self["dim_task"], self["dim_project"], self["dim_user"], progress, self._by)
+        dimensions = (self["dim_task"], self["dim_project"], self["dim_user"])
+        return marts.task_overview(*dimensions, self._task_progress(), self._by)
+
+    def _task_progress(self) -> DataFrame:
+        return marts.task_progress(self["silver_timetracking"], ["task_id"])
 
     def _project_mart(self) -> DataFrame:
         return marts.project_overview(
@@ -150,21 +152,40 @@ class History(ArchiveTables):
     _by = (SNAPSHOT_DATE,)
 
     def judged(self, entity: Entity) -> DataFrame:
-        files = self._with_day_number(self[entity.bronze_table], "_landed_at")
-        arrivals = entity.survivors(files, [_DAY_NUMBER]).drop(*entity.free_text)
-        return entity.judge(self._on_each_day(arrivals, entity.key, entity.precedence), self.settings, SNAPSHOT_DATE)
+        return entity.judge(self._on_each_day(self._reigns(entity)), self.settings, SNAPSHOT_DATE)
+
+    def _reigns(self, entity: Entity) -> DataFrame:
+        """The copies that survived on any run date, each with the span of those dates."""
+        name = f"reigns of {entity.name}"
+        if name not in self._plans:
+            files = self[entity.bronze_table].withColumn(SINCE, self._day_number("_landed_at"))
+            arrivals = entity.survivors(files, [SINCE]).drop(*entity.free_text)
+            self._plans[name] = with_reign(arrivals, entity.key, entity.precedence)
+        return self._plans[name]
 
     def _dimension(self, dimension: Dimension) -> DataFrame:
-        entity, by = dimension.entity, (_DAY_NUMBER,)
-        lines = self._with_day_number(self.archive.extracts(entity.name), "extract_date")
-        newest = self._on_each_day(entity.passed(entity.judged(lines, self.settings, by), by), entity.key, by)
-        return dimension.rows(newest.select(*entity.columns, SNAPSHOT_DATE), self.settings)
+        entity, by = dimension.entity, [SINCE]
+        lines = self.archive.extracts(entity.name).withColumn(SINCE, self._day_number("extract_date"))
+        versions = entity.passed(entity.judged(lines, self.settings, by), by)
+        return self._on_each_day(dimension.rows(with_reign(versions, entity.key, by), self.settings))
+
+    def _task_progress(self) -> DataFrame:
+        """Entries that count on the same run dates are added up first. Only the subtotals are repeated by date."""
+        # Time changes a verdict in one way only: an entry dated ahead starts to count once its day has come.
+        judged = ENTRIES.judge(self._reigns(ENTRIES), self.settings, today="work_date")
+        valid = ENTRIES.passed(judged, [SINCE, UNTIL]).withColumn("due", self._day_number("work_date"))
+        subtotals = (
+            valid.where(F.col("due").isNotNull())
+            .groupBy("task_id", F.greatest(SINCE, "due").alias(SINCE), UNTIL)
+            .agg(total("hours_worked").alias("hours_worked"), F.max("progress_pct").alias("progress_pct"))
+        )
+        return marts.task_progress(self._on_each_day(subtotals), ["task_id", SNAPSHOT_DATE])
 
-    def _with_day_number(self, rows: DataFrame, arrival: str) -> DataFrame:
-        return rows.withColumn(_DAY_NUMBER, first_day_number(F.col(arrival).cast("date"), self.archive.run_dates))
+    def _day_number(self, column: str) -> Column:
+        return first_day_number(F.col(column).cast("date"), self.archive.run_dates)
 
-    def _on_each_day(self, rows: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
-        return latest_on_each_day(rows, key, order, _DAY_NUMBER, self.archive.run_dates, SNAPSHOT_DATE)
+    def _on_each_day(self, reigns: DataFrame) -> DataFrame:
+        return on_each_day(reigns, self.archive.run_dates, SNAPSHOT_DATE)
 
 
 # What a report reads: the folder of a feed archive, or tables that are already open.

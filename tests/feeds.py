@@ -72,7 +72,8 @@ def project(project_id: str | None, **values) -> dict:
 
 def task(task_id: str | None, **values) -> dict:
     line = {"project_id": "P1", "assigned_user_id": 1, "task_name": f"Task {task_id}", "priority": "High"}
-    return {"task_id": task_id, **line, "status": "In Progress", "estimated_hours": 10.0, "extract_date": TODAY, **values}
+    line |= {"status": "In Progress", "estimated_hours": 10.0, "extract_date": TODAY}
+    return {"task_id": task_id, **line, **values}
 
 
 def entry(entry_id: str | None, **values) -> dict:
@@ -89,7 +90,8 @@ def export(name: str, entries: Sequence[object] = (), **values) -> dict:
 def document(document_id: str | None, **values) -> dict:
     line = {"source_file": f"docs/{document_id}.zip.json", "landed_at": NOON, "project_id": "P1", "task_id": "T1"}
     line |= {"document_category": "backup", "file_name": f"{document_id}.zip", "file_extension": "zip"}
-    return {"document_id": document_id, **line, "file_size_bytes": 1 << 20, "created_at": "2026-09-20 09:00:00", **values}
+    line |= {"file_size_bytes": 1 << 20, "created_at": "2026-09-20 09:00:00"}
+    return {"document_id": document_id, **line, **values}
 
 
 def invoice(expense_id: str | None, **values) -> dict:
@@ -113,12 +115,13 @@ class _Mischief(random.Random):
 
     def day(self, back: int, ahead: int = 0) -> str | None:
         usual = (TODAY + timedelta(self.randint(-back, ahead))).isoformat()
-        odd = (None, f" {usual} ", f"{usual}T", f"{usual}\n", "2026-02-30", "2026-1-5", "2025-12-30", "2027-01-01", "soon")
-        return self.mostly(usual, *odd, "2026-01-01")
+        odd = (None, f" {usual} ", f"{usual}T", f"{usual}\n", "2026-02-30", "2026-1-5")
+        return self.mostly(usual, *odd, "2025-12-30", "2027-01-01", "soon", "2026-01-01")
 
     def instant(self) -> str | None:
         usual = f"2026-09-0{self.randint(1, 2)}{self.choice('T ')}1{self.randint(0, 2)}:00:00"
-        return self.mostly(usual + self.choice(["", "Z", ".5", "+01:00", ".000-01:00"]), None, "2026-09-09", f" {usual} ")
+        ending = self.choice(["", "Z", ".5", "+01:00", ".000-01:00"])
+        return self.mostly(usual + ending, None, "2026-09-09", f" {usual} ")
 
     def arrival(self) -> datetime:
         midnight = datetime(2026, 9, 20) - timedelta(self.choice([-2, 0, 6, 7, 13, 14, 30, 60]))
@@ -199,10 +202,11 @@ def _awkward_exports(draw: _Mischief) -> list[dict]:
     for number in range(70):
         entries = [one_entry() for _ in range(draw.randrange(22))]
         text = json.dumps(entries, indent=draw.choice([None, 1]), ensure_ascii=draw.random() < 0.5)
+        spoiled = (None, "", text[:-1], f"{text}]", f" {text}\n", json.dumps(entry("LOG-3")), "null")
         exports.append(
             export(
                 f"time/{draw.choice('aZé')}{number}.json",
-                logs=draw.mostly(text, None, "", text[:-1], f"{text}]", f" {text}\n", json.dumps(entry("LOG-3")), "null"),
+                logs=draw.mostly(text, *spoiled),
                 record_count=draw.mostly(len(entries), None, 0, 99),
                 system_name=draw.text("clock"),
                 extracted_at=draw.instant(),
@@ -217,7 +221,8 @@ def _content(number: int) -> bytes:
 
 
 def _awkward_sidecars(draw: _Mischief) -> list[dict]:
-    extras = ['{"Owner": "x", "pages": 2}', '{"owner": null, "a.b `c`": [1,2]}', '{"late": true', "[1]", '{"Amount": 1}']
+    extras = ['{"Owner": "x", "pages": 2}', '{"owner": null, "a.b `c`": [1,2]}']
+    extras += ['{"late": true', "[1]", '{"Amount": 1}']
     sidecars = []
     for number in range(260):
         asset = draw.randrange(40)
@@ -247,6 +252,7 @@ def _awkward_sidecars(draw: _Mischief) -> list[dict]:
                 vendor_name=draw.text(draw.choice(["acme cloud", "acme cloud", "börse & co", "zed"])),
                 category=draw.text(draw.choice(["Hosting", "Travel"])),
                 expense_date=draw.day(40, 5),
+                currency=["EUR", " eur", "CHF", "", None][number % 5],
                 amount=draw.mostly(draw.choice([100.0, 100.0, 100.01, 99.995]), None, 0.0, -5.0, 9e6, float("inf")),
             )
         sidecars.append(sidecar | common)

@@ -13,7 +13,7 @@ from tallyhouse.reports.dashboards import DASHBOARDS
 from tallyhouse.sources.landing import Landing
 from tallyhouse.streaming.entries import WEEKLY_LABOR
 from tests.feeds import TODAY, as_table, awkward_tables, write_archive, write_rows
-from tests.support import assert_same, computed_ahead, rows_of, stated
+from tests.support import assert_same, computed_ahead, queried, rows_of, stated
 
 TABLES = awkward_tables(seed=2)
 EXTRACTS = {"users": "user_extracts", "projects": "project_extracts", "tasks": "task_extracts"}
@@ -108,3 +108,15 @@ def test_live_tables_and_reports_from_the_command_line(spark, warehouse, root, d
     assert_same(warehouse.read(WEEKLY_LABOR), stated(delivered, "stream_project_weekly_labor"))
     cli.main(["report", "project_storage", "--warehouse", warehouse.root, "--output", str(root / "report")])
     assert_same(spark.read.parquet(str(root / "report")), stated(delivered, "project_storage"))
+
+
+def test_sql_from_the_command_line_sees_tables_and_dashboards(spark, warehouse, root, delivered):
+    query = "SELECT task_id, stalled_hours, priority FROM stale_tasks JOIN dim_task USING (task_id)"
+    cli.main(["sql", query, "--warehouse", warehouse.root, "--output", str(root / "answer")])
+    assert_same(spark.read.parquet(str(root / "answer")), queried(delivered, query))
+
+
+def test_a_table_is_rebuilt_from_the_archive_on_the_command_line(spark, root, delivered):
+    cli.main(["rebuild", "dim_user", "--archive", delivered, "--warehouse", str(root / "rebuilt")])
+    rebuilt = Warehouse(spark, str(root / "rebuilt")).read("dim_user")
+    assert_same(rebuilt.drop("_loaded_at"), stated(delivered, "dim_user"))

@@ -67,6 +67,7 @@ def test_overruns_are_ranked_above_other_tasks(estimate):
     overran = held_out.overran.astype(bool)
     mean_rank = held_out.overrun_probability.rank()[overran].mean()
     assert (mean_rank - (overran.sum() + 1) / 2) / (~overran).sum() >= 0.75
+    assert held_out.overrun_probability.mean() == pytest.approx(overran.mean(), abs=0.05)
 
 
 def test_most_suggested_categories_are_right(estimate, sample):
@@ -94,7 +95,7 @@ def examples(spark, held_out_hours):
     train = [(f"t{n}", "train", 10, 30.0 if n % 2 else 5.0, ["hard" if n % 2 else "easy"]) for n in range(40)]
     others = [("x1", "test", 10, held_out_hours, ["hard"]), ("x2", "score", 10, None, ["easy", "unseen"])]
     schema = "task_id string, split string, estimated_hours int, actual_hours double, traits array<string>"
-    return spark.createDataFrame([*train, *others], schema).coalesce(1)
+    return spark.createDataFrame([*train, *others], schema).withColumn("assignee", F.lit(1))
 
 
 @pytest.mark.parametrize("predict", [effort.forecast_effort, effort.assess_overrun])
@@ -104,6 +105,15 @@ def test_held_out_hours_influence_no_prediction(spark, predict):
     assert low[-2] > low[-1]
 
 
+def test_an_assignees_habit_is_learned_even_from_few_tasks(spark):
+    rows = examples(spark, 1.0)
+    alike = rows.withColumns({"assignee": F.array_contains("traits", "hard").cast("int"), "traits": F.lit(["same"])})
+    *_, by_slow, by_quick = rows_of(effort.forecast_effort(alike))
+    assert by_slow[-1] > 20 and by_quick[-1] < 10
+    alone = effort.forecast_effort(rows.where("task_id IN ('t1', 'x2')"))
+    assert [row[-1] for row in rows_of(alone)] == pytest.approx([30, 30])
+
+
 def test_tasks_get_a_prediction_without_anything_to_learn_from(spark):
     unlabelled = examples(spark, 1.0).where("split <> 'train'")
     assert {row.predicted_hours for row in effort.forecast_effort(unlabelled).collect()} == {10}
@@ -133,8 +143,8 @@ def test_planted_kinds_of_work_are_found(spark):
 
 
 def test_work_moves_only_to_active_colleagues_until_loads_are_even(spark):
-    owners = [*[1] * 8, None]
-    rows = [(f"t{n}", "P1", TODAY + timedelta(7), "To Do", who, "Works", who, Decimal(10)) for n, who in enumerate(owners)]
+    owners, due = [*[1] * 8, None], TODAY + timedelta(7)
+    rows = [(f"t{n}", "P1", due, "To Do", who, "Works", who, Decimal(10)) for n, who in enumerate(owners)]
     work = spark.createDataFrame(
         rows,
         "task_id string, project_id string, due_date date, status string, assigned_user_id bigint, "

@@ -1,5 +1,6 @@
 """Column expressions, at their edges. The malformed texts are made up for the tests."""
 
+import math
 import random
 from datetime import date, datetime, timezone
 from decimal import Decimal
@@ -17,8 +18,8 @@ def check(spark, expression, kind, cases):
 
 
 def test_only_whole_valid_dates_are_read(spark):
-    unreadable = dict.fromkeys([None, "", "2026", "2026-1-5", "2026-02-30", "2026-03-01T", "2026-03-01\n", "0000-01-01"])
-    check(spark, dates.parse_date("x"), "string", {" 2024-02-29 ": date(2024, 2, 29), **unreadable})
+    unreadable = [None, "", "2026", "2026-1-5", "2026-02-30", "2026-03-01T", "2026-03-01\n", "0000-01-01"]
+    check(spark, dates.parse_date("x"), "string", {" 2024-02-29 ": date(2024, 2, 29), **dict.fromkeys(unreadable)})
 
 
 def test_instants_without_offset_are_utc(spark):
@@ -49,6 +50,17 @@ def test_ties_round_away_from_zero(spark):
     check(spark, numbers.rounded("x", 2), "double", {1.005: 1.01, -1.005: -1.01, 2.674999: 2.67, None: None})
 
 
+def test_rounding_agrees_with_sparks_own_on_and_beside_ties(spark):
+    draw = random.Random(1)
+    ties = [(draw.randrange(-(10**digits), 10**digits) + 0.5) / 100 for digits in range(1, 19) for _ in range(300)]
+    products = [round(draw.uniform(0, 24), 3) * draw.choice([65, 75, 95]) for _ in range(5000)]
+    values = [math.nextafter(value, towards) for value in ties + products for towards in (value, 0, 2 * value)]
+    rows = spark.createDataFrame([(value,) for value in [*values, -0.001, 1e300, math.inf, math.nan]], "x double")
+    for places in (1, 2):
+        ours, sparks = numbers.rounded("x", places).cast("string"), F.round("x", places).cast("string")
+        assert rows.where(~ours.eqNullSafe(sparks)).collect() == []
+
+
 def test_only_finite_numbers_are_numbers(spark):
     check(spark, numbers.finite("x"), "string", {"1.5": 1.5, "NaN": None, "-Infinity": None, "much": None})
 
@@ -59,7 +71,8 @@ def test_sums_are_exact_however_rows_are_partitioned(spark):
     rows = spark.createDataFrame([(value,) for value in [*values, None]], "x double")
     wanted = sum(Decimal(repr(value)) for value in values)
     for partitions in (1, 7):
-        assert rows.repartition(partitions).agg(numbers.exact_sum("x")).first()[0] == wanted
+        sums = rows.repartition(partitions).agg(numbers.exact_sum("x"), numbers.total("x"))
+        assert tuple(sums.first()) == (wanted, float(wanted))
 
 
 def test_sidecar_paths_lead_to_their_asset(spark):

@@ -12,7 +12,7 @@ from tallyhouse.plans.entries import raw_entries
 from tallyhouse.sources import landing
 from tallyhouse.sources.assets import describe_assets, read_assets
 from tallyhouse.sources.extracts import CSV_DIALECT, read_extract
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, configured, rows_of
 
 
 @pytest.fixture
@@ -37,6 +37,15 @@ def test_csv_columns_are_found_by_name_or_inferred(spark, inbox):
     assert dict(read_extract(spark, str(path)).dtypes)["id"] == "int"
 
 
+def test_a_csv_file_without_line_breaks_is_shared_among_tasks(spark, inbox):
+    path = inbox / "users.csv"
+    path.write_text("id,name\n" + "".join(f'{number},"a ""b"", c"\n' for number in range(500)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        lines = read_extract(spark, str(path), {"id": "int"}, line_breaks=False)
+        assert lines.rdd.getNumPartitions() > 4
+        assert rows_of(lines.drop("_source_file")) == [(number, 'a "b", c') for number in range(500)]
+
+
 def test_each_export_is_appended_once_however_late(spark, inbox, warehouse):
     def drained():
         bronze.append_files(landing.stream_time_exports(spark, str(inbox)), "exports", warehouse, Settings())

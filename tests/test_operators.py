@@ -53,8 +53,8 @@ def test_each_day_sees_the_greatest_copy_that_had_arrived(spark):
     days = [date(2026, 9, 1), date(2026, 9, 8), date(2026, 9, 15)]
     arrivals = [("a", -30, 5), ("a", 7, 3), ("a", 8, 9), ("b", 1, 1), ("c", 15, 1)]
     rows = spark.createDataFrame([(k, days[0] + timedelta(n), v) for k, n, v in arrivals], "k string, came date, v int")
-    numbered = rows.select("k", "v", dedup.first_day_number(F.col("came"), days).alias("known"))
-    seen = dedup.latest_on_each_day(numbered, "k", ["v"], "known", days, "day")
+    numbered = rows.select("k", "v", dedup.first_day_number(F.col("came"), days).alias(dedup.SINCE))
+    seen = dedup.on_each_day(dedup.with_reign(numbered, "k", ["v"]), days, "day")
     wanted = [("a", 5, 1), ("a", 5, 8), ("a", 9, 15), ("b", 1, 8), ("b", 1, 15)]
     assert sorted((row.k, row.v, row.day.day) for row in seen.collect()) == wanted
 

@@ -63,6 +63,13 @@ def test_a_column_cannot_change_its_type(warehouse, pairs):
         warehouse.replace_slice("t", pairs(("a", 1)).withColumn("v", F.lit("text")), "part", 2)
 
 
+def test_no_name_can_lead_a_write_out_of_its_table(warehouse, pairs):
+    with pytest.raises(ValueError):
+        warehouse.replace("../elsewhere", pairs())
+    with pytest.raises(ValueError):
+        warehouse.replace_slice("t", pairs(), "part", "1/../..")
+
+
 def test_a_missing_table_is_named(warehouse):
     with pytest.raises(LookupError, match="nothing"):
         warehouse.read("nothing")

@@ -93,7 +93,8 @@ def test_every_sidecar_is_routed_once(spark, awkward, warehouse, tmp_path):
 
 
 def test_assets_and_sidecars_pair_whichever_comes_first(spark, awkward, warehouse, tmp_path):
-    for binaries, manifests in zip(deliveries(tmp_path, "asset_files", 2), deliveries(tmp_path, "document_manifests", 2)):
+    both = [deliveries(tmp_path, table, 2) for table in ("asset_files", "document_manifests")]
+    for binaries, manifests in zip(*both):
         assets = landing.stream_assets(spark, binaries, bundled=True)
         sidecars.pair_assets(assets, landing.stream_sidecars(spark, manifests, bundled=True), warehouse)
     assert_same(warehouse.read(sidecars.ASSET_PAIRS).drop(BATCH), stated(awkward, "stream_asset_sidecar_pairs"))

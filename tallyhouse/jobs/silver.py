@@ -56,4 +56,6 @@ def refresh_entity(entity: Entity, bronze: DataFrame, warehouse: Warehouse, sett
 
 def replace_rejects(entity: Entity, judged: DataFrame, warehouse: Warehouse, settings: Settings) -> None:
     """Replace the entity's slice of the quarantine, which empties it if nothing is rejected any more."""
-    warehouse.replace_slice(QUARANTINE, entity.rejects(judged, settings), "source_table", entity.source_label)
+    # Rejects are few and spread thinly over all tasks, each of which would otherwise write a tiny file.
+    rejects = entity.rejects(judged, settings).hint("rebalance")
+    warehouse.replace_slice(QUARANTINE, rejects, "source_table", entity.source_label)

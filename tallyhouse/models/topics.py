@@ -83,9 +83,8 @@ def _activity_words(usage: DataFrame) -> list[str]:
 def _cluster_centres(usage: DataFrame, vocabulary: list[str], clusters: int, seed: int) -> np.ndarray:
     weight = F.ceil(F.col("uses") * _WEIGHT_STEPS / F.col("size")).cast("int")
     # Only vocabulary words are gathered, which bounds a task's list however much was written about it.
-    weighted = F.collect_list(F.struct("word", weight.alias("weight")))
-    repeated = F.flatten(F.transform(weighted, lambda use: F.array_repeat(use["word"], use["weight"])))
-    tasks = usage.where(F.col("word").isin(vocabulary)).groupBy("task_id").agg(repeated.alias("words"))
+    known = usage.where(F.col("word").isin(vocabulary)).repartition("task_id")
+    tasks = known.groupBy("task_id").agg(F.flatten(F.collect_list(F.array_repeat("word", weight))).alias("words"))
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
     counts = counter.transform(tasks.sortWithinPartitions("task_id"))
     vectors = materialize(Normalizer(inputCol="counts", outputCol="features").transform(counts).select("features"))

@@ -11,27 +11,40 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Settings that Spark takes only when it starts.
+STARTUP_CONFIG = {
+    # The jobs have many stages in common, and more of them than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream gets a class loader of its own and compiles those stages again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets Spark merge small partitions below a cache too, so that small tables get few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.parquet.compression.codec": "zstd",
     # One row of an export table can hold megabytes, and a reader keeps a whole batch of rows in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # No file is ever too late, so stream state only grows and should not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording the Python call site of every column expression takes longer than planning the query does.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def start_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session with the recommended configuration; ``config`` overrides it."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**RECOMMENDED_CONFIG, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get a session with the recommended settings, except where ``config`` or the cluster gives its own."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**STARTUP_CONFIG, **(config or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = {*dict(spark.sparkContext.getConf().getAll()), *(config or {})}
+    for name in RECOMMENDED_CONFIG.keys() - given:
+        spark.conf.set(name, RECOMMENDED_CONFIG[name])
+    return spark
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

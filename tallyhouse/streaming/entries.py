@@ -3,7 +3,8 @@
 A correction may come months late and so may hit any part of the table. Rewriting the parts that it hits
 would cost far more than the batch itself. Each batch therefore only appends its effect: the copies that now
 survive go to one table, and the copies that they displace to a second, far smaller one. Rejected survivors
-are recorded too, since they must keep older copies out.
+are recorded too, since they must keep older copies out. A third table repeats just those, so that the
+quarantine can be kept current without reading the whole history.
 
 A batch's effect depends only on its files and on earlier batches. Repeating it after a failure gives the
 same changes, and thus refreshes the same rows downstream.
@@ -36,6 +37,7 @@ from tallyhouse.tables import Source, Tables, open_archive
 
 VERSIONS = "live_entry_versions"
 RETRACTIONS = "live_entry_retractions"
+REJECTS = "live_entry_rejects"
 WEEKLY_LABOR = "live_project_weekly_labor"
 OVERRUN_ALERTS = "live_task_overrun_alerts"
 
@@ -50,11 +52,13 @@ class LiveView:
     Attributes:
         key: The view's key columns and how each follows from an entry.
         compute: Gives the view's rows for all valid entries of some keys; the entries have the key columns.
+        bound: Gives, for some keys, a plain range that all their entries lie in. Files outside it are not read.
     """
 
     table: str
     key: dict[str, Column]
     compute: Callable[[DataFrame], DataFrame]
+    bound: Callable[[DataFrame], Column]
 
 
 class LiveEntries:
@@ -69,7 +73,7 @@ class LiveEntries:
         """Apply all unseen exports of the stream to the entries, their quarantine slice and the views."""
         if not self.warehouse.exists(RETRACTIONS):
             schema = self._judged(ENTRIES.clean(exports), 0).schema
-            for table in (VERSIONS, RETRACTIONS):
+            for table in (VERSIONS, REJECTS, RETRACTIONS):
                 declare_batched(self.warehouse, table, schema)
         drain(exports, self._apply, self.warehouse.checkpoint_path(VERSIONS))
         for view in self.views:
@@ -80,22 +84,30 @@ class LiveEntries:
         """Work the whole view out anew, as is needed once a dimension behind it has changed."""
         self.warehouse.replace(view.table, view.compute(self.silver().withColumns(view.key)))
 
-    def survivors(self, before_batch: int | None = None) -> DataFrame:
-        """The newest copy of every entry with its outcome, now or as it was before a batch."""
+    def silver(self) -> DataFrame:
+        """The valid entries, as a full rebuild would give them."""
+        return ENTRIES.passed(self._standing(VERSIONS))
+
+    def _standing(self, table: str, before_batch: int | None = None) -> DataFrame:
+        """The table's copies that are not retracted, now or as things were before a batch."""
         seen = F.lit(True) if before_batch is None else F.col(BATCH) < before_batch
-        versions, retractions = (self.warehouse.read(table).where(seen) for table in (VERSIONS, RETRACTIONS))
+        copies, retractions = (self.warehouse.read(name).where(seen) for name in (table, RETRACTIONS))
         identity = ["entry_id", _VERSION]
-        return lookup_group(versions.drop(BATCH), retractions.select(*identity), identity, "left_anti")
+        return lookup_group(copies.drop(BATCH), retractions.select(*identity), identity, "left_anti")
 
-    def silver(self) -> DataFrame:
-        """The valid entries, as a full rebuild would give them."""
-        return ENTRIES.passed(self.survivors())
+    def _batch(self, table: str, number: int) -> DataFrame:
+        return self.warehouse.read(table).where(F.col(BATCH) == number).drop(BATCH)
 
     def _apply(self, exports: DataFrame, number: int) -> None:
         for table, rows in self._effect(ENTRIES.survivors(exports), number).items():
             append_batch(self.warehouse, table, rows, number)
-        rejects = partial(replace_rejects, ENTRIES, self.survivors(), self.warehouse, self.settings)
-        side_by_side(self.warehouse.spark, [rejects, *(partial(self._refresh, view, number) for view in self.views)])
+        views = [partial(self._refresh, view, number) for view in self.views]
+        side_by_side(self.warehouse.spark, [partial(self._refresh_quarantine, number), *views])
+
+    def _refresh_quarantine(self, number: int) -> None:
+        rejects = self._batch(VERSIONS, number).where(has_outcome(QUARANTINED))
+        append_batch(self.warehouse, REJECTS, rejects.hint("rebalance"), number)
+        replace_rejects(ENTRIES, self._standing(REJECTS), self.warehouse, self.settings)
 
     def _judged(self, copies: DataFrame, number: int) -> DataFrame:
         judged = ENTRIES.judge(copies, self.settings)
@@ -105,12 +117,12 @@ class LiveEntries:
         """What a batch with these newest copies adds to each of the two tables."""
         if number == 0:
             return {VERSIONS: self._judged(arrivals, number)}
-        held = self.survivors(before_batch=number)
         # An entry dated ahead runs again once its day has come, and then takes the place of its own rejected self.
         has_come = (F.col("work_date") > F.col(_JUDGED_ON)) & (F.col("work_date") <= F.lit(self.settings.today))
-        due = held.where(has_outcome(QUARANTINED) & has_come).select(*arrivals.columns)
+        due = self._standing(REJECTS, number).where(has_come).select(*arrivals.columns)
         challengers = materialize(self._judged(arrivals.unionByName(due), number))
-        holders = materialize(_copies_of(challengers, held))
+        nearby = F.col("entry_id").isNull() | _within_range("entry_id", challengers)
+        holders = materialize(_with_ids_of(challengers, self._standing(VERSIONS, number).where(nearby)))
         winners = latest_per_key(challengers.unionByName(holders), ["entry_id"], [*ENTRIES.precedence, _VERSION])
         added = winners.where(F.col(_VERSION) == number)
         return {VERSIONS: added, RETRACTIONS: _with_ids_of(added, holders)}
@@ -121,18 +133,17 @@ class LiveEntries:
             self.recompute(view)
             return
         key = list(view.key)
-        changed = union_all(map(self.warehouse.read, (VERSIONS, RETRACTIONS))).where(F.col(BATCH) == number)
+        changed = union_all(self._batch(table, number) for table in (VERSIONS, RETRACTIONS))
         # Stored first, so that Spark sees how few the keys are before it starts to shuffle all entries against them.
         touched = materialize(changed.where(has_outcome(PASSED)).withColumns(view.key).select(*key).distinct())
-        entries = lookup(self.silver().withColumns(view.key), touched, key, "left_semi")
+        entries = lookup(self.silver().where(view.bound(touched)).withColumns(view.key), touched, key, "left_semi")
         self.warehouse.upsert(view.table, view.compute(entries), key, withdrawn=touched)
 
 
-def _copies_of(entries: DataFrame, held: DataFrame) -> DataFrame:
-    """The held copies of the entries. Where ids grow with time, their range lets the scan skip the older batches."""
-    first, last = entries.agg(F.min("entry_id"), F.max("entry_id")).first()
-    nearby = F.col("entry_id").isNull() | F.col("entry_id").between(F.lit(first), F.lit(last))
-    return _with_ids_of(entries, held.where(nearby))
+def _within_range(column: str, rows: DataFrame) -> Column:
+    """True between the least and the greatest id of the rows. Where ids grow with time, this skips older batches."""
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(first), F.lit(last))
 
 
 def _with_ids_of(entries: DataFrame, copies: DataFrame) -> DataFrame:
@@ -154,13 +165,21 @@ def weekly_labor_view(tables: Tables) -> LiveView:
             .join(tables["dim_project"], "project_id", "left_semi")
         )
 
-    return LiveView(WEEKLY_LABOR, {"project_id": F.col("project_id"), "work_week": week_start("work_date")}, compute)
+    def bound(keys: DataFrame) -> Column:
+        return F.col("work_date") >= F.lit(keys.agg(F.min("work_week")).first()[0])
+
+    key = {"project_id": F.col("project_id"), "work_week": week_start("work_date")}
+    return LiveView(WEEKLY_LABOR, key, compute, bound)
 
 
 def overrun_alert_view(tables: Tables) -> LiveView:
     """The known tasks whose hours exceed their estimate; see :func:`overrun_alerts`."""
-    key = {"task_id": F.col("task_id")}
-    return LiveView(OVERRUN_ALERTS, key, lambda entries: overrun_alerts(entries, tables["dim_task"]))
+    return LiveView(
+        OVERRUN_ALERTS,
+        key={"task_id": F.col("task_id")},
+        compute=lambda entries: overrun_alerts(entries, tables["dim_task"]),
+        bound=partial(_within_range, "task_id"),
+    )
 
 
 def overrun_alerts(entries: DataFrame, tasks: DataFrame) -> DataFrame:

@@ -156,12 +156,8 @@ class History(ArchiveTables):
 
     def _reigns(self, entity: Entity) -> DataFrame:
         """The copies that survived on any run date, each with the span of those dates."""
-        name = f"reigns of {entity.name}"
-        if name not in self._plans:
-            files = self[entity.bronze_table].withColumn(SINCE, self._day_number("_landed_at"))
-            arrivals = entity.survivors(files, [SINCE]).drop(*entity.free_text)
-            self._plans[name] = with_reign(arrivals, entity.key, entity.precedence)
-        return self._plans[name]
+        files = self[entity.bronze_table].withColumn(SINCE, self._day_number("_landed_at"))
+        return with_reign(entity.survivors(files, [SINCE]).drop(*entity.free_text), entity.key, entity.precedence)
 
     def _dimension(self, dimension: Dimension) -> DataFrame:
         entity, by = dimension.entity, [SINCE]

@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse.catalog import EXACT_REPORTS, REBUILDS
-from tests.support import assert_same, computed_ahead, stated
+from tests.support import assert_same, computed_ahead, sample_archive, stated
 
 QUERIES = {query.__name__: query for query in (*REBUILDS.values(), *EXACT_REPORTS)}
 # Results that hold the time of the run: that column, and the statement of all the others.
@@ -13,6 +13,18 @@ TIMED = {
     "quarantine_master": ("quarantined_at", "rejected_records"),
     "quarantine_audit": ("last_occurrence", "rejection_counts"),
 }
+SORTED_BY = {
+    "project_task_execution": [("actual_hours_logged", "descending")],
+    "project_expenses": [("invoice_date", "descending")],
+    "project_storage": [("storage_mb", "descending")],
+    "project_weekly_burn_trend": [("project_name", "ascending"), ("work_week", "ascending")],
+    "resource_project_allocation": [("hours_on_project", "descending")],
+    "resource_weekly_pacing": [("work_week", "ascending")],
+    "resource_task_ledger": [("actual_hours_logged", "descending")],
+    "scope_creep_tracking": [("snapshot_date", "ascending")],
+    "stale_tasks": [("stalled_since_date", "ascending")],
+    "quarantine_audit": [("rejected_records_count", "descending")],
+}
 
 
 @pytest.fixture(scope="module")
@@ -21,12 +33,28 @@ def result_of(spark, awkward):
         yield results
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_result_is_as_stated(result_of, awkward, name):
-    result, statement = result_of(name), name
+@pytest.fixture(scope="module")
+def dashboard_of(spark):
+    with computed_ahead(lambda name: QUERIES[name](spark, sample_archive("sf0.01")).toArrow(), SORTED_BY) as results:
+        yield results
+
+
+def assert_as_stated(result, archive, name):
     if name in TIMED:
-        clock, statement = TIMED[name]
+        clock, name = TIMED[name]
         assert result[clock].null_count == 0
         result = result.drop_columns(clock)
     assert result.num_rows > 0
-    assert_same(result, stated(awkward, statement))
+    assert_same(result, stated(archive, name))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_result_is_as_stated(result_of, awkward, name):
+    assert_as_stated(result_of(name), awkward, name)
+
+
+@pytest.mark.parametrize(("name", "order"), SORTED_BY.items())
+def test_dashboard_of_the_sample_is_as_stated_and_in_order(dashboard_of, name, order):
+    result = dashboard_of(name)
+    assert_as_stated(result, sample_archive("sf0.01"), name)
+    assert result.equals(result.sort_by(order, null_placement="at_start"))

@@ -10,8 +10,9 @@ from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.json import parse_json, parse_whole_json
 
-# Far more than any feed has. Beyond it the names are data, such as ids, and no table should take them.
+# Far more than any feed has. Beyond it the names are data, such as ids, and belong in rows rather than columns.
 MAX_FIELDS = 1000
+OTHER_MEMBERS = "_other_members"
 
 
 def parse_json_array(rows: DataFrame, column: str, element: str) -> DataFrame:
@@ -46,22 +47,27 @@ def members_as_text(parsed: Column) -> Column:
     )
 
 
-def promote_members(rows: DataFrame, column: str, reserved: Collection[str] = ()) -> DataFrame:
+def promote_members(
+    rows: DataFrame, column: str, reserved: Collection[str] = (), max_fields: int = MAX_FIELDS
+) -> DataFrame:
     """Replace a column of JSON object text by one text column for each member name that occurs in it.
 
     Names are lower-cased. Those of existing or ``reserved`` columns are left alone, and text that is no
-    well-formed object adds nothing. Finding the names takes one pass over the rows.
+    well-formed object adds nothing. Finding the names takes one pass over the rows. Of more than ``max_fields``
+    names the commonest become columns, and the other members are kept in the array ``OTHER_MEMBERS``.
     """
-    taken = sorted({name.lower() for name in (*rows.columns, *reserved) if name != column})
-    parsed = rows.withColumn("_object", parse_whole_json(column, "map<string,string>")).drop(column)
+    kept = [name for name in rows.columns if name != column]
+    taken = sorted({name.lower() for name in (*kept, *reserved, OTHER_MEMBERS)})
+    parsed = rows.select(*kept, parse_whole_json(column, "map<string,string>").alias("_object"))
     members = members_as_text(F.col("_object"))
-    found = parsed.select(F.explode(members["name"]).alias("name")).where(~F.col("name").isin(taken)).distinct()
-    names = [row.name for row in found.orderBy("name").limit(MAX_FIELDS + 1).collect()]
-    if len(names) > MAX_FIELDS:
-        raise ValueError(f"{column} holds more than {MAX_FIELDS} different member names")
+    named = parsed.select(F.explode(members["name"]).alias("name")).where(~F.col("name").isin(taken))
+    found = named.groupBy("name").count().orderBy(F.desc("count"), "name").limit(max_fields + 1).collect()
+    names = sorted(row.name for row in found[:max_fields])
 
     def text_of(name: str) -> Column:
         return F.try_element_at(F.filter("_members", lambda member: member["name"] == name), F.lit(-1))["text"]
 
-    kept = [name for name in rows.columns if name != column]
-    return parsed.select(*kept, members.alias("_members")).select(*kept, *(text_of(n).alias(n) for n in names))
+    added = [text_of(name).alias(name) for name in names]
+    if len(found) > max_fields:
+        added.append(F.filter("_members", lambda member: ~member["name"].isin(*taken, *names)).alias(OTHER_MEMBERS))
+    return parsed.select(*kept, members.alias("_members")).select(*kept, *added)

@@ -121,6 +121,13 @@ def test_new_members_become_text_columns(spark):
     assert [tuple(row) for row in rows.collect()] == [(1, "[1,2]", "x"), *((n, None, None) for n in (2, 3, 4))]
 
 
+def test_members_beyond_the_widest_table_are_kept_in_one_column(spark):
+    objects = spark.createDataFrame([('{"usual": 1, "id7": 2}',), ('{"usual": 3}',)], "more string")
+    rows = nested.promote_members(objects, "more", max_fields=1)
+    assert rows.columns == ["usual", nested.OTHER_MEMBERS]
+    assert [tuple(row) for row in rows.collect()] == [("1", [("id7", "2")]), ("3", [])]
+
+
 @pytest.mark.parametrize(
     ("keep_undecided", "undecided"), [(False, ("dropped", None)), (True, ("quarantined", quality.UNDECIDED_REASON))]
 )

@@ -70,7 +70,10 @@ class LiveEntries:
         self.views = views
 
     def catch_up(self, exports: DataFrame) -> None:
-        """Apply all unseen exports of the stream to the entries, their quarantine slice and the views."""
+        """Apply all unseen exports of the stream to the entries, their quarantine slice and the views.
+
+        Entries that were dated ahead are released with the first batch on or after their day.
+        """
         if not self.warehouse.exists(RETRACTIONS):
             schema = self._judged(ENTRIES.clean(exports), 0).schema
             for table in (VERSIONS, REJECTS, RETRACTIONS):
@@ -114,7 +117,7 @@ class LiveEntries:
         return judged.withColumns({_VERSION: F.lit(number), _JUDGED_ON: F.lit(self.settings.today)})
 
     def _effect(self, arrivals: DataFrame, number: int) -> dict[str, DataFrame]:
-        """What a batch with these newest copies adds to each of the two tables."""
+        """What a batch with these newest copies adds to the versions and to the retractions."""
         if number == 0:
             return {VERSIONS: self._judged(arrivals, number)}
         # An entry dated ahead runs again once its day has come, and then takes the place of its own rejected self.

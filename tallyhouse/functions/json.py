@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Two Unicode noncharacters, which are reserved for a program's own use.
+_MARK = "﷐﷯"
+_UP_TO_NUMBER = r"""(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)"""
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
 def parse_json(text: Column | str, schema: str) -> Column:
@@ -14,10 +18,25 @@ def parse_json(text: Column | str, schema: str) -> Column:
 
 
 def parse_whole_json(text: Column | str, schema: str) -> Column:
-    """Parse text into a struct of ``value`` and ``whole``, true only if the text is well-formed to its end.
+    """Like :func:`parse_json`, but null unless the text is one well-formed value from its start to its end.
 
-    On its own ``from_json`` ignores trailing text and takes an object for an array of one. Nesting the
-    text in front of a closing member exposes both, and cut-off text too, within the same single pass.
+    On its own ``from_json`` ignores trailing text and takes an object for an array of one. Enclosing the text
+    exposes both, and cut-off text too, in the same single pass: the enclosure must come back as it went in.
     """
-    nested = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
-    return parse_json(nested, f"value {schema}, whole boolean")
+    enclosed = F.concat(F.lit('{"value":['), text, F.lit(f'],"{_MARK}":[]}}'))
+
+    def sole_value(parsed: Column) -> Column:
+        intact = (F.size(parsed) == 2) & parsed[_MARK].isNotNull() & (F.size(parsed["value"]) == 1)
+        return F.when(intact, parsed["value"][0])
+
+    return F.transform(F.array(parse_json(enclosed, f"map<string,array<{schema}>>")), sole_value)[0]
+
+
+def shield_numbers(text: Column | str) -> Column:
+    """Turn each number of a JSON text into a marked string. Read as text, ``1.50`` would otherwise become ``1.5``."""
+    return F.regexp_replace(text, rf"{_UP_TO_NUMBER}({_NUMBER})(?!\s*+:)", f'$1"{_MARK}$2"')
+
+
+def unshield_numbers(text: Column) -> Column:
+    """Undo :func:`shield_numbers` in a JSON text, or in a value that was read from one."""
+    return F.regexp_replace(text, f'"?{_MARK}({_NUMBER})"?', "$1")

@@ -15,6 +15,12 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def title_case(text: Column) -> Column:
+    """Lower-case text in which each space-separated word starts in upper case, also with a letter such as ß."""
+    parts = F.split(F.lower(text), " ")
+    return F.array_join(F.transform(parts, lambda word: F.overlay(word, F.upper(F.left(word, F.lit(1))), 1, 1)), " ")
+
+
 def quoted(name: str) -> str:
     """A name that may hold dots, spaces or backticks, made safe to use as an identifier."""
     return "`" + name.replace("`", "``") + "`"

@@ -2,33 +2,52 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
-from tallyhouse.functions.json import parse_json, parse_whole_json
+from tallyhouse.functions.json import parse_json, parse_whole_json, shield_numbers, unshield_numbers
 
-# Far more than any feed has. Beyond it the names are data, such as ids, and belong in rows rather than columns.
-MAX_FIELDS = 1000
-OTHER_MEMBERS = "_other_members"
+# What the parser may make of an unquoted number, array or object in a text member, when it spells it anew.
+_RESPELLED = r'\A(?:[\[{]|(?:0|-?\d+\.\d+(?:E-?\d+)?|"?-?Infinity"?)\z)'
 
 
 def parse_json_array(rows: DataFrame, column: str, element: str) -> DataFrame:
     """Replace a column of JSON text by an array of ``element`` structs; null if it is no well-formed array.
 
-    An element that is no object has only null members. A column that is an array already is kept.
+    An element that is no object has only null members, and an unquoted value in a text member keeps its JSON
+    text. A column that is an array already is kept.
     """
     if isinstance(rows.schema[column].dataType, ArrayType):
         return rows
-    # One element that is no object fails the typed parse, so such rare texts are parsed element by element.
-    one_by_one = F.transform(parse_whole_json(column, "array<string>")["value"], lambda e: parse_json(e, element))
-    return (
-        rows.withColumn("_parsed", parse_whole_json(column, f"array<{element}>"))
-        .withColumn(column, F.when(F.col("_parsed.whole"), F.coalesce("_parsed.value", one_by_one)))
-        .drop("_parsed")
-    )
+    quick, final = _array_parsers(column, element)
+    return rows.withColumn("_quick", quick).withColumn(column, final).drop("_quick")
+
+
+@cache
+def _array_parsers(column: str, element: str) -> tuple[Column, Column]:
+    """One typed parse, which serves nearly all texts, and what parses the rare others element by element."""
+    fields = DataType.fromDDL(element).fields
+    texts = [field.name for field in fields if field.dataType == StringType()]
+
+    def both_ways(shielded: Column) -> Column:
+        return F.array(parse_json(unshield_numbers(shielded), element), parse_json(shielded, element))
+
+    def exact(parses: Column) -> Column:
+        members = {field.name: parses[0][field.name] for field in fields}
+        members |= {name: unshield_numbers(parses[1][name]) for name in texts}
+        return F.struct(*(value.alias(name) for name, value in members.items()))
+
+    def is_doubtful(parsed: Column) -> Column:
+        return reduce(operator.or_, (parsed[name].rlike(_RESPELLED) for name in texts), F.lit(False)).eqNullSafe(True)
+
+    careful = F.transform(F.transform(parse_whole_json(shield_numbers(column), "array<string>"), both_ways), exact)
+    final = F.when(~F.exists("_quick", is_doubtful), F.col("_quick")).otherwise(careful)
+    return parse_whole_json(column, f"array<{element}>"), final
 
 
 def flatten_json_array(rows: DataFrame, column: str, element: str, position: str) -> DataFrame:
@@ -39,35 +58,23 @@ def flatten_json_array(rows: DataFrame, column: str, element: str, position: str
     return parse_json_array(rows, column, element).select(*others, elements).select(*others, position, "_element.*")
 
 
-def members_as_text(parsed: Column) -> Column:
-    """The members of a parsed JSON object as an array of lower-case ``name`` and ``text``."""
-    return F.transform(
-        F.map_entries(F.when(parsed["whole"], parsed["value"])),
-        lambda member: F.struct(F.lower(member["key"]).alias("name"), member["value"].alias("text")),
-    )
-
-
-def promote_members(
-    rows: DataFrame, column: str, reserved: Collection[str] = (), max_fields: int = MAX_FIELDS
-) -> DataFrame:
+def promote_members(rows: DataFrame, column: str, reserved: Collection[str] = ()) -> DataFrame:
     """Replace a column of JSON object text by one text column for each member name that occurs in it.
 
-    Names are lower-cased. Those of existing or ``reserved`` columns are left alone, and text that is no
-    well-formed object adds nothing. Finding the names takes one pass over the rows. Of more than ``max_fields``
-    names the commonest become columns, and the other members are kept in the array ``OTHER_MEMBERS``.
+    Names are lower-cased, and the last of equal ones wins. Those of existing or ``reserved`` columns are left
+    alone, and text that is no well-formed object adds nothing. Strings lose their quotes, and other values keep
+    their JSON text. Finding the names takes one pass over the rows.
     """
     kept = [name for name in rows.columns if name != column]
-    taken = sorted({name.lower() for name in (*kept, *reserved, OTHER_MEMBERS)})
-    parsed = rows.select(*kept, parse_whole_json(column, "map<string,string>").alias("_object"))
-    members = members_as_text(F.col("_object"))
-    named = parsed.select(F.explode(members["name"]).alias("name")).where(~F.col("name").isin(taken))
-    found = named.groupBy("name").count().orderBy(F.desc("count"), "name").limit(max_fields + 1).collect()
-    names = sorted(row.name for row in found[:max_fields])
-
-    def text_of(name: str) -> Column:
-        return F.try_element_at(F.filter("_members", lambda member: member["name"] == name), F.lit(-1))["text"]
-
-    added = [text_of(name).alias(name) for name in names]
-    if len(found) > max_fields:
-        added.append(F.filter("_members", lambda member: ~member["name"].isin(*taken, *names)).alias(OTHER_MEMBERS))
-    return parsed.select(*kept, members.alias("_members")).select(*kept, *added)
+    members = F.reverse(F.map_entries(parse_whole_json(shield_numbers(column), "map<string,string>")))
+    parsed = rows.select(*kept, members.alias("_members")).select(
+        *kept, F.transform("_members.key", F.lower).alias("_names"), F.col("_members.value").alias("_texts")
+    )
+    found = {name for (name,) in parsed.select(F.explode_outer("_names")).distinct().collect()}
+    added = sorted(found - {None, *(name.lower() for name in (*kept, *reserved))})
+
+    def text_of(name: Column) -> Column:
+        return unshield_numbers(F.get("_texts", F.array_position("_names", name).cast("int") - 1))
+
+    aligned = parsed.withColumn("_added", F.transform(F.lit(added).cast("array<string>"), text_of))
+    return aligned.select(*kept, *(F.col("_added")[at].alias(name) for at, name in enumerate(added)))

@@ -1,5 +1,6 @@
 """The general operators against plain Python. The malformed texts are made up for the tests."""
 
+import json
 import random
 import statistics
 from datetime import date, timedelta
@@ -121,11 +122,35 @@ def test_new_members_become_text_columns(spark):
     assert [tuple(row) for row in rows.collect()] == [(1, "[1,2]", "x"), *((n, None, None) for n in (2, 3, 4))]
 
 
-def test_members_beyond_the_widest_table_are_kept_in_one_column(spark):
-    objects = spark.createDataFrame([('{"usual": 1, "id7": 2}',), ('{"usual": 3}',)], "more string")
-    rows = nested.promote_members(objects, "more", max_fields=1)
-    assert rows.columns == ["usual", nested.OTHER_MEMBERS]
-    assert [tuple(row) for row in rows.collect()] == [("1", [("id7", "2")]), ("3", [])]
+def test_no_member_is_lost_however_many_there_are(spark):
+    members = {f"field{number:04}": str(number) for number in range(1005)}
+    rows = nested.promote_members(spark.createDataFrame([(json.dumps(members),)], "more string"), "more")
+    assert rows.first().asDict() == members
+
+
+def test_nothing_may_follow_the_array_or_the_object(spark):
+    tails = [',"record_count":1', ',"whole":true}', "}", "]", ",[]", '],"more":[[]', '],"value":[[]']
+    arrays = spark.createDataFrame([('[{"n": 1}]' + tail,) for tail in tails], "logs string")
+    assert nested.parse_json_array(arrays, "logs", "struct<n:int>").dropna().isEmpty()
+    objects = spark.createDataFrame([(1, '{"n": 1}' + tail) for tail in tails], "id int, more string")
+    assert nested.promote_members(objects, "more").columns == ["id"]
+
+
+def test_unquoted_values_in_text_members_keep_their_json_text(spark):
+    values = ["1.50", "1e3", "-0", "12345678901234567890.10", "1E999", "17", "true", '[1.50,{"a":2e0,"1.0":"3.0"}]']
+    quoted = ["1.50", 'said "2.50", 3', "\\ 4.0"]
+    texts = [f'{{"s": {value}, "x": 2.50, "n": "7"}}' for value in [*values, *map(json.dumps, quoted)]]
+    files = spark.createDataFrame([(f"[{text}]",) for text in texts], "logs string")
+    rows = nested.flatten_json_array(files, "logs", "struct<s:string,x:double,n:int>", "at").collect()
+    assert [row[1:] for row in rows] == [(value, 2.5, None) for value in [*values, *quoted]]
+    objects = nested.promote_members(spark.createDataFrame([(text,) for text in texts], "more string"), "more")
+    assert [tuple(row) for row in objects.collect()] == [("7", value, "2.50") for value in [*values, *quoted]]
+
+
+def test_shielding_numbers_makes_no_malformed_text_readable(spark):
+    texts = [f'[{{"s": {rest}}}]' for rest in ("01.5", "1.", "1.5, 2: 3", "1.5e", "+1.5", '1.5, "t": tru')]
+    files = spark.createDataFrame([(text,) for text in texts], "logs string")
+    assert nested.flatten_json_array(files, "logs", "struct<s:string>", "at").isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -22,15 +22,15 @@ _DOUBT = 2
 
 def suggest_categories(invoices: DataFrame) -> DataFrame:
     """Each invoice's ``split`` and ``category``, with the category suggested by the train rows, if there are any."""
-    clues = invoices.select("expense_id", "split", "category", F.explode(_clues()).alias("clue"))
-    votes = clues.where(in_split(TRAIN)).groupBy("clue", "category").agg(F.count("*").alias("hits"))
-    favourite = F.max(F.struct("hits", "category"))
-    reliability = (favourite["hits"] / (F.sum("hits") + _DOUBT)).alias("reliability")
-    rules = votes.groupBy("clue").agg(F.struct(reliability, favourite["category"].alias("suggests")).alias("rule"))
+    clues = invoices.select("expense_id", "split", "category", F.explode_outer(_clues()).alias("clue"))
+    # What all invoices together suggest. It is one value, and as a clue it would be a key that every row shares.
+    overall = _rules(invoices, []).where("rule.suggests IS NOT NULL").scalar()
     return (
-        lookup(clues, rules, "clue")
+        lookup(clues, _rules(clues, ["clue"]), "clue")
         .groupBy("expense_id", "split", "category")
-        .agg(F.max("rule")["suggests"].alias("suggested_category"))
+        .agg(F.max("rule").alias("best"))
+        .withColumn("suggested_category", F.greatest("best", overall)["suggests"])
+        .drop("best")
     )
 
 
@@ -43,12 +43,19 @@ def expense_category_suggestions(spark: SparkSession, source: Source) -> DataFra
     return suggest_categories(materialize(invoices))
 
 
+def _rules(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Each group's ``rule``: how reliably it ``suggests`` the commonest category of its train rows."""
+    votes = rows.where(in_split(TRAIN)).groupBy(*by, "category").agg(F.count("*").alias("hits"))
+    favourite = F.max(F.struct("hits", "category"))
+    reliability = (favourite["hits"] / (F.sum("hits") + _DOUBT)).alias("reliability")
+    return votes.groupBy(*by).agg(F.struct(reliability, favourite["category"].alias("suggests")).alias("rule"))
+
+
 def _clues() -> Column:
-    """The vendor, the amount's order of size, the project, the vendor's words, and a clue that all invoices share."""
+    """The vendor, the amount's order of size, the project and the vendor's words."""
     named = F.array(
         F.concat(F.lit("vendor="), "vendor_name"),
         F.concat(F.lit("size="), F.floor(F.log2("amount"))),
         F.concat(F.lit("project="), "project_id"),
-        F.lit(""),
     )
     return F.concat(F.array_compact(named), words("vendor_name"))

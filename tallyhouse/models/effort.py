@@ -3,8 +3,8 @@
 The model explains a task's *drift*, the logarithm of actual over estimated hours. That aims at the typical
 case and is not thrown by the odd task that takes a hundred times as long. It has two parts:
 
-* A ridge regression on the commonest traits known at planning time: the words of the name, the priority, the
-  size of the estimate and the assignee's department and role. It is solved in a single pass over the tasks.
+* A ridge regression on all traits known at planning time: the words of the name, the priority, the size of the
+  estimate and the assignee's department and role. They are hashed, so there can be any number of them.
 * Each assignee's habit, which is their mean drift beyond what the traits explain. There can be any number of
   people, so this part is a table that is joined rather than a set of coefficients.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +26,11 @@ from tallyhouse.plans.marts import is_finished, task_progress
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.tables import Source, Tables, open_tables
 
-_TRAITS = 1000
+_HASH_BUCKETS = 1 << 17
 # A trait or a person seen in about this many tasks gets half of the weight that those tasks suggest.
 _PRIOR_TASKS = 8
-# A name of thousands of words could add up to any drift; none beyond a thousandfold is believable.
-_MAX_DRIFT = math.log(1000)
+# The traits of a task weigh no more than this many, so that a name of thousands of words cannot add up to any drift.
+_FULL_TRAITS = 16
 # However well the train rows are explained, a forecast is taken to be uncertain by this much.
 _MIN_SPREAD = 0.05
 
@@ -96,18 +96,19 @@ def _with_expected_drift(examples: DataFrame) -> DataFrame:
     rows = _explained_by_traits(examples)
     habit = F.sum(_drift() - F.col("explained")) / (F.count("*") + _PRIOR_TASKS)
     habits = rows.where(in_split(TRAIN)).groupBy("assignee").agg(habit.alias("habit"))
-    expected = F.least(F.col("explained") + or_zero("habit"), F.lit(_MAX_DRIFT))
-    return lookup(rows, habits, "assignee").withColumn("expected_drift", expected)
+    return lookup(rows, habits, "assignee").withColumn("expected_drift", F.col("explained") + or_zero("habit"))
 
 
 def _explained_by_traits(examples: DataFrame) -> DataFrame:
-    counted = examples.where(in_split(TRAIN)).select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = [row.trait for row in counted.orderBy(F.desc("count"), "trait").limit(_TRAITS).collect()]
-    if not common:
+    hasher = HashingTF(numFeatures=_HASH_BUCKETS, binary=True, inputCol="traits", outputCol="features")
+    rows, scale = hasher.transform(examples), _FULL_TRAITS / F.greatest(F.size("traits"), F.lit(_FULL_TRAITS))
+    # Fitting drift / scale with the weight scale squared is fitting the drift to the scaled traits.
+    train = rows.where(in_split(TRAIN)).withColumns({"label": _drift() / scale, "weight": scale**2})
+    tasks, spread = train.agg(F.sum("weight"), F.stddev_pop("label")).first()
+    if not tasks:
         return examples.withColumn("explained", F.lit(0.0))
-    rows = CountVectorizerModel.from_vocabulary(common, "traits", "features", binary=True).transform(examples)
-    train = rows.where(in_split(TRAIN)).select("features", _drift().alias("label"))
-    ridge = LinearRegression(
-        solver="normal", regParam=_PRIOR_TASKS / train.count(), standardization=False, predictionCol="explained"
-    )
-    return ridge.fit(train).transform(rows).drop("features")
+    # Spark divides the penalty by the spread of the labels.
+    penalty = _PRIOR_TASKS * spread / tasks
+    ridge = LinearRegression(solver="l-bfgs", maxIter=40, regParam=penalty, standardization=False, weightCol="weight")
+    fitted = ridge.fit(train).transform(rows)
+    return fitted.withColumn("explained", F.col("prediction") * scale).drop("features", "prediction")

@@ -5,7 +5,8 @@ tasks are laid end to end on a line of hours, and its spare capacity on a second
 to the colleague whose stretch lies next to its middle. Both lines are running totals, so every department,
 however large, is planned in parallel.
 
-Nobody is relieved to below the department's mean, and nobody ends more than one task and a slot above it.
+Nobody is relieved to below the department's mean, and nobody ends more than one task and a slot above it. A move is
+refused if it would leave the taker with more hours than the giver had.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from tallyhouse.storage.scratch import materialize
 from tallyhouse.tables import Source, Tables, open_tables
 
 OVERLOADED, UNSTAFFED = "assignee overloaded", "no active assignee"
+# Why a task without an active assignee finds no taker.
+NO_WORK_LEFT, NO_DEPARTMENT, NO_COLLEAGUE = (
+    f"{UNSTAFFED}, and {cause}" for cause in ("no work left", "no department", "no colleague to take it")
+)
 # The lines are matched in slots of this fraction of the mean load, which turns a range join into an equi-join.
 SLOTS_PER_MEAN_LOAD = 64
 
@@ -33,7 +38,7 @@ def open_work(tables: Tables) -> DataFrame:
     """Unfinished tasks with their ``remaining`` hours, ``due_date``, ``department`` and active ``owner``, if any.
 
     A task belongs to its assignee's department. Without a known assignee it falls to the department that
-    has most of its project's tasks.
+    has most of its project's tasks. A task with no hours left is listed only if it has no owner to close it.
     """
     assignees = tables["dim_user"].select(F.col("user_id").alias("assigned_user_id"), "department", "is_active")
     tasks = lookup(tables["dim_task"].where(F.col("status") != DONE), assignees, "assigned_user_id")
@@ -50,13 +55,14 @@ def open_work(tables: Tables) -> DataFrame:
             F.when(active, F.col("assigned_user_id")).alias("owner"),
             remaining.alias("remaining"),
         )
-        .where(F.col("remaining") > 0)
+        .where((F.col("remaining") > 0) | F.col("owner").isNull())
     )
 
 
 def propose_moves(work: DataFrame, people: DataFrame, today: date, weekly_hours: float = 40) -> DataFrame:
     """One row per task that should change hands, with both people's hours and the task's prospects before and after.
 
+    Every task without an active owner is listed. If nobody can take it, ``to_user_id`` is null and the reason says why.
     A task is on time if its owner, at ``weekly_hours`` and working in order of due dates, has cleared all
     that is due with it. That is null without a due date, and false without an active owner.
 
@@ -64,19 +70,26 @@ def propose_moves(work: DataFrame, people: DataFrame, today: date, weekly_hours:
         work: As from :func:`open_work`.
         people: ``user_id`` and ``department`` of all active users. Without a department they have no colleagues.
     """
-    work = materialize(_with_on_time(work.where(F.col("department").isNotNull()), today, weekly_hours))
+    work = materialize(_with_on_time(work, today, weekly_hours))
     staff = materialize(_staff(work, people))
-    unstaffed = work.where(F.col("owner").isNull()).withColumn("reason", F.lit(UNSTAFFED))
-    offered = unstaffed.unionByName(_surplus(work, staff, today).withColumn("reason", F.lit(OVERLOADED)))
-    takers = _takers(offered.select("task_id", "department", "remaining", "reason"), staff)
-
+    unstaffed = work.where("owner IS NULL AND remaining > 0 AND department IS NOT NULL")
+    offered = unstaffed.unionByName(_surplus(work, staff, today)).select("task_id", "department", "remaining", "owner")
+    takers = _without_harmful(materialize(_takers(offered, staff)), staff)
+
+    reason = (
+        F.when(F.col("old_owner").isNotNull(), F.when(F.col("taker").isNotNull(), OVERLOADED))
+        .when(F.col("taker").isNotNull(), UNSTAFFED)
+        .when(F.col("remaining") == 0, NO_WORK_LEFT)
+        .when(F.col("department").isNull(), NO_DEPARTMENT)
+        .otherwise(NO_COLLEAGUE)
+    )
     planned = materialize(
         work.join(takers, "task_id", "left")
         .withColumnsRenamed({"owner": "old_owner", "on_time": "on_time_before"})
-        .withColumn("owner", F.coalesce("taker", "old_owner"))
+        .withColumns({"owner": F.coalesce("taker", "old_owner"), "reason": reason})
     )
     loads = join_rollups(staff.select("owner", "load"), _loads(planned, "new_load"))
-    moves = _with_on_time(planned, today, weekly_hours).where(F.col("taker").isNotNull())
+    moves = _with_on_time(planned, today, weekly_hours).where(F.col("reason").isNotNull())
     for side, person in (("from", "old_owner"), ("to", "owner")):
         hours = loads.select(
             F.col("owner").alias(person),
@@ -134,6 +147,7 @@ def _staff(work: DataFrame, people: DataFrame) -> DataFrame:
         .agg(F.sum("remaining").alias("hours"))
         .join(people.groupBy("department").count(), "department")
         .select("department", (F.col("hours").cast("double") / F.col("count")).alias("mean"))
+        .where("mean > 0")
     )
     loaded = join_rollups(people, _loads(work, "load")).withColumn("load", or_zero("load"))
     return lookup(loaded, means, "department", "inner")
@@ -168,4 +182,13 @@ def _takers(offered: DataFrame, staff: DataFrame) -> DataFrame:
     middle = F.col("end") - F.col("remaining") / 2
     means = staff.select(*team, "mean").distinct()
     placed = lookup(tasks, means, team, "inner").withColumn("slot", F.floor(middle / slot))
-    return lookup(placed, slots, [*team, "slot"], "inner").select("task_id", "reason", "taker")
+    return lookup(placed, slots, [*team, "slot"], "inner").select("task_id", "remaining", "owner", "taker")
+
+
+def _without_harmful(moves: DataFrame, staff: DataFrame) -> DataFrame:
+    """Refuse the moves whose taker would end above the giver's present load. Refusals only lower what takers get."""
+    loads = staff.select("owner", "load")
+    gains = moves.groupBy(F.col("taker").alias("owner")).agg(F.sum("remaining").alias("gain"))
+    ends = gains.join(loads, "owner").selectExpr("owner AS taker", "load + gain AS end")
+    weighed = lookup(lookup(moves, ends, "taker"), loads, "owner")
+    return weighed.where(F.col("owner").isNull() | (F.col("end") <= F.col("load"))).select("task_id", "taker")

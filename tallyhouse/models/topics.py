@@ -5,14 +5,18 @@ entries of a task supply the missing context. Words that run through nearly all
 subject and are set aside. Words that come and go name activities, and activities that keep meeting in
 the same tasks are one kind of work. So tasks are clustered by their activity words, each kind keeps the
 words that it uses more than all other kinds together, and an entry goes to the kind that has most of its words.
+
+Words are hashed for the clustering only. Which kind a word belongs to is a table, so every word can count.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, total
@@ -24,7 +28,7 @@ from tallyhouse.tables import Source, open_tables
 
 UNCLASSIFIED = "unclassified"
 
-_VOCABULARY = 5000
+_HASH_BUCKETS = 1 << 14
 _LABEL_WORDS = 6
 # A word is a subject if another entry of the same task has it too with at least this chance.
 _SUBJECT_PERSISTENCE = 0.6
@@ -41,12 +45,10 @@ def hours_by_topic(entries: DataFrame, topics: int = 12, seed: int = 1) -> DataF
     ``UNCLASSIFIED``, so every project's rows add up to its hours.
     """
     described = entries.select("project_id", "task_id", "hours_worked", words("activity_description").alias("words"))
-    described = materialize(described)
-    usage = materialize(_word_usage(described))
-    vocabulary = _activity_words(usage)
-    kinds = _typical_words(_cluster_centres(usage, vocabulary, topics, seed), vocabulary) if vocabulary else []
+    described = materialize(described.withColumn("entry", F.monotonically_increasing_id()))
+    kinds = _typical_words(materialize(_activities(materialize(_word_usage(described)))), topics, seed)
     totals = (
-        described.withColumn("topic", _topic(kinds))
+        _with_topic(described, kinds)
         .groupBy("project_id", "topic")
         .agg(F.count("*").alias("entries"), total("hours_worked").alias("hours"))
     )
@@ -66,49 +68,60 @@ def _word_usage(described: DataFrame) -> DataFrame:
     return lookup(uses, described.groupBy("task_id").agg(F.count("*").alias("size")), "task_id")
 
 
-def _activity_words(usage: DataFrame) -> list[str]:
-    """The most widespread words that are no subjects. If descriptions never vary, the subjects have to do."""
+def _activities(usage: DataFrame) -> DataFrame:
+    """Each task's words that are no subjects, with their ``weight``. If there are only subjects, those have to do."""
     uses, size = F.col("uses"), F.col("size")
     persistence = F.try_divide(F.sum(F.try_divide(uses * (uses - 1), size - 1)), F.sum(F.when(size > 1, uses)))
-    ranked = (
-        usage.groupBy("word")
-        .agg((or_zero(persistence) >= _SUBJECT_PERSISTENCE).alias("subject"), F.count("*").alias("tasks"))
-        .orderBy("subject", F.desc("tasks"), "word")
-        .limit(_VOCABULARY)
-        .collect()
+    judged = usage.groupBy("word").agg((or_zero(persistence) >= _SUBJECT_PERSISTENCE).alias("subject"))
+    chosen = judged.where(F.col("subject") == judged.agg(F.min("subject")).scalar())
+    weight = F.ceil(uses * _WEIGHT_STEPS / size).cast("int")
+    return lookup(usage, chosen, "word", "left_semi").select("task_id", "word", weight.alias("weight"))
+
+
+def _task_kinds(activities: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Each task's ``kind``, and the ``length`` of its vector of weights."""
+    # Words are hashed before they are gathered, which bounds a task's list however much was written about it.
+    bucket = F.pmod(F.hash("word"), F.lit(_HASH_BUCKETS)).alias("bucket")
+    buckets = activities.groupBy("task_id", bucket).agg(F.max("weight").alias("weight"))
+    tasks = buckets.groupBy("task_id").agg(
+        F.flatten(F.collect_list(F.array_repeat("bucket", "weight"))).alias("terms"),
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
     )
-    return [row.word for row in ranked if row.subject == ranked[0].subject]
-
-
-def _cluster_centres(usage: DataFrame, vocabulary: list[str], clusters: int, seed: int) -> np.ndarray:
-    weight = F.ceil(F.col("uses") * _WEIGHT_STEPS / F.col("size")).cast("int")
-    # Only vocabulary words are gathered, which bounds a task's list however much was written about it.
-    known = usage.where(F.col("word").isin(vocabulary)).repartition("task_id")
-    tasks = known.groupBy("task_id").agg(F.flatten(F.collect_list(F.array_repeat("word", weight))).alias("words"))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    counts = counter.transform(tasks.sortWithinPartitions("task_id"))
-    vectors = materialize(Normalizer(inputCol="counts", outputCol="features").transform(counts).select("features"))
-    return np.array(KMeans(k=clusters, seed=seed, maxIter=10, tol=0.02).fit(vectors).clusterCenters())
-
-
-def _typical_words(centres: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
-    """For each kind of work, the words that it has more than half the use of, commonest first."""
+    counts = HashingTF(numFeatures=_HASH_BUCKETS, inputCol="terms", outputCol="counts").transform(tasks)
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts.sortWithinPartitions("task_id"))
+    vectors = materialize(vectors.select("task_id", "length", "features"))
+    if vectors.isEmpty():
+        return vectors.select("task_id", "length", F.lit(0).alias("kind"))
+
+    model = KMeans(k=clusters, seed=seed, maxIter=10, tol=0.02).fit(vectors)
+    centres = np.array(model.clusterCenters())
     directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
     related = np.linalg.matrix_power(directions @ directions.T >= _SAME_KIND_COSINE, len(centres))
-    profiles = np.array([centres[members].mean(axis=0) for members in np.unique(related, axis=0)])
-    typical = np.where(profiles * 2 > profiles.sum(axis=0), profiles, 0)
-    kinds = [[vocabulary[at] for at in (-weights).argsort(kind="stable") if weights[at]] for weights in typical]
-    return [kind for kind in kinds if kind]
+    kind = F.get(F.lit(related.argmax(axis=1).tolist()), "prediction")
+    return model.transform(vectors).select("task_id", "length", kind.alias("kind"))
 
 
-def _topic(kinds: list[list[str]]) -> Column:
-    """The label of the kind that has most of the row's ``words``."""
+def _typical_words(activities: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Each ``word`` of which one ``kind`` has more than half the ``use``, taken per task of each kind."""
+    tasks = materialize(_task_kinds(activities, clusters, seed))
+    uses = lookup(activities, tasks, "task_id", "inner").groupBy("word", "kind")
+    summed = uses.agg(F.sum(F.col("weight") / F.col("length")).alias("summed"))
+    # One row per kind.
+    means = summed.join(F.broadcast(tasks.groupBy("kind").count()), "kind").withColumn("use", F.expr("summed / count"))
+    leaders = means.groupBy("word").agg(F.max(F.struct("use", "kind")).alias("top"), F.sum("use").alias("all"))
+    return materialize(leaders.where("top.use * 2 > all").select("word", "top.*"))
 
-    def bid(votes: Column, label: str) -> Column:
-        return F.struct(votes.cast("double").alias("votes"), F.lit(label).alias("label"))
 
-    def bid_of(kind: list[str]) -> Column:
-        return bid(F.size(F.filter("words", lambda word: word.isin(kind))), ", ".join(kind[:_LABEL_WORDS]))
+def _with_topic(described: DataFrame, typical: DataFrame) -> DataFrame:
+    """Give each entry the label of the kind that has most of its words."""
+    commonest = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("use"), "word"))
+    labels = defaultdict(list)
+    for row in typical.withColumn("place", commonest).where(F.col("place") <= _LABEL_WORDS).sort("place").collect():
+        labels[row.kind].append(row.word)
 
     # Half a vote wins only against none.
-    return F.array_max(F.array(bid(F.lit(0.5), UNCLASSIFIED), *map(bid_of, kinds)))["label"]
+    votes = {UNCLASSIFIED: F.lit(0.5)} | {", ".join(labels[kind]): F.count_if(F.col("kind") == kind) for kind in labels}
+    bids = [F.struct(n.cast("double").alias("votes"), F.lit(label).alias("label")) for label, n in votes.items()]
+    entry = ["entry", "project_id", "hours_worked"]
+    mentions = described.select(*entry, F.explode_outer("words").alias("word"))
+    return lookup(mentions, typical, "word").groupBy(*entry).agg(F.array_max(F.array(*bids))["label"].alias("topic"))

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,16 @@ def test_rebalancing_evens_out_work_and_saves_deadlines(estimate):
     assert moves.task_id.is_unique and (moves.from_user_id != moves.to_user_id).all()
     assert moves.to_hours_after.max() < moves.from_hours_before.max()
     assert moves.on_time_after.sum() > moves.on_time_before.sum()
+    assert not (moves.to_hours_after > moves.from_hours_before).any()
+
+
+def test_every_open_task_without_an_active_assignee_is_listed(estimate, sample):
+    moves = estimate("workload_rebalancing").to_pandas()
+    active = "(SELECT user_id AS assigned_user_id FROM dim_user WHERE is_active)"
+    unassigned = f"SELECT task_id FROM dim_task ANTI JOIN {active} USING (assigned_user_id)"
+    ownerless = queried(sample, f"{unassigned} WHERE status <> 'Done'")
+    assert set(moves[moves.reason != rebalancing.OVERLOADED].task_id) == set(ownerless["task_id"].to_pylist())
+    assert (moves.to_user_id.notna() == moves.reason.isin([rebalancing.OVERLOADED, rebalancing.UNSTAFFED])).all()
 
 
 def examples(spark, held_out_hours):
@@ -114,6 +125,16 @@ def test_an_assignees_habit_is_learned_even_from_few_tasks(spark):
     assert [row[-1] for row in rows_of(alone)] == pytest.approx([30, 30])
 
 
+def test_a_trait_rarer_than_a_thousand_others_moves_a_forecast_and_a_long_name_stays_in_bounds(spark):
+    usual = [(f"t{n}", "train", 10, 10.0 + n % 1200 % 2, [f"word{n % 1200}"]) for n in range(7200)]
+    rare = [(f"r{n}", "train", 10, 200.0, ["rare"]) for n in range(5)]
+    asked = {"x1": ["rare"], "x2": ["unseen"], "x3": [f"word{n}" for n in range(1, 1200, 2)]}
+    rows = [*usual, *rare, *((name, "score", 10, None, traits) for name, traits in asked.items())]
+    tasks = spark.createDataFrame(rows, examples(spark, 1.0).drop("assignee").schema).withColumn("assignee", F.lit(1))
+    *_, with_rare, without, long_name = (row[-1] for row in rows_of(effort.forecast_effort(tasks)))
+    assert with_rare > 2 * without and without < long_name < 2 * without
+
+
 def test_tasks_get_a_prediction_without_anything_to_learn_from(spark):
     unlabelled = examples(spark, 1.0).where("split <> 'train'")
     assert {row.predicted_hours for row in effort.forecast_effort(unlabelled).collect()} == {10}
@@ -142,6 +163,25 @@ def test_planted_kinds_of_work_are_found(spark):
     assert found == {(kind, frozenset(words)) for kind, words in {**kinds, "silent": [topics.UNCLASSIFIED]}.items()}
 
 
+def test_a_word_rarer_than_five_thousand_others_decides_a_topic(spark):
+    names = ["".join(letters) for letters in product("bcdfghjklmnpqrstvwxz", repeat=3)]
+    said = {"studio": "drew painted sketched inked", "plant": "welded drilled bolted milled"}
+    rows = [
+        (kind, f"{kind}{task}", text, 1.0)
+        for kind, verbs in said.items()
+        for task in range(1400)
+        for text in (verbs, verbs, None, *(kind + names[(4 * task + step) % 2800] for step in range(4)))
+    ]
+    schema = "project_id string, task_id string, activity_description string, hours_worked double"
+    entries = spark.createDataFrame([*rows, ("asked", "plant0", "zinced", 1.0)], schema)
+    assert "welded" in topics.hours_by_topic(entries, 2).where("project_id = 'asked'").first().topic
+
+
+def test_entries_without_any_words_are_unclassified(spark):
+    entries = spark.sql("SELECT 'P1' AS project_id, 'T1' AS task_id, '' AS activity_description, 2D AS hours_worked")
+    assert rows_of(topics.hours_by_topic(entries)) == [("P1", topics.UNCLASSIFIED, 1, 2, 100)]
+
+
 def test_work_moves_only_to_active_colleagues_until_loads_are_even(spark):
     owners, due = [*[1] * 8, None], TODAY + timedelta(7)
     rows = [(f"t{n}", "P1", due, "To Do", who, "Works", who, Decimal(10)) for n, who in enumerate(owners)]

@@ -5,7 +5,15 @@ from __future__ import annotations
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind a scan, empty ones included, from the listing that Spark already holds."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("path")
 
 
 class Folder:
@@ -26,6 +34,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name is directly inside."""
+        return self._system.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._child(name))

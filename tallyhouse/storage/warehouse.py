@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
+from hashlib import md5
 from threading import Lock
 from typing import NamedTuple
 
@@ -37,6 +39,9 @@ class Warehouse:
     replaced slice by slice. Any other table alternates between two folders, ``blue`` and ``green``: the
     old rows stay readable until the new ones are complete.
 
+    Once the warehouse is published, every write leaves the table's SQL name current. Tables whose name starts
+    with an underscore are the jobs' own, and get no SQL name.
+
     Use one writing application at a time.
     """
 
@@ -44,11 +49,13 @@ class Warehouse:
         """Open the warehouse at ``root``; without one, a new warehouse that ends with the application."""
         self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark)).full_path()
-        self._extending = Lock()
+        self._locks: dict[str, Lock] = defaultdict(Lock)
+        for database in self.databases():
+            self.register(database)
 
     def tables(self) -> list[str]:
-        """The names of all complete tables."""
-        return sorted(filter(self.exists, Folder(self.spark, self.root).names()))
+        """The names of all complete tables that are meant for readers."""
+        return sorted(name for name in Folder(self.spark, self.root).names() if name[0] != "_" and self.exists(name))
 
     def exists(self, table: str) -> bool:
         """Whether the table is there and complete."""
@@ -71,27 +78,50 @@ class Warehouse:
 
     def slices(self, table: str) -> list[str]:
         """The slices of a sliced table, as sorted text."""
-        names = Folder(self.spark, self.location(table)).names()
-        return sorted(name.partition("=")[2] for name in names if "=" in name)
+        return _values_of(Folder(self.spark, self.location(table)).names())
+
+    def slice_files(self, table: str) -> dict[str, str]:
+        """For each slice a digest of the names of its files, which changes whenever the slice is written."""
+        files = defaultdict(md5)
+        for path in sorted(self.read(table).inputFiles()):
+            *_, folder, name = path.split("/")
+            files[folder.partition("=")[2]].update(name.encode())
+        return {value: digest.hexdigest() for value, digest in files.items() if value}
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, sliced_by: str | None = None) -> None:
         """Replace the table's rows and schema, wholly or not at all. ``rows`` may read the table."""
         old = self._layout(_plain(table))
         blue, green = self._locations(table)
         spare = green if old.version and old.location == blue else blue
-        rows.write.mode("overwrite").parquet(spare)
-        self._record(_Layout(old.version + 1, spare, rows.schema.toNullable()))
+        rows.write.parquet(spare, mode="overwrite", partitionBy=sliced_by)
+        self._record(_Layout(old.version + 1, spare, rows.schema.toNullable(), sliced_by))
+        self._announce(table)
 
     def replace_slice(self, table: str, rows: DataFrame, column: str, value: str | int | date) -> None:
         """Make ``rows`` the only rows with this value in ``column``; no rows leave the slice empty."""
-        folder = f"{_plain(column)}={_plain(str(value))}"
-        location = self.extend(table, rows.withColumn(column, F.lit(value)).schema, sliced_by=column)
-        rows.drop(column).write.mode("overwrite").parquet(f"{location}/{folder}")
+        self.replace_slices(table, rows.withColumn(column, F.lit(value)), column, [value])
 
-    def replace_slices(self, table: str, rows: DataFrame, column: str) -> None:
-        """Replace every slice that has a row in ``rows``, in one job, and keep the others."""
-        location = self.extend(table, rows.schema, sliced_by=column)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(location)
+    def replace_slices(self, table: str, rows: DataFrame, column: str, values: Iterable[str | int | date] = ()) -> None:
+        """Replace every slice that has a row in ``rows``, empty those of ``values`` that have none, and keep the rest.
+
+        Spark stages the new files and swaps them in once all are written, so a write that fails leaves every slice as
+        it was. ``rows`` may read the table.
+        """
+        values = [_plain(str(value)) for value in values]
+        location = self.extend(table, rows.schema, sliced_by=_plain(column))
+        before = self.slice_files(table) if values else {}
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(location, mode="overwrite", partitionBy=column)
+        after = self.slice_files(table) if values else {}
+        for value in values:
+            if after.get(value) == before.get(value):
+                rows.drop(column).limit(0).write.parquet(f"{location}/{column}={value}", mode="overwrite")
+        self._announce(table)
+
+    def add_slice(self, table: str, rows: DataFrame, column: str, value: int) -> None:
+        """Write a new slice straight into its place, over whatever a failed attempt has left there."""
+        location = self.extend(table, rows.withColumn(column, F.lit(value)).schema, sliced_by=_plain(column))
+        rows.drop(column).write.parquet(f"{location}/{column}={value:d}", mode="overwrite")
+        self._announce(table)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], withdrawn: DataFrame | None = None) -> None:
         """Create the table, or replace its matching rows, add the new ones and keep the rest.
@@ -112,7 +142,7 @@ class Warehouse:
         Returns:
             The table's :meth:`location`.
         """
-        with self._extending:
+        with self._locks[table]:
             old = self._layout(_plain(table))
             known = {field.name: field.dataType for field in old.schema}
             offered = schema.toNullable().fields
@@ -123,26 +153,45 @@ class Warehouse:
                 self._record(_Layout(old.version + 1, old.location, StructType([*old.schema, *added]), sliced_by))
             return old.location
 
+    def publish(self, database: str) -> None:
+        """Keep the tables queryable as ``database.table`` from now on, in every session that opens the warehouse."""
+        if _plain(database) not in self.databases():
+            Folder(self.spark, f"{self.root}/_published").write_new_text(f"database={database}", "")
+        self.register(database)
+
+    def databases(self) -> list[str]:
+        """The databases under which the warehouse is published."""
+        return _values_of(Folder(self.spark, f"{self.root}/_published").names())
+
     def register(self, database: str) -> None:
-        """Point the external tables ``database.table`` of Spark SQL at the tables as they are now."""
+        """Point the external tables ``database.table`` of Spark SQL at the tables as they are now, this once."""
         # The database gets a folder apart from the tables, so that dropping it cannot take them along.
         folder = _sql_text(f"{self.root}/_databases/{database}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {folder}")
         side_by_side(self.spark, [partial(self._register, database, table) for table in self.tables()])
 
+    def _announce(self, table: str) -> None:
+        for database in self.databases() if table[0] != "_" else ():
+            self._register(database, table)
+
     def _register(self, database: str, table: str) -> None:
-        name, layout, catalog = f"{quoted(database)}.{quoted(table)}", self._layout(table), self.spark.catalog
-        if catalog.tableExists(name):
-            # Dropping an external table only forgets it. Dropping a managed one would delete its files.
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {name}")
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in layout.schema)
-        partitioning = f"PARTITIONED BY ({quoted(layout.sliced_by)})" if layout.sliced_by else ""
-        location = _sql_text(layout.location)
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
-        if layout.sliced_by:
-            catalog.recoverPartitions(name)
+        name, catalog = f"{quoted(database)}.{quoted(table)}", self.spark.catalog
+        with self._locks[table]:
+            layout = self._layout(table)
+            location = _sql_text(layout.location)
+            columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in layout.schema)
+            partitioning = f"PARTITIONED BY ({quoted(layout.sliced_by)})" if layout.sliced_by else ""
+            if catalog.tableExists(name):
+                # Dropping an external table only forgets it. Dropping a managed one would delete its files.
+                if catalog.getTable(name).tableType != "EXTERNAL":
+                    raise ValueError(f"{name} exists and is not an external table")
+                if not layout.sliced_by and self.spark.table(name).schema == layout.schema:
+                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+                    return
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
+            if layout.sliced_by:
+                catalog.recoverPartitions(name)
 
     def _locations(self, table: str) -> tuple[str, str]:
         return f"{self.root}/{table}/blue", f"{self.root}/{table}/green"
@@ -172,5 +221,9 @@ def _plain(name: str) -> str:
     return name
 
 
+def _values_of(names: Iterable[str]) -> list[str]:
+    return sorted(name.partition("=")[2] for name in names if "=" in name)
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse
+from tallyhouse.storage.progress import changed_slices
 from tallyhouse.storage.scratch import materialize
 from tests.support import rows_of
 
@@ -47,6 +48,45 @@ def test_a_slice_without_rows_is_emptied_and_the_others_stay(warehouse, pairs):
     assert rows_of(warehouse.read("t")) == [("b", 2, "tasks")]
 
 
+def test_a_failed_slice_rewrite_keeps_the_old_slice_and_shows_none_of_its_rows(warehouse, pairs):
+    failing = pairs(("b", 2)).union(pairs(("c", 3)).withColumn("v", F.raise_error("disk full").cast("int")))
+    warehouse.replace_slice("t", pairs(("a", 1)), "part", 1)
+    for part in (1, 2):
+        with pytest.raises(Exception, match="disk full"):
+            warehouse.replace_slice("t", failing, "part", part)
+    assert (rows_of(warehouse.read("t")), warehouse.slices("t")) == ([("a", 1, 1)], ["1"])
+    warehouse.replace_slice("t", pairs(("b", 2)), "part", 1)
+    assert rows_of(warehouse.read("t")) == [("b", 2, 1)]
+
+
+def test_published_names_follow_every_write_and_come_back_in_a_new_catalog(spark, warehouse, pairs):
+    database = f"db_{uuid4().hex}"
+    warehouse.publish(database)
+    for value in range(3):
+        untold = Warehouse(spark, warehouse.root)
+        untold.replace("whole", pairs(("a", value)))
+        untold.replace_slice("sliced", pairs(("a", value)), "part", 1)
+        assert rows_of(spark.table(f"{database}.whole")) == [("a", value)]
+        assert rows_of(spark.table(f"{database}.sliced")) == [("a", value, 1)]
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    Warehouse(spark, warehouse.root)
+    assert rows_of(spark.table(f"{database}.whole")) == [("a", 2)]
+
+
+def test_a_reader_gets_each_rewritten_slice_until_it_has_dealt_with_it(warehouse, pairs):
+    def changed():
+        with changed_slices(warehouse, "t", "reader") as slices:
+            return slices
+
+    for part in (1, 2):
+        warehouse.replace_slice("t", pairs(("a", 1)), "part", part)
+    with pytest.raises(OSError), changed_slices(warehouse, "t", "reader"):
+        raise OSError
+    assert [changed(), changed()] == [[1, 2], []]
+    warehouse.replace_slice("t", pairs(), "part", 2)
+    assert changed() == [2]
+
+
 def test_new_columns_are_null_in_old_slices_also_for_sql(spark, warehouse, pairs):
     database, first, second = f"db_{uuid4().hex}", date(2026, 9, 1), date(2026, 9, 2)
     warehouse.replace_slice("t", pairs(("a", 1)), "day", first)

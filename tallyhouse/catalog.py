@@ -46,6 +46,7 @@ EXACT_REPORTS: tuple[Report, ...] = (
     finance.department_cost_subtotals,
     finance.vendor_monthly_spend,
     finance.project_currency_mix,
+    finance.project_cost_in_one_currency,
     finance.duplicate_invoice_suspects,
     finance.invoice_amount_outliers,
     people.daily_hours_overload,
@@ -69,12 +70,13 @@ ESTIMATES: tuple[Report, ...] = (
     rebalancing.workload_rebalancing,
 )
 REPORTS = {report.__name__: report for report in (*EXACT_REPORTS, *ESTIMATES)}
-# Reports on past extracts or on binaries, which a warehouse does not keep.
+# Reports on past extracts, exchange rates or binaries, which a warehouse does not keep.
 NEED_ARCHIVE: tuple[Report, ...] = (
     audits.dimension_merge_counts,
     audits.quarantine_releases,
     finance.project_plan_revisions,
     finance.labor_cost_at_historic_rates,
+    finance.project_cost_in_one_currency,
     documents.file_manifest,
     documents.asset_checksum_audit,
 )

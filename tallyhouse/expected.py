@@ -1,7 +1,7 @@
 """The queries' results stated a second time, in plain SQL, as a check on the Spark code.
 
 Each subpackage keeps such statements in its ``sql`` folder, one file per relation. They are written for
-DuckDB over the six archive tables and favour plainness over scale. A statement uses another by its name.
+DuckDB over the archive tables and favour plainness over scale. A statement uses another by its name.
 """
 
 from __future__ import annotations
@@ -22,15 +22,15 @@ def expected_sql(name: str) -> str:
     return standalone(statements()[name])
 
 
-def standalone(query: str) -> str:
-    """Put the statements that the query uses, directly or not, in front of it."""
-    needed: dict[str, str] = {}
+def standalone(query: str, **replaced: str) -> str:
+    """Put the statements that the query uses, directly or not, in front of it. Some may be ``replaced`` by name."""
+    known, needed = statements() | replaced, {}
 
     def collect(text: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if name in statements() and name not in needed:
-                collect(statements()[name])
-                needed[name] = statements()[name]
+            if name in known and name not in needed:
+                collect(known[name])
+                needed[name] = known[name]
 
     collect(query)
     if not needed:

@@ -43,6 +43,11 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def week_key(day: Column | str) -> Column:
+    """The :func:`date_key` of the day's Monday."""
+    return date_key(week_start(day))
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")

@@ -13,7 +13,8 @@ UNKNOWN_KEY = "-1"
 
 def surrogate_key(natural_id: Column) -> Column:
     """The MD5 digest of the id as text, which any task can work out without coordination."""
-    return F.md5(natural_id.cast("string"))
+    # Since it is never null, joins on it add no filter, and all uses of a dimension in a plan share their shuffles.
+    return F.coalesce(F.md5(natural_id.cast("string")), F.lit(UNKNOWN_KEY))
 
 
 def is_known(key: str) -> Column:

@@ -4,15 +4,17 @@ A sum of doubles changes with the order of its terms, and a total that sits on a
 differs from run to run. Hours and money are therefore added exactly, to six decimal places.
 
 Spark converts between doubles and decimals by way of text, which costs about as much as parsing a time
-entry does. Everyday sums and roundings here get the same results from whole numbers. Real decimals are
-kept for running totals and for comparisons with thresholds.
+entry does. Everyday sums and roundings here get the same results from whole numbers. Real decimals serve
+large values and comparisons with thresholds, and plain doubles the absurd values that no decimal can hold.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from decimal import Decimal
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ EXACT = "decimal(38,6)"
 MILLION = 1e6
 # Up to here a number that ends in ".5" has no more than the fifteen digits that a double always preserves.
 _SAFE_MAGNITUDE = 1e14
+# Holds every double that is not a whole number.
+_HAS_FRACTIONS = "decimal(22,6)"
 
 
 def _column(value: Column | str) -> Column:
@@ -28,51 +32,90 @@ def _column(value: Column | str) -> Column:
 
 
 def exact(value: Column | str) -> Column:
-    """The value as a decimal of six places."""
-    return _column(value).cast(EXACT)
+    """The value as a decimal of six places; null if it has over 32 digits before the point."""
+    return _column(value).try_cast(EXACT)
 
 
 def millionths(value: Column | str) -> Column:
-    """The value as a whole number of millionths, held in a double."""
-    return F.rint(_column(value) * MILLION)
+    """A value below a hundred million as a whole number of millionths, :func:`rounded` and held in a double."""
+    return _steps(_column(value), MILLION).cast("double")
 
 
-def _summed_apart(column: str) -> tuple[Column, Column]:
-    """Aggregates: the whole units and the remaining millionths. Apart, they are exact for up to 2^53 units."""
-    units = F.rint(column)
-    return F.sum(units), F.sum(millionths(F.col(column) - units).try_cast("bigint"))
+class SplitSum(NamedTuple):
+    """An exact sum as whole units and remaining millionths, which is exact for up to 2^53 units and never overflows.
+
+    Subtotals in this form can be added up further, by aggregates or over windows.
+    """
+
+    units: Column
+    rest: Column
+
+    @classmethod
+    @cache
+    def of(cls, column: str) -> SplitSum:
+        """Aggregates: the sum of a column of doubles, each taken to six places."""
+        value, units = F.col(column).cast("double"), F.rint(column)
+        by_decimals = (value.try_cast(_HAS_FRACTIONS) - units.try_cast(_HAS_FRACTIONS)) * int(MILLION)
+        rest = F.when(F.abs(value) < _SAFE_MAGNITUDE / MILLION, millionths(value) - units * MILLION)
+        return cls(F.sum(units), F.sum(rest.otherwise(by_decimals).cast("bigint")))
+
+    @classmethod
+    def named(cls, name: str) -> SplitSum:
+        """The sum that :meth:`columns` stored under this name."""
+        return cls(F.col(f"{name}_units"), F.col(f"{name}_rest"))
+
+    def columns(self, name: str) -> list[Column]:
+        """The two parts, to select or to aggregate."""
+        return [self.units.alias(f"{name}_units"), self.rest.alias(f"{name}_rest")]
+
+    def each(self, combine: Callable[[Column], Column]) -> SplitSum:
+        """Apply the same summing to both parts."""
+        return SplitSum(combine(self.units), combine(self.rest))
+
+    def plus(self, other: SplitSum) -> SplitSum:
+        """Both sums together."""
+        return SplitSum(self.units + other.units, self.rest + other.rest)
+
+    def decimal(self) -> Column:
+        """The sum as a decimal of six places; null without values, or with over 28 digits before the point."""
+        return self.units.try_cast("decimal(28,0)") + or_zero(self.rest).cast("decimal(19,0)") * Decimal("0.000001")
+
+    def double(self, places: int | None = None) -> Column:
+        """The double nearest to the sum, which is first rounded to ``places`` if given; 0 without values."""
+        count = self.units * MILLION + or_zero(self.rest)
+        quick, slow = count / MILLION, self.decimal()
+        if places is not None:
+            quick, slow = _steps(quick, 10.0**places) / 10.0**places, F.round(slow, places)
+        is_everyday = F.abs(self.units) < _SAFE_MAGNITUDE / MILLION
+        return F.coalesce(F.when(is_everyday, quick), slow.cast("double"), self.units, F.lit(0.0))
 
 
-@cache
 def exact_sum(column: str) -> Column:
-    """Aggregate: the sum of a column of doubles as a decimal of six places, null without values."""
-    units, rest = _summed_apart(column)
-    return units.cast("decimal(31,0)") + rest.cast("decimal(19,0)") * Decimal("0.000001")
+    """Aggregate: the :meth:`SplitSum.decimal` of a column of doubles."""
+    return SplitSum.of(column).decimal()
 
 
 @cache
 def total(column: str, places: int | None = None) -> Column:
-    """Aggregate: the :func:`exact_sum` as a double, :func:`rounded` to ``places`` if given; 0 without values."""
-    units, rest = _summed_apart(column)
-    value = (units * MILLION + rest) / MILLION
-    return or_zero(value if places is None else rounded(value, places))
+    """Aggregate: the :meth:`SplitSum.double` of a column of doubles."""
+    return SplitSum.of(column).double(places)
 
 
-def grand_total(subtotal: Column | str) -> Column:
-    """Aggregate: like :func:`total`, for values that are decimals already."""
-    return or_zero(F.sum(subtotal).cast("double"))
+def rounded(value: Column | str, places: int) -> Column:
+    """A double rounded half away from zero as it is written, so that 1.005 gives 1.01. It equals Spark's ``round``."""
+    value, scale = _column(value), 10.0**places
+    quick = _steps(value, scale) / scale
+    return F.when(F.abs(value) < _SAFE_MAGNITUDE / scale, quick).otherwise(F.round(value, places))
 
 
-def rounded(value: Column | str, places: int) -> Column:
-    """A double rounded half away from zero as it is written, so that 1.005 gives 1.01. It equals Spark's ``round``.
+def _steps(value: Column, scale: float) -> Column:
+    """The value times ``scale``, rounded half away from zero as it is written.
 
     A double is written as at least the tie above it exactly if it is at least the double nearest to that tie.
     """
-    scale, size = 10.0**places, F.abs(value)
+    size = F.abs(value)
     below = F.floor(size * scale)
-    steps = below + (size >= (below + 0.5) / scale).cast("int")
-    quick = steps * F.signum(value).cast("int") / scale
-    return F.when(size < _SAFE_MAGNITUDE / scale, quick).otherwise(F.round(value, places))
+    return (below + (size >= (below + 0.5) / scale).cast("int")) * F.signum(value).cast("int")
 
 
 def rounded_decimal(value: Column | str, places: int) -> Column:

@@ -2,22 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
-from tallyhouse.functions.keys import UNKNOWN_KEY
+from tallyhouse.functions.keys import UNKNOWN_KEY, surrogate_key
 from tallyhouse.functions.numbers import rounded
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.settings import RateCard
+from tallyhouse.storage.scratch import materialize
 
+# Each natural id that a fact names, and its surrogate key.
+KEYS = {"project_id": "project_key", "task_id": "task_key"}
 
-def with_key(rows: DataFrame, dimension: DataFrame, natural_id: str, key: str) -> DataFrame:
-    """Add the dimension's ``key``; a null or unknown id gives the unknown key. No row is added or lost."""
-    found = lookup(rows, dimension.select(natural_id, key), natural_id)
-    return found.withColumn(key, _or_unknown(key))
+
+def with_own_keys(rows: DataFrame) -> DataFrame:
+    """Add the key that each of the rows' ids would have, whether a dimension knows it or not."""
+    return rows.withColumns({KEYS[name]: surrogate_key(F.col(name)) for name in KEYS if name in rows.columns})
+
+
+def with_looked_up_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the keys of the dimensions, given by natural id. A null or unknown id gives the unknown key.
+
+    This reads the rows once, and Spark leaves out the lookups whose key is not used.
+    """
+    for name, dimension in dimensions.items():
+        rows = lookup(rows, dimension.select(name, KEYS[name]), name).withColumn(KEYS[name], _or_unknown(KEYS[name]))
+    return rows
+
+
+def with_checked_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The result of :func:`with_looked_up_keys` for a stored table, without shuffling its rows.
+
+    A key follows from its id, so a dimension only tells whether the id is known. The distinct unknown ids are
+    stored first. Spark thus sees how few they are and broadcasts them, or shuffles if they are many after all.
+    """
+
+    def unknown(name: str) -> DataFrame:
+        missing = rows.select(name).dropna().distinct().join(dimensions[name], name, "left_anti")
+        return missing.select(F.lit(name).alias("_kind"), F.col(name).alias("_orphan"))
+
+    orphans = materialize(union_all(map(unknown, dimensions)))
+    for name in dimensions:
+        key = F.when(F.col("_orphan").isNull(), surrogate_key(F.col(name))).otherwise(UNKNOWN_KEY)
+        checked = lookup(rows, orphans.where(F.col("_kind") == name).drop("_kind"), F.col(name) == F.col("_orphan"))
+        rows = checked.withColumn(KEYS[name], key).drop("_orphan")
+    return rows
 
 
 def labor_cost(rate: Column | str, card: RateCard) -> Column:
@@ -25,26 +57,25 @@ def labor_cost(rate: Column | str, card: RateCard) -> Column:
     return rounded(F.col("hours_worked") * F.coalesce(rate, F.lit(card.base_rate)), 2)
 
 
-def priced_entries(entries: DataFrame, users: DataFrame, card: RateCard, by: Sequence[str] = ()) -> DataFrame:
+def priced_entries(entries: DataFrame, users: DataFrame, card: RateCard) -> DataFrame:
     """Add ``user_key`` and ``labor_cost``. The user's present rate prices all their past work."""
-    found = lookup(entries, users.select("user_id", "user_key", "hourly_rate", *by), ["user_id", *by])
+    found = lookup(entries, users.select("user_id", "user_key", "hourly_rate"), "user_id")
     priced = found.withColumns({"user_key": _or_unknown("user_key"), "labor_cost": labor_cost("hourly_rate", card)})
     return priced.drop("hourly_rate")
 
 
-def timesheet(entries: DataFrame, users: DataFrame, projects: DataFrame, tasks: DataFrame, card: RateCard) -> DataFrame:
-    """``fact_timesheet``. An entry belongs to the project that it names, whatever its task's project is."""
-    keyed = with_key(priced_entries(entries, users, card), projects, "project_id", "project_key")
-    return with_key(keyed, tasks, "task_id", "task_key").select(
+def timesheet(entries: DataFrame, users: DataFrame, card: RateCard) -> DataFrame:
+    """``fact_timesheet``, of entries with keys. An entry belongs to the project that it names, not to its task's."""
+    return priced_entries(entries, users, card).select(
         *("entry_id", "user_key", "project_key", "task_key"),
         date_key("work_date").alias("date_key"),
         *("hours_worked", "labor_cost", "progress_pct", "activity_description"),
     )
 
 
-def expenses(invoices: DataFrame, projects: DataFrame) -> DataFrame:
-    """``fact_expenses``. An undated invoice has a null ``date_key``."""
-    return with_key(invoices, projects, "project_id", "project_key").select(
+def expenses(invoices: DataFrame) -> DataFrame:
+    """``fact_expenses``, of invoices with keys. An undated invoice has a null ``date_key``."""
+    return invoices.select(
         *("expense_id", "project_key"),
         date_key("expense_date").alias("date_key"),
         *("category", "vendor_name"),
@@ -53,11 +84,10 @@ def expenses(invoices: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def project_documents(documents: DataFrame, projects: DataFrame, tasks: DataFrame) -> DataFrame:
-    """``fact_project_documents``."""
-    keyed = with_key(with_key(documents, projects, "project_id", "project_key"), tasks, "task_id", "task_key")
+def project_documents(documents: DataFrame) -> DataFrame:
+    """``fact_project_documents``, of documents with keys."""
     columns = ("document_id", "project_key", "task_key", "file_name", "file_type", "file_size_mb")
-    return keyed.select(*columns, F.lit(1).alias("document_count"))
+    return documents.select(*columns, F.lit(1).alias("document_count"))
 
 
 def _or_unknown(key: str) -> Column:

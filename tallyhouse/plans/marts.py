@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, percent, ratio, rounded, total
+from tallyhouse.operators.dedup import group_to_latest
 from tallyhouse.operators.joins import join_rollups, lookup
 from tallyhouse.plans.silver import BLOCKED, DONE
 
@@ -133,6 +134,9 @@ def task_overview(
         F.col("department").alias("assignee_department"),
         *by,
     )
+    if by:
+        # This changes no row. It shows Spark that the keys are unique, so a plan without assignees reads no users.
+        assignees = group_to_latest(assignees, ["assigned_user_id", *by], [])
     rows = lookup(join_rollups(tasks, progress), project_names, ["project_id", *by])
     rows = lookup(rows, assignees, ["assigned_user_id", *by])
     return rows.withColumns(_task_figures()).select(*TASK_MART_COLUMNS, *by)
@@ -180,14 +184,22 @@ def project_overview(
 
 
 @cache
-def _project_figures() -> dict[str, Column]:
+def cost_figures() -> dict[str, Column]:
+    """What follows from a project's ``labor_cost``, ``non_labor_cost`` and ``budget_amount``."""
     cost = F.col("labor_cost") + F.col("non_labor_cost")
     return {
-        "hours_variance": rounded(F.col("budget_hours") - F.col("actual_hours"), 2),
-        "hours_burn_rate_pct": rounded(percent("actual_hours", "budget_hours"), 1),
         "total_actual_cost": rounded(cost, 2),
         "financial_variance": rounded(F.col("budget_amount") - cost, 2),
         "cost_burn_rate_pct": rounded(percent(cost, "budget_amount"), 1),
+    }
+
+
+@cache
+def _project_figures() -> dict[str, Column]:
+    return {
+        **cost_figures(),
+        "hours_variance": rounded(F.col("budget_hours") - F.col("actual_hours"), 2),
+        "hours_burn_rate_pct": rounded(percent("actual_hours", "budget_hours"), 1),
         "task_completion_pct": rounded(percent("completed_tasks", "total_tasks"), 1),
         "avg_task_progress_pct": or_zero(rounded(ratio("summed_progress_pct", "total_tasks"), 1)),
     }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date, parse_instant
 from tallyhouse.functions.numbers import finite, or_zero, rounded
-from tallyhouse.functions.text import hex_digest, is_filled
+from tallyhouse.functions.text import hex_digest, is_filled, title_case
 from tallyhouse.operators import quality
 from tallyhouse.operators.dedup import group_to_latest, latest_per_key
 from tallyhouse.operators.quality import Rule
@@ -80,9 +80,9 @@ class Entity:
         """The copy of each record that counts."""
         return latest_per_key(self.clean(bronze, by), [self.key, *by], self.precedence, self.free_text)
 
-    def counted_survivors(self, bronze: DataFrame) -> DataFrame:
+    def counted_survivors(self, bronze: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The :meth:`survivors`, each with the number of its ``COPIES``."""
-        return group_to_latest(self.clean(bronze), [self.key], self.precedence, count_as=COPIES)
+        return group_to_latest(self.clean(bronze, by), [self.key, *by], self.precedence, count_as=COPIES)
 
     def judged(self, bronze: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
         """The :meth:`survivors` with their ``outcome`` and ``issue_reason``."""
@@ -135,7 +135,7 @@ def _present(name: str) -> Column:
 def _user_fields() -> dict[str, Column]:
     return {
         "user_id": F.col("user_id").try_cast("bigint"),
-        "full_name": F.initcap(F.trim("full_name")),
+        "full_name": title_case(F.trim("full_name")),
         "email": F.lower(F.trim("email")),
         **_each(F.trim, "department", "role"),
         "hourly_rate": finite("hourly_rate"),
@@ -188,7 +188,9 @@ def _task_rules(today: Column) -> list[Rule]:
 def _entry_copies(bronze: DataFrame) -> DataFrame:
     """The raw entries, each with the lineage columns of its file."""
     exports = bronze.withColumn("_extracted_at", parse_instant("extracted_at"))
-    return raw_entries(exports, [name for name in exports.columns if name.startswith("_") and name != "_source_file"])
+    lineage = [name for name in exports.columns if name.startswith("_") and name != "_source_file"]
+    # Exports that were parsed ahead may have left the descriptions behind.
+    return with_default(raw_entries(exports, lineage), "activity_description", F.lit(None).cast("string"))
 
 
 def _entry_fields() -> dict[str, Column]:
@@ -237,7 +239,7 @@ def _expense_fields() -> dict[str, Column]:
     return {
         **_each(F.trim, "expense_id", "project_id", "category"),
         "expense_date": parse_date("expense_date"),
-        "vendor_name": F.initcap(F.trim("vendor_name")),
+        "vendor_name": title_case(F.trim("vendor_name")),
         "amount": finite("amount"),
         "currency": F.nullif(F.upper(F.trim("currency")), F.lit("")),
         **_sidecar_lineage(),

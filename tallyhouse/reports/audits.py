@@ -152,7 +152,7 @@ def questionable_bookings(spark: SparkSession, source: Source) -> DataFrame:
 
 def export_count_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Each time export's declared number of entries against what it held and what of that reached Silver."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).parsed_once()
     files = with_parsed_logs(tables[ENTRIES.bronze_table], ["entry_id"]).select(
         "_source_file", "system_name", "record_count", F.array_size("logs").cast("bigint").alias("held")
     )
@@ -224,7 +224,7 @@ def quarantine_releases(spark: SparkSession, source: Source) -> DataFrame:
 
 def late_entry_restatement(spark: SparkSession, source: Source) -> DataFrame:
     """The hours that each project snapshot reported, against what is known now about work up to that day."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).parsed_once()
     reported = tables["fact_project_snapshot"].select(
         "project_id", F.col(SNAPSHOT_DATE).alias("day"), F.col("actual_hours").alias("reported_hours")
     )

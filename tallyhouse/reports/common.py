@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import is_known
-from tallyhouse.functions.numbers import exact_sum
+from tallyhouse.functions.numbers import SplitSum
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.silver import BLOCKED, IN_PROGRESS
 from tallyhouse.tables import SNAPSHOT_DATE, Tables
@@ -21,20 +21,20 @@ def in_calendar(facts: DataFrame, tables: Tables) -> DataFrame:
 
 
 def spend(tables: Tables) -> DataFrame:
-    """Time entries and invoices of known projects as one ledger; a row has ``labor_cost`` or ``expense_amount``."""
-    labor = tables["fact_timesheet"].select("project_key", "date_key", "labor_cost")
-    invoices = tables["fact_expenses"].select("project_key", "date_key", "expense_amount")
+    """One ledger to join with projects, of entries with ``labor_cost`` and invoices with ``expense_amount``."""
+    labor = tables.fact_to_join("fact_timesheet").select("project_key", "date_key", "labor_cost")
+    invoices = tables.fact_to_join("fact_expenses").select("project_key", "date_key", "expense_amount")
     return union_all([labor, invoices]).where(is_known("project_key"))
 
 
 def daily_spend(tables: Tables) -> DataFrame:
-    """The exact amount ``spent`` per known project and day, in any year. Undated invoices are left out."""
+    """The :func:`spend` per project and day, in any year, as the split sum ``spent``. Undated invoices are left out."""
     return (
         spend(tables)
         .where(F.col("date_key").isNotNull())
         .withColumn("spent", F.coalesce("labor_cost", "expense_amount"))
         .groupBy("project_key", "date_key")
-        .agg(exact_sum("spent").alias("spent"))
+        .agg(*SplitSum.of("spent").columns("spent"))
     )
 
 

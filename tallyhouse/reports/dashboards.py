@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.keys import is_known
-from tallyhouse.functions.numbers import exact_sum, or_zero, ratio, rounded, rounded_decimal, total
+from tallyhouse.functions.numbers import SplitSum, or_zero, ratio, rounded, total
 from tallyhouse.operators.dedup import latest_per_key
-from tallyhouse.operators.joins import join_rollups, lookup
+from tallyhouse.operators.joins import join_rollups, lookup, lookup_group
 from tallyhouse.operators.ordered import running_totals, with_share
 from tallyhouse.plans.marts import TASK_MART_COLUMNS
 from tallyhouse.plans.silver import QUARANTINE
 from tallyhouse.reports.common import in_calendar, is_under_way, spend
 from tallyhouse.tables import SNAPSHOT_DATE, Source, open_tables
 
+# One task orders the weeks of up to so many projects of one name. More are shared out.
+_NAMESAKES_PER_TASK = 1000
+
 
 def project_kpi_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Budget, cost, delivery and storage figures of every project."""
@@ -77,23 +80,27 @@ def project_weekly_burn_trend(spark: SparkSession, source: Source) -> DataFrame:
     weekly = (
         in_calendar(spend(tables), tables)
         .groupBy("project_key", week_start("calendar_date").alias("work_week"))
-        .agg(exact_sum("labor_cost").alias("labor"), exact_sum("expense_amount").alias("invoiced"))
+        .agg(*SplitSum.of("labor_cost").columns("labor"), *SplitSum.of("expense_amount").columns("invoiced"))
     )
-    named = weekly.join(tables["dim_project"].select("project_key", "project_name"), "project_key")
+    projects = tables["dim_project"].select("project_key", "project_name")
+    crowds = projects.groupBy("project_name").count().where(F.col("count") > _NAMESAKES_PER_TASK)
+    named = weekly.join(lookup_group(projects, crowds, ["project_name"]), "project_key")
     # Keys are hashes, so their first two digits cut even a name shared by most projects into 256 even blocks a week.
+    block = F.when(F.col("count").isNotNull(), F.concat("work_week", F.substring("project_key", 1, 2)))
     cumulative = running_totals(
-        named.withColumn("key_range", F.substring("project_key", 1, 2)),
+        named.withColumn("block", block),
         keys=["project_name"],
         order=["work_week", "project_key"],
-        totals={"labor_so_far": F.col("labor"), "invoiced_so_far": F.col("invoiced")},
-        blocks=["work_week", "key_range"],
+        totals={f"all_{name}": F.col(name) for name in weekly.columns[2:]},
+        blocks=["block"],
     )
+    labor, invoiced = SplitSum.named("all_labor"), SplitSum.named("all_invoiced")
     return cumulative.orderBy("project_name", "work_week", "project_key").select(
         "project_name",
         "work_week",
-        rounded_decimal("labor_so_far", 2).alias("cumulative_labor_spend"),
-        rounded_decimal("invoiced_so_far", 2).alias("cumulative_expense_spend"),
-        rounded_decimal(F.col("labor_so_far") + F.col("invoiced_so_far"), 2).alias("cumulative_total_spend"),
+        labor.double(2).alias("cumulative_labor_spend"),
+        invoiced.double(2).alias("cumulative_expense_spend"),
+        labor.plus(invoiced).double(2).alias("cumulative_total_spend"),
     )
 
 
@@ -125,8 +132,7 @@ def resource_project_allocation(spark: SparkSession, source: Source) -> DataFram
     """How the hours and cost under each person's name divide among projects; most hours first."""
     tables = open_tables(spark, source)
     pairs = (
-        tables["fact_timesheet"]
-        .where(is_known("user_key") & is_known("project_key"))
+        tables.fact_to_join("fact_timesheet")
         .groupBy("user_key", "project_key")
         .agg(total("hours_worked").alias("hours"), total("labor_cost").alias("cost"))
     )
@@ -199,11 +205,10 @@ def stale_tasks(spark: SparkSession, source: Source, snapshots: int = 2) -> Data
 
     A new name, assignee, project or status counts as activity too.
     """
-    under_way = open_tables(spark, source)["fact_task_snapshot"].where(is_under_way())
-    newest_days = under_way.select(SNAPSHOT_DATE).distinct().orderBy(F.desc(SNAPSHOT_DATE)).limit(snapshots)
     names = ("task_id", "task_name", "assignee_name", "project_name")
     return (
-        under_way.join(F.broadcast(newest_days), SNAPSHOT_DATE)
+        open_tables(spark, source)
+        .newest_snapshots("fact_task_snapshot", is_under_way(), snapshots)
         .groupBy(*names, F.col("task_status").alias("current_status"))
         .agg(
             F.min("actual_hours_logged").alias("stalled_hours"),

@@ -1,4 +1,4 @@
-"""Money: budgets, labor cost and vendor invoices. Currencies are not converted."""
+"""Money: budgets, labor cost and vendor invoices. Currencies are converted only where a report says so."""
 
 from __future__ import annotations
 
@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_of_key, month_start
 from tallyhouse.functions.keys import card_rate, is_known
-from tallyhouse.functions.numbers import exact, grand_total, or_zero, percent, ratio, rounded, total
+from tallyhouse.functions.numbers import SplitSum, exact, finite, or_zero, percent, ratio, rounded, total
 from tallyhouse.functions.text import is_filled
-from tallyhouse.operators.joins import join_rollups, lookup
+from tallyhouse.operators.joins import join_rollups, lookup, union_all
 from tallyhouse.operators.ordered import medians, with_previous, with_rank, with_share
 from tallyhouse.plans.dimensions import DIM_PROJECT, DIM_USER
 from tallyhouse.plans.facts import labor_cost
+from tallyhouse.plans.marts import cost_figures
 from tallyhouse.reports.common import daily_spend, in_calendar
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.tables import Source, open_archive, open_tables
 
 _BUDGET_MILESTONES_PCT = (50, 80, 100)
 # Two places more than money has, so that a median of amounts and one of their distances stay exact.
-_FINE = "decimal(28,8)"
+_FINE = "decimal(34,8)"
+# An amount this large, in a median, would bring the figures that follow from it near the end of that type.
+_VAST_AMOUNT = 1e22
+_HOME_CURRENCY = "EUR"
 
 
 def budget_exhaustion_dates(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,15 +31,19 @@ def budget_exhaustion_dates(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     funded = tables["dim_project"].where(F.col("budget_amount") > 0)
     through_day = Window.partitionBy("project_key").orderBy("date_key")
-    days = join_rollups(funded, daily_spend(tables)).withColumn("so_far", F.sum("spent").over(through_day))
+    spent, so_far = SplitSum.named("spent"), SplitSum.named("so_far")
+    running = spent.each(lambda part: F.sum(part).over(through_day))
+    days = join_rollups(funded, daily_spend(tables)).select("*", *running.columns("so_far"))
 
     def reached(pct: int) -> Column:
-        enough = F.col("so_far") * 100 >= exact("budget_amount") * pct
+        # The decimals are null, and doubles decide, only where a figure has over 28 digits.
+        exactly = so_far.decimal() * 100 >= F.col("budget_amount").try_cast("decimal(34,6)") * pct
+        enough = F.coalesce(exactly, so_far.units >= F.col("budget_amount") / 100 * pct)
         return date_of_key(F.min(F.when(enough, F.col("date_key")))).alias(f"reached_{pct}_date")
 
     return (
         days.groupBy("project_key", "project_id", "budget_amount", "due_date")
-        .agg(grand_total("spent").alias("dated_spend"), *map(reached, _BUDGET_MILESTONES_PCT))
+        .agg(spent.each(F.sum).double().alias("dated_spend"), *map(reached, _BUDGET_MILESTONES_PCT))
         .withColumn("days_before_due", F.datediff("due_date", "reached_100_date"))
         .drop("project_key", "due_date")
     )
@@ -99,12 +107,13 @@ def project_spend_forecast(spark: SparkSession, source: Source, trend_days: int
     today = F.lit(tables.settings.today)
     age = F.datediff(today, date_of_key(F.col("date_key")))
     position = F.greatest(trend_days - 1 - age, F.lit(0))
-    weighted = F.sum(F.col("spent") * (6 * position * (trend_days - position)))
+    spent = SplitSum.named("spent")
+    weighted = spent.each(lambda part: F.sum(part * (6 * position * (trend_days - position)))).double()
     fitted = (
         daily_spend(tables)
         .where(age >= 0)
         .groupBy("project_key")
-        .agg(grand_total("spent").alias("to_date"), ratio(weighted, F.lit(trend_days**3 - trend_days)).alias("slope"))
+        .agg(spent.each(F.sum).double().alias("to_date"), (weighted / (trend_days**3 - trend_days)).alias("slope"))
     )
     forecast = or_zero("to_date") + or_zero("slope") * F.greatest(F.datediff("due_date", today), F.lit(0))
     return join_rollups(tables["dim_project"], fitted).select(
@@ -201,6 +210,50 @@ def project_currency_mix(spark: SparkSession, source: Source) -> DataFrame:
     return with_share(known, ["project_id"], "amount", "share_pct")
 
 
+def project_cost_in_one_currency(spark: SparkSession, source: Source) -> DataFrame:
+    """Each project's cost against its budget in EUR, with every invoice converted at the rate of its date.
+
+    An invoice without a currency is in EUR. One in another currency that has no date or no rate adds nothing, and
+    counts as unconverted.
+    """
+    tables = open_archive(spark, source)
+    invoices = materialize(tables["silver_expenses"].select("project_id", "currency", "expense_date", "amount"))
+    is_foreign = F.coalesce("currency", F.lit(_HOME_CURRENCY)) != _HOME_CURRENCY
+    foreign = with_exchange_rate(invoices.where(is_foreign), tables.archive.exchange_rates, "expense_date")
+    cost = F.when(is_foreign, rounded(F.col("amount") * F.col("eur_per_unit"), 2)).otherwise(F.col("amount"))
+    totals = {
+        "non_labor_cost": total("cost", 2),
+        "converted_invoices": F.count("eur_per_unit"),
+        "unconverted_invoices": F.count_if(F.col("cost").isNull()),
+    }
+    costed = union_all([foreign, invoices.where(~is_foreign)]).withColumn("cost", cost)
+    invoiced = costed.groupBy("project_id").agg(*(value.alias(name) for name, value in totals.items()))
+    given = ("project_id", "budget_amount", "labor_cost")
+    return (
+        join_rollups(tables["agg_project_overview"].select(*given), invoiced)
+        .withColumns({name: or_zero(name) for name in totals})
+        .withColumns(cost_figures())
+        .select(*given, "non_labor_cost", *cost_figures(), "converted_invoices", "unconverted_invoices")
+    )
+
+
+def with_exchange_rate(rows: DataFrame, quotes: DataFrame, day: str) -> DataFrame:
+    """Add ``eur_per_unit``: the last usable quote for the row's ``currency`` on or before its ``day``, however old.
+
+    Of several quotes for one day, the last delivered counts. The quotes and the distinct days asked for go on one
+    timeline per currency, so the window is bounded by the calendar and no row is multiplied.
+    """
+    moment = ["currency", day]
+    daily = (
+        quotes.where(finite("eur_per_unit") > 0)
+        .groupBy(F.upper(F.trim("currency")).alias("currency"), F.col("rate_date").alias(day))
+        .agg(F.max_by("eur_per_unit", "rate_id").alias("quoted"))
+    )
+    timeline = daily.join(rows.select(*moment).distinct(), moment, "full").dropna(subset=moment)
+    in_force = F.last("quoted", ignorenulls=True).over(Window.partitionBy("currency").orderBy(day))
+    return lookup(rows, timeline.select(*moment, in_force.alias("eur_per_unit")), moment)
+
+
 def duplicate_invoice_suspects(spark: SparkSession, source: Source, within_days: int = 7) -> DataFrame:
     """Invoices that repeat the project, vendor and amount of the one before them at most ``within_days`` later."""
     series, order = ("project_id", "vendor_name", "amount"), ("expense_date", "expense_id")
@@ -224,18 +277,30 @@ def invoice_amount_outliers(spark: SparkSession, source: Source, cutoff: int = 5
 
     Vendors with fewer than ``min_invoices``, or whose amounts mostly do not vary, flag nothing.
     """
-    vendor = ["vendor_name"]
     invoices = open_tables(spark, source)["silver_expenses"].where(F.col("vendor_name").isNotNull())
-    invoices = materialize(invoices.select("expense_id", *vendor, "amount"))
-    amount = exact("amount").cast(_FINE)
+    invoices = materialize(invoices.select("expense_id", "vendor_name", "amount"))
+    # As long as vast amounts are a vendor's minority, their true size moves no median, and they stand out all the same.
+    as_decimal = exact(F.least("amount", F.lit(1000 * _VAST_AMOUNT)))
+    is_vast = F.col("amount") >= _VAST_AMOUNT
+    if invoices.where(is_vast).isEmpty():
+        return _outliers(invoices, as_decimal, _FINE, cutoff, min_invoices)
+    mostly_vast = invoices.groupBy("vendor_name").agg(F.avg(is_vast.cast("int")).alias("share")).where("share >= 0.5")
+    usual, absurd = (lookup(invoices, mostly_vast, "vendor_name", how) for how in ("left_anti", "left_semi"))
+    in_doubles = _outliers(absurd, F.col("amount"), "double", cutoff, min_invoices)
+    return _outliers(usual, as_decimal, _FINE, cutoff, min_invoices).union(in_doubles)
+
+
+def _outliers(invoices: DataFrame, amount: Column, kind: str, cutoff: int, min_invoices: int) -> DataFrame:
+    """The outliers, with all arithmetic done in the type ``kind``."""
+    vendor, amount = ["vendor_name"], amount.cast(kind)
     centres = medians(invoices, vendor, amount, "median").where(F.col("observations") >= min_invoices)
     centred = materialize(lookup(invoices, centres.drop("observations"), vendor, "inner"))
-    distance = F.abs(amount - F.col("median").cast(_FINE))
+    distance = F.abs(amount - F.col("median").cast(kind))
     spreads = medians(centred, vendor, distance, "mad").where(F.col("mad") > 0)
     median, mad = F.col("median").cast("double"), F.col("mad").cast("double")
     return (
         lookup(centred, spreads, vendor, "inner")
-        .where(distance > F.col("mad").cast(_FINE) * cutoff)
+        .where(distance > F.col("mad").cast(kind) * cutoff)
         .select(
             *("expense_id", *vendor, "amount"),
             median.alias("vendor_median"),

@@ -30,10 +30,10 @@ RECOMMENDED_CONFIG = {
     "spark.sql.parquet.compression.codec": "zstd",
     # One row of an export table can hold megabytes, and a reader keeps a whole batch of rows in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # No file is ever too late, so stream state only grows and should not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # JSON text compresses so well that a few megabytes of Parquet hold enough parsing for several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A job of its own is not worth it for listing a year or two of weekly slices.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

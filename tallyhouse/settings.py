@@ -7,6 +7,8 @@ from datetime import date, datetime, timezone
 
 # The day that counts as today when the caller names none: the closing day of the feed archive.
 ARCHIVE_DAY = date(2026, 9, 20)
+# The day of its first extracts.
+FIRST_ARCHIVE_DAY = date(2026, 8, 30)
 FIRST_CALENDAR_DAY = date(2026, 1, 1)
 
 

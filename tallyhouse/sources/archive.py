@@ -1,7 +1,8 @@
-"""The feed archive: everything that the sources ever delivered, as six Parquet tables in one folder.
+"""The feed archive: everything that the sources ever delivered, as seven Parquet tables in one folder.
 
 ``user_extracts``, ``project_extracts`` and ``task_extracts`` hold the lines of all CSV extracts, told
-apart by ``extract_date``. ``time_exports``, ``document_manifests`` and ``asset_files`` are bundles.
+apart by ``extract_date``. ``time_exports``, ``document_manifests`` and ``asset_files`` are bundles, and
+``exchange_rates`` has one row per delivered quote.
 """
 
 from __future__ import annotations
@@ -21,19 +22,22 @@ _EXTRACT_TABLES = {"users": "user_extracts", "projects": "project_extracts", "ta
 class Archive:
     """Batch and streaming reads of a feed archive."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, through: date | None = None):
+        """Open the archive at ``root``. With ``through``, extracts dated and files landed after that day are hidden."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.through = through
         self._extracts: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
-        """The file or folder of one of the six tables."""
+        """The file or folder of one of the tables."""
         return f"{self.root}/{table}.parquet"
 
     def extracts(self, name: str) -> DataFrame:
         """The lines of all extracts of ``users``, ``projects`` or ``tasks``."""
         if name not in self._extracts:
-            self._extracts[name] = self.spark.read.parquet(self.path(_EXTRACT_TABLES[name]))
+            lines = self.spark.read.parquet(self.path(_EXTRACT_TABLES[name]))
+            self._extracts[name] = self._arrived(lines, "extract_date")
         return self._extracts[name]
 
     def newest_extract(self, name: str, through: date | None = None) -> DataFrame:
@@ -57,10 +61,7 @@ class Archive:
     @cached_property
     def time_exports(self) -> DataFrame:
         """One row per time export."""
-        exports = self._bundles("time_exports", landing.TIME_EXPORT_BUNDLE)
-        # JSON text compresses so well that a few file splits can hold much parsing. Give every core a share.
-        cores = self.spark.sparkContext.defaultParallelism
-        return exports.repartition(cores, "_source_file") if exports.rdd.getNumPartitions() * 2 < cores else exports
+        return self._bundles("time_exports", landing.TIME_EXPORT_BUNDLE)
 
     @cached_property
     def sidecars(self) -> DataFrame:
@@ -72,17 +73,25 @@ class Archive:
         """One row per binary file."""
         return self._bundles("asset_files", landing.ASSET_BUNDLE)
 
+    @cached_property
+    def exchange_rates(self) -> DataFrame:
+        """One row per quote: ``rate_id`` (greater if later), ``rate_date``, ``currency`` and ``eur_per_unit``."""
+        return self._arrived(self.spark.read.parquet(self.path("exchange_rates")), "rate_date")
+
     def stream_time_exports(self) -> DataFrame:
         """The time exports as a stream."""
-        return landing.stream_time_exports(self.spark, self.path("time_exports"), bundled=True)
+        return self._arrived(landing.stream_time_exports(self.spark, self.path("time_exports"), bundled=True))
 
     def stream_sidecars(self) -> DataFrame:
         """The sidecars as a stream."""
-        return landing.stream_sidecars(self.spark, self.path("document_manifests"), bundled=True)
+        return self._arrived(landing.stream_sidecars(self.spark, self.path("document_manifests"), bundled=True))
 
     def stream_assets(self) -> DataFrame:
         """The binary files as a stream."""
-        return landing.stream_assets(self.spark, self.path("asset_files"), bundled=True)
+        return self._arrived(landing.stream_assets(self.spark, self.path("asset_files"), bundled=True))
 
     def _bundles(self, table: str, schema: str) -> DataFrame:
-        return landing.unbundle(self.spark.read.schema(schema).parquet(self.path(table)))
+        return self._arrived(landing.unbundle(self.spark.read.schema(schema).parquet(self.path(table))))
+
+    def _arrived(self, rows: DataFrame, arrival: str = "_landed_at") -> DataFrame:
+        return rows.where(F.col(arrival).cast("date") <= self.through) if self.through else rows

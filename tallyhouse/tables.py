@@ -7,28 +7,36 @@ or a one-off question they run straight on the archive, with no warehouse at all
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from copy import copy
 from dataclasses import replace
 from datetime import date
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.dedup import SINCE, UNTIL, first_day_number, on_each_day, with_reign
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans import facts, marts
-from tallyhouse.plans.dimensions import DIMENSIONS, Dimension, calendar
-from tallyhouse.plans.silver import DOCUMENTS, ENTITIES, ENTRIES, QUARANTINE, Entity
+from tallyhouse.plans.dimensions import DIM_USER, DIMENSIONS, Dimension, calendar
+from tallyhouse.plans.entries import with_parsed_logs
+from tallyhouse.plans.silver import DOCUMENTS, ENTITIES, ENTRIES, EXPENSES, QUARANTINE, Entity
 from tallyhouse.settings import Settings
 from tallyhouse.sources import schemas
 from tallyhouse.sources.archive import Archive
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
-FACTS = ("fact_timesheet", "fact_expenses", "fact_project_documents")
+# Each transaction fact and the entity whose records it holds.
+FACTS = {"fact_timesheet": ENTRIES, "fact_expenses": EXPENSES, "fact_project_documents": DOCUMENTS}
 # Each snapshot table and the mart whose daily copies it keeps.
 SNAPSHOTS = {"fact_task_snapshot": "agg_task_overview", "fact_project_snapshot": "agg_project_overview"}
 SNAPSHOT_DATE = "snapshot_date"
+# What tables that are updated in place are sliced by: the date key of a Monday.
+WEEK = "_week"
 
 
 class Tables(ABC):
@@ -45,17 +53,32 @@ class Tables(ABC):
         """The entity's surviving records with their outcome, the rejected and dropped ones too."""
         return entity.judged(self[entity.bronze_table], self.settings)
 
-    def resolve_fact(self, table: str) -> DataFrame:
-        """Work out one of the ``FACTS`` from Silver and the dimensions."""
-        match table:
-            case "fact_timesheet":
-                dimensions = (self["dim_user"], self["dim_project"], self["dim_task"])
-                return facts.timesheet(self["silver_timetracking"], *dimensions, self.settings.rate_card)
-            case "fact_expenses":
-                return facts.expenses(self["silver_expenses"], self["dim_project"])
-            case "fact_project_documents":
-                return facts.project_documents(self["silver_documents"], self["dim_project"], self["dim_task"])
-        raise LookupError(f"There is no table {table}")
+    def resolve_fact(self, table: str, records: DataFrame) -> DataFrame:
+        """The rows of one of the ``FACTS`` for stored Silver records."""
+        return self._as_fact(table, facts.with_checked_keys(records, self._dimensions_of(records)))
+
+    def fact_to_join(self, table: str) -> DataFrame:
+        """One of the ``FACTS``, for an inner join with projects or tasks. An unknown id may have any unknown key."""
+        return self[table]
+
+    def parsed_once(self) -> Tables:
+        """The same tables, for a report that reads the time entries in several ways but needs no descriptions."""
+        return self
+
+    def newest_snapshots(self, table: str, wanted: Column, days: int) -> DataFrame:
+        """The ``wanted`` rows of a snapshot table on the newest ``days`` dates that have any."""
+        rows = self[table].where(wanted)
+        newest = rows.select(SNAPSHOT_DATE).distinct().orderBy(F.desc(SNAPSHOT_DATE)).limit(days)
+        return rows.join(F.broadcast(newest), SNAPSHOT_DATE)
+
+    def _dimensions_of(self, records: DataFrame) -> dict[str, DataFrame]:
+        tables = {dimension.entity.key: dimension.table for dimension in DIMENSIONS}
+        return {name: self[tables[name]] for name in facts.KEYS if name in records.columns}
+
+    def _as_fact(self, table: str, keyed: DataFrame) -> DataFrame:
+        if FACTS[table] is ENTRIES:
+            return facts.timesheet(keyed, self["dim_user"], self.settings.rate_card)
+        return facts.expenses(keyed) if FACTS[table] is EXPENSES else facts.project_documents(keyed)
 
 
 class StoredTables(Tables):
@@ -71,6 +94,12 @@ class StoredTables(Tables):
     def __getitem__(self, table: str) -> DataFrame:
         return self.warehouse.read(table)
 
+    def newest_snapshots(self, table: str, wanted: Column, days: int) -> DataFrame:
+        """Looks at the stored days from the newest on, and reads none beyond those that it needs."""
+        rows, stored = self[table].where(wanted), map(date.fromisoformat, reversed(self.warehouse.slices(table)))
+        newest = islice((day for day in stored if not rows.where(F.col(SNAPSHOT_DATE) == day).isEmpty()), days)
+        return rows.where(F.col(SNAPSHOT_DATE).isin(*newest))
+
 
 class ArchiveTables(Tables):
     """The tables as daily runs over a feed archive would have left them, as lazy plans."""
@@ -90,7 +119,16 @@ class ArchiveTables(Tables):
     @cached_property
     def history(self) -> History:
         """The same tables as they stood on every run date."""
-        return History(self.archive, self.settings)
+        return History(self.archive, self.settings, self.archive.run_dates)
+
+    def fact_to_join(self, table: str) -> DataFrame:
+        """Saves looking up each record's project and task, since the join drops the unknown ones anyway."""
+        return self._as_fact(table, facts.with_own_keys(self[FACTS[table].silver_table]))
+
+    def parsed_once(self) -> Tables:
+        archive, members = copy(self.archive), [name for name in schemas.TIME_ENTRY if name not in ENTRIES.free_text]
+        archive.time_exports = materialize(with_parsed_logs(archive.time_exports, members))
+        return ArchiveTables(archive, self.settings)
 
     def _plan(self, table: str) -> DataFrame:
         for entity in ENTITIES:
@@ -115,7 +153,10 @@ class ArchiveTables(Tables):
             return self._project_mart()
         if table in SNAPSHOTS:
             return self.history[SNAPSHOTS[table]].withColumn("_updated_at", F.lit(self.settings.started_at))
-        return self.resolve_fact(table)
+        if table in FACTS:
+            records = self[FACTS[table].silver_table]
+            return self._as_fact(table, facts.with_looked_up_keys(records, self._dimensions_of(records)))
+        raise LookupError(f"There is no table {table}")
 
     def _dimension(self, dimension: Dimension) -> DataFrame:
         return dimension.after_all(self.archive.extracts(dimension.entity.name), self.settings)
@@ -130,10 +171,13 @@ class ArchiveTables(Tables):
     def _task_progress(self) -> DataFrame:
         return marts.task_progress(self["silver_timetracking"], ["task_id"])
 
+    def _labor(self) -> DataFrame:
+        return facts.priced_entries(self["silver_timetracking"], self["dim_user"], self.settings.rate_card)
+
     def _project_mart(self) -> DataFrame:
         return marts.project_overview(
             self["dim_project"],
-            facts.priced_entries(self["silver_timetracking"], self["dim_user"], self.settings.rate_card, self._by),
+            self._labor(),
             self["silver_expenses"].withColumnRenamed("amount", "expense_amount"),
             self["silver_documents"],
             self["agg_task_overview"],
@@ -143,7 +187,7 @@ class ArchiveTables(Tables):
 
 
 class History(ArchiveTables):
-    """The dimensions, the Silver tables of landed files and the marts on every run date, by ``snapshot_date``.
+    """The dimensions, the Silver tables of landed files and the marts on several run dates, by ``snapshot_date``.
 
     A run date sees the extracts dated and the files landed through that day, and is its own today.
     Each file is parsed once, however many run dates see it. Free text is left out.
@@ -151,6 +195,10 @@ class History(ArchiveTables):
 
     _by = (SNAPSHOT_DATE,)
 
+    def __init__(self, archive: Archive, settings: Settings, days: Sequence[date]):
+        super().__init__(archive, settings)
+        self.days = sorted(days)
+
     def judged(self, entity: Entity) -> DataFrame:
         return entity.judge(self._on_each_day(self._reigns(entity)), self.settings, SNAPSHOT_DATE)
 
@@ -160,28 +208,48 @@ class History(ArchiveTables):
         return with_reign(entity.survivors(files, [SINCE]).drop(*entity.free_text), entity.key, entity.precedence)
 
     def _dimension(self, dimension: Dimension) -> DataFrame:
-        entity, by = dimension.entity, [SINCE]
-        lines = self.archive.extracts(entity.name).withColumn(SINCE, self._day_number("extract_date"))
-        versions = entity.passed(entity.judged(lines, self.settings, by), by)
-        return self._on_each_day(dimension.rows(with_reign(versions, entity.key, by), self.settings))
+        reigns = with_reign(self._versions(dimension), dimension.entity.key, ["extract_date"])
+        return self._on_each_day(dimension.rows(reigns.drop("extract_date"), self.settings))
+
+    def _versions(self, dimension: Dimension) -> DataFrame:
+        versions = dimension.versions(self.archive.extracts(dimension.entity.name), self.settings)
+        return versions.withColumn(SINCE, self._day_number("extract_date"))
+
+    # Entries that count on the same run dates are added up first. Only the subtotals are repeated by date.
 
     def _task_progress(self) -> DataFrame:
-        """Entries that count on the same run dates are added up first. Only the subtotals are repeated by date."""
+        subtotals = self._counting_entries.groupBy("task_id", SINCE, UNTIL).agg(
+            total("hours_worked").alias("hours_worked"), F.max("progress_pct").alias("progress_pct")
+        )
+        return marts.task_progress(self._on_each_day(subtotals), ["task_id", SNAPSHOT_DATE])
+
+    def _labor(self) -> DataFrame:
+        users = DIM_USER.rows(self._versions(DIM_USER), self.settings)
+        rates = users.select("user_id", "hourly_rate", "extract_date", SINCE)
+        # Until their first extract a user is unknown and has no rate.
+        unrated = rates.select("user_id", F.lit(1).alias(SINCE))
+        periods = with_reign(union_all([rates, unrated]), "user_id", ["extract_date"])
+        priced = lookup(self._counting_entries, periods.withColumnsRenamed({SINCE: "from", UNTIL: "to"}), "user_id")
+        subtotals = (
+            priced.withColumn("labor_cost", facts.labor_cost("hourly_rate", self.settings.rate_card))
+            .groupBy("project_id", F.greatest(SINCE, "from").alias(SINCE), F.least(UNTIL, "to").alias(UNTIL))
+            .agg(total("hours_worked").alias("hours_worked"), total("labor_cost").alias("labor_cost"))
+        )
+        return self._on_each_day(subtotals)
+
+    @cached_property
+    def _counting_entries(self) -> DataFrame:
+        """The valid copies, each with the span of the run dates on which it counts."""
         # Time changes a verdict in one way only: an entry dated ahead starts to count once its day has come.
         judged = ENTRIES.judge(self._reigns(ENTRIES), self.settings, today="work_date")
         valid = ENTRIES.passed(judged, [SINCE, UNTIL]).withColumn("due", self._day_number("work_date"))
-        subtotals = (
-            valid.where(F.col("due").isNotNull())
-            .groupBy("task_id", F.greatest(SINCE, "due").alias(SINCE), UNTIL)
-            .agg(total("hours_worked").alias("hours_worked"), F.max("progress_pct").alias("progress_pct"))
-        )
-        return marts.task_progress(self._on_each_day(subtotals), ["task_id", SNAPSHOT_DATE])
+        return valid.where(F.col("due").isNotNull()).withColumn(SINCE, F.greatest(SINCE, "due"))
 
     def _day_number(self, column: str) -> Column:
-        return first_day_number(F.col(column).cast("date"), self.archive.run_dates)
+        return first_day_number(F.col(column).cast("date"), self.days)
 
     def _on_each_day(self, reigns: DataFrame) -> DataFrame:
-        return on_each_day(reigns, self.archive.run_dates, SNAPSHOT_DATE)
+        return on_each_day(reigns, self.days, SNAPSHOT_DATE)
 
 
 # What a report reads: the folder of a feed archive, or tables that are already open.
@@ -194,10 +262,10 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 
 def open_archive(spark: SparkSession, source: Source) -> ArchiveTables:
-    """Like :func:`open_tables`, for work that needs past extracts or binaries, which a warehouse does not keep."""
+    """Like :func:`open_tables`, for work that needs what a warehouse does not keep."""
     tables = open_tables(spark, source)
     if not isinstance(tables, ArchiveTables):
-        raise TypeError("This needs a feed archive: a warehouse keeps neither past extracts nor binaries")
+        raise TypeError("This needs a feed archive: a warehouse keeps no past extracts, exchange rates or binaries")
     return tables
 
 

@@ -36,6 +36,7 @@ _FIELDS = {
     "time_exports": {**_LANDED, **schemas.TIME_EXPORT},
     "document_manifests": {**_LANDED, **schemas.SIDECAR, "extra_fields": "string"},
     "asset_files": {"file_path": "string", "landed_at": "timestamp", "content": "binary"},
+    "exchange_rates": {"rate_id": "bigint", "rate_date": "date", "currency": "string", "eur_per_unit": "double"},
 }
 
 
@@ -129,7 +130,7 @@ class _Mischief(random.Random):
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """All six tables, with every kind of dirt. The three extracts do not all come on the same days."""
+    """All tables, with every kind of dirt. The three extracts do not all come on the same days."""
     draw = _Mischief(seed)
     days = [TODAY - timedelta(7 * weeks) for weeks in (3, 2, 1, 0)]
     sidecars = _awkward_sidecars(draw)
@@ -140,6 +141,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "time_exports": _awkward_exports(draw),
         "document_manifests": sidecars,
         "asset_files": _awkward_assets(draw),
+        "exchange_rates": [_awkward_rate(draw, number) for number in range(40)],
     }
 
 
@@ -262,3 +264,12 @@ def _awkward_sidecars(draw: _Mischief) -> list[dict]:
 def _awkward_assets(draw: _Mischief) -> list[dict]:
     paths = [*(f"docs/a {number}.pdf" for number in range(36)), "bare", "dir.d/plain", "docs/.hidden", "docs/end."]
     return [{"file_path": path, "landed_at": draw.arrival(), "content": _content(at)} for at, path in enumerate(paths)]
+
+
+def _awkward_rate(draw: _Mischief, number: int) -> dict:
+    return {
+        "rate_id": (1 << 40) + number,
+        "rate_date": draw.mostly(TODAY - timedelta(3 * draw.randrange(10)), None),
+        "currency": draw.text(draw.choice(["chf", "chf", "EUR", "USD"])),
+        "eur_per_unit": draw.mostly(draw.choice([1.005, 0.9, 1.23456]), None, 0.0, -1.0, float("nan"), float("inf")),
+    }

@@ -23,6 +23,7 @@ ARCHIVE_TABLES = (
     "time_exports",
     "document_manifests",
     "asset_files",
+    "exchange_rates",
 )
 
 
@@ -66,6 +67,8 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 def sample_archive(scale: str) -> str:
     """The folder of one of the sample archives."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample archives sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -82,9 +85,9 @@ def stated(archive: str, name: str) -> pa.Table:
     return connect(archive).sql(expected_sql(name)).to_arrow_table()
 
 
-def queried(archive: str, sql: str) -> pa.Table:
+def queried(archive: str, sql: str, **replaced: str) -> pa.Table:
     """The result of a query that may use the statements by name."""
-    return connect(archive).sql(standalone(sql)).to_arrow_table()
+    return connect(archive).sql(standalone(sql, **replaced)).to_arrow_table()
 
 
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:

@@ -3,7 +3,7 @@
 import math
 import random
 from datetime import date, datetime, timezone
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
@@ -75,6 +75,31 @@ def test_sums_are_exact_however_rows_are_partitioned(spark):
         assert tuple(sums.first()) == (wanted, float(wanted))
 
 
+def test_totals_equal_decimal_sums_on_seventh_place_ties_and_at_any_size(spark):
+    draw = random.Random(4)
+    ties = [[float(f"{draw.randint(-999, 999)}.{draw.randrange(10**6):06}5") for _ in range(4)] for _ in range(200)]
+    large = [[draw.uniform(0, 10**digits) for _ in range(4)] for digits in range(6, 15) for _ in range(100)]
+    groups = [[2.0000025] * 4, *ties, *large]
+    rows = spark.createDataFrame([(n, value) for n, group in enumerate(groups) for value in group], "n int, x double")
+
+    def to_places(value: Decimal, places: int) -> Decimal:
+        return value.quantize(Decimal(10) ** -places, ROUND_HALF_UP)
+
+    sums = [sum(to_places(Decimal(repr(value)), 6) for value in group) for group in groups]
+    found = rows.groupBy("n").agg(numbers.exact_sum("x"), numbers.total("x"), numbers.total("x", 2)).sort("n").collect()
+    assert [row[1:] for row in found] == [(exact, float(exact), float(to_places(exact, 2))) for exact in sums]
+
+
+def test_an_absurd_value_does_not_stop_a_total(spark):
+    rows = spark.createDataFrame([(1e300,), (1.5,)], "x double")
+    assert tuple(rows.agg(numbers.total("x", 2), numbers.exact_sum("x")).first()) == (1e300, None)
+
+
+def test_title_case_puts_each_first_letter_in_upper_case(spark):
+    cases = {"ada  O'LOVEL-ACE ": "Ada  O'lovel-ace ", "ßa ǆb ﬁc 😀d": "SSa Ǆb FIc 😀d", "": "", None: None}
+    check(spark, text.title_case(F.col("x")), "string", cases)
+
+
 def test_sidecar_paths_lead_to_their_asset(spark):
     cases = {"d/a.pdf.json": "d/a.pdf", "d/a.pdf_20260920_185522.json": "d/a.pdf", "d/a_2026_1.json": "d/a_2026_1"}
     check(spark, text.asset_path(text.raw_uri("x")), "string", cases)

@@ -1,13 +1,15 @@
 """Properties of the physical plans that small data cannot show by being slow."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.reports import dashboards, delivery, finance
-from tallyhouse.tables import open_archive
+from tallyhouse.operators.pruning import near_ids
+from tallyhouse.reports import audits, dashboards, delivery, finance
+from tallyhouse.tables import StoredTables, open_archive
 from tests.support import computed_ahead, configured
 
 REPORTS = (*dashboards.DASHBOARDS, delivery.project_burndown_velocity, finance.project_earned_value)
@@ -57,6 +59,52 @@ def test_unused_dimensions_and_descriptions_are_left_out(plan_of):
     assert "activity_description#" not in plan
 
 
+def test_dashboards_derive_each_dimension_at_most_once(plan_of):
+    def dimension_scans(report):
+        return [scans(plan_of[report], f"{name}_extracts") for name in ("user", "project", "task")]
+
+    assert dimension_scans(dashboards.project_weekly_burn_trend) == [1, 1, 0]
+    assert dimension_scans(dashboards.resource_project_allocation) == [1, 1, 0]
+    assert dimension_scans(dashboards.scope_creep_tracking) == [0, 1, 1]
+
+
+@pytest.mark.parametrize("audit", [audits.late_entry_restatement, audits.export_count_reconciliation])
+def test_audits_share_one_stored_parse(spark, awkward, audit):
+    plan = final_plan(audit(spark, awkward))
+    assert scans(plan, "time_exports") == 0 and "from_json" not in plan
+
+
+def test_stored_stale_tasks_read_only_the_days_that_they_need(spark, awkward, warehouse):
+    history = open_archive(spark, awkward)["fact_task_snapshot"]
+    done_today = F.when(F.col("snapshot_date") == date(2026, 9, 20), "Done").otherwise(F.col("task_status"))
+    warehouse.replace_slices("fact_task_snapshot", history.withColumn("task_status", done_today), "snapshot_date")
+    plan = final_plan(dashboards.stale_tasks(spark, StoredTables(warehouse)))
+    (days,) = set(re.findall(r"PartitionFilters: \[(.*?)\]", plan))
+    assert re.findall(r"2026-\d\d-\d\d", days) == ["2026-09-13", "2026-09-06"]
+
+
+def test_with_large_dimensions_and_few_orphans_whole_entries_are_shuffled_once(spark, warehouse):
+    numbers = spark.range(20_000)
+    for name in ("project", "task"):
+        dimension = numbers.selectExpr(f"string(id) AS {name}_id", f"md5(string(id)) AS {name}_key")
+        warehouse.replace(f"dim_{name}", dimension)
+    users = numbers.selectExpr("id AS user_id", "md5(string(id)) AS user_key", "80D AS hourly_rate")
+    warehouse.replace("dim_user", users)
+    ids = [f"string(id + 3) AS {name}" for name in ("entry_id", "project_id", "task_id", "activity_description")]
+    measures = ["id AS user_id", "current_date() AS work_date", "1D AS hours_worked", "1D AS progress_pct"]
+    warehouse.replace("entries", numbers.selectExpr(*ids, *measures))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        timesheet = StoredTables(warehouse).resolve_fact("fact_timesheet", warehouse.read("entries"))
+        assert re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(timesheet)) == ["user_id", "user_id"]
+    assert timesheet.where("project_key = '-1' AND task_key = '-1'").count() == 3
+
+
+def test_a_stray_id_does_not_widen_the_ranges_that_are_read(spark):
+    ids = spark.range(100_000, 200_000).selectExpr("concat('LOG-', id) AS entry_id")
+    wanted = ids.where("entry_id >= 'LOG-199500' OR entry_id = 'LOG-100007'")
+    assert ids.where(near_ids(wanted, "entry_id")).count() == wanted.count() == 501
+
+
 def test_copies_are_reduced_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit \[entry_id#.*Partial", plan_of[dashboards.project_weekly_burn_trend])
 

@@ -10,7 +10,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import NEED_ARCHIVE, REBUILDS, REPORTS
-from tallyhouse.jobs import bronze, daily, gold, live, silver
+from tallyhouse.jobs import backfill, bronze, daily, gold, incremental, live, serving, silver
 from tallyhouse.plans.silver import ENTITIES
 from tallyhouse.session import start_session
 from tallyhouse.settings import FIRST_CALENDAR_DAY, Settings
@@ -31,7 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run one day: ingest, validate, load the star schema and take the snapshots."""
     warehouse = Warehouse(spark, options.warehouse)
-    _print_routing(daily.run_day(_landing(options), warehouse, options.database, _settings(options)))
+    routing = daily.run_day(_landing(options), warehouse, options.database, _settings(options), options.incremental)
+    _print_routing(routing)
 
 
 def _bronze(spark: SparkSession, options: Namespace) -> None:
@@ -42,7 +43,7 @@ def _bronze(spark: SparkSession, options: Namespace) -> None:
 
 
 def _silver(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild Silver and the quarantine from Bronze."""
+    """Bring Silver and the quarantine up to date with Bronze."""
     warehouse = Warehouse(spark, options.warehouse)
     entities = [entity for entity in ENTITIES if not options.only or entity.name in options.only]
     _print_routing(silver.refresh_silver(StoredTables(warehouse, _settings(options)), warehouse, entities))
@@ -51,7 +52,8 @@ def _silver(spark: SparkSession, options: Namespace) -> None:
 def _gold(spark: SparkSession, options: Namespace) -> None:
     """Load the star schema from Silver and take the snapshots."""
     warehouse = Warehouse(spark, options.warehouse)
-    gold.refresh_gold(warehouse, _settings(options))
+    refresh = incremental.refresh_gold_incrementally if options.incremental else gold.refresh_gold
+    refresh(warehouse, _settings(options))
     gold.control_totals(warehouse).show(truncate=False)
 
 
@@ -62,25 +64,36 @@ def _live(spark: SparkSession, options: Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
     """Build a table or a layer from a feed archive, and show its first rows."""
-    tables = ArchiveTables(Archive(spark, options.archive), _settings(options))
+    tables = ArchiveTables(Archive(spark, options.archive, options.date), _settings(options))
     REBUILDS[options.name](spark, tables, Warehouse(spark, options.warehouse)).show(truncate=False)
 
 
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Add the days that the snapshots lack, from --first to the run date, as they were known then."""
+    tables = ArchiveTables(Archive(spark, options.archive), _settings(options))
+    warehouse = Warehouse(spark, options.warehouse)
+    filled = backfill.backfill_snapshots(tables, warehouse, options.first, tables.settings.today)
+    for table, days in filled.items():
+        print(f"{table}: {len(days)} days added")
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Show the first rows of a report, or write all of it as Parquet."""
     settings = Settings(today=options.date) if options.date else None
     if options.warehouse:
         if REPORTS[options.name] in NEED_ARCHIVE:
-            raise SystemExit(f"{options.name} reads past extracts or binaries; give it --archive")
+            raise SystemExit(f"{options.name} reads past extracts, exchange rates or binaries; give it --archive")
         tables = StoredTables(Warehouse(spark, options.warehouse), settings)
     else:
-        tables = ArchiveTables(Archive(spark, options.archive), settings)
+        tables = ArchiveTables(Archive(spark, options.archive, options.date), settings)
     _deliver(REPORTS[options.name](spark, tables), options)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a Spark SQL query that names the warehouse's tables or the dashboards."""
-    daily.serve(Warehouse(spark, options.warehouse), options.database)
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.register(options.database)
+    serving.define_dashboards(warehouse)
     spark.catalog.setCurrentDatabase(options.database)
     _deliver(spark.sql(options.query), options)
 
@@ -100,7 +113,7 @@ def _landing(options: Namespace) -> Landing:
 
 def _settings(options: Namespace) -> Settings:
     return Settings(
-        today=options.date,
+        today=options.date or datetime.now(timezone.utc).date(),
         first_calendar_day=options.calendar_start,
         quarantine_undecided=options.quarantine_undecided,
     )
@@ -112,10 +125,9 @@ def _print_routing(routing: Sequence[silver.Routing]) -> None:
 
 
 def _parser() -> ArgumentParser:
-    today = datetime.now(timezone.utc).date()
     job = ArgumentParser(add_help=False)
     job.add_argument("--warehouse", required=True, help="folder of the tables")
-    job.add_argument("--date", type=date.fromisoformat, default=today, help="the run date; by default today in UTC")
+    job.add_argument("--date", type=date.fromisoformat, help="the run date; by default today in UTC")
     job.add_argument("--calendar-start", type=date.fromisoformat, default=FIRST_CALENDAR_DAY, help="first day reported")
     job.add_argument("--quarantine-undecided", action="store_true", help="keep records that a null left undecided")
     feeds = ArgumentParser(add_help=False)
@@ -123,6 +135,8 @@ def _parser() -> ArgumentParser:
     feeds.add_argument("--bundled", action="store_true", help="exports and sidecars come as Parquet, a row per file")
     feeds.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     feeds.add_argument("--one-line-csv", action="store_true", help="split CSV files; no value may have a line break")
+    changes = ArgumentParser(add_help=False)
+    changes.add_argument("--incremental", action="store_true", help="work out only the Gold rows that have changed")
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder for the whole result, as Parquet")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
@@ -135,20 +149,23 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("run", _run, job, feeds).add_argument("--database", help="register the tables under this database")
+    command("run", _run, job, feeds, changes).add_argument("--database", help="publish the tables under this database")
     command("bronze", _bronze, job, feeds)
     command("silver", _silver, job).add_argument("--only", nargs="+", choices=[entity.name for entity in ENTITIES])
-    command("gold", _gold, job)
+    command("gold", _gold, job, changes)
     command("live", _live, job, feeds)
     rebuild = command("rebuild", _rebuild, job)
     rebuild.add_argument("name", choices=sorted(REBUILDS), metavar="name", help="one of: %(choices)s")
     rebuild.add_argument("--archive", required=True, help="folder of the feed archive")
+    gaps = command("backfill", _backfill, job)
+    gaps.add_argument("--archive", required=True, help="folder of the feed archive")
+    gaps.add_argument("--first", required=True, type=date.fromisoformat, help="the first day to look at")
     report = command("report", _report, result)
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
     source = report.add_mutually_exclusive_group(required=True)
     source.add_argument("--warehouse", help="read the stored tables in this folder")
     source.add_argument("--archive", help="derive the tables from the feed archive in this folder")
-    report.add_argument("--date", type=date.fromisoformat, help="the day that counts as today")
+    report.add_argument("--date", type=date.fromisoformat, help="today; of an archive, nothing later is read")
     sql = command("sql", _sql, result)
     sql.add_argument("query")
     sql.add_argument("--warehouse", required=True, help="folder of the tables")

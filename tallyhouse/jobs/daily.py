@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero, total
 from tallyhouse.jobs.bronze import ingest
 from tallyhouse.jobs.gold import refresh_gold, refuse_past_day
-from tallyhouse.jobs.live import apply_dimensions
+from tallyhouse.jobs.incremental import refresh_gold_incrementally
+from tallyhouse.jobs.serving import serve
 from tallyhouse.jobs.silver import Routing, refresh_silver
 from tallyhouse.operators.joins import union_all
-from tallyhouse.reports.dashboards import DASHBOARDS
 from tallyhouse.settings import Settings
 from tallyhouse.sources.landing import Landing
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.streaming.entries import refresh_views
 from tallyhouse.tables import SNAPSHOT_DATE, StoredTables
 
 _TOTALLED = {
@@ -23,7 +24,9 @@ _TOTALLED = {
 }
 
 
-def run_day(landing: Landing, warehouse: Warehouse, database: str | None, settings: Settings) -> list[Routing]:
+def run_day(
+    landing: Landing, warehouse: Warehouse, database: str | None, settings: Settings, incremental: bool = False
+) -> list[Routing]:
     """Ingest, validate, load the star schema and take the snapshots of ``settings.today``.
 
     The run can be stopped anywhere and started again, in any session, and repeating the newest day
@@ -31,6 +34,7 @@ def run_day(landing: Landing, warehouse: Warehouse, database: str | None, settin
 
     Args:
         database: If given, the tables and dashboards are made queryable afterwards; see :func:`serve`.
+        incremental: Work out only the fact and mart rows that have changed, instead of rebuilding them all.
 
     Returns:
         Where the rows of each Silver entity went.
@@ -38,21 +42,13 @@ def run_day(landing: Landing, warehouse: Warehouse, database: str | None, settin
     refuse_past_day(warehouse, settings.today)
     ingest(landing, warehouse, settings)
     routing = refresh_silver(StoredTables(warehouse, settings), warehouse)
-    refresh_gold(warehouse, settings)
-    apply_dimensions(warehouse, settings)
+    (refresh_gold_incrementally if incremental else refresh_gold)(warehouse, settings)
+    refresh_views(StoredTables(warehouse, settings), warehouse, dimensions_changed=True)
     if database:
         serve(warehouse, database)
     return routing
 
 
-def serve(warehouse: Warehouse, database: str) -> None:
-    """Let Spark SQL see the tables as ``database.table``, and each dashboard as a session view of its name."""
-    warehouse.register(database)
-    tables = StoredTables(warehouse)
-    for dashboard in DASHBOARDS:
-        dashboard(warehouse.spark, tables).createOrReplaceTempView(dashboard.__name__)
-
-
 def daily_totals(warehouse: Warehouse) -> DataFrame:
     """One row per day that was run, with the size and the main totals of its two snapshots."""
     # A blank row for each day keeps the days whose snapshots are empty.

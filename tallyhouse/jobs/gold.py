@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import is_known
 from tallyhouse.functions.numbers import total
+from tallyhouse.jobs.serving import refresh_dashboards
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import marts
 from tallyhouse.plans.dimensions import DIMENSIONS, Dimension, calendar
@@ -43,15 +44,8 @@ def refresh_gold(warehouse: Warehouse, settings: Settings) -> None:
     refuse_past_day(warehouse, settings.today)
     spark, stored = warehouse.spark, StoredTables(warehouse, settings)
 
-    def merge(dimension: Dimension) -> None:
-        silver = stored[dimension.entity.silver_table].select(*dimension.entity.columns)
-        merge_dimension(dimension, dimension.rows(silver, settings), warehouse, settings)
-
-    def replace_calendar() -> None:
-        warehouse.replace("dim_date", calendar(spark, *settings.calendar_range))
-
     def replace_resolved(fact: str) -> None:
-        replace_fact(fact, stored.resolve_fact(fact), warehouse, settings)
+        replace_fact(fact, stored.resolve_fact(fact, stored[FACTS[fact].silver_table]), warehouse, settings)
 
     def snapshot(table: str) -> None:
         write_snapshot(table, stored[SNAPSHOTS[table]], settings.today, warehouse)
@@ -60,10 +54,22 @@ def refresh_gold(warehouse: Warehouse, settings: Settings) -> None:
         replace_mart("agg_project_overview", _project_mart(stored), warehouse, settings)
         snapshot("fact_project_snapshot")
 
-    side_by_side(spark, [replace_calendar, *(partial(merge, dimension) for dimension in DIMENSIONS)])
+    load_dimensions(warehouse, settings)
     side_by_side(spark, [partial(replace_resolved, fact) for fact in FACTS])
     replace_mart("agg_task_overview", _task_mart(stored), warehouse, settings)
     side_by_side(spark, [finish_projects, partial(snapshot, "fact_task_snapshot")])
+    refresh_dashboards(warehouse)
+
+
+def load_dimensions(warehouse: Warehouse, settings: Settings) -> None:
+    """Upsert the three dimensions from the stored Silver tables, and replace the calendar."""
+
+    def merge(dimension: Dimension) -> None:
+        silver = warehouse.read(dimension.entity.silver_table).select(*dimension.entity.columns)
+        merge_dimension(dimension, dimension.rows(silver, settings), warehouse, settings)
+
+    replace_calendar = partial(warehouse.replace, "dim_date", calendar(warehouse.spark, *settings.calendar_range))
+    side_by_side(warehouse.spark, [replace_calendar, *(partial(merge, dimension) for dimension in DIMENSIONS)])
 
 
 def refuse_past_day(warehouse: Warehouse, day: date) -> None:

@@ -8,21 +8,21 @@ from tallyhouse.session import side_by_side
 from tallyhouse.settings import Settings
 from tallyhouse.sources.landing import Landing, stream_assets
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.entries import LiveEntries, overrun_alert_view, weekly_labor_view
+from tallyhouse.streaming.entries import OVERRUN_ALERTS, WEEKLY_LABOR, follow_exports
 from tallyhouse.streaming.monitor import monitor_ingest
 from tallyhouse.streaming.sidecars import pair_assets, route_sidecars
 from tallyhouse.tables import StoredTables
 
 
 def catch_up(landing: Landing, warehouse: Warehouse, settings: Settings) -> None:
-    """Update the live entries with their weekly totals and alerts, the ingest monitor and the sidecar routing.
+    """Update the Silver entries with their weekly totals and alerts, the ingest monitor and the sidecar routing.
 
     Totals and alerts use the dimensions that the last daily run stored. Where sidecars are plain files, they are
     also checked against the binaries beside them.
     """
-    spark = warehouse.spark
+    spark, stored = warehouse.spark, StoredTables(warehouse, settings)
     steps = [
-        partial(_live_entries(warehouse, settings).catch_up, landing.stream_time_exports(spark)),
+        partial(follow_exports, landing.stream_time_exports(spark), stored, warehouse, [WEEKLY_LABOR, OVERRUN_ALERTS]),
         partial(monitor_ingest, landing.stream_time_exports(spark), warehouse),
         partial(route_sidecars, landing.stream_sidecars(spark), warehouse, settings),
     ]
@@ -30,15 +30,3 @@ def catch_up(landing: Landing, warehouse: Warehouse, settings: Settings) -> None
         assets = stream_assets(spark, landing.sidecars, **landing.stream_options)
         steps.append(partial(pair_assets, assets, landing.stream_sidecars(spark), warehouse))
     side_by_side(spark, steps)
-
-
-def apply_dimensions(warehouse: Warehouse, settings: Settings) -> None:
-    """Carry new rates, projects and estimates into the live totals and alerts, if the warehouse keeps any."""
-    entries = _live_entries(warehouse, settings)
-    kept = [view for view in entries.views if warehouse.exists(view.table)]
-    side_by_side(warehouse.spark, [partial(entries.recompute, view) for view in kept])
-
-
-def _live_entries(warehouse: Warehouse, settings: Settings) -> LiveEntries:
-    stored = StoredTables(warehouse, settings)
-    return LiveEntries(warehouse, settings, [weekly_labor_view(stored), overrun_alert_view(stored)])

@@ -7,19 +7,22 @@ Each function stores its tables with the same writes as the daily run and return
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import bronze, gold, silver
+from tallyhouse.jobs import backfill, bronze, gold, silver
 from tallyhouse.plans.dimensions import DIM_PROJECT, DIM_TASK, DIM_USER, DIMENSIONS, Dimension
 from tallyhouse.plans.silver import DOCUMENTS, ENTITIES, ENTRIES, EXPENSES, PROJECTS, QUARANTINE, TASKS, USERS, Entity
 from tallyhouse.session import side_by_side
+from tallyhouse.settings import ARCHIVE_DAY, FIRST_ARCHIVE_DAY
 from tallyhouse.sources import schemas
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.tables import SNAPSHOT_DATE, ArchiveTables, Source, open_archive
+from tallyhouse.tables import FACTS, SNAPSHOT_DATE, SNAPSHOTS, ArchiveTables, Source, open_archive
 
 
 def bronze_timetracking(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
@@ -133,6 +136,24 @@ def fact_project_snapshot(spark: SparkSession, source: Source, warehouse: Wareho
     return _snapshots("fact_project_snapshot", *_open(spark, source, warehouse))
 
 
+def snapshot_backfill(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    first: date = FIRST_ARCHIVE_DAY,
+    last: date = ARCHIVE_DAY,
+) -> DataFrame:
+    """Fill in the days that the snapshots lack; one row per project and stored day gives its main figures.
+
+    A snapshot table that is not stored yet first gets the archive's run dates.
+    """
+    tables, warehouse = _open(spark, source, warehouse)
+    absent = [table for table in SNAPSHOTS if not warehouse.exists(table)]
+    side_by_side(spark, [partial(_snapshots, table, tables, warehouse) for table in absent])
+    backfill.backfill_snapshots(tables, warehouse, first, min(last, tables.settings.today))
+    return backfill.project_days(warehouse, tables.archive.run_dates)
+
+
 def gold_refresh(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Build all of Gold with today's snapshots; one row per table gives its size and control total."""
     tables, warehouse = _open(spark, source, warehouse)
@@ -170,7 +191,8 @@ def _dimension(dimension: Dimension, tables: ArchiveTables, warehouse: Warehouse
 
 
 def _fact(table: str, tables: ArchiveTables, warehouse: Warehouse) -> DataFrame:
-    gold.replace_fact(table, tables[table], warehouse, tables.settings)
+    records = materialize(tables[FACTS[table].silver_table])
+    gold.replace_fact(table, tables.resolve_fact(table, records), warehouse, tables.settings)
     return warehouse.read(table).drop("_loaded_at")
 
 

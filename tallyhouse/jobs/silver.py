@@ -10,16 +10,28 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.quality import route_counts
-from tallyhouse.plans.silver import COPIES, ENTITIES, QUARANTINE, Entity
+from tallyhouse.functions.dates import week_key
+from tallyhouse.jobs.serving import refresh_dashboards
+from tallyhouse.operators.dedup import latest_per_key
+from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.pruning import near_ids
+from tallyhouse.operators.quality import PASSED, has_outcome, route_counts
+from tallyhouse.plans.silver import COPIES, ENTITIES, ENTRIES, QUARANTINE, Entity
+from tallyhouse.reports.dashboards import quarantine_audit
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import Settings
-from tallyhouse.storage.scratch import cached
+from tallyhouse.storage.progress import changed_slices
+from tallyhouse.storage.scratch import cached, materialize
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.tables import Tables
+from tallyhouse.streaming.drain import BATCH
+from tallyhouse.tables import WEEK, StoredTables, Tables
 
 log = logging.getLogger(__name__)
 
+# The surviving copies that are not valid, which must keep older ones out; and how many copies each batch held.
+_WITHHELD, _BATCH_SIZES = "_entries_withheld", "_entries_per_batch"
+_COPY_COLUMNS = list(dict.fromkeys([*ENTRIES.columns, *ENTRIES.details, *ENTRIES.precedence]))
+
 
 class Routing(NamedTuple):
     """Where an entity's rows went. The last three add up to ``distinct_rows``."""
@@ -33,11 +45,22 @@ class Routing(NamedTuple):
 
 
 def refresh_silver(source: Tables, warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> list[Routing]:
-    """Rebuild Silver and the quarantine from the Bronze tables of ``source``, with one date and time for all."""
-    steps = [
-        partial(refresh_entity, entity, source[entity.bronze_table], warehouse, source.settings) for entity in entities
-    ]
-    return side_by_side(warehouse.spark, steps)
+    """Bring Silver and the quarantine up to date with the Bronze tables of ``source``, with one date and time for all.
+
+    Time entries from the warehouse's own Bronze are merged in; everything else is rebuilt.
+    """
+    is_own_bronze = isinstance(source, StoredTables) and source.warehouse.root == warehouse.root
+
+    def refresh(entity: Entity) -> Routing:
+        bronze = source[entity.bronze_table]
+        if entity is ENTRIES and is_own_bronze and BATCH in bronze.columns:
+            merge_entries(warehouse, source.settings)
+            return _entry_routing(warehouse)
+        return refresh_entity(entity, bronze, warehouse, source.settings)
+
+    routing = side_by_side(warehouse.spark, [partial(refresh, entity) for entity in entities])
+    refresh_dashboards(warehouse, [quarantine_audit])
+    return routing
 
 
 def refresh_entity(entity: Entity, bronze: DataFrame, warehouse: Warehouse, settings: Settings) -> Routing:
@@ -54,8 +77,80 @@ def refresh_entity(entity: Entity, bronze: DataFrame, warehouse: Warehouse, sett
     return routing
 
 
+def merge_entries(warehouse: Warehouse, settings: Settings) -> None:
+    """Apply the new Bronze batches to the Silver time entries and their quarantine slice. It equals a full rebuild.
+
+    Only those batches are parsed. Silver is sliced by week of work and sorted by id, so the copies that the new ones
+    compete with are found by a pruned scan, and only weeks in which something changes are written again. Withheld
+    copies are judged anew, which releases work dated ahead once its day has come. The newest copy wins however often
+    it is offered, so a merge that was stopped is simply repeated.
+    """
+    table = ENTRIES.silver_table
+    resumes = warehouse.exists(table) and WEEK in warehouse.read(table).columns
+    with changed_slices(warehouse, ENTRIES.bronze_table, table, anew=not resumes) as batches:
+        exports = warehouse.read(ENTRIES.bronze_table).where(F.col(BATCH).isin(batches))
+        arrivals = materialize(ENTRIES.counted_survivors(exports, [BATCH]))
+        contenders = arrivals.select(*_COPY_COLUMNS)
+        if resumes:
+            judged = _contest(contenders, warehouse, settings)
+        else:
+            judged = materialize(ENTRIES.judge(latest_per_key(contenders, [ENTRIES.key], ENTRIES.precedence), settings))
+            warehouse.replace(table, by_week(_as_silver(judged, settings)), sliced_by=WEEK)
+
+        withheld = judged.where(~has_outcome(PASSED)).select(*_COPY_COLUMNS, "outcome").hint("rebalance")
+        sizes = arrivals.groupBy(BATCH).agg(F.sum(COPIES).alias(COPIES))
+        notes = [
+            partial(warehouse.replace, _WITHHELD, withheld),
+            partial(warehouse.upsert, _BATCH_SIZES, sizes, [BATCH]),
+            partial(replace_rejects, ENTRIES, judged, warehouse, settings),
+        ]
+        side_by_side(warehouse.spark, notes)
+
+
+def by_week(entries: DataFrame) -> DataFrame:
+    """Lay entries out for writing: few files a week, each sorted by id."""
+    return entries.hint("rebalance", F.col(WEEK)).sortWithinPartitions(WEEK, ENTRIES.key)
+
+
 def replace_rejects(entity: Entity, judged: DataFrame, warehouse: Warehouse, settings: Settings) -> None:
     """Replace the entity's slice of the quarantine, which empties it if nothing is rejected any more."""
     # Rejects are few and spread thinly over all tasks, each of which would otherwise write a tiny file.
     rejects = entity.rejects(judged, settings).hint("rebalance")
     warehouse.replace_slice(QUARANTINE, rejects, "source_table", entity.source_label)
+
+
+def _contest(arrivals: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Set new and withheld copies against the stored entries, and store the outcome. Gives the judged winners."""
+    key, silver = ENTRIES.key, warehouse.read(ENTRIES.silver_table)
+    withheld = [warehouse.read(_WITHHELD).drop("outcome")] if warehouse.exists(_WITHHELD) else []
+    # Should today be earlier than last time, stored entries may be dated ahead again.
+    ahead = (F.col(WEEK) >= week_key(F.lit(settings.today))) & (F.col("work_date") > settings.today)
+    challenged = lookup(silver.where(near_ids(arrivals, key) & ~ahead), arrivals.select(key), key, "left_semi")
+    holders = materialize(challenged.unionByName(silver.where(ahead)))
+
+    # A stored copy beats an equal one that is offered again, since only it has a week.
+    winners = latest_per_key(union_all([holders, arrivals, *withheld]), [key], [*ENTRIES.precedence, WEEK])
+    judged = materialize(ENTRIES.judge(winners, settings))
+    added = _as_silver(judged.where(F.col(WEEK).isNull()), settings)
+    ousted = holders.join(judged.where(has_outcome(PASSED)), [key, WEEK], "left_anti")
+    weeks = [week for (week,) in added.select(WEEK).union(ousted.select(WEEK)).distinct().collect()]
+    if weeks:
+        unchallenged = lookup(silver.where(F.col(WEEK).isin(weeks)), holders.select(key), key, "left_anti")
+        confirmed = judged.where(has_outcome(PASSED) & F.col(WEEK).isin(weeks)).select(*silver.columns)
+        entries = by_week(union_all([unchallenged, confirmed, added]))
+        warehouse.replace_slices(ENTRIES.silver_table, entries, WEEK, weeks)
+    return judged
+
+
+def _as_silver(judged: DataFrame, settings: Settings) -> DataFrame:
+    stamp = F.lit(settings.started_at).alias("_transformed_at")
+    return judged.where(has_outcome(PASSED)).select(*_COPY_COLUMNS, stamp, week_key("work_date").alias(WEEK))
+
+
+def _entry_routing(warehouse: Warehouse) -> Routing:
+    (copies,) = warehouse.read(_BATCH_SIZES).agg(F.sum(COPIES)).first()
+    passed = warehouse.read(ENTRIES.silver_table).select(F.lit(PASSED).alias("outcome"))
+    outcomes = passed.union(warehouse.read(_WITHHELD).select("outcome")).withColumn(COPIES, F.lit(0))
+    routing = Routing(ENTRIES.name, **route_counts(outcomes, COPIES).first().asDict() | {"input_rows": copies or 0})
+    log.info("%s", routing)
+    return routing

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import file_extension, file_name, path_of_uri
-from tallyhouse.sources.landing import file_lineage
+from tallyhouse.functions.text import file_extension, file_name
+from tallyhouse.sources.landing import file_lineage, with_empty_files
+from tallyhouse.storage.files import listed_files
 
 
 def read_assets(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files below ``folder`` whose name matches the glob ``pattern``, with their ``content``."""
     files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    # Spark lists empty files but never scans them, so they are put back from the listing that it already holds.
-    listed = spark.createDataFrame(pa.table({"_source_file": pa.array(files.inputFiles(), pa.string())}))
-    listed = listed.select(path_of_uri(F.regexp_replace("_source_file", "^file:///", "file:/")).alias("_source_file"))
-    empty = listed.join(files.select(*file_lineage()), "_source_file", "left_anti").withColumn("content", F.lit(b""))
-    return files.select(*file_lineage(), "content").unionByName(empty, allowMissingColumns=True)
+    listing = listed_files(files).withColumn("timestamp", F.lit(None).cast("bigint"))
+    return with_empty_files(files.select(*file_lineage(), "content"), listing)
 
 
 def describe_assets(assets: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tallyhouse.sources.extracts import read_extract
 
 # JSON object text whose members beyond the known fields become new Bronze columns.
 EXTRA_FIELDS = "extra_fields"
+_PLAIN = "plain_file"
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,8 @@ SIDECAR_BUNDLE = schemas.ddl(
 )
 ASSET_BUNDLE = "file_path string, landed_at timestamp_ntz, content binary"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Matches every name that does not end in ".json".
+_NO_SIDECAR = "{n,on,son,json,*[!n],*[!o]n,*[!s]on,*[!j]son,*[!.]json}"
 
 
 def stream_time_exports(spark: SparkSession, path: str, bundled: bool = False, **options: str) -> DataFrame:
@@ -89,8 +92,8 @@ def stream_assets(spark: SparkSession, path: str, bundled: bool = False, **optio
     reader = _reader(spark, options)
     if bundled:
         return unbundle(reader.schema(ASSET_BUNDLE).parquet(_as_pattern(path)))
-    files = reader.format("binaryFile").schema(_BINARY_FILE).load(path).select("content", *file_lineage())
-    return files.where(~F.col("_source_file").endswith(SIDECAR_SUFFIX))
+    files = reader.format("binaryFile").option("pathGlobFilter", _NO_SIDECAR).schema(_BINARY_FILE).load(path)
+    return files.select("content", *file_lineage())
 
 
 def unbundle(bundles: DataFrame) -> DataFrame:
@@ -105,9 +108,33 @@ def only_sidecars(files: DataFrame) -> DataFrame:
 
 def file_lineage() -> list[Column]:
     """``_source_file`` and ``_landed_at`` of a row read from a plain file."""
-    since_epoch = F.unix_micros("_metadata.file_modification_time")
-    landed_at = F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz"))
-    return [path_of_uri("_metadata.file_path").alias("_source_file"), landed_at.alias("_landed_at")]
+    return _lineage(F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time"))
+
+
+def reads_plain_files(files: DataFrame) -> bool:
+    """Whether the rows stand for plain files rather than come from bundles."""
+    return _PLAIN in files.schema["_source_file"].metadata
+
+
+def with_empty_files(files: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add a row for each listed file that Spark did not scan, since it has no bytes. Its fields are null.
+
+    Args:
+        files: Plain time exports, sidecars or assets.
+        listing: The ``path`` of every file as a URI, and its ``timestamp`` in milliseconds.
+    """
+    listed = listing.select(*_lineage(F.regexp_replace("path", "^file:///", "file:/"), F.col("timestamp") * 1000))
+    empty = listed.join(files.select("_source_file"), "_source_file", "left_anti")
+    if "raw_uri" in files.columns:
+        empty = only_sidecars(empty)
+    if "content" in files.columns:
+        empty = empty.withColumn("content", F.lit(b""))
+    return files.unionByName(empty, allowMissingColumns=True)
+
+
+def _lineage(uri: Column, micros_since_epoch: Column) -> list[Column]:
+    landed_at = F.timestamp_add("MICROSECOND", micros_since_epoch, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return [path_of_uri(uri).alias("_source_file", metadata={_PLAIN: True}), landed_at.alias("_landed_at")]
 
 
 def _reader(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:

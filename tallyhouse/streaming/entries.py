@@ -1,209 +1,103 @@
-"""Silver time entries kept current file by file, and the totals and alerts that follow from them.
+"""Silver time entries kept current as exports land, and the totals and alerts that follow from them.
 
-A correction may come months late and so may hit any part of the table. Rewriting the parts that it hits
-would cost far more than the batch itself. Each batch therefore only appends its effect: the copies that now
-survive go to one table, and the copies that they displace to a second, far smaller one. Rejected survivors
-are recorded too, since they must keep older copies out. A third table repeats just those, so that the
-quarantine can be kept current without reading the whole history.
-
-A batch's effect depends only on its files and on earlier batches. Repeating it after a failure gives the
-same changes, and thus refreshes the same rows downstream.
+Exports take the same way as in the daily run: they are appended to Bronze and merged into the weekly slices of
+``silver_timetracking``. There is thus one Silver table and one quarantine, whoever wrote last. Each view then
+reads the weeks that were rewritten since it last looked, so a batch costs what it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import MILLION, millionths, total
-from tallyhouse.jobs.silver import replace_rejects
-from tallyhouse.operators.dedup import latest_per_key
-from tallyhouse.operators.joins import lookup, lookup_group, union_all
+from tallyhouse.jobs.bronze import append_files
+from tallyhouse.jobs.serving import refresh_dashboards
+from tallyhouse.jobs.silver import merge_entries
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import in_blocks, running_totals
-from tallyhouse.operators.quality import PASSED, QUARANTINED, has_outcome
+from tallyhouse.operators.pruning import near_ids
 from tallyhouse.plans.facts import priced_entries
 from tallyhouse.plans.silver import ENTRIES
+from tallyhouse.reports.dashboards import quarantine_audit
 from tallyhouse.session import side_by_side
-from tallyhouse.settings import Settings
+from tallyhouse.storage.progress import Backlog, changed_slices
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.drain import BATCH, append_batch, declare_batched, drain
-from tallyhouse.tables import Source, Tables, open_archive
+from tallyhouse.tables import WEEK, Source, Tables, open_archive
 
-VERSIONS = "live_entry_versions"
-RETRACTIONS = "live_entry_retractions"
-REJECTS = "live_entry_rejects"
 WEEKLY_LABOR = "live_project_weekly_labor"
 OVERRUN_ALERTS = "live_task_overrun_alerts"
-
-# The batch that added a copy, and the day against which it was judged.
-_VERSION, _JUDGED_ON = "_version", "_judged_on"
+_TASK_DAYS = "_task_days"
 
 
-@dataclass(frozen=True)
-class LiveView:
-    """A stored table that is derived from the valid entries, and refreshed only where a batch touched it.
+def follow_exports(exports: DataFrame, tables: Tables, warehouse: Warehouse, views: Collection[str] = ()) -> None:
+    """Apply all unseen exports of the stream to Bronze, the Silver entries, their quarantine slice and the views.
 
-    Attributes:
-        key: The view's key columns and how each follows from an entry.
-        compute: Gives the view's rows for all valid entries of some keys; the entries have the key columns.
-        bound: Gives, for some keys, a plain range that all their entries lie in. Files outside it are not read.
+    Args:
+        tables: Gives the settings and the dimensions.
+        views: The views to keep, beside those that the warehouse has already.
     """
+    append_files(exports, ENTRIES.bronze_table, warehouse, tables.settings)
+    merge_entries(warehouse, tables.settings)
+    refresh_views(tables, warehouse, views)
+    refresh_dashboards(warehouse, [quarantine_audit])
 
-    table: str
-    key: dict[str, Column]
-    compute: Callable[[DataFrame], DataFrame]
-    bound: Callable[[DataFrame], Column]
-
-
-class LiveEntries:
-    """The time entries that a stream of exports has left in a warehouse."""
-
-    def __init__(self, warehouse: Warehouse, settings: Settings, views: Sequence[LiveView] = ()):
-        self.warehouse = warehouse
-        self.settings = settings
-        self.views = views
-
-    def catch_up(self, exports: DataFrame) -> None:
-        """Apply all unseen exports of the stream to the entries, their quarantine slice and the views.
-
-        Entries that were dated ahead are released with the first batch on or after their day.
-        """
-        if not self.warehouse.exists(RETRACTIONS):
-            schema = self._judged(ENTRIES.clean(exports), 0).schema
-            for table in (VERSIONS, REJECTS, RETRACTIONS):
-                declare_batched(self.warehouse, table, schema)
-        drain(exports, self._apply, self.warehouse.checkpoint_path(VERSIONS))
-        for view in self.views:
-            if not self.warehouse.exists(view.table):
-                self.recompute(view)
-
-    def recompute(self, view: LiveView) -> None:
-        """Work the whole view out anew, as is needed once a dimension behind it has changed."""
-        self.warehouse.replace(view.table, view.compute(self.silver().withColumns(view.key)))
-
-    def silver(self) -> DataFrame:
-        """The valid entries, as a full rebuild would give them."""
-        return ENTRIES.passed(self._standing(VERSIONS))
-
-    def _standing(self, table: str, before_batch: int | None = None) -> DataFrame:
-        """The table's copies that are not retracted, now or as things were before a batch."""
-        seen = F.lit(True) if before_batch is None else F.col(BATCH) < before_batch
-        copies, retractions = (self.warehouse.read(name).where(seen) for name in (table, RETRACTIONS))
-        identity = ["entry_id", _VERSION]
-        return lookup_group(copies.drop(BATCH), retractions.select(*identity), identity, "left_anti")
-
-    def _batch(self, table: str, number: int) -> DataFrame:
-        return self.warehouse.read(table).where(F.col(BATCH) == number).drop(BATCH)
-
-    def _apply(self, exports: DataFrame, number: int) -> None:
-        for table, rows in self._effect(ENTRIES.survivors(exports), number).items():
-            append_batch(self.warehouse, table, rows, number)
-        views = [partial(self._refresh, view, number) for view in self.views]
-        side_by_side(self.warehouse.spark, [partial(self._refresh_quarantine, number), *views])
-
-    def _refresh_quarantine(self, number: int) -> None:
-        rejects = self._batch(VERSIONS, number).where(has_outcome(QUARANTINED))
-        append_batch(self.warehouse, REJECTS, rejects.hint("rebalance"), number)
-        replace_rejects(ENTRIES, self._standing(REJECTS), self.warehouse, self.settings)
-
-    def _judged(self, copies: DataFrame, number: int) -> DataFrame:
-        judged = ENTRIES.judge(copies, self.settings)
-        return judged.withColumns({_VERSION: F.lit(number), _JUDGED_ON: F.lit(self.settings.today)})
-
-    def _effect(self, arrivals: DataFrame, number: int) -> dict[str, DataFrame]:
-        """What a batch with these newest copies adds to the versions and to the retractions."""
-        if number == 0:
-            return {VERSIONS: self._judged(arrivals, number)}
-        # An entry dated ahead runs again once its day has come, and then takes the place of its own rejected self.
-        has_come = (F.col("work_date") > F.col(_JUDGED_ON)) & (F.col("work_date") <= F.lit(self.settings.today))
-        due = self._standing(REJECTS, number).where(has_come).select(*arrivals.columns)
-        challengers = materialize(self._judged(arrivals.unionByName(due), number))
-        nearby = F.col("entry_id").isNull() | _within_range("entry_id", challengers)
-        holders = materialize(_with_ids_of(challengers, self._standing(VERSIONS, number).where(nearby)))
-        winners = latest_per_key(challengers.unionByName(holders), ["entry_id"], [*ENTRIES.precedence, _VERSION])
-        added = winners.where(F.col(_VERSION) == number)
-        return {VERSIONS: added, RETRACTIONS: _with_ids_of(added, holders)}
-
-    def _refresh(self, view: LiveView, number: int) -> None:
-        """Recompute the keys that the batch touched, or everything if the view is not stored yet."""
-        if not self.warehouse.exists(view.table):
-            self.recompute(view)
-            return
-        key = list(view.key)
-        changed = union_all(self._batch(table, number) for table in (VERSIONS, RETRACTIONS))
-        # Stored first, so that Spark sees how few the keys are before it starts to shuffle all entries against them.
-        touched = materialize(changed.where(has_outcome(PASSED)).withColumns(view.key).select(*key).distinct())
-        entries = lookup(self.silver().where(view.bound(touched)).withColumns(view.key), touched, key, "left_semi")
-        self.warehouse.upsert(view.table, view.compute(entries), key, withdrawn=touched)
-
-
-def _within_range(column: str, rows: DataFrame) -> Column:
-    """True between the least and the greatest id of the rows. Where ids grow with time, this skips older batches."""
-    first, last = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(first), F.lit(last))
-
-
-def _with_ids_of(entries: DataFrame, copies: DataFrame) -> DataFrame:
-    return lookup_group(copies, entries.select("entry_id"), ["entry_id"], "left_semi")
-
-
-def weekly_labor_view(tables: Tables) -> LiveView:
-    """Entries, hours and labor cost per known project and week. A week left without entries has no row."""
-
-    def compute(entries: DataFrame) -> DataFrame:
-        return (
-            priced_entries(entries, tables["dim_user"], tables.settings.rate_card)
-            .groupBy("project_id", "work_week")
-            .agg(
-                F.count("*").alias("entries"),
-                total("hours_worked").alias("hours"),
-                total("labor_cost").alias("labor_cost"),
-            )
-            .join(tables["dim_project"], "project_id", "left_semi")
-        )
 
-    def bound(keys: DataFrame) -> Column:
-        return F.col("work_date") >= F.lit(keys.agg(F.min("work_week")).first()[0])
+def refresh_views(
+    tables: Tables, warehouse: Warehouse, views: Collection[str] = (), dimensions_changed: bool = False
+) -> None:
+    """Bring the given views, and those that the warehouse has already, up to date with its Silver entries.
+
+    Args:
+        dimensions_changed: New rates, projects or estimates may concern any row, so all are worked out again.
+    """
+    refreshes: dict[str, Callable[..., None]] = {WEEKLY_LABOR: _refresh_weekly_labor, OVERRUN_ALERTS: _refresh_alerts}
+    kept = [refresh for view, refresh in refreshes.items() if view in views or warehouse.exists(view)]
+    side_by_side(warehouse.spark, [partial(refresh, tables, warehouse, dimensions_changed) for refresh in kept])
 
-    key = {"project_id": F.col("project_id"), "work_week": week_start("work_date")}
-    return LiveView(WEEKLY_LABOR, key, compute, bound)
+
+def weekly_labor(entries: DataFrame, tables: Tables) -> DataFrame:
+    """Entries, hours and labor cost per known project and week."""
+    return (
+        priced_entries(entries, tables["dim_user"], tables.settings.rate_card)
+        .groupBy("project_id", week_start("work_date").alias("work_week"), WEEK)
+        .agg(
+            F.count("*").alias("entries"), total("hours_worked").alias("hours"), total("labor_cost").alias("labor_cost")
+        )
+        .join(tables["dim_project"], "project_id", "left_semi")
+    )
 
 
-def overrun_alert_view(tables: Tables) -> LiveView:
-    """The known tasks whose hours exceed their estimate; see :func:`overrun_alerts`."""
-    return LiveView(
-        OVERRUN_ALERTS,
-        key={"task_id": F.col("task_id")},
-        compute=lambda entries: overrun_alerts(entries, tables["dim_task"]),
-        bound=partial(_within_range, "task_id"),
+def task_days(entries: DataFrame) -> DataFrame:
+    """Per task and day the ``hours`` in whole millionths, and a ``digest`` of the entries that make them up."""
+    return entries.groupBy("task_id", "work_date", WEEK).agg(
+        F.sum(millionths("hours_worked").cast("bigint")).alias("hours"),
+        F.bit_xor(F.xxhash64("entry_id", "hours_worked")).alias("digest"),
     )
 
 
-def overrun_alerts(entries: DataFrame, tasks: DataFrame) -> DataFrame:
+def overrun_alerts(days: DataFrame, entries: DataFrame, tasks: DataFrame) -> DataFrame:
     """Tasks over their estimate, each with the first entry, by date and id, that took it over.
 
-    The day of the crossing is found from daily totals. Only that day's entries are then put in order.
-    Hours are added as whole millionths.
+    The day of the crossing is found from the :func:`task_days`. Only that day's entries are then put in order.
     """
     day = ["task_id", "work_date"]
     by_task = Window.partitionBy("task_id")
-    estimate = millionths("estimated_hours")
+    estimate = F.col("estimated_hours") * MILLION
     crossing_days = materialize(
-        entries.groupBy(*day)
-        .agg(F.sum(millionths("hours_worked")).cast("bigint").alias("hours"))
-        .join(tasks.select("task_id", "estimated_hours"), "task_id")
+        days.join(tasks.select("task_id", "estimated_hours"), "task_id")
         .withColumn("before", F.sum("hours").over(by_task.orderBy("work_date")) - F.col("hours"))
         .withColumn("logged_hours", F.sum("hours").over(by_task) / MILLION)
         .where((F.col("before") <= estimate) & (F.col("before") + F.col("hours") > estimate))
     )
-    candidates = lookup(entries.select(*day, "entry_id", "hours_worked"), crossing_days, day, "inner")
-    in_order = in_blocks(candidates, ["task_id"], ["entry_id"])
+    weeks = [week for (week,) in crossing_days.select(WEEK).distinct().collect()]
+    candidates = entries.where(F.col(WEEK).isin(weeks)).select(*day, "entry_id", "hours_worked")
+    in_order = in_blocks(lookup(candidates, crossing_days, day, "inner"), ["task_id"], ["entry_id"])
     return (
         running_totals(in_order, ["task_id"], ["entry_id"], {"that_day": millionths("hours_worked")})
         .where(F.col("before") + F.col("that_day") > estimate)
@@ -213,27 +107,44 @@ def overrun_alerts(entries: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def stream_silver_timetracking(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Follow an archive's time exports, and return the valid entries once they are drained."""
-    tables = open_archive(spark, source)
-    live = LiveEntries(warehouse or Warehouse(spark), tables.settings)
-    live.catch_up(tables.archive.stream_time_exports())
-    return live.silver().select(*ENTRIES.columns)
+    """Follow an archive's time exports, and return the stored valid entries once they are drained."""
+    return _follow(spark, source, warehouse).read(ENTRIES.silver_table).select(*ENTRIES.columns)
 
 
 def stream_project_weekly_labor(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Follow an archive's time exports, and return the stored weekly hours and labor cost per project."""
-    return _follow(spark, source, warehouse, weekly_labor_view)
+    return _follow(spark, source, warehouse, WEEKLY_LABOR).read(WEEKLY_LABOR).drop(WEEK)
 
 
 def stream_task_overrun_alerts(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Follow an archive's time exports, and return the stored alerts for tasks over their estimate."""
-    return _follow(spark, source, warehouse, overrun_alert_view)
+    return _follow(spark, source, warehouse, OVERRUN_ALERTS).read(OVERRUN_ALERTS)
 
 
-def _follow(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None, define: Callable[[Tables], LiveView]
-) -> DataFrame:
+def _follow(spark: SparkSession, source: Source, warehouse: Warehouse | None, *views: str) -> Warehouse:
     tables, warehouse = open_archive(spark, source), warehouse or Warehouse(spark)
-    view = define(tables)
-    LiveEntries(warehouse, tables.settings, [view]).catch_up(tables.archive.stream_time_exports())
-    return warehouse.read(view.table)
+    follow_exports(tables.archive.stream_time_exports(), tables, warehouse, views)
+    return warehouse
+
+
+def _refresh_weekly_labor(tables: Tables, warehouse: Warehouse, anew: bool) -> None:
+    with changed_slices(warehouse, ENTRIES.silver_table, WEEKLY_LABOR, anew) as weeks:
+        entries = warehouse.read(ENTRIES.silver_table).where(F.col(WEEK).isin(weeks))
+        totals = weekly_labor(entries, tables).hint("rebalance", F.col(WEEK))
+        warehouse.replace_slices(WEEKLY_LABOR, totals, WEEK, weeks)
+
+
+def _refresh_alerts(tables: Tables, warehouse: Warehouse, anew: bool) -> None:
+    entries, backlog = warehouse.read(ENTRIES.silver_table), Backlog(warehouse, OVERRUN_ALERTS)
+    with changed_slices(warehouse, ENTRIES.silver_table, OVERRUN_ALERTS) as weeks:
+        fresh = materialize(task_days(entries.where(F.col(WEEK).isin(weeks))))
+        warehouse.extend(_TASK_DAYS, fresh.schema, sliced_by=WEEK)
+        both = fresh.unionByName(warehouse.read(_TASK_DAYS).where(F.col(WEEK).isin(weeks)))
+        differing = both.groupBy(*both.columns).count().where("count = 1")
+        touched = backlog.add((tables["dim_task"] if anew else differing).select("task_id"))
+        laid_out = fresh.hint("rebalance", F.col(WEEK)).sortWithinPartitions(WEEK, "task_id")
+        warehouse.replace_slices(_TASK_DAYS, laid_out, WEEK, weeks)
+
+    days = lookup(warehouse.read(_TASK_DAYS).where(near_ids(touched, "task_id")), touched, "task_id", "left_semi")
+    warehouse.upsert(OVERRUN_ALERTS, overrun_alerts(days, entries, tables["dim_task"]), ["task_id"], withdrawn=touched)
+    backlog.clear()

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import asset_path, hex_digest
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.quality import DROPPED, PASSED, has_outcome
 from tallyhouse.plans.silver import DOCUMENTS, EXPENSES, Entity, is_invoice
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import Settings
 from tallyhouse.sources.assets import describe_assets
+from tallyhouse.storage.progress import changed_slices
 from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.drain import BATCH, append_batch, declare_batched, drain
+from tallyhouse.streaming.drain import BATCH, append_batch, declare_batched, drain_files
 from tallyhouse.tables import Source, open_archive
 
 PASSED_SIDECARS = {"live_documents": DOCUMENTS, "live_expenses": EXPENSES}
 REJECTED_SIDECARS = "live_sidecar_rejects"
 ASSET_PAIRS = "live_asset_pairs"
+_ASSET_DIGESTS, _DECLARED_DIGESTS = "_asset_digests", "_declared_digests"
 
 
 def routes(sidecars: DataFrame, settings: Settings) -> dict[str, DataFrame]:
@@ -45,7 +48,7 @@ def route_sidecars(sidecars: DataFrame, warehouse: Warehouse, settings: Settings
 
     for table, rows in routes(sidecars, settings).items():
         declare_batched(warehouse, table, rows.schema)
-    drain(sidecars, store, warehouse.checkpoint_path(REJECTED_SIDECARS))
+    drain_files(sidecars, store, warehouse.checkpoint_path(REJECTED_SIDECARS))
 
 
 def routing_log(warehouse: Warehouse) -> DataFrame:
@@ -59,39 +62,39 @@ def routing_log(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def asset_pairs(assets: DataFrame, sidecars: DataFrame, within_hours: int = 24, salts: int = 16) -> DataFrame:
-    """Each sidecar with the asset that it names, if both landed within ``within_hours`` of each other.
+def pair_assets(assets: DataFrame, sidecars: DataFrame, warehouse: Warehouse, within_hours: int = 24) -> None:
+    """Pair each sidecar with the asset that it names, if both landed within ``within_hours`` of each other.
 
-    Either may come first, by any delay, so as streams the two sides wait without a watermark. Only paths
-    and digests are kept in that state, never content. Spark cannot split a hot key in a stateful join:
-    the sidecars of a path are spread over ``salts`` keys, and the asset is offered under each.
+    Either may come first, by any delay. Each stream therefore stores the path, digest and arrival of its files, once
+    and without their content, and what is new on one side is joined with what the other has stored. Pairs are filed
+    under the batch of their sidecar, and a batch is paired again as a whole, so no restart can double one.
     """
-    files = describe_assets(assets).select(
-        "file_path",
-        F.col("sha256_checksum").alias("digest"),
-        F.col("_landed_at").alias("asset_landed_at"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-    )
-    declarations = sidecars.select(
-        asset_path("raw_uri").alias("file_path"),
-        F.pmod(F.hash("_source_file"), F.lit(salts)).alias("salt"),
-        F.col("_source_file").alias("source_file"),
-        hex_digest("sha256_checksum").alias("declared"),
-        "_landed_at",
-    )
-    apart = F.abs(F.col("_landed_at") - F.col("asset_landed_at"))
-    return (
-        declarations.join(files, ["file_path", "salt"])
-        .where(apart <= F.make_dt_interval(hours=F.lit(within_hours)))
-        .select("source_file", "file_path", (F.col("declared") == F.col("digest")).alias("checksum_matches"))
-    )
-
-
-def pair_assets(assets: DataFrame, sidecars: DataFrame, warehouse: Warehouse) -> None:
-    """Append the :func:`asset_pairs` that the unseen files of the two streams complete."""
-    pairs = asset_pairs(assets, sidecars)
-    declare_batched(warehouse, ASSET_PAIRS, pairs.schema)
-    drain(pairs, partial(append_batch, warehouse, ASSET_PAIRS), warehouse.checkpoint_path(ASSET_PAIRS))
+    sides = {_ASSET_DIGESTS: (assets, _asset_digests), _DECLARED_DIGESTS: (sidecars, _declared_digests)}
+    side_by_side(warehouse.spark, [partial(_keep_digests, warehouse, table, *side) for table, side in sides.items()])
+    digests, declared = (warehouse.read(table) for table in sides)
+    reach = F.make_dt_interval(hours=F.lit(within_hours))
+
+    def around(rows: DataFrame, others: DataFrame) -> DataFrame:
+        """The rows that landed near the time of the others. Files of other times are skipped."""
+        first, last = others.agg(F.min("_landed_at").cast("string"), F.max("_landed_at").cast("string")).first()
+        first, last = (F.lit(moment).cast("timestamp_ntz") for moment in (first, last))
+        return rows.where(F.col("_landed_at").between(first - reach, last + reach))
+
+    with (
+        changed_slices(warehouse, _ASSET_DIGESTS, ASSET_PAIRS) as asset_batches,
+        changed_slices(warehouse, _DECLARED_DIGESTS, ASSET_PAIRS) as sidecar_batches,
+    ):
+        arrived = digests.where(F.col(BATCH).isin(asset_batches))
+        waiting = around(declared.where(~F.col(BATCH).isin(sidecar_batches)), arrived)
+        completed = lookup(waiting, arrived.select("file_path"), "file_path", "left_semi").select(BATCH).distinct()
+        due = declared.where(F.col(BATCH).isin(*sidecar_batches, *(batch for (batch,) in completed.collect())))
+        candidates = around(digests, due).select("file_path", "digest", F.col("_landed_at").alias("asset_landed_at"))
+        pairs = (
+            lookup(due, candidates, "file_path", "inner")
+            .where(F.abs(F.col("_landed_at") - F.col("asset_landed_at")) <= reach)
+            .select("source_file", "file_path", (F.col("declared") == F.col("digest")).alias("checksum_matches"), BATCH)
+        )
+        warehouse.replace_slices(ASSET_PAIRS, pairs, BATCH)
 
 
 def stream_manifest_routing(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
@@ -108,5 +111,26 @@ def stream_asset_sidecar_pairs(spark: SparkSession, source: Source, warehouse: W
     return warehouse.read(ASSET_PAIRS).drop(BATCH)
 
 
+def _keep_digests(warehouse: Warehouse, table: str, files: DataFrame, digest: Callable[[DataFrame], DataFrame]) -> None:
+    def store(batch: DataFrame, number: int) -> None:
+        append_batch(warehouse, table, digest(batch), number)
+
+    declare_batched(warehouse, table, digest(files).schema)
+    drain_files(files, store, warehouse.checkpoint_path(table))
+
+
+def _asset_digests(assets: DataFrame) -> DataFrame:
+    return describe_assets(assets).select("file_path", F.col("sha256_checksum").alias("digest"), "_landed_at")
+
+
+def _declared_digests(sidecars: DataFrame) -> DataFrame:
+    return sidecars.select(
+        asset_path("raw_uri").alias("file_path"),
+        F.col("_source_file").alias("source_file"),
+        hex_digest("sha256_checksum").alias("declared"),
+        "_landed_at",
+    )
+
+
 def _verdicts(rows: DataFrame, entity: Entity, *more: str) -> DataFrame:
     return rows.select("_source_file", F.lit(entity.name).alias("entity"), F.col(entity.key).alias("record_id"), *more)

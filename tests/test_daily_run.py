@@ -1,42 +1,29 @@
 """The daily run over four weeks of deliveries, with a failure on the way."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 from unittest.mock import patch
 
-import pyarrow.csv as csv
 import pytest
 
 from tallyhouse import Settings, StoredTables, Warehouse, cli
 from tallyhouse.catalog import EXACT_REPORTS, NEED_ARCHIVE, REPORTS
-from tallyhouse.jobs import daily, gold
+from tallyhouse.jobs import daily, gold, silver
+from tallyhouse.operators.joins import union_all
 from tallyhouse.reports.dashboards import DASHBOARDS
 from tallyhouse.sources.landing import Landing
 from tallyhouse.streaming.entries import WEEKLY_LABOR
-from tests.feeds import TODAY, as_table, awkward_tables, write_archive, write_rows
+from tallyhouse.tables import FACTS, SNAPSHOTS, WEEK
+from tests.deliveries import FILES, deliver, landed, run_dates
+from tests.feeds import TODAY, awkward_tables, entry, export, write_archive, write_rows
 from tests.support import assert_same, computed_ahead, queried, rows_of, stated
 
 TABLES = awkward_tables(seed=2)
-EXTRACTS = {"users": "user_extracts", "projects": "project_extracts", "tasks": "task_extracts"}
-FILES = {"timetracking": "time_exports", "documents_raw": "document_manifests"}
-DAYS = sorted({line["extract_date"] for table in EXTRACTS.values() for line in TABLES[table]})
+DAYS = run_dates(TABLES)
+STARTED_AT = datetime(2026, 9, 20, 23, tzinfo=timezone.utc)
 DATABASE = "controlling"
 STORED_REPORTS = [report.__name__ for report in EXACT_REPORTS if report not in NEED_ARCHIVE]
 
 
-def landed(table, after, through):
-    return [file for file in TABLES[table] if after < file["landed_at"].date() <= through]
-
-
-def deliver(root, previous, day):
-    (root / "rdbms").mkdir(parents=True, exist_ok=True)
-    for name, table in EXTRACTS.items():
-        newest = max((line["extract_date"] for line in TABLES[table] if line["extract_date"] <= day), default=None)
-        lines = as_table(table, [line for line in TABLES[table] if line["extract_date"] == newest])
-        csv.write_csv(lines.drop_columns("extract_date"), root / "rdbms" / f"{name}.csv")
-    for folder, table in FILES.items():
-        write_rows(root / folder / f"{day}.parquet", table, landed(table, previous, day))
-
-
 @pytest.fixture(scope="module")
 def root(tmp_path_factory):
     return tmp_path_factory.mktemp("daily")
@@ -45,17 +32,18 @@ def root(tmp_path_factory):
 @pytest.fixture(scope="module")
 def delivered(root):
     """The archive of all that the runs were given."""
-    files = {table: landed(table, date.min, TODAY) for table in FILES.values()}
+    files = {table: landed(TABLES[table], date.min, TODAY) for table in FILES.values()}
     return write_archive(root / "archive", **{**TABLES, **files})
 
 
 @pytest.fixture(scope="module")
 def warehouse(spark, root):
     def run(day, database=None):
-        daily.run_day(Landing.under(str(root), True), Warehouse(spark, str(root / "tables")), database, Settings(day))
+        tables = Warehouse(spark, str(root / "tables"))
+        daily.run_day(Landing.under(str(root), True), tables, database, Settings(day, STARTED_AT))
 
     for previous, day in zip([date.min, *DAYS], DAYS):
-        deliver(root, previous, day)
+        deliver(TABLES, root, previous, day)
         if day == TODAY:
             with patch.object(gold, "write_snapshot", side_effect=OSError), pytest.raises(OSError):
                 run(day)
@@ -83,6 +71,26 @@ def test_report_on_stored_tables_is_as_stated(report_of, delivered, name):
         assert_same(report_of[name], stated(delivered, name))
 
 
+@pytest.mark.parametrize(
+    ("prefixes", "stamp"),
+    [
+        ("bronze_", "_ingested_at"),
+        ("silver_", "_transformed_at"),
+        (("dim_user", "dim_project", "dim_task", *FACTS), "_loaded_at"),
+        (("agg_", *SNAPSHOTS), "_updated_at"),
+    ],
+)
+def test_every_row_has_the_audit_time_of_its_layer(warehouse, prefixes, stamp):
+    tables = [table for table in warehouse.tables() if table.startswith(prefixes)]
+    stamps = union_all(warehouse.read(table).select(stamp) for table in tables)
+    assert rows_of(stamps.distinct()) == [(STARTED_AT,)]
+
+
+def test_entries_merged_day_by_day_are_counted_as_in_a_full_rebuild(warehouse, delivered):
+    routing = silver.refresh_silver(StoredTables(warehouse, Settings(TODAY, STARTED_AT)), warehouse)
+    assert sorted(routing) == rows_of(stated(delivered, "silver_refresh"))
+
+
 def test_tables_and_dashboards_can_be_queried_by_name(spark, warehouse, delivered):
     assert len([table for table in spark.catalog.listTables(DATABASE) if not table.isTemporary]) == 23
     assert all(spark.catalog.tableExists(dashboard.__name__) for dashboard in DASHBOARDS)
@@ -105,7 +113,7 @@ def test_repeating_the_newest_day_changes_nothing(warehouse, root, capsys):
 
 def test_live_tables_and_reports_from_the_command_line(spark, warehouse, root, delivered):
     cli.main(["live", "--landing", str(root), "--bundled", "--warehouse", warehouse.root, "--date", str(TODAY)])
-    assert_same(warehouse.read(WEEKLY_LABOR), stated(delivered, "stream_project_weekly_labor"))
+    assert_same(warehouse.read(WEEKLY_LABOR).drop(WEEK), stated(delivered, "stream_project_weekly_labor"))
     cli.main(["report", "project_storage", "--warehouse", warehouse.root, "--output", str(root / "report")])
     assert_same(spark.read.parquet(str(root / "report")), stated(delivered, "project_storage"))
 
@@ -120,3 +128,24 @@ def test_a_table_is_rebuilt_from_the_archive_on_the_command_line(spark, root, de
     cli.main(["rebuild", "dim_user", "--archive", delivered, "--warehouse", str(root / "rebuilt")])
     rebuilt = Warehouse(spark, str(root / "rebuilt")).read("dim_user")
     assert_same(rebuilt.drop("_loaded_at"), stated(delivered, "dim_user"))
+
+
+def test_a_mart_as_of_an_earlier_date_is_that_days_snapshot(spark, root, delivered):
+    past = Warehouse(spark, str(root / "past"))
+    cli.main(["rebuild", "agg_task_overview", "--archive", delivered, "--warehouse", past.root, "--date", str(DAYS[1])])
+    snapshot = f"SELECT * EXCLUDE (snapshot_date) FROM fact_task_snapshot WHERE snapshot_date = '{DAYS[1]}'"
+    assert_same(past.read("agg_task_overview").drop("_updated_at"), queried(delivered, snapshot))
+
+
+def test_a_live_correction_moves_an_entry_to_the_quarantine_and_gold_alone_shows_it_in_sql(spark, warehouse, root):
+    def holders(entry_id):
+        ids = {"silver_timetracking": "entry_id", "quarantine_master": "record_id", "fact_timesheet": "entry_id"}
+        return [name for name in ids if spark.table(f"{DATABASE}.{name}").where(f"{ids[name]} = '{entry_id}'").count()]
+
+    (entry_id,) = warehouse.read("fact_timesheet").select("entry_id").where("entry_id LIKE 'LOG-%'").first()
+    correction = export("correction.json", [entry(entry_id, hours_worked=0)], extracted_at="2026-09-20 23:00:00")
+    write_rows(root / "timetracking" / "correction.parquet", "time_exports", [correction])
+    cli.main(["live", "--landing", str(root), "--bundled", "--warehouse", warehouse.root, "--date", str(TODAY)])
+    assert holders(entry_id) == ["quarantine_master", "fact_timesheet"]
+    cli.main(["gold", "--warehouse", warehouse.root, "--date", str(TODAY)])
+    assert holders(entry_id) == ["quarantine_master"]

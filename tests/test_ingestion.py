@@ -7,11 +7,13 @@ import os
 import pytest
 
 from tallyhouse import Settings
+from tallyhouse.functions.text import file_name
 from tallyhouse.jobs import bronze
 from tallyhouse.plans.entries import raw_entries
 from tallyhouse.sources import landing
 from tallyhouse.sources.assets import describe_assets, read_assets
 from tallyhouse.sources.extracts import CSV_DIALECT, read_extract
+from tallyhouse.streaming.sidecars import ASSET_PAIRS, pair_assets
 from tests.support import assert_same, configured, rows_of
 
 
@@ -75,6 +77,24 @@ def test_sidecars_gain_fields_and_binaries_are_skipped(spark, inbox, warehouse):
     assert rows_of(bronze.added_fields(warehouse, table)) == [("pages", 1, 1, 1), ("signer", 1, 1, 1)]
 
 
+def test_files_of_zero_bytes_get_their_row_once_and_are_paired(spark, inbox, warehouse):
+    def drained():
+        bronze.append_files(landing.stream_sidecars(spark, str(inbox)), "sidecars", warehouse, Settings())
+        return rows_of(warehouse.read("sidecars").select(file_name("raw_uri"), "document_id"))
+
+    # Every other listing is a compacted one, which repeats all earlier files.
+    with configured(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        (inbox / "50% empty.json").touch()
+        assert drained() == [("50% empty", None)]
+        (inbox / "a.pdf").touch()
+        sidecar = {"document_id": "a", "sha256_checksum": hashlib.sha256().hexdigest()}
+        (inbox / "a.pdf.json").write_text(json.dumps(sidecar))
+        (inbox / "b.json").touch()
+        assert drained() == drained() == [("50% empty", None), ("a.pdf", "a"), ("b", None)]
+    pair_assets(landing.stream_assets(spark, str(inbox)), landing.stream_sidecars(spark, str(inbox)), warehouse)
+    assert rows_of(warehouse.read(ASSET_PAIRS).select(file_name("file_path"), "checksum_matches")) == [("a.pdf", True)]
+
+
 def test_a_folder_of_assets_is_described_with_its_empty_files(spark, inbox):
     contents = {"50% a+b.pdf": b"x", "empty one.pdf": b"", "full.pdf": b"abc"}
     for name, content in {**contents, "full.pdf.json": b"{}"}.items():

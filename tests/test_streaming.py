@@ -1,21 +1,25 @@
 """The live tables end up as stated, whatever the order of files, the batches and the restarts."""
 
 import random
-from dataclasses import replace
 from datetime import date
+from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 
 from tallyhouse import Settings, StoredTables
+from tallyhouse.jobs import silver
 from tallyhouse.plans.silver import ENTRIES, QUARANTINE
 from tallyhouse.sources import landing
 from tallyhouse.streaming import entries, monitor, sidecars
 from tallyhouse.streaming.drain import BATCH
-from tallyhouse.tables import open_archive
-from tests.feeds import awkward_tables, entry, export, write_rows
+from tallyhouse.tables import WEEK, open_archive
+from tests.feeds import TODAY, awkward_tables, entry, export, write_rows
 from tests.support import assert_same, queried, rows_of, stated
 
 TABLES = awkward_tables(seed=1)
+VIEWS = (entries.WEEKLY_LABOR, entries.OVERRUN_ALERTS)
 
 
 def deliveries(folder, table, parts):
@@ -31,53 +35,72 @@ def test_entries_totals_and_alerts_equal_a_full_rebuild(spark, awkward, warehous
     for dimension in ("dim_user", "dim_project", "dim_task"):
         warehouse.replace(dimension, archive[dimension])
     for folder in deliveries(tmp_path, "time_exports", 3):
-        views = [entries.weekly_labor_view(stored), entries.overrun_alert_view(stored)]
-        live = entries.LiveEntries(warehouse, Settings(), views)
-        live.catch_up(landing.stream_time_exports(spark, folder, bundled=True))
+        entries.follow_exports(landing.stream_time_exports(spark, folder, bundled=True), stored, warehouse, VIEWS)
 
-    assert_same(live.silver().select(*ENTRIES.columns), stated(awkward, "silver_timetracking"))
-    assert_same(warehouse.read(entries.WEEKLY_LABOR), stated(awkward, "stream_project_weekly_labor"))
+    assert_same(stored["silver_timetracking"].select(*ENTRIES.columns), stated(awkward, "silver_timetracking"))
+    assert_same(warehouse.read(entries.WEEKLY_LABOR).drop(WEEK), stated(awkward, "stream_project_weekly_labor"))
     assert_same(warehouse.read(entries.OVERRUN_ALERTS), stated(awkward, "stream_task_overrun_alerts"))
     rejects = "SELECT record_id, issue_reason FROM rejected_records WHERE source_table = 'bronze_timetracking'"
     assert_same(warehouse.read(QUARANTINE).select("record_id", "issue_reason"), queried(awkward, rejects))
 
 
 @pytest.fixture
-def send(spark, tmp_path):
-    """Lands one more export and gives the stream of all."""
-
-    def land(name, *logged):
+def send(spark, warehouse, tmp_path):
+    """Lands one more export and catches up."""
+    dimensions = {
+        "dim_task": "'T1' AS task_id, 10 AS estimated_hours",
+        "dim_project": "'P1' AS project_id",
+        "dim_user": "1L AS user_id, 'key' AS user_key, 80D AS hourly_rate",
+    }
+    for table, row in dimensions.items():
+        warehouse.replace(table, spark.sql(f"SELECT {row}"))
+
+    def land(name, *logged, views=(), today=TODAY):
         write_rows(tmp_path / "exports" / f"{name}.parquet", "time_exports", [export(name, logged)])
-        return landing.stream_time_exports(spark, str(tmp_path / "exports"), bundled=True)
+        exports = landing.stream_time_exports(spark, str(tmp_path / "exports"), bundled=True)
+        entries.follow_exports(exports, StoredTables(warehouse, Settings(today)), warehouse, views)
 
     return land
 
 
-def test_a_batch_that_failed_halfway_still_withdraws_its_alert(spark, warehouse, send):
-    warehouse.replace("dim_task", spark.createDataFrame([("T1", 10)], "task_id string, estimated_hours int"))
-    view = entries.overrun_alert_view(StoredTables(warehouse, Settings()))
-    live = entries.LiveEntries(warehouse, Settings(), [view])
-    live.catch_up(send("a", entry("e1", hours_worked=8), entry("e2", hours_worked=3)))
-    assert rows_of(warehouse.read(view.table)) == [("T1", 10, 11, "e2", date(2026, 9, 1))]
+def whereabouts(warehouse):
+    """The ids in Silver, and those in the quarantine."""
+    columns = warehouse.read("silver_timetracking").select("entry_id"), warehouse.read(QUARANTINE).select("record_id")
+    return [[name for (name,) in rows_of(ids)] for ids in columns]
 
-    def fail(rows):
-        raise OSError("lost the cluster")
 
-    exports = send("b", entry("e1", hours_worked=7))
-    with pytest.raises(Exception, match="lost the cluster"):
-        entries.LiveEntries(warehouse, Settings(), [replace(view, compute=fail)]).catch_up(exports)
-    live.catch_up(exports)
-    assert rows_of(warehouse.read(view.table)) == []
-    assert rows_of(live.silver().select("entry_id", "hours_worked")) == [("e1", 7), ("e2", 3)]
+def test_a_batch_that_failed_halfway_still_withdraws_its_alert(warehouse, send):
+    send("a", entry("e1", hours_worked=8), entry("e2", hours_worked=3), views=[entries.OVERRUN_ALERTS])
+    assert rows_of(warehouse.read(entries.OVERRUN_ALERTS)) == [("T1", 10, 11, "e2", date(2026, 9, 1))]
+    for module, step in ((silver, "replace_rejects"), (entries, "overrun_alerts")):
+        with patch.object(module, step, side_effect=OSError), pytest.raises(OSError):
+            send("b", entry("e1", hours_worked=7))
+    send("c")
+    assert rows_of(warehouse.read(entries.OVERRUN_ALERTS)) == []
+    assert rows_of(warehouse.read("silver_timetracking").select("entry_id", "hours_worked")) == [("e1", 7), ("e2", 3)]
 
 
 def test_work_dated_ahead_is_released_once_its_day_has_come(warehouse, send):
-    entries.LiveEntries(warehouse, Settings(today=date(2026, 9, 1))).catch_up(send("a", entry("e1", date="2026-09-02")))
+    send("a", entry("e1", date="2026-09-02"), today=date(2026, 9, 1))
     assert rows_of(warehouse.read(QUARANTINE).select("issue_reason")) == [("Future work_date",)]
-    live = entries.LiveEntries(warehouse, Settings(today=date(2026, 9, 2)))
-    live.catch_up(send("b"))
-    assert rows_of(live.silver().select("entry_id")) == [("e1",)]
-    assert warehouse.read(QUARANTINE).isEmpty()
+    silver.merge_entries(warehouse, Settings(date(2026, 9, 2)))
+    assert whereabouts(warehouse) == [["e1"], []]
+    silver.merge_entries(warehouse, Settings(date(2026, 9, 1)))
+    assert whereabouts(warehouse) == [[], ["e1"]]
+
+
+def test_a_correction_parses_only_its_own_batch_and_rewrites_only_its_own_week(warehouse, send):
+    send("a", entry("e1", date="2026-09-01"), entry("e2", date="2026-08-04"), views=[entries.WEEKLY_LABOR])
+    before = {table: warehouse.slice_files(table) for table in ("silver_timetracking", entries.WEEKLY_LABOR)}
+    # Deliberately corrupted, so that reading the first batch again would fail.
+    for path in warehouse.read(ENTRIES.bronze_table).inputFiles():
+        Path(urlparse(path).path).write_text("no Parquet")
+
+    send("b", entry("e1", hours_worked=25))
+    assert whereabouts(warehouse) == [["e2"], ["e1"]]
+    assert rows_of(warehouse.read(entries.WEEKLY_LABOR).drop(WEEK)) == [("P1", date(2026, 8, 3), 1, 2, 160)]
+    for table, files in before.items():
+        assert [week for week, now in warehouse.slice_files(table).items() if files[week] != now] == ["20260831"]
 
 
 def test_the_monitor_counts_every_file_once(spark, awkward, warehouse, tmp_path):

@@ -54,6 +54,6 @@ def labelled_sample(
     known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     chosen = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(*shuffled).limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    described = examples.select("doc_id", F.hash("text").alias("tie"), "label", describe(F.col("text")).alias("features"))
+    described = examples.withColumns({"tie": F.hash("text"), "features": describe(F.col("text"))})
     # The second limit keeps the bound where several documents share an id.
     return described.orderBy(*shuffled, "tie").limit(max_examples).select("features", "label").toArrow()

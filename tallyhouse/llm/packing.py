@@ -45,7 +45,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_size: int = GROUP_PIECES, seed: int = 0) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_size: int = GROUP_PIECES, seed: int = 0
+) -> DataFrame:
     """Place every row, by its ``length``, in a sequence of at most ``capacity``.
 
     The draw goes by a row's position and not by its values, so that equal rows spread out too. It is stored

@@ -29,7 +29,8 @@ MAX_EXAMPLES = 5000
 THRESHOLD = 0.5
 
 # The kinds of ASCII characters. Any other byte is of kind 0.
-_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", "!?", "\"'()[]-", "#$%&*+/<=>@\\^_`{|}~")
+_PUNCTUATION = (".,;:", "!?", "\"'()[]-", "#$%&*+/<=>@\\^_`{|}~")
+_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *_PUNCTUATION)
 _KIND_OF = np.array([sum(kind for kind, chars in enumerate(_KINDS, 1) if chr(byte) in chars) for byte in range(256)])
 # The limits of the classes of word lengths in bytes, and of distances in words. Distance 0 is a first use.
 _LENGTHS = (2, 4, 12)
@@ -68,8 +69,9 @@ def fit_classifier(
         labels: ``doc_id`` and ``label``, which is 1 for good and 0 for bad. Nulls are ignored.
         max_examples: The model is fitted on a random sample of at most so many labelled documents.
     """
-    sample = labelled_sample(docs, labels, lambda text: per_text(or_empty(text), _packed_weights, "binary"), max_examples)
-    weights = Ragged.from_arrow(sample["features"].combine_chunks(), "<f2").values.reshape(-1, _TERMS).astype(np.float32)
+    sample = labelled_sample(docs, labels, _term_weights, max_examples)
+    packed = Ragged.from_arrow(sample["features"].combine_chunks(), "<f2")
+    weights = packed.values.reshape(-1, _TERMS).astype(np.float32)
     rarity = 1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)), dtype=np.float32)
     weights *= rarity
     basis = _leading_directions(_to_unit_length(weights), dimensions)
@@ -113,8 +115,13 @@ def _vote(weights: np.ndarray, model: NeighbourModel) -> np.ndarray:
     return np.divide(good, cast, out=np.full(len(weights), model.labels.mean()), where=cast > 0)
 
 
-def _packed_weights(texts: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes() for block in weight_blocks(texts) for row in block.astype("<f2")], pa.binary())
+def _term_weights(text: Column) -> Column:
+    """The weights of a text's terms, as the bytes of 16-bit floats."""
+
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for block in weight_blocks(texts) for row in block.astype("<f2")], pa.binary())
+
+    return per_text(or_empty(text), pack, "binary")
 
 
 def weight_blocks(texts: pa.Array) -> Iterator[np.ndarray]:

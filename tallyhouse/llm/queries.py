@@ -95,7 +95,8 @@ def secret_findings(spark: SparkSession, corpus: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, corpus: str) -> quality_classifier.NeighbourModel:
     """The classifier of the corpus's labels, without the third of them that is held out to measure it."""
-    return quality_classifier.fit_classifier(read_table(spark, corpus), _quality_labels(spark, corpus).where(~_held_out()))
+    labels = _quality_labels(spark, corpus).where(~_held_out())
+    return quality_classifier.fit_classifier(read_table(spark, corpus), labels)
 
 
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:

@@ -133,7 +133,8 @@ class Vocabulary:
             words = list(map(regex.compile(_WORD_PATTERN).findall, map(str.lower, strings)))
         else:
             words = list(map(regex.compile(_BYTE_LEVEL_PATTERN).findall, strings))
-        specials = regex.compile(r"(\L<specials>)" if self.special_ids else "(?!)", specials=self.special_ids, ignore_unused=True)
+        longest_first = sorted(self.special_ids, key=len, reverse=True)
+        specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         for row in np.flatnonzero(unusual.to_numpy(zero_copy_only=False)):
             words[row] = [word for part in specials.split(strings[row]) for word in self._unusual_words(part)]
         return words

@@ -73,10 +73,11 @@ def edited(draw: random.Random, text: str, edits: int = 1) -> str:
 def rated_texts(seed: int, count: int) -> list[tuple[str, int]]:
     """Texts with their quality; every fourth is junk."""
     draw = random.Random(seed)
-    return [
-        (prose(draw, draw.randint(20, 300)), 1) if n % 4 else (junk(draw, JUNK_KINDS[n // 4 % 4], draw.randint(60, 300)), 0)
-        for n in range(count)
-    ]
+
+    def bad(number: int) -> str:
+        return junk(draw, JUNK_KINDS[number % len(JUNK_KINDS)], draw.randint(60, 300))
+
+    return [(prose(draw, draw.randint(20, 300)), 1) if n % 4 else (bad(n // 4), 0) for n in range(count)]
 
 
 def mixed_texts(seed: int) -> list[str | None]:
@@ -98,8 +99,8 @@ def mixed_texts(seed: int) -> list[str | None]:
 def frame(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """Ids and texts as a DataFrame of a few partitions."""
     rows = list(rows)
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
-    return spark.createDataFrame(pa.table(columns)).coalesce(3)
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts})).coalesce(3)
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def test_every_document_learns_which_copy_stays(spark, mixed_corpus, texts):
 
 
 def test_one_row_of_each_text_stays_whatever_its_id(spark):
-    rows = [(2, "a b"), (1, "a\n b"), (1, "a\n b"), (None, "a b"), (3, " a b"), (3, "A b"), (None, "c"), (5, None), (6, "")]
+    copies = [(2, "a b"), (1, "a\n b"), (1, "a\n b"), (None, "a b")]
+    rows = [*copies, (3, " a b"), (3, "A b"), (None, "c"), (5, None), (6, "")]
     kept = [(None, "c"), (1, "a\n b"), (3, " a b"), (3, "A b"), (5, None)]
     assert rows_of(drop_exact_duplicates(frame(spark, rows))) == kept
     report = exact_duplicates(frame(spark, rows)).where("keep_id = 1").drop("text_sha256")

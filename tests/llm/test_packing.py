@@ -27,9 +27,10 @@ def sequence_sizes(pieces) -> list[int]:
 def test_every_id_lies_in_exactly_one_piece(spark, mixed_corpus, texts):
     pieces = queries.packed_sequences(spark, mixed_corpus).collect()
     wanted = [
-        (n, start, len(ids[start : start + 4096]), zlib.crc32(brute_force.packed_ids(ids[start : start + 4096])), len(ids))
+        (n, start, len(piece), zlib.crc32(brute_force.packed_ids(piece)), len(ids))
         for n, ids in enumerate([*ids, 2] for ids in library_ids(queries.TRAINING_TOKENIZER, texts))
         for start in range(0, len(ids), 4096)
+        if (piece := ids[start : start + 4096])
     ]
     assert sorted(piece[:5] for piece in pieces) == wanted
     assert max(sequence_sizes(pieces)) == 4096
@@ -61,7 +62,8 @@ def test_random_groups_pack_tightly_even_if_a_third_of_the_rows_are_equal(spark)
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     texts = ["a b c d e f g h i j k", "l m n o"]
     first, second = ([*ids, 2] for ids in library_ids(queries.TRAINING_TOKENIZER, texts))
-    pieces = packing.cut_pieces(frame(spark, enumerate(texts)), tokenizer_file(queries.TRAINING_TOKENIZER), 2, capacity=8)
+    docs = frame(spark, enumerate(texts))
+    pieces = packing.cut_pieces(docs, tokenizer_file(queries.TRAINING_TOKENIZER), 2, capacity=8)
     sequences = packing.assemble(packing.pack(pieces, capacity=8), pad_id=7, capacity=8)
     wanted = [first[:8], first[8:], [*second, 7, 7, 7]]
     assert sorted(row.ids for row in sequences.collect()) == sorted(map(brute_force.packed_ids, wanted))

@@ -53,7 +53,8 @@ def test_each_stage_acts_on_what_was_planted_for_it_and_on_nothing_else(spark, r
     assert all(results[0][n] == row for n, row in results[3].items())
 
     pieces = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    assert rows_of(corpus_pipeline.run(spark, folder).select(pieces)) == rows_of(queries.packing_plan(docs).select(pieces))
+    whole_run, last_stage = corpus_pipeline.run(spark, folder), queries.packing_plan(docs)
+    assert rows_of(whole_run.select(pieces)) == rows_of(last_stage.select(pieces))
 
 
 @pytest.fixture(scope="module")
@@ -100,5 +101,6 @@ def test_expression_only_operators_run_no_python(spark):
         judge_urls(queries.read_table(spark, folder, "pages"), queries.URL_RULES, UrlModel([0.5, -0.5], 0.0)),
     ]
     assert not any("Exchange" in plan_of(rows) for rows in unshuffled)
-    for rows in [*unshuffled, queries.exact_duplicate_groups(spark, folder), corpus_pipeline.keep_one_copy(spark, docs, folder)]:
+    deduplicated = [queries.exact_duplicate_groups(spark, folder), corpus_pipeline.keep_one_copy(spark, docs, folder)]
+    for rows in [*unshuffled, *deduplicated]:
         assert not any(word in plan_of(rows) for word in ("Python", "Arrow", "Pandas", "RDD"))

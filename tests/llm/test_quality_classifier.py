@@ -39,7 +39,7 @@ def test_blocked_voting_equals_comparing_one_pair_at_a_time(spark, model, rated)
     wanted = []
     for weights in np.concatenate(list(quality_classifier.weight_blocks(pa.array(texts)))):
         vector = weights @ model.projection
-        votes = sorted((float(vector @ other / np.linalg.norm(vector)), label) for other, label in zip(model.vectors, model.labels))
+        votes = sorted(zip((vector @ other / np.linalg.norm(vector) for other in model.vectors), model.labels))
         nearest = votes[-model.neighbours :]
         wanted.append(sum(cosine * label for cosine, label in nearest) / sum(cosine for cosine, _ in nearest))
     scores = [score for _, score in rows_of(quality_classifier.score_quality(frame(spark, enumerate(texts)), model))]

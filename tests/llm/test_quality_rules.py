@@ -43,7 +43,8 @@ def test_covering_recovers_planted_rules_from_noisy_labels_and_spark_applies_the
     assert len(learned.rules) <= 4 and all(len(rule.conditions) <= 3 for rule in learned.rules)
 
     unseen = spark.createDataFrame(features[4000:].assign(n=range(2000)))
-    matches = [text for _, text in rows_of(unseen.select("n", learned.first_match({name: F.col(name) for name in "abcd"})))]
+    first_match = learned.first_match({name: F.col(name) for name in "abcd"})
+    matches = [text for _, text in rows_of(unseen.select("n", first_match))]
     assert np.mean([text is not None for text in matches] == truth[4000:]) > 0.98
     first = learned.rules[0]
     assert [text == str(first) for text in matches] == first.covers(features[4000:]).tolist()

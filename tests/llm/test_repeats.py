@@ -30,7 +30,7 @@ def test_removal_matches_its_definition(spark, mixed_corpus, texts):
 def test_texts_of_two_letters_with_chance_repeats_everywhere(spark, window, max_bucket):
     draw = random.Random(window)
     texts = ["".join(draw.choices("ab", [3, 1], k=draw.randint(0, 300))) for _ in range(60)]
-    texts += [draw.choice(texts)[: draw.randint(30, 70)] + draw.choice(texts)[-draw.randint(30, 70) :] for _ in range(60)]
+    texts += [draw.choice(texts)[:length] + draw.choice(texts)[-length:] for length in range(20, 80)]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         found = removed(frame(spark, enumerate(texts)), min_bytes=window, max_bucket=max_bucket)
     assert found == brute_force.without_repeats(texts, window)

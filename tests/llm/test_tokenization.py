@@ -94,7 +94,8 @@ def test_the_automaton_of_random_merges_tokenizes_every_short_word(seed):
     words = [bytes(word) for length in range(1, 11) for word in product(range(2), repeat=length)]
     symbols = Ragged(np.array(list(b"".join(words)), np.int32), offsets_of(list(map(len, words))))
     encoded = TokenAutomaton.compile(np.array(merges), len(spellings)).encode(symbols)
-    assert [row.tolist() for row in np.split(encoded.values, encoded.offsets[1:-1])] == list(map(merged_in_order, words))
+    found = [row.tolist() for row in np.split(encoded.values, encoded.offsets[1:-1])]
+    assert found == list(map(merged_in_order, words))
 
 
 def test_a_tokenizer_that_would_be_encoded_wrongly_is_refused(tmp_path):

@@ -10,6 +10,7 @@ from tests.llm.corpus import prose
 from tests.support import rows_of
 
 ALLOWS_ALL, BLOCKS_ALL = UrlModel([0.0], -1.0), UrlModel([0.0], 1.0)
+LABELLED = "url string, blocked boolean"
 # Each URL with its host, its path, and the rule that decides it.
 CASES = [
     (None, "", "", None),
@@ -61,7 +62,7 @@ def test_blocking_wins_a_tie_and_repeated_rows_stay(spark):
 
 
 def test_the_model_holds_on_unseen_urls(spark):
-    model = fit_url_model(spark.createDataFrame([*labelled(1), (None, False), ("x", None)], "url string, blocked boolean"))
+    model = fit_url_model(spark.createDataFrame([*labelled(1), (None, False), ("x", None)], LABELLED))
     unseen = labelled(2)
     judged = judge_urls(pages_of(spark, [url for url, _ in unseen]), [], model).collect()
     assert sum((row.verdict == BLOCK) == unseen[row.page_id][1] for row in judged) >= 0.98 * len(unseen)
@@ -69,5 +70,5 @@ def test_the_model_holds_on_unseen_urls(spark):
 
 @pytest.mark.parametrize(("labels", "verdict"), [([], ALLOW), ([False, None], ALLOW), ([True, True], BLOCK)])
 def test_too_few_kinds_of_labels_give_a_constant_verdict(spark, labels, verdict):
-    model = fit_url_model(spark.createDataFrame([("http://a.test/", label) for label in labels], "url string, blocked boolean"))
+    model = fit_url_model(spark.createDataFrame([("http://a.test/", label) for label in labels], LABELLED))
     assert judge_urls(pages_of(spark, ["http://b.test/"]), [], model).first().verdict == verdict

@@ -19,9 +19,13 @@ import pandas as pd
 
 from tallyhouse.llm.ragged import Ragged, offsets_of
 
+_Table = np.ndarray | memoryview
+
 _START = 0
 # The table's rows are cut into blocks of so many bytes, and equal blocks are stored once.
 _BLOCK_BYTES = 64
+# Advancing in step pays off only for about so many words or more. The longest few go on one by one.
+_FEWEST_IN_STEP = 24
 
 
 @dataclass(frozen=True)
@@ -110,12 +114,6 @@ class TokenAutomaton:
         tables = (np.array(table, np.int32) for table in (targets, list(map(len, spellings)), columns))
         return cls(*tables, *_in_blocks(list(states), token_count), _Endings.of(spellings))
 
-    def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Whether each token may follow in its state."""
-        columns = self.columns[tokens]
-        blocks = self.rows[states, columns // (8 * _BLOCK_BYTES)]
-        return (self.blocks[blocks, (columns >> 3) % _BLOCK_BYTES] >> (columns & 7)) & 1 == 0
-
     def encode(self, words: Ragged) -> Ragged:
         """The tokens of each word of symbols: the one path from the start that spells it."""
         opens_word = np.zeros(len(words.values), bool)
@@ -139,17 +137,36 @@ class TokenAutomaton:
         state_before = np.full(len(arcs), _START, np.int32)
         closes_word = np.roll(opens_word, -1)
         at = words.offsets[:-1]
-        while len(at):
+        while len(at) >= _FEWEST_IN_STEP:
             undecided = at
             while len(undecided):
                 tokens = arcs[undecided]
-                barred = np.flatnonzero(~self.has_arc(state_before[undecided - self.widths[tokens] + 1], tokens))
+                states = state_before[undecided - self.widths[tokens] + 1]
+                barred = np.flatnonzero(_is_barred(self.rows, self.blocks, states, self.columns[tokens]))
                 undecided = undecided[barred]
                 arcs[undecided] = self.endings.shorter[tokens[barred]]
             at = at[~closes_word[at]] + 1
             state_before[at] = self.targets[arcs[at - 1]]
+        for rest in map(range, at, words.offsets[np.searchsorted(words.offsets, at, "right")]):
+            self._finish_word(rest, memoryview(arcs), memoryview(state_before))
         return arcs
 
+    def _finish_word(self, rest: range, arcs: memoryview, state_before: memoryview) -> None:
+        tables = (self.targets, self.widths, self.columns, self.rows, self.blocks, self.endings.shorter)
+        targets, widths, columns, rows, blocks, shorter = map(memoryview, tables)
+        state = state_before[rest.start]
+        for at in rest:
+            state_before[at], token = state, arcs[at]
+            while _is_barred(rows, blocks, state_before[at - widths[token] + 1], columns[token]):
+                token = shorter[token]
+            arcs[at], state = token, targets[token]
+
+
+def _is_barred(rows: _Table, blocks: _Table, state: np.ndarray | int, column: np.ndarray | int) -> np.ndarray | bool:
+    """Look one arc up in the transition table, or many."""
+    byte = column >> 3
+    return (blocks[rows[state, byte // _BLOCK_BYTES], byte % _BLOCK_BYTES] >> (column & 7)) & 1 == 1
+
 
 def _lay_out_columns(merges: list[list[int]], token_count: int) -> tuple[list[int], list[int]]:
     """Give each token a column, and count it together with its heirs: the tokens that grow from it rightwards.

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm import bpe, queries
 from tallyhouse.llm.automaton import TokenAutomaton
 from tallyhouse.llm.ragged import Ragged, offsets_of
-from tallyhouse.llm.token_counts import count_tokens
+from tallyhouse.llm.token_counts import count_tokens, token_count
 from tallyhouse.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.llm.brute_force import packed_ids, sha256
 from tests.llm.corpus import ODD_TEXTS, frame
@@ -62,6 +62,14 @@ def test_both_methods_agree_with_the_library_on_noise(spark, name):
     assert rows_of(count_tokens(docs, tokenizer_file(name)).drop("n_bytes")) == list(enumerate(map(len, wanted)))
 
 
+def test_words_of_many_thousand_letters(spark):
+    texts = ["a" * 200_001, "".join(random.Random(8).choices("etaoinsü", k=30_000))]
+    docs, path = frame(spark, enumerate(texts)), tokenizer_file(queries.TRAINING_TOKENIZER)
+    found = docs.select("doc_id", bpe.encode("text", path), token_count("text", path))
+    wanted = library_ids(queries.TRAINING_TOKENIZER, texts)
+    assert rows_of(found) == [(n, packed_ids(ids), len(ids)) for n, ids in enumerate(wanted)]
+
+
 def test_a_byte_level_round_trip_is_exact(spark, texts):
     path = tokenizer_file(queries.COUNTING_TOKENIZER)
     decoded = frame(spark, enumerate(texts)).select("doc_id", bpe.decode(bpe.encode("text", path), path))

@@ -126,4 +126,6 @@ def _prune(rule: Rule, features: pd.DataFrame, wanted: np.ndarray) -> Rule:
         outcomes = wanted[candidate.covers(features).to_numpy()]
         return (outcomes.sum() + 1) / (len(outcomes) + 2)
 
-    return max((Rule(rule.conditions[: last + 1]) for last in range(len(rule.conditions))), key=precision)
+    best = max((Rule(rule.conditions[: last + 1]) for last in range(len(rule.conditions))), key=precision)
+    # A later condition on the same side of the same feature is the tighter one, and says all that the earlier does.
+    return Rule(tuple({(condition.feature, condition.above): condition for condition in best.conditions}.values()))

@@ -65,7 +65,7 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
 
 
 def fit_url_model(
-    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, buckets: int = 1 << 14, penalty: float = 0.003
+    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, buckets: int = 1 << 16, penalty: float = 0.0005
 ) -> UrlModel:
     """Fit a logistic regression on which hashed character n-grams the host and the path contain.
 
@@ -73,7 +73,7 @@ def fit_url_model(
         labelled: ``url`` and the boolean ``blocked``; rows without the latter are ignored. If all have the same
             label, that is every URL's verdict, and if there are none, every URL is allowed.
         max_examples: The model is fitted on a random sample of at most so many rows.
-        penalty: The strength of the L2 regularisation.
+        penalty: The strength of the regularisation. Half of it is L1, which gives idle n-grams no weight.
     """
     known = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna(subset="label")
     sample = known.orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
@@ -83,7 +83,7 @@ def fit_url_model(
 
     grams = _gram_buckets(*host_and_path("url"), buckets).cast("array<string>")
     vectorizer = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=buckets)
-    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
+    learner = LogisticRegression(regParam=penalty, elasticNetParam=0.5, standardization=False, maxIter=40, tol=1e-4)
     seen, fitted = Pipeline(stages=[vectorizer, learner]).fit(sample.select(grams.alias("grams"), "label")).stages
     weights = dict(zip(map(int, seen.vocabulary), fitted.coefficients.toArray().round(6).tolist()))
     return UrlModel([weights.get(bucket, 0.0) for bucket in range(buckets)], fitted.intercept)

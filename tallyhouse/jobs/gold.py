@@ -16,6 +16,7 @@ from tallyhouse.plans import marts
 from tallyhouse.plans.dimensions import DIMENSIONS, Dimension, calendar
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import Settings
+from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.tables import FACTS, SNAPSHOT_DATE, SNAPSHOTS, StoredTables, last_run_date
 
@@ -55,7 +56,8 @@ def refresh_gold(warehouse: Warehouse, settings: Settings) -> None:
         snapshot("fact_project_snapshot")
 
     load_dimensions(warehouse, settings)
-    side_by_side(spark, [partial(replace_resolved, fact) for fact in FACTS])
+    with scratch_scope(spark):
+        side_by_side(spark, [partial(replace_resolved, fact) for fact in FACTS])
     replace_mart("agg_task_overview", _task_mart(stored), warehouse, settings)
     side_by_side(spark, [finish_projects, partial(snapshot, "fact_task_snapshot")])
     refresh_dashboards(warehouse)

@@ -21,7 +21,7 @@ from tallyhouse.reports.dashboards import quarantine_audit
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import Settings
 from tallyhouse.storage.progress import changed_slices
-from tallyhouse.storage.scratch import cached, materialize
+from tallyhouse.storage.scratch import cached, materialize, scratch_scope
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.drain import BATCH
 from tallyhouse.tables import WEEK, StoredTables, Tables
@@ -87,7 +87,8 @@ def merge_entries(warehouse: Warehouse, settings: Settings) -> None:
     """
     table = ENTRIES.silver_table
     resumes = warehouse.exists(table) and WEEK in warehouse.read(table).columns
-    with changed_slices(warehouse, ENTRIES.bronze_table, table, anew=not resumes) as batches:
+    unmerged = changed_slices(warehouse, ENTRIES.bronze_table, table, anew=not resumes)
+    with scratch_scope(warehouse.spark), unmerged as batches:
         exports = warehouse.read(ENTRIES.bronze_table).where(F.col(BATCH).isin(batches))
         arrivals = materialize(ENTRIES.counted_survivors(exports, [BATCH]))
         contenders = arrivals.select(*_COPY_COLUMNS)
@@ -95,7 +96,7 @@ def merge_entries(warehouse: Warehouse, settings: Settings) -> None:
             judged = _contest(contenders, warehouse, settings)
         else:
             judged = materialize(ENTRIES.judge(latest_per_key(contenders, [ENTRIES.key], ENTRIES.precedence), settings))
-            warehouse.replace(table, by_week(_as_silver(judged, settings)), sliced_by=WEEK)
+            warehouse.replace(table, _by_week(_as_silver(judged, settings)), sliced_by=WEEK)
 
         withheld = judged.where(~has_outcome(PASSED)).select(*_COPY_COLUMNS, "outcome").hint("rebalance")
         sizes = arrivals.groupBy(BATCH).agg(F.sum(COPIES).alias(COPIES))
@@ -107,11 +108,6 @@ def merge_entries(warehouse: Warehouse, settings: Settings) -> None:
         side_by_side(warehouse.spark, notes)
 
 
-def by_week(entries: DataFrame) -> DataFrame:
-    """Lay entries out for writing: few files a week, each sorted by id."""
-    return entries.hint("rebalance", F.col(WEEK)).sortWithinPartitions(WEEK, ENTRIES.key)
-
-
 def replace_rejects(entity: Entity, judged: DataFrame, warehouse: Warehouse, settings: Settings) -> None:
     """Replace the entity's slice of the quarantine, which empties it if nothing is rejected any more."""
     # Rejects are few and spread thinly over all tasks, each of which would otherwise write a tiny file.
@@ -137,11 +133,16 @@ def _contest(arrivals: DataFrame, warehouse: Warehouse, settings: Settings) -> D
     if weeks:
         unchallenged = lookup(silver.where(F.col(WEEK).isin(weeks)), holders.select(key), key, "left_anti")
         confirmed = judged.where(has_outcome(PASSED) & F.col(WEEK).isin(weeks)).select(*silver.columns)
-        entries = by_week(union_all([unchallenged, confirmed, added]))
+        entries = _by_week(union_all([unchallenged, confirmed, added]))
         warehouse.replace_slices(ENTRIES.silver_table, entries, WEEK, weeks)
     return judged
 
 
+def _by_week(entries: DataFrame) -> DataFrame:
+    """Lay entries out for writing: few files a week, each sorted by id."""
+    return entries.hint("rebalance", F.col(WEEK)).sortWithinPartitions(WEEK, ENTRIES.key)
+
+
 def _as_silver(judged: DataFrame, settings: Settings) -> DataFrame:
     stamp = F.lit(settings.started_at).alias("_transformed_at")
     return judged.where(has_outcome(PASSED)).select(*_COPY_COLUMNS, stamp, week_key("work_date").alias(WEEK))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, scratch_folder, scratch_scope
 
 
 def with_component(items: DataFrame, links: DataFrame, item: str, name: str) -> DataFrame:
@@ -23,20 +23,22 @@ def with_component(items: DataFrame, links: DataFrame, item: str, name: str) ->
         links: Columns ``item`` and ``link``. Items with the same link are connected; a null links nothing.
         name: The label's column. The label is one of the component's items.
     """
-    edges = materialize(_star_edges(links.select(F.col(item).alias("node"), "link")))
-    passes: list[DataFrame] = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        edges = materialize(_contracted(edges, leaders))
-        passes.append(leaders)
-
-    labelled = items.withColumn(name, F.col(item))
-    if not passes:
-        return labelled
+    kept = scratch_folder(items.sparkSession)
+    with scratch_scope(items.sparkSession):
+        leaders = materialize(_final_leaders(_star_edges(links.select(F.col(item).alias("node"), "link"))), kept)
+    return _followed(items.withColumn(name, F.col(item)), name, leaders)
+
+
+def _final_leaders(edges: DataFrame) -> DataFrame:
+    """For each node with an edge, the node that its whole component contracts into."""
+    edges = materialize(edges)
+    passes = [materialize(_leaders(edges, seed=0))]
+    while not (edges := materialize(_contracted(edges, passes[-1]))).isEmpty():
+        passes.append(materialize(_leaders(edges, seed=len(passes))))
     final = passes.pop()
     while passes:
         final = _followed(passes.pop(), "leader", final)
-    return _followed(labelled, name, final)
+    return final
 
 
 def _star_edges(links: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -64,5 +66,14 @@ class Folder:
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    @contextmanager
+    def created_for_block(self) -> Iterator[None]:
+        """Create this folder anew and remove it when the block ends."""
+        self.create_until_exit()
+        try:
+            yield
+        finally:
+            self._system.delete(self._path, True)
+
     def _child(self, name: str) -> JavaObject:
         return self._new_path(self._path, name)

@@ -1,6 +1,6 @@
 """Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
 
-They survive the loss of any executor and are removed when the application ends.
+They survive the loss of any executor and are removed when their job ends, or at the latest the application.
 """
 
 from __future__ import annotations
@@ -14,20 +14,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.storage.files import Folder
 
+# The job property that names the folder of the innermost scratch_scope. Steps that run side by side inherit it.
+_SCOPE = "tallyhouse.scratch"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach."""
-    path = f"{_shared_folder(spark).rstrip('/')}/tallyhouse-{uuid4().hex}"
+    path = _new_path(spark)
     Folder(spark, path).create_until_exit()
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch data of the block when it ends. Nothing that reads such data may leave the block."""
+    context, path = spark.sparkContext, _new_path(spark)
+    outer = context.getLocalProperty(_SCOPE)
+    with Folder(spark, path).created_for_block():
+        context.setLocalProperty(_SCOPE, path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once and return a scan of them.
 
     Unlike ``checkpoint()``, a Parquet table is compressed, lets readers skip columns and has a known size.
+
+    Args:
+        folder: An unused :func:`scratch_folder` from outside the present scope, for rows that must outlive it.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    path = f"{folder or scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -41,6 +60,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_path(spark: SparkSession) -> str:
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or _shared_folder(spark)
+    return f"{parent.rstrip('/')}/tallyhouse-{uuid4().hex}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -26,7 +26,7 @@ from tallyhouse.plans.silver import ENTRIES
 from tallyhouse.reports.dashboards import quarantine_audit
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.progress import Backlog, changed_slices
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.tables import WEEK, Source, Tables, open_archive
 
@@ -58,7 +58,8 @@ def refresh_views(
     """
     refreshes: dict[str, Callable[..., None]] = {WEEKLY_LABOR: _refresh_weekly_labor, OVERRUN_ALERTS: _refresh_alerts}
     kept = [refresh for view, refresh in refreshes.items() if view in views or warehouse.exists(view)]
-    side_by_side(warehouse.spark, [partial(refresh, tables, warehouse, dimensions_changed) for refresh in kept])
+    with scratch_scope(warehouse.spark):
+        side_by_side(warehouse.spark, [partial(refresh, tables, warehouse, dimensions_changed) for refresh in kept])
 
 
 def weekly_labor(entries: DataFrame, tables: Tables) -> DataFrame:

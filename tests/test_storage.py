@@ -1,14 +1,17 @@
 """Table writes, also when they fail or are repeated."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse
+from tallyhouse.session import side_by_side
 from tallyhouse.storage.progress import changed_slices
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, scratch_scope
 from tests.support import rows_of
 
 
@@ -118,3 +121,14 @@ def test_a_missing_table_is_named(warehouse):
 def test_intermediate_results_go_to_the_shared_folder(spark, pairs):
     (file,) = materialize(pairs(("a", 1))).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
+
+
+def test_a_scope_frees_its_own_scratch_data_and_no_other(spark, pairs):
+    def stored():
+        return Path(urlparse(materialize(pairs(("a", 1))).inputFiles()[0]).path)
+
+    before = stored()
+    with scratch_scope(spark):
+        inside = [stored(), *side_by_side(spark, [stored])]
+        assert all(file.exists() for file in inside)
+    assert [file.exists() for file in (before, *inside, stored())] == [True, False, False, True]

@@ -7,8 +7,9 @@ The array is partitioned by the seeds of :mod:`tallyhouse.llm.suffix_array`:
    with a stack, and reports the left-diverse ones with all their occurrences. It compares bytes, not hashes.
 3. The occurrences return to their documents.
 
-A seed with more than ``max_bucket`` occurrences is never gathered in one task. Its bucket is split exactly, into
-one bucket for each distinct window. The tree of such a bucket has a single node, so counting replaces the scan.
+A seed with more than ``max_bucket`` occurrences is never gathered in one task. Its segments are salted into blocks
+of that size, which are scanned like any bucket. What repeats only across blocks is found exactly too: each block
+reports the digests of its distinct windows, and those that several blocks have are repeats.
 
 Texts are taken as UTF-8 bytes. A repeat never crosses documents, but may lie twice in one, and may overlap
 itself. Repeated rows repeat each other.
@@ -17,10 +18,11 @@ itself. Repeated rows repeat each other.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from hashlib import sha256
-from itertools import groupby
+from hashlib import blake2b
+from itertools import chain, groupby, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,7 @@ _ROW_KEY = ["doc_key", "variant"]
 _ROW_KEY_TYPES = "doc_key long, variant int"
 # A range of bytes that lies at ``offset`` from each of ``starts``.
 _OCCURRENCES = f"{_ROW_KEY_TYPES}, starts array<int>, offset int, length int"
+_DIGESTED = f"{_OCCURRENCES}, digest binary"
 _ROWS_PER_BATCH = 50_000
 
 
@@ -53,9 +56,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_bucket: int
         run) and ``kept``. The last is binary, since a run may end inside a character.
     """
     keyed = _keyed(docs)
-    buckets, split_off = _buckets(keyed, min_bytes, max_bucket)
+    # All of this is one plan, in which the texts and the segments are shuffled once each and read twice.
+    buckets = _buckets(keyed, min_bytes, max_bucket)
     covered = buckets.mapInArrow(partial(_covered_ranges, window=min_bytes), _OCCURRENCES)
-    ranges = covered.unionByName(split_off.drop("digest")).groupBy(*_ROW_KEY)
+    ranges = covered.unionByName(_across_blocks(buckets, min_bytes)).groupBy(*_ROW_KEY)
     found = ranges.agg(F.collect_set(F.struct("starts", "offset", "length")).alias("ranges"))
     cut = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return keyed.join(found, _ROW_KEY, "left").mapInArrow(_cut_out, cut)
@@ -71,10 +75,9 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, max_bucket: int =
         One row per occurrence: ``group_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``.
     """
     keyed = _keyed(docs)
-    buckets, split_off = _buckets(keyed, min_bytes, max_bucket)
-    scanned = buckets.mapInArrow(partial(_all_occurrences, window=min_bytes), f"{_OCCURRENCES}, digest binary")
+    scanned = _buckets(keyed, min_bytes, max_bucket).mapInArrow(partial(_all_occurrences, window=min_bytes), _DIGESTED)
     starts = F.explode(F.transform("starts", lambda start: start + F.col("offset")))
-    places = materialize(scanned.unionByName(split_off).select("digest", "length", *_ROW_KEY, starts.alias("start")))
+    places = materialize(scanned.select("digest", "length", *_ROW_KEY, starts.alias("start")))
     groups = join_skewed(places.drop("length"), materialize(_chained(places)), "digest", weight="n_occurrences")
     named = groups.join(keyed.select("doc_id", *_ROW_KEY).distinct(), _ROW_KEY)
     return named.select("group_id", "length", "n_occurrences", "doc_id", "start")
@@ -86,43 +89,34 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id, doc_key.alias("doc_key"), F.hash(text).alias("variant"), text.alias("text"))
 
 
-def _buckets(keyed: DataFrame, window: int, max_bucket: int) -> tuple[DataFrame, DataFrame]:
-    """The segments to scan, sorted into buckets, and the repeats of the buckets that are too large for a task."""
+def _buckets(keyed: DataFrame, window: int, max_bucket: int) -> DataFrame:
+    """The segments to scan, sorted by ``bucket``. They are ``crowded`` if that is one of several blocks of a seed."""
     if window < GRAM_BYTES:
         raise ValueError(f"A repeat must have at least {GRAM_BYTES} bytes")
     seeds = keyed.mapInArrow(partial(_seeds, window=window), f"{_ROW_KEY_TYPES}, start int, seed long")
     place = [F.max(name).alias(name) for name in (*_ROW_KEY, "start")]
     counted = seeds.groupBy("seed").agg(F.count("*").alias("n"), *place).where(f"n = 1 OR n > {max_bucket}")
-    census = materialize(counted.select(F.when(F.col("n") > 1, F.col("seed")).alias("seed"), *_ROW_KEY, "start"))
-    crowded = materialize(census.select("seed").dropna())
+    census = materialize(counted.withColumn("seed", F.when(F.col("n") > 1, F.col("seed"))))
+    crowds = materialize(census.where("n > 1").select("seed", F.ceil(F.col("n") / max_bucket).alias("blocks")))
 
     # A lone seed knows its document, so telling documents what to leave out needs no join on seeds.
-    lone = census.where("seed IS NULL").groupBy(*_ROW_KEY).agg(F.collect_list("start").alias("lone"))
+    lone = census.where("n = 1").groupBy(*_ROW_KEY).agg(F.collect_list("start").alias("lone"))
     segments = keyed.join(lone, _ROW_KEY, "left").mapInArrow(
         partial(_shared_segments, window=window),
         f"{_ROW_KEY_TYPES}, starts array<int>, seed long, anchor int, content binary",
     )
-    if crowded.isEmpty():
-        split_off = _repeated_windows(segments.limit(0), window)
-    else:
-        segments = materialize(segments)
-        split_off = _repeated_windows(segments.join(crowded, "seed", "left_semi"), window)
-        segments = segments.join(crowded, "seed", "left_anti")
-    return segments.repartition("seed").sortWithinPartitions("seed"), split_off
-
-
-def _repeated_windows(segments: DataFrame, window: int) -> DataFrame:
-    """The occurrences of all windows that the segments hold twice. Equal segments are taken apart only once."""
-    segments = segments.withColumn("segment", F.unhex(F.sha2("content", 256)))
-    distinct = segments.groupBy("segment", "content").agg(F.sum(F.size("starts")).alias("copies"))
-    offsets = F.sequence(F.lit(1), F.length("content") - window + 1)
-    digests = F.transform(offsets, lambda at: F.unhex(F.sha2(F.substring("content", at, window), 256)))
-    windows = distinct.select("segment", "copies", F.posexplode(digests).alias("offset", "digest"))
-    repeated = windows.groupBy("digest").agg(F.sum("copies").alias("n")).where("n > 1")
-    by_segment = join_skewed(windows, repeated, "digest", weight="n").groupBy("segment", "copies")
-    found = by_segment.agg(F.collect_list(F.struct("offset", "digest")).alias("windows"))
-    places = join_skewed(segments.select("segment", *_ROW_KEY, "starts"), found, "segment", weight="copies")
-    return places.select(*_ROW_KEY, "starts", F.lit(window).alias("length"), F.inline("windows"))
+    block = F.pmod(F.xxhash64(*_ROW_KEY, F.col("starts")[0]), "blocks")
+    dealt = segments.join(crowds, "seed", "left").withColumns(
+        {"bucket": F.xxhash64("seed", block), "crowded": F.col("blocks").isNotNull()}
+    )
+    return dealt.drop("seed", "blocks").repartition("bucket").sortWithinPartitions("bucket")
+
+
+def _across_blocks(buckets: DataFrame, window: int) -> DataFrame:
+    """An occurrence in each block of every window that several blocks have. A block sends a window once."""
+    windows = buckets.mapInArrow(partial(_distinct_windows, window=window), _DIGESTED)
+    blocks = F.count("*").over(Window.partitionBy("digest"))
+    return windows.withColumn("blocks", blocks).where("blocks > 1").drop("blocks", "digest")
 
 
 def _chained(places: DataFrame) -> DataFrame:
@@ -132,7 +126,7 @@ def _chained(places: DataFrame) -> DataFrame:
         One row per whole repeat, under the ``digest`` of its first piece.
     """
     pieces = places.groupBy("digest", "length").agg(F.min("start").alias("first"), F.count("*").alias("n_occurrences"))
-    relative = join_skewed(places.drop("length"), pieces, "digest", weight="n_occurrences")
+    relative = join_skewed(places.drop("length"), pieces.where("n_occurrences > 1"), "digest", weight="n_occurrences")
     place = [*_ROW_KEY, F.col("start") - F.col("first")]
     layout = F.struct(*(F.sum(F.xxhash64(F.lit(half), *place).cast("decimal(38)")) for half in range(2)))
     pieces = relative.groupBy(*pieces.columns).agg(F.to_json(layout).alias("layout"))
@@ -198,56 +192,88 @@ def _shared_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
             )
 
 
-def _scanned(batch: pa.RecordBatch, window: int) -> Iterator[tuple[list[list[int]], Iterator[tuple[int, list[Suffix]]]]]:
-    """For each bucket the rows of each distinct segment, and the maximal repeats."""
-    seeds, anchors, contents = (batch[name].to_numpy(False).tolist() for name in ("seed", "anchor", "content"))
+class _Bucket(NamedTuple):
+    """The distinct segments of a bucket, each with its rows in the batch, its anchor and its number of occurrences."""
+
+    segments: list[bytes]
+    rows: list[list[int]]
+    anchors: list[int]
+    copies: list[int]
+    crowded: bool
+
+    def repeats(self, window: int) -> Iterator[tuple[int, list[Suffix]]]:
+        return maximal_repeats(self.segments, self.anchors, self.copies, window)
+
+    def windows(self, window: int) -> Iterator[tuple[list[int], int, bytes]]:
+        """The rows, the offset and the digest of each window of each segment."""
+        for segment, rows in zip(self.segments, self.rows):
+            for offset in range(len(segment) - window + 1):
+                yield rows, offset, _digest(segment[offset : offset + window])
+
+
+def _buckets_of(batch: pa.RecordBatch) -> Iterator[_Bucket]:
+    keys, anchors, contents, crowded = (
+        batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("bucket", "anchor", "content", "crowded")
+    )
     counts = pc.list_value_length(batch["starts"]).to_numpy().tolist()
-    for _, bucket in groupby(range(len(batch)), seeds.__getitem__):
+    for _, bucket in groupby(range(len(batch)), keys.__getitem__):
         rows_of = defaultdict(list)
         for row in bucket:
             rows_of[contents[row]].append(row)
         rows = list(rows_of.values())
         copies = [sum(map(counts.__getitem__, equal)) for equal in rows]
-        yield rows, maximal_repeats(list(rows_of), [anchors[equal[0]] for equal in rows], copies, window)
+        yield _Bucket(list(rows_of), rows, [anchors[equal[0]] for equal in rows], copies, crowded[rows[0][0]])
+
+
+def _report(batches: Iterator[pa.RecordBatch], find: Callable[[_Bucket], Iterable[tuple]]) -> Iterator[pa.RecordBatch]:
+    """Turn what is found in each bucket, as row, offset, length and perhaps digest, into batches of bounded size."""
+    for batch in whole_groups(batches, "bucket"):
+        found = chain.from_iterable(map(find, _buckets_of(batch)))
+        while part := list(islice(found, _ROWS_PER_BATCH)):
+            rows, offsets, lengths, *digests = zip(*part)
+            places = _extended(batch, [*_ROW_KEY, "starts"], rows, offset=_ints(offsets), length=_ints(lengths))
+            yield places.append_column("digest", pa.array(digests[0], pa.binary())) if digests else places
 
 
 def _covered_ranges(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """What the repeats cover of each segment. That is one range, since they all contain its anchor."""
-    for batch in whole_groups(batches, "seed"):
-        found = []
-        for rows, repeats in _scanned(batch, window):
-            covered: dict[int, tuple[int, int]] = {}
-            for length, occurrences in repeats:
-                for _, segment, offset in occurrences:
-                    start, end = covered.get(segment, (offset, offset))
-                    covered[segment] = min(start, offset), max(end, offset + length)
-            found += [(row, start, end - start) for segment, (start, end) in covered.items() for row in rows[segment]]
-        if found:
-            yield _occurrence_rows(batch, *zip(*found))
+
+    def find(bucket: _Bucket) -> Iterable[tuple]:
+        covered: dict[int, tuple[int, int]] = {}
+        for length, occurrences in bucket.repeats(window):
+            for _, segment, offset in occurrences:
+                start, end = covered.get(segment, (offset, offset))
+                covered[segment] = min(start, offset), max(end, offset + length)
+        return [(row, start, end - start) for segment, (start, end) in covered.items() for row in bucket.rows[segment]]
+
+    return _report(batches, find)
+
+
+def _distinct_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """One occurrence of each window of each block. The block's own scan covers any others."""
+
+    def find(block: _Bucket) -> Iterable[tuple]:
+        return {digest: (rows[0], offset, window, digest) for rows, offset, digest in block.windows(window)}.values()
+
+    return _report((batch.filter(batch["crowded"]) for batch in batches), find)
 
 
 def _all_occurrences(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Every occurrence of every repeat, with the digest of the repeated bytes."""
-
-    def as_rows(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
-        *places, digests = zip(*found)
-        return _occurrence_rows(batch, *places).append_column("digest", pa.array(digests, pa.binary()))
-
-    for batch in whole_groups(batches, "seed"):
-        found = []
-        for rows, repeats in _scanned(batch, window):
-            for length, occurrences in repeats:
-                digest = sha256(occurrences[0].content[:length]).digest()
-                found += [(row, offset, length, digest) for _, segment, offset in occurrences for row in rows[segment]]
-                if len(found) >= _ROWS_PER_BATCH:
-                    yield as_rows(batch, found)
-                    found = []
-        if found:
-            yield as_rows(batch, found)
-
-
-def _occurrence_rows(batch: pa.RecordBatch, rows: list[int], offsets: list[int], lengths: list[int]) -> pa.RecordBatch:
-    return _extended(batch, [*_ROW_KEY, "starts"], rows, offset=_ints(offsets), length=_ints(lengths))
+    """Every occurrence of every repeat. A block cannot tell what is maximal, so it gives those of all its windows."""
+
+    def find(bucket: _Bucket) -> Iterable[tuple]:
+        if bucket.crowded:
+            yield from ((row, at, window, digest) for rows, at, digest in bucket.windows(window) for row in rows)
+            return
+        for length, occurrences in bucket.repeats(window):
+            digest = _digest(occurrences[0].content[:length])
+            yield from ((row, at, length, digest) for _, segment, at in occurrences for row in bucket.rows[segment])
+
+    return _report(batches, find)
+
+
+def _digest(content: bytes) -> bytes:
+    return blake2b(content, digest_size=16).digest()
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

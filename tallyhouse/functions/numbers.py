@@ -4,8 +4,8 @@ A sum of doubles changes with the order of its terms, and a total that sits on a
 differs from run to run. Hours and money are therefore added exactly, to six decimal places.
 
 Spark converts between doubles and decimals by way of text, which costs about as much as parsing a time
-entry does. Everyday sums and roundings here get the same results from whole numbers. Real decimals serve
-large values and comparisons with thresholds, and plain doubles the absurd values that no decimal can hold.
+entry does. For everyday values the work per row is therefore done in whole numbers, with the same results. Real
+decimals serve totals, large values and thresholds, and plain doubles the absurd values that no decimal can hold.
 """
 
 from __future__ import annotations
@@ -77,17 +77,14 @@ class SplitSum(NamedTuple):
         return SplitSum(self.units + other.units, self.rest + other.rest)
 
     def decimal(self) -> Column:
-        """The sum as a decimal of six places; null without values, or with over 28 digits before the point."""
-        return self.units.try_cast("decimal(28,0)") + or_zero(self.rest).cast("decimal(19,0)") * Decimal("0.000001")
+        """The sum as a decimal of six places; null without values, or beyond the range of a long."""
+        units, rest = (part.try_cast("bigint").cast("decimal(19,0)") for part in (self.units, or_zero(self.rest)))
+        return units + rest * Decimal("0.000001")
 
     def double(self, places: int | None = None) -> Column:
         """The double nearest to the sum, which is first rounded to ``places`` if given; 0 without values."""
-        count = self.units * MILLION + or_zero(self.rest)
-        quick, slow = count / MILLION, self.decimal()
-        if places is not None:
-            quick, slow = _steps(quick, 10.0**places) / 10.0**places, F.round(slow, places)
-        is_everyday = F.abs(self.units) < _SAFE_MAGNITUDE / MILLION
-        return F.coalesce(F.when(is_everyday, quick), slow.cast("double"), self.units, F.lit(0.0))
+        value = self.decimal() if places is None else F.round(self.decimal(), places)
+        return F.coalesce(value.cast("double"), self.units, F.lit(0.0))
 
 
 def exact_sum(column: str) -> Column:

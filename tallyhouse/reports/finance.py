@@ -36,7 +36,7 @@ def budget_exhaustion_dates(spark: SparkSession, source: Source) -> DataFrame:
     days = join_rollups(funded, daily_spend(tables)).select("*", *running.columns("so_far"))
 
     def reached(pct: int) -> Column:
-        # The decimals are null, and doubles decide, only where a figure has over 28 digits.
+        # The decimals are null, and doubles decide, only where a figure is too large for them.
         exactly = so_far.decimal() * 100 >= F.col("budget_amount").try_cast("decimal(34,6)") * pct
         enough = F.coalesce(exactly, so_far.units >= F.col("budget_amount") / 100 * pct)
         return date_of_key(F.min(F.when(enough, F.col("date_key")))).alias(f"reached_{pct}_date")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -9,6 +10,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_JOB_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file behind a scan, empty ones included, from the listing that Spark already holds."""
@@ -40,6 +43,13 @@ class Folder:
         """Whether a file or folder of this name is directly inside."""
         return self._system.exists(self._child(name))
 
+    def signature(self, name: str) -> str:
+        """Identifies the write that filled a subfolder, since Spark puts an id of the job into its file names."""
+        statuses = self._system.listStatus(self._child(name)) if self.has(name) else []
+        names = (status.getPath().getName() for status in statuses)
+        job = next(filter(None, map(_JOB_ID.search, names)), None)
+        return f"{len(statuses)} from {job[0]}" if job else ""
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._child(name))

@@ -8,7 +8,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
-from hashlib import md5
 from threading import Lock
 from typing import NamedTuple
 
@@ -81,12 +80,9 @@ class Warehouse:
         return _values_of(Folder(self.spark, self.location(table)).names())
 
     def slice_files(self, table: str) -> dict[str, str]:
-        """For each slice a digest of the names of its files, which changes whenever the slice is written."""
-        files = defaultdict(md5)
-        for path in sorted(self.read(table).inputFiles()):
-            *_, folder, name = path.split("/")
-            files[folder.partition("=")[2]].update(name.encode())
-        return {value: digest.hexdigest() for value, digest in files.items() if value}
+        """For each slice a short text about its files, which changes whenever the slice is written."""
+        folder = Folder(self.spark, self.location(table))
+        return {name.partition("=")[2]: folder.signature(name) for name in folder.names() if "=" in name}
 
     def replace(self, table: str, rows: DataFrame, sliced_by: str | None = None) -> None:
         """Replace the table's rows and schema, wholly or not at all. ``rows`` may read the table."""
@@ -107,14 +103,14 @@ class Warehouse:
         Spark stages the new files and swaps them in once all are written, so a write that fails leaves every slice as
         it was. ``rows`` may read the table.
         """
-        values = [_plain(str(value)) for value in values]
+        names = [f"{column}={_plain(str(value))}" for value in values]
         location = self.extend(table, rows.schema, sliced_by=_plain(column))
-        before = self.slice_files(table) if values else {}
+        folder = Folder(self.spark, location)
+        before = {name: folder.signature(name) for name in names}
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(location, mode="overwrite", partitionBy=column)
-        after = self.slice_files(table) if values else {}
-        for value in values:
-            if after.get(value) == before.get(value):
-                rows.drop(column).limit(0).write.parquet(f"{location}/{column}={value}", mode="overwrite")
+        for name in names:
+            if folder.signature(name) == before[name]:
+                rows.drop(column).limit(0).write.parquet(f"{location}/{name}", mode="overwrite")
         self._announce(table)
 
     def add_slice(self, table: str, rows: DataFrame, column: str, value: int) -> None:

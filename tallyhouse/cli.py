@@ -46,7 +46,8 @@ def _silver(spark: SparkSession, options: Namespace) -> None:
     """Bring Silver and the quarantine up to date with Bronze."""
     warehouse = Warehouse(spark, options.warehouse)
     entities = [entity for entity in ENTITIES if not options.only or entity.name in options.only]
-    _print_routing(silver.refresh_silver(StoredTables(warehouse, _settings(options)), warehouse, entities))
+    stored = StoredTables(warehouse, _settings(options))
+    _print_routing(silver.refresh_silver(stored, warehouse, entities, options.anew))
 
 
 def _gold(spark: SparkSession, options: Namespace) -> None:
@@ -151,7 +152,9 @@ def _parser() -> ArgumentParser:
 
     command("run", _run, job, feeds, changes).add_argument("--database", help="publish the tables under this database")
     command("bronze", _bronze, job, feeds)
-    command("silver", _silver, job).add_argument("--only", nargs="+", choices=[entity.name for entity in ENTITIES])
+    validation = command("silver", _silver, job)
+    validation.add_argument("--only", nargs="+", choices=[entity.name for entity in ENTITIES])
+    validation.add_argument("--anew", action="store_true", help="parse all time exports again, not only the new ones")
     command("gold", _gold, job, changes)
     command("live", _live, job, feeds)
     rebuild = command("rebuild", _rebuild, job)

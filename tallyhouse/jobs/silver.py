@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
@@ -44,17 +45,19 @@ class Routing(NamedTuple):
     dropped: int
 
 
-def refresh_silver(source: Tables, warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> list[Routing]:
+def refresh_silver(
+    source: Tables, warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES, anew: bool = False
+) -> list[Routing]:
     """Bring Silver and the quarantine up to date with the Bronze tables of ``source``, with one date and time for all.
 
-    Time entries from the warehouse's own Bronze are merged in; everything else is rebuilt.
+    Time entries from the warehouse's own Bronze are merged in, unless ``anew``; everything else is rebuilt.
     """
     is_own_bronze = isinstance(source, StoredTables) and source.warehouse.root == warehouse.root
 
     def refresh(entity: Entity) -> Routing:
         bronze = source[entity.bronze_table]
         if entity is ENTRIES and is_own_bronze and BATCH in bronze.columns:
-            merge_entries(warehouse, source.settings)
+            merge_entries(warehouse, source.settings, anew)
             return _entry_routing(warehouse)
         return refresh_entity(entity, bronze, warehouse, source.settings)
 
@@ -77,16 +80,18 @@ def refresh_entity(entity: Entity, bronze: DataFrame, warehouse: Warehouse, sett
     return routing
 
 
-def merge_entries(warehouse: Warehouse, settings: Settings) -> None:
+def merge_entries(warehouse: Warehouse, settings: Settings, anew: bool = False) -> None:
     """Apply the new Bronze batches to the Silver time entries and their quarantine slice. It equals a full rebuild.
 
     Only those batches are parsed. Silver is sliced by week of work and sorted by id, so the copies that the new ones
     compete with are found by a pruned scan, and only weeks in which something changes are written again. Withheld
     copies are judged anew, which releases work dated ahead once its day has come. The newest copy wins however often
     it is offered, so a merge that was stopped is simply repeated.
+
+    Args:
+        anew: Start over from all of Bronze, as is needed after a change of the rules or the loss of a slice.
     """
-    table = ENTRIES.silver_table
-    resumes = warehouse.exists(table) and WEEK in warehouse.read(table).columns
+    table, resumes = ENTRIES.silver_table, not anew and _can_resume(warehouse, settings.today)
     unmerged = changed_slices(warehouse, ENTRIES.bronze_table, table, anew=not resumes)
     with scratch_scope(warehouse.spark), unmerged as batches:
         exports = warehouse.read(ENTRIES.bronze_table).where(F.col(BATCH).isin(batches))
@@ -115,14 +120,20 @@ def replace_rejects(entity: Entity, judged: DataFrame, warehouse: Warehouse, set
     warehouse.replace_slice(QUARANTINE, rejects, "source_table", entity.source_label)
 
 
+def _can_resume(warehouse: Warehouse, today: date) -> bool:
+    """Whether the stored entries come from merges, and none is dated ahead, as after a run for a later day."""
+    if not warehouse.exists(ENTRIES.silver_table):
+        return False
+    silver = warehouse.read(ENTRIES.silver_table)
+    ahead = (F.col(WEEK) >= week_key(F.lit(today))) & (F.col("work_date") > today)
+    return WEEK in silver.columns and silver.where(ahead).isEmpty()
+
+
 def _contest(arrivals: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Set new and withheld copies against the stored entries, and store the outcome. Gives the judged winners."""
     key, silver = ENTRIES.key, warehouse.read(ENTRIES.silver_table)
     withheld = [warehouse.read(_WITHHELD).drop("outcome")] if warehouse.exists(_WITHHELD) else []
-    # Should today be earlier than last time, stored entries may be dated ahead again.
-    ahead = (F.col(WEEK) >= week_key(F.lit(settings.today))) & (F.col("work_date") > settings.today)
-    challenged = lookup(silver.where(near_ids(arrivals, key) & ~ahead), arrivals.select(key), key, "left_semi")
-    holders = materialize(challenged.unionByName(silver.where(ahead)))
+    holders = materialize(lookup(silver.where(near_ids(arrivals, key)), arrivals.select(key), key, "left_semi"))
 
     # A stored copy beats an equal one that is offered again, since only it has a week.
     winners = latest_per_key(union_all([holders, arrivals, *withheld]), [key], [*ENTRIES.precedence, WEEK])
@@ -131,7 +142,9 @@ def _contest(arrivals: DataFrame, warehouse: Warehouse, settings: Settings) -> D
     ousted = holders.join(judged.where(has_outcome(PASSED)), [key, WEEK], "left_anti")
     weeks = [week for (week,) in added.select(WEEK).union(ousted.select(WEEK)).distinct().collect()]
     if weeks:
-        unchallenged = lookup(silver.where(F.col(WEEK).isin(weeks)), holders.select(key), key, "left_anti")
+        # A released entry is no holder, yet a merge that was stopped may have stored it already.
+        decided = holders.select(key).union(added.select(key))
+        unchallenged = lookup(silver.where(F.col(WEEK).isin(weeks)), decided, key, "left_anti")
         confirmed = judged.where(has_outcome(PASSED) & F.col(WEEK).isin(weeks)).select(*silver.columns)
         entries = _by_week(union_all([unchallenged, confirmed, added]))
         warehouse.replace_slices(ENTRIES.silver_table, entries, WEEK, weeks)

@@ -80,18 +80,25 @@ class Archive:
 
     def stream_time_exports(self) -> DataFrame:
         """The time exports as a stream."""
-        return self._arrived(landing.stream_time_exports(self.spark, self.path("time_exports"), bundled=True))
+        return landing.stream_time_exports(self.spark, self._whole("time_exports"), bundled=True)
 
     def stream_sidecars(self) -> DataFrame:
         """The sidecars as a stream."""
-        return self._arrived(landing.stream_sidecars(self.spark, self.path("document_manifests"), bundled=True))
+        return landing.stream_sidecars(self.spark, self._whole("document_manifests"), bundled=True)
 
     def stream_assets(self) -> DataFrame:
         """The binary files as a stream."""
-        return self._arrived(landing.stream_assets(self.spark, self.path("asset_files"), bundled=True))
+        return landing.stream_assets(self.spark, self._whole("asset_files"), bundled=True)
 
     def _bundles(self, table: str, schema: str) -> DataFrame:
         return self._arrived(landing.unbundle(self.spark.read.schema(schema).parquet(self.path(table))))
 
+    def _whole(self, table: str) -> str:
+        """The path to stream. A stream never returns to a bundle, so it must not pass over any of its files."""
+        path = self.path(table)
+        if self.through and self.spark.read.parquet(path).where(F.to_date("landed_at") > self.through).count():
+            raise ValueError(f"{table} cannot be streamed as of {self.through}, since it has later files")
+        return path
+
     def _arrived(self, rows: DataFrame, arrival: str = "_landed_at") -> DataFrame:
         return rows.where(F.col(arrival).cast("date") <= self.through) if self.through else rows

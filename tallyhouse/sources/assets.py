@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import file_extension, file_name
-from tallyhouse.sources.landing import file_lineage, with_empty_files
+from tallyhouse.sources.landing import empty_files, file_lineage
 from tallyhouse.storage.files import listed_files
 
 
@@ -14,7 +14,8 @@ def read_assets(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     """The files below ``folder`` whose name matches the glob ``pattern``, with their ``content``."""
     files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
     listing = listed_files(files).withColumn("timestamp", F.lit(None).cast("bigint"))
-    return with_empty_files(files.select(*file_lineage(), "content"), listing)
+    filled = files.select(*file_lineage(), "content")
+    return filled.union(empty_files(filled, filled, listing))
 
 
 def describe_assets(assets: DataFrame) -> DataFrame:

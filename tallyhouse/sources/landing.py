@@ -116,20 +116,21 @@ def reads_plain_files(files: DataFrame) -> bool:
     return _PLAIN in files.schema["_source_file"].metadata
 
 
-def with_empty_files(files: DataFrame, listing: DataFrame) -> DataFrame:
-    """Add a row for each listed file that Spark did not scan, since it has no bytes. Its fields are null.
+def empty_files(like: DataFrame, scanned: DataFrame, listing: DataFrame) -> DataFrame:
+    """A row for each listed file that Spark did not scan, since it has no bytes. Its fields are null.
 
     Args:
-        files: Plain time exports, sidecars or assets.
+        like: Plain time exports, sidecars or assets; only their columns are used.
+        scanned: The ``_source_file`` of each file that was read.
         listing: The ``path`` of every file as a URI, and its ``timestamp`` in milliseconds.
     """
     listed = listing.select(*_lineage(F.regexp_replace("path", "^file:///", "file:/"), F.col("timestamp") * 1000))
-    empty = listed.join(files.select("_source_file"), "_source_file", "left_anti")
-    if "raw_uri" in files.columns:
+    empty = listed.join(scanned.select("_source_file"), "_source_file", "left_anti")
+    if "raw_uri" in like.columns:
         empty = only_sidecars(empty)
-    if "content" in files.columns:
+    if "content" in like.columns:
         empty = empty.withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True)
+    return like.limit(0).unionByName(empty, allowMissingColumns=True)
 
 
 def _lineage(uri: Column, micros_since_epoch: Column) -> list[Column]:

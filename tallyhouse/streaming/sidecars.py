@@ -14,7 +14,6 @@ from tallyhouse.operators.quality import DROPPED, PASSED, has_outcome
 from tallyhouse.plans.silver import DOCUMENTS, EXPENSES, Entity, is_invoice
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import Settings
-from tallyhouse.sources.assets import describe_assets
 from tallyhouse.storage.progress import changed_slices
 from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.warehouse import Warehouse
@@ -71,7 +70,8 @@ def pair_assets(assets: DataFrame, sidecars: DataFrame, warehouse: Warehouse, wi
     """
     sides = {_ASSET_DIGESTS: (assets, _asset_digests), _DECLARED_DIGESTS: (sidecars, _declared_digests)}
     side_by_side(warehouse.spark, [partial(_keep_digests, warehouse, table, *side) for table, side in sides.items()])
-    digests, declared = (warehouse.read(table) for table in sides)
+    digests = warehouse.read(_ASSET_DIGESTS).withColumnRenamed("_source_file", "file_path")
+    declared = warehouse.read(_DECLARED_DIGESTS).withColumnRenamed("_source_file", "source_file")
     reach = F.make_dt_interval(hours=F.lit(within_hours))
 
     def around(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -112,24 +112,17 @@ def stream_asset_sidecar_pairs(spark: SparkSession, source: Source, warehouse: W
 
 
 def _keep_digests(warehouse: Warehouse, table: str, files: DataFrame, digest: Callable[[DataFrame], DataFrame]) -> None:
-    def store(batch: DataFrame, number: int) -> None:
-        append_batch(warehouse, table, digest(batch), number)
-
     declare_batched(warehouse, table, digest(files).schema)
-    drain_files(files, store, warehouse.checkpoint_path(table))
+    drain_files(files, partial(append_batch, warehouse, table), warehouse.checkpoint_path(table), digest)
 
 
 def _asset_digests(assets: DataFrame) -> DataFrame:
-    return describe_assets(assets).select("file_path", F.col("sha256_checksum").alias("digest"), "_landed_at")
+    return assets.select("_source_file", F.sha2("content", 256).alias("digest"), "_landed_at")
 
 
 def _declared_digests(sidecars: DataFrame) -> DataFrame:
-    return sidecars.select(
-        asset_path("raw_uri").alias("file_path"),
-        F.col("_source_file").alias("source_file"),
-        hex_digest("sha256_checksum").alias("declared"),
-        "_landed_at",
-    )
+    declared = hex_digest("sha256_checksum").alias("declared")
+    return sidecars.select("_source_file", asset_path("raw_uri").alias("file_path"), declared, "_landed_at")
 
 
 def _verdicts(rows: DataFrame, entity: Entity, *more: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyhouse import Settings, StoredTables
 from tallyhouse.jobs import silver
 from tallyhouse.plans.silver import ENTRIES, QUARANTINE
 from tallyhouse.sources import landing
+from tallyhouse.sources.archive import Archive
 from tallyhouse.streaming import entries, monitor, sidecars
 from tallyhouse.streaming.drain import BATCH
 from tallyhouse.tables import WEEK, open_archive
@@ -83,6 +84,9 @@ def test_a_batch_that_failed_halfway_still_withdraws_its_alert(warehouse, send):
 def test_work_dated_ahead_is_released_once_its_day_has_come(warehouse, send):
     send("a", entry("e1", date="2026-09-02"), today=date(2026, 9, 1))
     assert rows_of(warehouse.read(QUARANTINE).select("issue_reason")) == [("Future work_date",)]
+    # The first attempt stops just after the entry has reached Silver.
+    with patch.object(silver, "side_by_side", side_effect=OSError), pytest.raises(OSError):
+        silver.merge_entries(warehouse, Settings(date(2026, 9, 2)))
     silver.merge_entries(warehouse, Settings(date(2026, 9, 2)))
     assert whereabouts(warehouse) == [["e1"], []]
     silver.merge_entries(warehouse, Settings(date(2026, 9, 1)))
@@ -103,6 +107,11 @@ def test_a_correction_parses_only_its_own_batch_and_rewrites_only_its_own_week(w
         assert [week for week, now in warehouse.slice_files(table).items() if files[week] != now] == ["20260831"]
 
 
+def test_an_archive_is_not_streamed_in_part(spark, awkward):
+    with pytest.raises(ValueError, match="later files"):
+        Archive(spark, awkward, through=TODAY).stream_time_exports()
+
+
 def test_the_monitor_counts_every_file_once(spark, awkward, warehouse, tmp_path):
     for folder in deliveries(tmp_path, "time_exports", 2):
         monitor.monitor_ingest(landing.stream_time_exports(spark, folder, bundled=True), warehouse)

@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# So many keys of a lookup are broadcast. No other key can then hold more than this fraction of the rows.
+# At most so many keys of a join are broadcast, and no other can then hold more than that fraction of the rows.
 _HEAVY_KEYS = 10_000
+# A key with no more rows than this burdens no task, so it need not even be ranked.
+_LIGHT_WEIGHT = 100
 
 
 def spare_name(rows: DataFrame, wish: str) -> str:
@@ -26,7 +28,7 @@ def join_skewed(rows: DataFrame, table: DataFrame, key: str, weight: str) -> Dat
     Rows of the heaviest keys are served where they lie, by a broadcast of fixed size. Only the others are
     shuffled. Both sides are read more than once, so they should be stored tables.
     """
-    heavy = F.broadcast(table.orderBy(F.desc(weight), key).limit(_HEAVY_KEYS))
+    heavy = F.broadcast(table.where(F.col(weight) > _LIGHT_WEIGHT).orderBy(F.desc(weight), key).limit(_HEAVY_KEYS))
     return rows.join(heavy, key).unionByName(rows.join(heavy, key, "left_anti").join(table, key))
 
 

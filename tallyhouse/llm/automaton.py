@@ -22,8 +22,9 @@ from tallyhouse.llm.ragged import Ragged, offsets_of
 _Table = np.ndarray | memoryview
 
 _START = 0
-# The table's rows are cut into blocks of so many bytes, and equal blocks are stored once.
+# The table's rows are cut into blocks of so many bytes, which a state shares with those it was copied from.
 _BLOCK_BYTES = 64
+_BLOCK_BITS = 8 * _BLOCK_BYTES
 # Advancing in step pays off only for about so many words or more. The longest few go on one by one.
 _FEWEST_IN_STEP = 24
 
@@ -74,6 +75,35 @@ class _Endings:
         return longest
 
 
+class _Draft:
+    """The transition table while it is built. ``after`` has the row of the state that each token leads to."""
+
+    def __init__(self, token_count: int):
+        self.after = np.zeros((token_count, token_count // _BLOCK_BITS + 1), np.int32)
+        self._blocks = [0]
+
+    def is_barred(self, token: int, column: int) -> bool:
+        place, bit = divmod(column, _BLOCK_BITS)
+        return self._blocks[self.after[token, place]] >> bit & 1 == 1
+
+    def bar(self, token: int, column: int, count: int) -> None:
+        """Take the arcs of ``count`` columns from the state after the token. Other states keep theirs."""
+        place, bit = divmod(column, _BLOCK_BITS)
+        bits = ((1 << count) - 1) << bit
+        while bits:
+            self._blocks.append(self._blocks[self.after[token, place]] | bits & ((1 << _BLOCK_BITS) - 1))
+            self.after[token, place] = len(self._blocks) - 1
+            place, bits = place + 1, bits >> _BLOCK_BITS
+
+    def finish(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's state, the rows of the distinct states from the start on, and the blocks still in use."""
+        states = {bytes(self.after[0].nbytes): _START}
+        targets = np.array([states.setdefault(row.tobytes(), len(states)) for row in self.after], np.int32)
+        rows, used = pd.factorize(np.frombuffer(b"".join(states), np.int32))
+        blocks = np.frombuffer(b"".join(self._blocks[at].to_bytes(_BLOCK_BYTES, "little") for at in used), np.uint8)
+        return targets, rows.astype(np.int32).reshape(len(states), -1), blocks.reshape(-1, _BLOCK_BYTES)
+
+
 @dataclass(frozen=True)
 class TokenAutomaton:
     """The compiled tables.
@@ -83,7 +113,7 @@ class TokenAutomaton:
         widths: The number of symbols that each token spans.
         columns: Each token's bit in a row of the table.
         rows: For each state the numbers of the blocks that make up its row.
-        blocks: The distinct blocks. A set bit bars an arc.
+        blocks: The blocks. A set bit bars an arc.
     """
 
     targets: np.ndarray
@@ -99,20 +129,18 @@ class TokenAutomaton:
         merges = merges.tolist()
         columns, heirs = _lay_out_columns(merges, token_count)
         spellings = [(token,) for token in range(token_count)]
-        # A state is the set of its barred arcs, as the bits of an integer.
-        state_after = [0] * token_count
+        table = _Draft(token_count)
         for left, right, merged in merges:
             # A pair that earlier merges never leave side by side gets no gadget, and its token no arc.
-            if not state_after[left] >> columns[right] & 1:
+            if not table.is_barred(left, columns[right]):
                 spellings[merged] = spellings[left] + spellings[right]
-                state_after[merged] = state_after[right]
-                state_after[left] |= ((1 << heirs[right]) - 1) << columns[right]
+                table.after[merged] = table.after[right]
+                table.bar(left, columns[right], heirs[right])
             heirs[left] -= heirs[merged]
 
-        states = {0: _START}
-        targets = [states.setdefault(state, len(states)) for state in state_after]
-        tables = (np.array(table, np.int32) for table in (targets, list(map(len, spellings)), columns))
-        return cls(*tables, *_in_blocks(list(states), token_count), _Endings.of(spellings))
+        targets, rows, blocks = table.finish()
+        widths = np.array(list(map(len, spellings)), np.int32)
+        return cls(targets, widths, np.array(columns, np.int32), rows, blocks, _Endings.of(spellings))
 
     def encode(self, words: Ragged) -> Ragged:
         """The tokens of each word of symbols: the one path from the start that spells it."""
@@ -183,13 +211,3 @@ def _lay_out_columns(merges: list[list[int]], token_count: int) -> tuple[list[in
     for left, _, merged in merges:
         columns[merged] = columns[left] + distances[merged]
     return columns, heirs
-
-
-def _in_blocks(states: list[int], token_count: int) -> tuple[np.ndarray, np.ndarray]:
-    starts = range(0, token_count // 8 + 1, _BLOCK_BYTES)
-    blocks: dict[bytes, int] = {}
-    rows = np.empty((len(states), len(starts)), np.int32)
-    for number, state in enumerate(states):
-        bits = state.to_bytes(len(starts) * _BLOCK_BYTES, "little")
-        rows[number] = [blocks.setdefault(bits[start : start + _BLOCK_BYTES], len(blocks)) for start in starts]
-    return rows, np.frombuffer(b"".join(blocks), np.uint8).reshape(-1, _BLOCK_BYTES)

@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.ragged import Ragged, offsets_of
 
 MEGABYTE = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -20,6 +21,15 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session has a limit of its own.
+
+    An executor holds several copies of a batch outside its heap, and with texts the default is tens of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 3 * MEGABYTE)
+
+
 def portions(texts: pa.Array, max_bytes: int = MEGABYTE) -> Iterator[slice]:
     """Consecutive ranges of rows with at most ``max_bytes`` of text. A longer text gets a range of its own."""
     offsets, start = Ragged.from_arrow(texts).offsets, 0
@@ -27,6 +37,8 @@ def portions(texts: pa.Array, max_bytes: int = MEGABYTE) -> Iterator[slice]:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
         yield slice(start, end)
         start = end
+    # Workers outlive their tasks, and Arrow would hold on to the most memory that any of them ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(text: Column, compute: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = MEGABYTE) -> Column:
@@ -37,6 +49,7 @@ def per_text(text: Column, compute: Callable[[pa.Array], pa.Array], returns: str
             for rows in portions(texts, max_bytes):
                 yield compute(texts[rows])
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(over_batches, returns)(text)
 
 

@@ -89,5 +89,5 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         ids = codec.encode(texts)
         return struct_of(ids=ids.to_arrow(), decoded=codec.decode(ids))
 
-    both = per_text(or_empty("text"), there_and_back, "ids binary, decoded string", PORTION_BYTES // 2)
+    both = per_text(or_empty("text"), there_and_back, "ids binary, decoded string", PORTION_BYTES)
     return docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")

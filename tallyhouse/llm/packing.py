@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.llm.batches import or_empty, portions
+from tallyhouse.llm.batches import or_empty, portions, prefer_small_batches
 from tallyhouse.llm.bpe import ID_BYTES, compile_codec
 from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.llm.vocabulary import PORTION_BYTES
@@ -41,6 +41,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
             for rows in portions(batch["text"], PORTION_BYTES):
                 yield _pieces(batch["doc_id"][rows], codec.encode(batch["text"][rows]), end_id, capacity)
 
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Two Unicode noncharacters, which are reserved for a program's own use.
-_MARK = "﷐﷯"
+_MARK = chr(0xFDD0) + chr(0xFDEF)
 _UP_TO_NUMBER = r"""(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)"""
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 

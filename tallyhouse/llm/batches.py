@@ -16,11 +16,6 @@ MEGABYTE = 1 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def or_empty(text: Column | str) -> Column:
-    """The text, with null as the empty text."""
-    return F.coalesce(text, F.lit(""))
-
-
 def prefer_small_batches(spark: SparkSession) -> None:
     """Have Spark hand Python a few megabytes at a time, unless the session has a limit of its own.
 

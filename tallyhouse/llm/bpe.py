@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.automaton import TokenAutomaton
-from tallyhouse.llm.batches import or_empty, per_text, struct_of
+from tallyhouse.llm.batches import per_text, struct_of
+from tallyhouse.llm.frames import or_empty
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.vocabulary import PORTION_BYTES, Vocabulary, spelled_bytes
 

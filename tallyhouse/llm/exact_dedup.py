@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import or_empty
 from tallyhouse.llm.bloom import MAX_FILTER_BYTES, BloomFilter
-from tallyhouse.llm.frames import first_document, join_skewed
+from tallyhouse.llm.frames import first_document, join_skewed, or_empty
 from tallyhouse.storage.scratch import materialize
 
 # Every run of white space but a lone blank, which is by far the most common and needs no rewriting.

@@ -1,10 +1,7 @@
-"""DataFrame steps that several corpus operators share."""
+"""DataFrame steps that several corpus operators share. None of them runs Python on executors."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +11,11 @@ _HEAVY_KEYS = 10_000
 _LIGHT_WEIGHT = 100
 
 
+def or_empty(text: Column | str) -> Column:
+    """The text, with null as the empty text."""
+    return F.coalesce(text, F.lit(""))
+
+
 def spare_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}
@@ -41,21 +43,3 @@ def first_document(docs: DataFrame, group: Column) -> DataFrame:
     by_id = Window.partitionBy(key).orderBy(F.asc_nulls_last("doc_id"), "text")
     ranked = docs.withColumn(key, group).withColumn(rank, F.row_number().over(by_id))
     return ranked.where(F.col(rank) == 1).drop(key, rank)
-
-
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, describe: Callable[[Column], Column], max_examples: int
-) -> pa.Table:
-    """Collect ``features`` and ``label`` of at most ``max_examples`` labelled documents, in a fixed random order.
-
-    Args:
-        labels: Columns ``doc_id`` and ``label``. Only 0 and 1 count, and of conflicting labels the lower wins.
-        describe: Gives the features of a text. They must be of bounded size.
-    """
-    shuffled = [F.xxhash64("doc_id"), "doc_id"]
-    known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
-    chosen = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(*shuffled).limit(max_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    described = examples.withColumns({"tie": F.hash("text"), "features": describe(F.col("text"))})
-    # The second limit keeps the bound where several documents share an id.
-    return described.orderBy(*shuffled, "tie").limit(max_examples).select("features", "label").toArrow()

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.llm.batches import or_empty, portions, prefer_small_batches
+from tallyhouse.llm.batches import portions, prefer_small_batches
 from tallyhouse.llm.bpe import ID_BYTES, compile_codec
+from tallyhouse.llm.frames import or_empty
 from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.llm.vocabulary import PORTION_BYTES
 from tallyhouse.storage.scratch import materialize

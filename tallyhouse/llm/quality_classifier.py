@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from tallyhouse.llm.batches import or_empty, per_text, split_words
-from tallyhouse.llm.frames import labelled_sample
+from tallyhouse.llm.batches import per_text, split_words
+from tallyhouse.llm.examples import labelled_sample
+from tallyhouse.llm.frames import or_empty
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.text_statistics import numbers_within_texts
 

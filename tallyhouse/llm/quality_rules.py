@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decision_list import DecisionList
-from tallyhouse.llm.frames import labelled_sample
+from tallyhouse.llm.examples import labelled_sample
 from tallyhouse.llm.text_statistics import COUNTS, text_statistics
 
 MAX_EXAMPLES = 20_000

@@ -30,8 +30,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import or_empty, portions, struct_of, whole_groups
-from tallyhouse.llm.frames import join_skewed
+from tallyhouse.llm.batches import portions, struct_of, whole_groups
+from tallyhouse.llm.frames import join_skewed, or_empty
 from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.llm.suffix_array import GRAM_BYTES, Suffix, cut_segments, maximal_repeats
 from tallyhouse.storage.scratch import materialize

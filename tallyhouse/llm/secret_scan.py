@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import or_empty
+from tallyhouse.llm.frames import or_empty
 
 MASK = "[SECRET]"
 _SCAN_BLOCK = 256

@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm.batches import or_empty, per_text, split_words, whole_groups
+from tallyhouse.llm.batches import per_text, split_words, whole_groups
 from tallyhouse.llm.bloom import BloomFilter
-from tallyhouse.llm.frames import first_document, join_skewed, spare_name
+from tallyhouse.llm.frames import first_document, join_skewed, or_empty, spare_name
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.operators.components import with_component
 from tallyhouse.storage.scratch import materialize

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from tallyhouse.llm.batches import numbered, or_empty, per_text, split_words, struct_of
+from tallyhouse.llm.batches import numbered, per_text, split_words, struct_of
+from tallyhouse.llm.frames import or_empty
 from tallyhouse.llm.ragged import Ragged
 
 COUNTS = (

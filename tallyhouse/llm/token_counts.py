@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import or_empty, per_text
+from tallyhouse.llm.batches import per_text
+from tallyhouse.llm.frames import or_empty
 from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.llm.vocabulary import PORTION_BYTES, Vocabulary
 

@@ -17,7 +17,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import or_empty
+from tallyhouse.llm.frames import or_empty
 
 ALLOW, BLOCK = "allow", "block"
 MAX_EXAMPLES = 50_000

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.decision_list import DecisionList
-from tallyhouse.llm.frames import labelled_sample
+from tallyhouse.llm.examples import labelled_sample
 from tallyhouse.llm.quality_rules import apply_rules, learn_rules
 from tests.llm import brute_force
 from tests.llm.corpus import frame, rated_texts

@@ -7,41 +7,57 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.numbers import or_zero
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.entries import with_parsed_logs
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.drain import drain
+from tallyhouse.streaming.drain import BATCH, drain_files
 from tallyhouse.tables import Source, open_archive
 
 INGEST_MONITOR = "live_ingest_monitor"
 LATE_AFTER_DAYS = 7
+_TOTALS = "_ingest_totals"
 
 
-def ingest_volume(exports: DataFrame) -> DataFrame:
-    """Files, empty files, raw entries and late entries per day of arrival and sending system."""
-    landed = F.col("landed_date")
-    files = with_parsed_logs(exports, ["date"]).withColumn("landed_date", F.col("_landed_at").cast("date"))
+def file_volume(exports: DataFrame) -> DataFrame:
+    """What each file adds to the counts of its day of arrival and sending system."""
+    landed = F.col("_landed_at").cast("date")
+    held = or_zero(F.array_size("logs"))
     late = F.filter("logs", lambda entry: F.datediff(landed, parse_date(entry["date"])) > LATE_AFTER_DAYS)
-    sizes = files.select(
-        landed, "system_name", or_zero(F.array_size("logs")).alias("held"), or_zero(F.array_size(late)).alias("late")
-    )
-    return sizes.groupBy(landed, "system_name").agg(
-        F.count("*").alias("files"),
-        F.count_if(F.col("held") == 0).alias("empty_files"),
-        F.sum("held").alias("entries"),
-        F.sum("late").alias("late_entries"),
+    return with_parsed_logs(exports, ["date"]).select(
+        "_source_file",
+        landed.alias("landed_date"),
+        "system_name",
+        F.lit(1).alias("files"),
+        (held == 0).cast("int").alias("empty_files"),
+        held.alias("entries"),
+        or_zero(F.array_size(late)).alias("late_entries"),
     )
 
 
+def daily_volume(volumes: DataFrame) -> DataFrame:
+    """Files, empty files, raw entries and late entries per day and system, from single files or earlier totals."""
+    counts = ("files", "empty_files", "entries", "late_entries")
+    return volumes.groupBy("landed_date", "system_name").agg(*(F.sum(name).alias(name) for name in counts))
+
+
 def monitor_ingest(exports: DataFrame, warehouse: Warehouse) -> None:
-    """Bring the stored :func:`ingest_volume` up to date with a stream of exports.
+    """Bring the stored :func:`daily_volume` up to date with a stream of exports. No file is too late.
 
-    There is no watermark, because no file is too late. The state is one row per day and system, and each
-    batch writes all of it, so a repeated or interrupted write needs no repair.
+    A plain file of zero bytes never reaches a streaming aggregate, so each batch is added to stored totals instead,
+    where such a file is an empty one without a system. The totals have one row per day and system, and carry the
+    number of their last batch, so a repeated batch is not added twice.
     """
-    volume = ingest_volume(exports)
-    checkpoint = warehouse.checkpoint_path(INGEST_MONITOR)
-    drain(volume, lambda totals, _: warehouse.replace(INGEST_MONITOR, totals), checkpoint, mode="complete")
+
+    def add(volumes: DataFrame, number: int) -> None:
+        totals = warehouse.read(_TOTALS)
+        if totals.where(F.col(BATCH) >= number).isEmpty():
+            warehouse.replace(_TOTALS, daily_volume(union_all([totals, volumes])).withColumn(BATCH, F.lit(number)))
+        warehouse.replace(INGEST_MONITOR, warehouse.read(_TOTALS).drop(BATCH))
+
+    volume = daily_volume(file_volume(exports))
     warehouse.extend(INGEST_MONITOR, volume.schema)
+    warehouse.extend(_TOTALS, volume.withColumn(BATCH, F.lit(0)).schema)
+    drain_files(exports, add, warehouse.checkpoint_path(_TOTALS), file_volume)
 
 
 def stream_ingest_monitor(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """The live tables end up as stated, whatever the order of files, the batches and the restarts."""
 
+import json
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -118,6 +120,32 @@ def test_the_monitor_counts_every_file_once(spark, awkward, warehouse, tmp_path)
     assert_same(warehouse.read(monitor.INGEST_MONITOR), stated(awkward, "stream_ingest_monitor"))
 
 
+def test_the_monitor_counts_files_of_zero_bytes_and_a_repeated_batch_once(spark, warehouse, tmp_path):
+    inbox, replace = tmp_path / "inbox", warehouse.replace
+    inbox.mkdir()
+
+    def land(name, content):
+        (inbox / name).write_text(content)
+        os.utime(inbox / name, (86400, 86400))
+
+    def drained():
+        monitor.monitor_ingest(landing.stream_time_exports(spark, str(inbox)), warehouse)
+        return rows_of(warehouse.read(monitor.INGEST_MONITOR))
+
+    def stop_after_writing(table, rows):
+        replace(table, rows)
+        raise OSError("stopped")
+
+    land("full.json", json.dumps({"system_name": "clock", "logs": [entry("e1"), entry("e2", date="1969-12-01")]}))
+    land("nothing.json", "")
+    with patch.object(warehouse, "replace", stop_after_writing), pytest.raises(Exception, match="stopped"):
+        drained()
+    day = date(1970, 1, 2)
+    assert drained() == [(day, None, 1, 1, 0, 0), (day, "clock", 1, 0, 2, 1)]
+    land("nothing again.json", "")
+    assert drained() == [(day, None, 2, 2, 0, 0), (day, "clock", 1, 0, 2, 1)]
+
+
 def test_every_sidecar_is_routed_once(spark, awkward, warehouse, tmp_path):
     for folder in deliveries(tmp_path, "document_manifests", 2):
         sidecars.route_sidecars(landing.stream_sidecars(spark, folder, bundled=True), warehouse, Settings())

@@ -3,6 +3,9 @@
 The distinct words of a batch are held as one ragged array of symbols. In each step every word applies its own
 lowest-ranked pair, all words at once. A word without a pair left leaves the array, and the symbols that it still
 has are its tokens.
+
+A word takes a step for every distinct merge in it, and every step passes over all of it. Words are therefore first
+cut wherever no merge can join two neighbours, which leaves the tokens as they are and huge words cheap.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ _NO_MERGE = np.iinfo(np.uint32).max
 
 def token_count(text: Column | str, tokenizer_path: str) -> Column:
     """How many tokens the tokenizer makes of the text. None are added, and a special string counts as one."""
-    count = partial(_count_texts, vocabulary=Vocabulary.read(tokenizer_path))
+    vocabulary = Vocabulary.read(tokenizer_path)
+    count = partial(_count_texts, vocabulary=vocabulary, joints=_joints(vocabulary.merges))
     return per_text(or_empty(text), count, "long", PORTION_BYTES)
 
 
@@ -36,13 +40,32 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return docs.select("doc_id", n_bytes.alias("n_bytes"), token_count("text", tokenizer_path).alias("n_tokens"))
 
 
-def _count_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+def _count_texts(texts: pa.Array, vocabulary: Vocabulary, joints: pd.Index) -> pa.Array:
     texts, chunks, words = vocabulary.split(texts)
-    per_word = _surviving_symbols(words, vocabulary.merges)
+    parts = _independent_parts(words, joints)
+    tokens_before = offsets_of(_surviving_symbols(parts, vocabulary.merges))
+    per_word = np.diff(tokens_before[np.searchsorted(parts.offsets, words.offsets)])
     per_chunk = chunks.sums(per_word[chunks.values])
     return pa.array(texts.sums(per_chunk[texts.values]))
 
 
+def _joints(merges: np.ndarray) -> pd.Index:
+    """The pairs of initial symbols that stand to either side of the seam of some merge."""
+    first, last, seams = {}, {}, set()
+    for left, right, merged in merges.tolist():
+        first[merged], last[merged] = first.get(left, left), last.get(right, right)
+        seams.add((last.get(left, left), first.get(right, right)))
+    return pd.Index(_pair_keys(*np.array(list(seams), np.int64).reshape(-1, 2).T))
+
+
+def _independent_parts(words: Ragged, joints: pd.Index) -> Ragged:
+    """Cut the words between all neighbours that are no joint."""
+    is_cut = np.zeros(len(words.values) + 1, bool)
+    is_cut[1:-1] = joints.get_indexer(_pair_keys(words.values[:-1], words.values[1:])) < 0
+    is_cut[words.offsets] = True
+    return Ragged(words.values, np.flatnonzero(is_cut))
+
+
 def _surviving_symbols(words: Ragged, merges: np.ndarray) -> np.ndarray:
     """How many symbols each word has once no merge applies."""
     pairs = pd.Index(_pair_keys(merges[:, 0], merges[:, 1]))

@@ -1,5 +1,6 @@
 import json
 import random
+import string
 from itertools import product
 from pathlib import Path
 
@@ -70,6 +71,12 @@ def test_words_of_many_thousand_letters(spark):
     assert rows_of(found) == [(n, packed_ids(ids), len(ids)) for n, ids in enumerate(wanted)]
 
 
+def test_a_word_of_a_million_letters_is_counted_whole(spark):
+    texts = ["".join(random.Random(9).choices(string.ascii_lowercase, k=1_000_000))]
+    counts = count_tokens(frame(spark, enumerate(texts)), tokenizer_file(queries.COUNTING_TOKENIZER))
+    assert rows_of(counts) == [(0, 1_000_000, len(library_ids(queries.COUNTING_TOKENIZER, texts)[0]))]
+
+
 def test_a_byte_level_round_trip_is_exact(spark, texts):
     path = tokenizer_file(queries.COUNTING_TOKENIZER)
     decoded = frame(spark, enumerate(texts)).select("doc_id", bpe.decode(bpe.encode("text", path), path))

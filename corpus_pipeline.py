@@ -7,6 +7,9 @@ return the columns that they were given. Nulls, repeated rows, empty tables and
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,9 @@ from tallyhouse.llm.quality_classifier import drop_low_quality
 from tallyhouse.llm.queries import packing_plan, quality_model, read_table
 from tallyhouse.llm.secret_scan import mask_secrets
 from tallyhouse.llm.simhash import SimHash, drop_near_duplicates
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.llm.stages import run_stages, stage_result
+from tallyhouse.session import start_session
+from tallyhouse.storage.scratch import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +64,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet, and the next stage reads it."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet, and the next stage reads it.
+
+    Args:
+        output: Keeps the results, and a run that finds some there goes on from them. Take a new folder once the
+            documents or the stages have changed. Without one, the results end with the application.
+    """
+    return run_stages(STAGES, read_table(spark, sf_dir), sf_dir, output or scratch_folder(spark))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--corpus", required=True, help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the results; name it again to resume")
+    options = parser.parse_args(arguments)
+    spark = start_session()
+    run(spark, options.corpus, options.output)
+    for name, _ in STAGES:
+        print(name, stage_result(spark, options.output, name).count())
+
+
+if __name__ == "__main__":
+    main()

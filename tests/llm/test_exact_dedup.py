@@ -1,13 +1,14 @@
 from collections import Counter
 
+import duckdb
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import expected, queries
 from tallyhouse.llm.bloom import BloomFilter
 from tallyhouse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm import brute_force
 from tests.llm.corpus import frame
-from tests.support import rows_of
+from tests.support import assert_same, rows_of, sample_archive
 
 
 def test_every_document_learns_which_copy_stays(spark, mixed_corpus, texts):
@@ -21,6 +22,13 @@ def test_every_document_learns_which_copy_stays(spark, mixed_corpus, texts):
     assert rows_of(queries.exact_duplicate_groups(spark, mixed_corpus)) == wanted
 
 
+def test_the_sample_corpus_is_grouped_as_stated_in_sql(spark):
+    folder, connection = sample_archive("sf0.01"), duckdb.connect()
+    connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+    stated = connection.sql(expected.EXACT_DUPLICATE_GROUPS).to_arrow_table()
+    assert_same(queries.exact_duplicate_groups(spark, folder), stated)
+
+
 def test_one_row_of_each_text_stays_whatever_its_id(spark):
     copies = [(2, "a b"), (1, "a\n b"), (1, "a\n b"), (None, "a b")]
     rows = [*copies, (3, " a b"), (3, "A b"), (None, "c"), (5, None), (6, "")]

@@ -8,10 +8,15 @@ The list of a single term holds a 256th of the corpus, so the index stores lists
 ``k`` shared bytes of a near pair lie among the first ``d + k`` positions, and there is a list for each choice of
 ``k`` of those. No pair is lost. Equal fingerprints are indexed once, long lists are cut into blocks that meet
 pairwise in different tasks, and a task returns a spanning forest of its links instead of the links.
+
+Pairwise blocks cost the square of a list's length, which a huge group of near copies would make unaffordable. Its
+lists are therefore narrowed first, by the same reasoning that the index rests on: however the bits are dealt into
+``d + 1`` parts, a near pair agrees in a whole part.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,10 +34,13 @@ from tallyhouse.llm.bloom import BloomFilter
 from tallyhouse.llm.frames import first_document, join_skewed, or_empty, spare_name
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.operators.components import with_component
+from tallyhouse.operators.joins import union_all
 from tallyhouse.storage.scratch import materialize
 
 _HASH_SEED = 42
 _POSITIONS = 8
+# Each narrowing fixes a share of the bits in which a list's members differ. Lists that outlast so many are tiled whole.
+_NARROWINGS = 6
 
 
 @dataclass(frozen=True)
@@ -44,12 +52,14 @@ class SimHash:
         max_distance: Fingerprints link if at most so many bits differ.
         key_bytes: How many terms an index list intersects. More give more and shorter lists, and the same result.
         block_size: Longer lists are cut into blocks of about this size. It does not change the result either.
+        max_blocks: A list of more blocks is narrowed into shorter ones, again with the same result.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
     key_bytes: int = 3
     block_size: int = 2000
+    max_blocks: int = 16
 
     def __post_init__(self) -> None:
         if not 0 < self.key_bytes <= _POSITIONS - self.max_distance:
@@ -141,9 +151,30 @@ def _index_tiles(prints: DataFrame, settings: SimHash) -> DataFrame:
     lists = [F.xxhash64(*(byte_at[position] + 256 * position for position in choice)) for choice in choices]
     postings = prints.select("fingerprint", F.explode(F.array(*lists)).alias("list"))
 
-    sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / settings.block_size).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    meetings = postings.join(materialize(sizes.where("blocks > 1")), "list", "left").select(
+    overlong, settled = F.col("blocks") > settings.max_blocks, []
+    for depth in range(_NARROWINGS + 1):
+        sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / settings.block_size).alias("blocks"))
+        long_lists = materialize(sizes.where("blocks > 1"))
+        sized = postings.join(long_lists, "list", "left").fillna({"blocks": 1})
+        if depth == _NARROWINGS or long_lists.where(overlong).isEmpty():
+            break
+        settled.append(sized.where(~overlong))
+        postings = materialize(_narrowed(sized.where(overlong), settings.max_distance + 1, seed=depth))
+    return _tiled(union_all([*settled, sized]))
+
+
+def _narrowed(postings: DataFrame, parts: int, seed: int) -> DataFrame:
+    """Deal the bits into parts, and replace each list by those of its members that agree in one part."""
+    bits = random.Random(seed).sample(range(64), 64)
+    masks = np.array([sum(1 << bit for bit in bits[part::parts]) for part in range(parts)], np.uint64).view(np.int64)
+    lists = [F.xxhash64("list", F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks.tolist()]
+    return postings.select("fingerprint", F.explode(F.array(*lists)).alias("list"))
+
+
+def _tiled(postings: DataFrame) -> DataFrame:
+    """Enter each posting wherever its own block meets one of the list's ``blocks``."""
+    blocks = F.col("blocks")
+    meetings = postings.select(
         "list",
         "fingerprint",
         F.pmod(F.xxhash64("fingerprint"), blocks).alias("own"),

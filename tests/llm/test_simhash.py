@@ -27,7 +27,11 @@ def test_other_shingle_lengths(spark, texts, width):
     assert rows_of(found) == [(n, signed(brute_force.simhash(text, width))) for n, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("settings", [SimHash(block_size=16), SimHash(max_distance=4, key_bytes=1)], ids=str)
+@pytest.mark.parametrize(
+    "settings",
+    [SimHash(block_size=16), SimHash(block_size=16, max_blocks=2), SimHash(max_distance=4, key_bytes=1)],
+    ids=str,
+)
 def test_no_link_is_lost_in_chains_or_dense_clusters(spark, settings):
     draw = random.Random(3)
 
@@ -47,6 +51,18 @@ def test_no_link_is_lost_in_chains_or_dense_clusters(spark, settings):
     assert list(map(labels.index, labels)) == brute_force.components(prints, settings.max_distance)
 
 
+def test_pairs_that_meet_only_in_overlong_lists_survive_the_narrowing(spark):
+    draw = random.Random(4)
+    # All share the first three bytes, and partners differ in each of the next three, so they have just one list.
+    firsts = [draw.getrandbits(39) << 24 for _ in range(200)]
+    partners = [bits ^ sum(1 << (8 * byte + draw.randrange(8)) for byte in (3, 4, 5)) for bits in firsts]
+    table = spark.createDataFrame([(bits,) for bits in firsts + partners], "fingerprint long")
+    connected = connect_fingerprints(table, SimHash(block_size=1, max_blocks=1))
+    label = dict(connected.select("fingerprint", "component").collect())
+    labels = [label[bits] for bits in firsts + partners]
+    assert list(map(labels.index, labels)) == 2 * list(range(len(firsts)))
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark, texts):
     groups = brute_force.components(list(map(brute_force.simhash, texts)))
     strays = [(20, "another text under an id that is taken"), (None, "a text that has no id")]

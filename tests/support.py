@@ -8,10 +8,12 @@ from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyhouse.expected import expected_sql, standalone
 from tallyhouse.session import start_session
@@ -65,6 +67,32 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def shuffled_rows(column: str) -> Iterator[list[int]]:
+    """Gathers, for each Parquet write in the block, how many rows with this column its plan shuffles."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counted(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        rows = writer._df.select("*")
+        rows.collect()
+        counts.append(_shuffled(rows._jdf.queryExecution().executedPlan(), column))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", counted):
+        yield counts
+
+
+def _shuffled(plan: JavaObject, column: str) -> int:
+    kind, children = plan.getClass().getSimpleName(), plan.children()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled(plan.executedPlan(), column)
+    if kind.endswith("QueryStageExec"):
+        return _shuffled(plan.plan(), column)
+    moves = kind == "ShuffleExchangeExec" and column in plan.schema().catalogString()
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if moves else 0
+    return own + sum(_shuffled(children.apply(at), column) for at in range(children.size()))
+
+
 def sample_archive(scale: str) -> str:
     """The folder of one of the sample archives."""
     if "TEST_DATA_DIR" not in os.environ:

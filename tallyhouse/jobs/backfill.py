@@ -12,8 +12,12 @@ from tallyhouse.functions.numbers import or_zero, total
 from tallyhouse.jobs.serving import refresh_dashboards
 from tallyhouse.operators.joins import join_rollups
 from tallyhouse.session import side_by_side
+from tallyhouse.staged import StagedHistory, staged
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.tables import SNAPSHOT_DATE, SNAPSHOTS, ArchiveTables, History
+from tallyhouse.tables import SNAPSHOT_DATE, SNAPSHOTS, ArchiveTables
+
+# A writing task sorts its rows by day, and would spill them if it had those of a long range.
+_TASK_DAYS_PER_WRITE = 3
 
 
 def backfill_snapshots(tables: ArchiveTables, warehouse: Warehouse, first: date, last: date) -> dict[str, list[date]]:
@@ -26,19 +30,21 @@ def backfill_snapshots(tables: ArchiveTables, warehouse: Warehouse, first: date,
         The days that each table lacked.
     """
     days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
+    stored = {table: set(warehouse.slices(table)) for table in SNAPSHOTS}
+    lacked = {table: [day for day in days if day.isoformat() not in stored[table]] for table in SNAPSHOTS}
 
-    def fill(table: str) -> list[date]:
-        stored = set(warehouse.slices(table))
-        missing = [day for day in days if day.isoformat() not in stored]
-        if missing:
-            marts = History(tables.archive, tables.settings, missing)[SNAPSHOTS[table]]
-            stamped = marts.withColumn("_updated_at", F.lit(tables.settings.started_at))
-            warehouse.replace_slices(table, stamped, SNAPSHOT_DATE, missing)
-        return missing
+    def fill(table: str, history: StagedHistory) -> None:
+        missing = lacked[table]
+        stamped = history[SNAPSHOTS[table]].withColumn("_updated_at", F.lit(tables.settings.started_at))
+        step = _TASK_DAYS_PER_WRITE if table == "fact_task_snapshot" else len(missing)
+        for some in (missing[start : start + step] for start in range(0, len(missing), step)):
+            warehouse.replace_slices(table, stamped.where(F.col(SNAPSHOT_DATE).isin(some)), SNAPSHOT_DATE, some)
 
-    filled = side_by_side(warehouse.spark, [partial(fill, table) for table in SNAPSHOTS])
+    with staged(tables) as shared:
+        history = StagedHistory(shared, list(set().union(*lacked.values())))
+        side_by_side(warehouse.spark, [partial(fill, table, history) for table in SNAPSHOTS if lacked[table]])
     refresh_dashboards(warehouse)
-    return dict(zip(SNAPSHOTS, filled))
+    return lacked
 
 
 def project_days(warehouse: Warehouse, run_dates: list[date]) -> DataFrame:

@@ -20,6 +20,7 @@ from tallyhouse.plans.silver import DOCUMENTS, ENTITIES, ENTRIES, EXPENSES, PROJ
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import ARCHIVE_DAY, FIRST_ARCHIVE_DAY
 from tallyhouse.sources import schemas
+from tallyhouse.staged import staged
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.tables import FACTS, SNAPSHOT_DATE, SNAPSHOTS, ArchiveTables, Source, open_archive
@@ -149,8 +150,9 @@ def snapshot_backfill(
     """
     tables, warehouse = _open(spark, source, warehouse)
     absent = [table for table in SNAPSHOTS if not warehouse.exists(table)]
-    side_by_side(spark, [partial(_snapshots, table, tables, warehouse) for table in absent])
-    backfill.backfill_snapshots(tables, warehouse, first, min(last, tables.settings.today))
+    with staged(tables) as shared:
+        side_by_side(spark, [partial(_snapshots, table, shared, warehouse) for table in absent])
+        backfill.backfill_snapshots(shared, warehouse, first, min(last, tables.settings.today))
     return backfill.project_days(warehouse, tables.archive.run_dates)
 
 
@@ -202,5 +204,6 @@ def _mart(table: str, tables: ArchiveTables, warehouse: Warehouse) -> DataFrame:
 
 
 def _snapshots(table: str, tables: ArchiveTables, warehouse: Warehouse) -> DataFrame:
-    warehouse.replace_slices(table, tables[table], SNAPSHOT_DATE)
+    with staged(tables) as shared:
+        warehouse.replace_slices(table, shared[table], SNAPSHOT_DATE)
     return warehouse.read(table).drop("_updated_at")

@@ -9,6 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import sift
+from tallyhouse.storage.scratch import materialize
+
 SINCE, UNTIL = "_since", "_until"
 
 
@@ -40,6 +43,11 @@ def group_to_latest(
     return grouped.select(*keys, "_latest.*", *counts)
 
 
+def split_contested(stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share their key with another, and those that surely do not. Only keys are shuffled."""
+    return sift(stored, materialize(stored.groupBy(key).count().where("count > 1").select(key)))
+
+
 def with_reign(arrivals: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Say during which days each row was its key's greatest by ``order``, in one pass however many days there are.
 

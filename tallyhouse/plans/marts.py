@@ -12,9 +12,11 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.numbers import or_zero, percent, ratio, rounded, total
-from tallyhouse.operators.dedup import group_to_latest
+from tallyhouse.operators.dedup import SINCE, UNTIL, group_to_latest
 from tallyhouse.operators.joins import join_rollups, lookup
+from tallyhouse.operators.spans import lookup_during
 from tallyhouse.plans.silver import BLOCKED, DONE
 
 # A task has stalled if it used more than this share of its estimate for less than this progress.
@@ -128,12 +130,7 @@ def task_overview(
         progress: A :func:`task_progress` rollup.
     """
     project_names = projects.select("project_id", F.col("project_id").alias("_known_project"), "project_name", *by)
-    assignees = users.select(
-        F.col("user_id").alias("assigned_user_id"),
-        F.col("full_name").alias("assignee_name"),
-        F.col("department").alias("assignee_department"),
-        *by,
-    )
+    assignees = _assignees(users, by)
     if by:
         # This changes no row. It shows Spark that the keys are unique, so a plan without assignees reads no users.
         assignees = group_to_latest(assignees, ["assigned_user_id", *by], [])
@@ -142,6 +139,28 @@ def task_overview(
     return rows.withColumns(_task_figures()).select(*TASK_MART_COLUMNS, *by)
 
 
+def task_overview_spans(tasks: DataFrame, projects: DataFrame, users: DataFrame, progress: DataFrame) -> DataFrame:
+    """:func:`task_overview` of rows that hold for spans of days. A task gets a new row only when an input changes.
+
+    Args:
+        projects: Spans that cover all days, of which those before a project's first extract are not ``_known``.
+    """
+    span, known = (SINCE, UNTIL), F.when(F.col("_known"), F.col("project_id")).alias("_known_project")
+    rows = lookup_during(tasks, _assignees(users, span), ["assigned_user_id"])
+    rows = lookup_during(rows, projects.select("project_id", known, "project_name", *span), ["project_id"])
+    rows = lookup_during(rows, progress, ["task_id"]).withColumn("task_key", surrogate_key(F.col("task_id")))
+    return rows.withColumns(_task_figures()).select(*TASK_MART_COLUMNS, *span)
+
+
+def _assignees(users: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return users.select(
+        F.col("user_id").alias("assigned_user_id"),
+        F.col("full_name").alias("assignee_name"),
+        F.col("department").alias("assignee_department"),
+        *keep,
+    )
+
+
 @cache
 def _task_figures() -> dict[str, Column]:
     hours, done_pct, estimate = or_zero("actual_hours_logged"), or_zero("latest_progress_pct"), F.col("estimated_hours")

@@ -221,10 +221,12 @@ class History(ArchiveTables):
     # Entries that count on the same run dates are added up first. Only the subtotals are repeated by date.
 
     def _task_progress(self) -> DataFrame:
-        subtotals = self._counting_entries.groupBy("task_id", SINCE, UNTIL).agg(
+        return marts.task_progress(self._on_each_day(self._task_subtotals()), ["task_id", SNAPSHOT_DATE])
+
+    def _task_subtotals(self) -> DataFrame:
+        return self._counting_entries.groupBy("task_id", SINCE, UNTIL).agg(
             total("hours_worked").alias("hours_worked"), F.max("progress_pct").alias("progress_pct")
         )
-        return marts.task_progress(self._on_each_day(subtotals), ["task_id", SNAPSHOT_DATE])
 
     def _labor(self) -> DataFrame:
         users = DIM_USER.rows(self._versions(DIM_USER), self.settings)

@@ -1,10 +1,13 @@
-"""Filling gaps in the snapshot history."""
+"""Filling gaps in the snapshot history. All people, projects and entries are made up."""
 
-from datetime import date
+from datetime import date, datetime
+from unittest.mock import patch
 
 from tallyhouse.jobs import backfill, rebuild
+from tallyhouse.plans import silver
 from tallyhouse.tables import SNAPSHOTS, open_archive
-from tests.support import assert_same, queried
+from tests.feeds import entry, export, project, task, user, write_archive
+from tests.support import assert_same, queried, shuffled_rows
 
 FIRST, LAST = date(2026, 9, 12), date(2026, 9, 15)
 ALL_DAYS = "SELECT unnest([0, 7, 13, 14, 15, 16, 21]) + DATE '2026-08-30' AS run_date"
@@ -21,3 +24,23 @@ def test_missed_days_are_stored_as_if_they_had_been_run_and_only_once(spark, awk
     lacked = backfill.backfill_snapshots(open_archive(spark, awkward), warehouse, FIRST, LAST)
     assert lacked == dict.fromkeys(SNAPSHOTS, [])
     assert list(map(warehouse.slice_files, SNAPSHOTS)) == files
+
+
+def test_a_long_range_takes_one_parse_and_shuffles_no_task_once_per_day(spark, warehouse, tmp_path):
+    archive = write_archive(
+        tmp_path / "archive",
+        user_extracts=[user(1, extract_date=date(2026, 9, 6))],
+        project_extracts=[project("P1", extract_date=date(2026, 9, 13))],
+        task_extracts=[task(f"T{number}", extract_date=date(2026, 8, 30)) for number in range(50)],
+        time_exports=[
+            export("a.json", [entry("e1"), entry("e2", date="2026-09-08")], landed_at=datetime(2026, 9, 3)),
+            export("b.json", [entry("e1", task_id="T2")], landed_at=datetime(2026, 9, 5)),
+        ],
+    )
+    with shuffled_rows("task_name") as counts, patch.object(silver, "raw_entries", wraps=silver.raw_entries) as parse:
+        rebuild.snapshot_backfill(spark, archive, warehouse)
+    every_day = "SELECT unnest(range(22))::INT + DATE '2026-08-30' AS run_date"
+    for table in SNAPSHOTS:
+        assert_same(warehouse.read(table).drop("_updated_at"), queried(archive, f"FROM {table}", run_dates=every_day))
+    assert parse.call_count == 1
+    assert sum(counts) < 50 * 22

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_key
 from tallyhouse.jobs.serving import refresh_dashboards
-from tallyhouse.operators.dedup import latest_per_key
-from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.pruning import near_ids
+from tallyhouse.operators.dedup import group_to_latest, latest_per_key, split_contested
+from tallyhouse.operators.joins import union_all, with_keys, without_keys
+from tallyhouse.operators.pruning import in_small_tasks, near_ids
 from tallyhouse.operators.quality import PASSED, has_outcome, route_counts
 from tallyhouse.plans.silver import COPIES, ENTITIES, ENTRIES, QUARANTINE, Entity
 from tallyhouse.reports.dashboards import quarantine_audit
@@ -59,16 +59,23 @@ def refresh_silver(
         if entity is ENTRIES and is_own_bronze and BATCH in bronze.columns:
             merge_entries(warehouse, source.settings, anew)
             return _entry_routing(warehouse)
-        return refresh_entity(entity, bronze, warehouse, source.settings)
+        return refresh_entity(entity, bronze, warehouse, source.settings, is_own_bronze and entity is not ENTRIES)
 
     routing = side_by_side(warehouse.spark, [partial(refresh, entity) for entity in entities])
     refresh_dashboards(warehouse, [quarantine_audit])
     return routing
 
 
-def refresh_entity(entity: Entity, bronze: DataFrame, warehouse: Warehouse, settings: Settings) -> Routing:
-    """Replace the entity's Silver table and its slice of the quarantine. Bronze is parsed and shuffled once."""
-    with cached(entity.judge(entity.counted_survivors(bronze), settings)) as judged:
+def refresh_entity(
+    entity: Entity, bronze: DataFrame, warehouse: Warehouse, settings: Settings, cheap_to_read: bool = False
+) -> Routing:
+    """Replace the entity's Silver table and its slice of the quarantine. Bronze is parsed and shuffled once.
+
+    Args:
+        cheap_to_read: Read Bronze several times instead, to shuffle only the records that have several copies.
+    """
+    survivors = _survivors_in_place(entity, bronze) if cheap_to_read else entity.counted_survivors(bronze)
+    with cached(entity.judge(survivors, settings)) as judged:
         routing = Routing(entity.name, **route_counts(judged, COPIES).first().asDict())
         silver = entity.passed(judged).withColumn("_transformed_at", F.lit(settings.started_at))
         writes = [
@@ -95,16 +102,14 @@ def merge_entries(warehouse: Warehouse, settings: Settings, anew: bool = False)
     unmerged = changed_slices(warehouse, ENTRIES.bronze_table, table, anew=not resumes)
     with scratch_scope(warehouse.spark), unmerged as batches:
         exports = warehouse.read(ENTRIES.bronze_table).where(F.col(BATCH).isin(batches))
-        arrivals = materialize(ENTRIES.counted_survivors(exports, [BATCH]))
-        contenders = arrivals.select(*_COPY_COLUMNS)
+        arrivals = materialize(ENTRIES.clean(exports, [BATCH]))
         if resumes:
-            judged = _contest(contenders, warehouse, settings)
+            judged = _contest(arrivals.select(*_COPY_COLUMNS), warehouse, settings)
         else:
-            judged = materialize(ENTRIES.judge(latest_per_key(contenders, [ENTRIES.key], ENTRIES.precedence), settings))
-            warehouse.replace(table, _by_week(_as_silver(judged, settings)), sliced_by=WEEK)
+            judged = _start_over(arrivals.drop(BATCH), warehouse, settings)
 
         withheld = judged.where(~has_outcome(PASSED)).select(*_COPY_COLUMNS, "outcome").hint("rebalance")
-        sizes = arrivals.groupBy(BATCH).agg(F.sum(COPIES).alias(COPIES))
+        sizes = arrivals.groupBy(BATCH).agg(F.count("*").alias(COPIES))
         notes = [
             partial(warehouse.replace, _WITHHELD, withheld),
             partial(warehouse.upsert, _BATCH_SIZES, sizes, [BATCH]),
@@ -120,6 +125,12 @@ def replace_rejects(entity: Entity, judged: DataFrame, warehouse: Warehouse, set
     warehouse.replace_slice(QUARANTINE, rejects, "source_table", entity.source_label)
 
 
+def _survivors_in_place(entity: Entity, bronze: DataFrame) -> DataFrame:
+    contested, single = split_contested(entity.clean(bronze), entity.key)
+    winners = group_to_latest(contested, [entity.key], entity.precedence, count_as=COPIES)
+    return winners.unionByName(single.withColumn(COPIES, F.lit(1)))
+
+
 def _can_resume(warehouse: Warehouse, today: date) -> bool:
     """Whether the stored entries come from merges, and none is dated ahead, as after a run for a later day."""
     if not warehouse.exists(ENTRIES.silver_table):
@@ -129,11 +140,20 @@ def _can_resume(warehouse: Warehouse, today: date) -> bool:
     return WEEK in silver.columns and silver.where(ahead).isEmpty()
 
 
+def _start_over(copies: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Store the outcome of all copies, of which only those with a rival are shuffled. Gives the judged winners."""
+    contested, single = split_contested(copies, ENTRIES.key)
+    winners = materialize(latest_per_key(contested, [ENTRIES.key], ENTRIES.precedence))
+    judged = [ENTRIES.judge(rows, settings) for rows in (single, winners)]
+    warehouse.replace(ENTRIES.silver_table, _by_week(*(_as_silver(rows, settings) for rows in judged)), sliced_by=WEEK)
+    return union_all(judged)
+
+
 def _contest(arrivals: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Set new and withheld copies against the stored entries, and store the outcome. Gives the judged winners."""
     key, silver = ENTRIES.key, warehouse.read(ENTRIES.silver_table)
     withheld = [warehouse.read(_WITHHELD).drop("outcome")] if warehouse.exists(_WITHHELD) else []
-    holders = materialize(lookup(silver.where(near_ids(arrivals, key)), arrivals.select(key), key, "left_semi"))
+    holders = materialize(with_keys(silver.where(near_ids(arrivals, key)), arrivals.select(key)))
 
     # A stored copy beats an equal one that is offered again, since only it has a week.
     winners = latest_per_key(union_all([holders, arrivals, *withheld]), [key], [*ENTRIES.precedence, WEEK])
@@ -144,16 +164,16 @@ def _contest(arrivals: DataFrame, warehouse: Warehouse, settings: Settings) -> D
     if weeks:
         # A released entry is no holder, yet a merge that was stopped may have stored it already.
         decided = holders.select(key).union(added.select(key))
-        unchallenged = lookup(silver.where(F.col(WEEK).isin(weeks)), decided, key, "left_anti")
+        unchallenged = without_keys(in_small_tasks(silver, WEEK, weeks), decided)
         confirmed = judged.where(has_outcome(PASSED) & F.col(WEEK).isin(weeks)).select(*silver.columns)
-        entries = _by_week(union_all([unchallenged, confirmed, added]))
+        entries = _by_week(unchallenged, union_all([confirmed, added]))
         warehouse.replace_slices(ENTRIES.silver_table, entries, WEEK, weeks)
     return judged
 
 
-def _by_week(entries: DataFrame) -> DataFrame:
-    """Lay entries out for writing: few files a week, each sorted by id."""
-    return entries.hint("rebalance", F.col(WEEK)).sortWithinPartitions(WEEK, ENTRIES.key)
+def _by_week(bulk: DataFrame, scattered: DataFrame) -> DataFrame:
+    """Lay entries out in files sorted by id. The bulk stays in the tasks that read it; the rest is gathered by week."""
+    return union_all([bulk, scattered.hint("rebalance", F.col(WEEK))]).sortWithinPartitions(WEEK, ENTRIES.key)
 
 
 def _as_silver(judged: DataFrame, settings: Settings) -> DataFrame:

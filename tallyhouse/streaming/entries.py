@@ -18,7 +18,7 @@ from tallyhouse.functions.numbers import MILLION, millionths, total
 from tallyhouse.jobs.bronze import append_files
 from tallyhouse.jobs.serving import refresh_dashboards
 from tallyhouse.jobs.silver import merge_entries
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sift
 from tallyhouse.operators.ordered import in_blocks, running_totals
 from tallyhouse.operators.pruning import near_ids
 from tallyhouse.plans.facts import priced_entries
@@ -97,7 +97,8 @@ def overrun_alerts(days: DataFrame, entries: DataFrame, tasks: DataFrame) -> Dat
         .where((F.col("before") <= estimate) & (F.col("before") + F.col("hours") > estimate))
     )
     weeks = [week for (week,) in crossing_days.select(WEEK).distinct().collect()]
-    candidates = entries.where(F.col(WEEK).isin(weeks)).select(*day, "entry_id", "hours_worked")
+    of_weeks = entries.where(F.col(WEEK).isin(weeks)).select(*day, "entry_id", "hours_worked")
+    candidates, _ = sift(of_weeks, crossing_days.select(*day))
     in_order = in_blocks(lookup(candidates, crossing_days, day, "inner"), ["task_id"], ["entry_id"])
     return (
         running_totals(in_order, ["task_id"], ["entry_id"], {"that_day": millionths("hours_worked")})
@@ -141,7 +142,7 @@ def _refresh_alerts(tables: Tables, warehouse: Warehouse, anew: bool) -> None:
         fresh = materialize(task_days(entries.where(F.col(WEEK).isin(weeks))))
         warehouse.extend(_TASK_DAYS, fresh.schema, sliced_by=WEEK)
         both = fresh.unionByName(warehouse.read(_TASK_DAYS).where(F.col(WEEK).isin(weeks)))
-        differing = both.groupBy(*both.columns).count().where("count = 1")
+        differing = both.groupBy(*both.columns).count().where("count = 1") if warehouse.slices(_TASK_DAYS) else fresh
         touched = backlog.add((tables["dim_task"] if anew else differing).select("task_id"))
         laid_out = fresh.hint("rebalance", F.col(WEEK)).sortWithinPartitions(WEEK, "task_id")
         warehouse.replace_slices(_TASK_DAYS, laid_out, WEEK, weeks)

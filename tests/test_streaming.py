@@ -19,7 +19,7 @@ from tallyhouse.streaming import entries, monitor, sidecars
 from tallyhouse.streaming.drain import BATCH
 from tallyhouse.tables import WEEK, open_archive
 from tests.feeds import TODAY, awkward_tables, entry, export, write_rows
-from tests.support import assert_same, queried, rows_of, stated
+from tests.support import assert_same, configured, queried, rows_of, shuffled_rows, stated
 
 TABLES = awkward_tables(seed=1)
 VIEWS = (entries.WEEKLY_LABOR, entries.OVERRUN_ALERTS)
@@ -83,6 +83,18 @@ def test_a_batch_that_failed_halfway_still_withdraws_its_alert(warehouse, send):
     assert rows_of(warehouse.read("silver_timetracking").select("entry_id", "hours_worked")) == [("e1", 7), ("e2", 3)]
 
 
+def test_only_the_entries_of_crossing_days_are_shuffled(spark, warehouse):
+    ids = "concat('e', id) AS entry_id", "concat('T', id) AS task_id"
+    work = "DATE '2026-09-01' AS work_date", f"20260831 AS {WEEK}", "if(id = 7, 11D, 1D) AS hours_worked"
+    warehouse.replace("logged", spark.range(300).selectExpr(*ids, *work))
+    logged = warehouse.read("logged")
+    tasks = logged.selectExpr("task_id", "10 AS estimated_hours")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows("entry_id") as counts:
+        alerts = entries.overrun_alerts(entries.task_days(logged), logged, tasks)
+    assert rows_of(alerts) == [("T7", 10, 11, "e7", date(2026, 9, 1))]
+    assert sum(counts) < 10
+
+
 def test_work_dated_ahead_is_released_once_its_day_has_come(warehouse, send):
     send("a", entry("e1", date="2026-09-02"), today=date(2026, 9, 1))
     assert rows_of(warehouse.read(QUARANTINE).select("issue_reason")) == [("Future work_date",)]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import backfill, bronze, gold, silver
+from tallyhouse.operators.pruning import in_small_tasks
 from tallyhouse.plans.dimensions import DIM_PROJECT, DIM_TASK, DIM_USER, DIMENSIONS, Dimension
 from tallyhouse.plans.silver import DOCUMENTS, ENTITIES, ENTRIES, EXPENSES, PROJECTS, QUARANTINE, TASKS, USERS, Entity
 from tallyhouse.session import side_by_side
@@ -205,5 +206,8 @@ def _mart(table: str, tables: ArchiveTables, warehouse: Warehouse) -> DataFrame:
 
 def _snapshots(table: str, tables: ArchiveTables, warehouse: Warehouse) -> DataFrame:
     with staged(tables) as shared:
-        warehouse.replace_slices(table, shared[table], SNAPSHOT_DATE)
+        rows = shared[table]
+        if table == "fact_task_snapshot":
+            rows = in_small_tasks(rows, SNAPSHOT_DATE, shared.history.days)
+        warehouse.replace_slices(table, rows, SNAPSHOT_DATE)
     return warehouse.read(table).drop("_updated_at")

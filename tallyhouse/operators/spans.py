@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +15,10 @@ from tallyhouse.operators.joins import lookup
 
 def only_changes(versions: DataFrame, key: str, order: str) -> DataFrame:
     """Leave out each version that differs from its key's preceding one in nothing but ``order``."""
-    values = F.struct(*(name for name in versions.columns if name not in (key, order)))
-    repeats = values.eqNullSafe(F.lag(values).over(Window.partitionBy(key).orderBy(order)))
+    in_order = Window.partitionBy(key).orderBy(order)
+    # Compared as one struct, the values would be shuffled twice: as columns and inside it.
+    alike = (F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in versions.drop(key, order).columns)
+    repeats = reduce(operator.and_, alike, F.row_number().over(in_order) > 1)
     return versions.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
 
 

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from datetime import date
 from threading import Lock
-from typing import Any, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import SINCE, UNTIL, latest_per_key, split_contested, with_reign
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.dedup import SINCE, UNTIL, contested_keys, latest_per_key, with_reign
+from tallyhouse.operators.joins import sift, union_all
 from tallyhouse.operators.spans import cut_alike, only_changes
-from tallyhouse.plans import marts
+from tallyhouse.plans import facts, marts
 from tallyhouse.plans.dimensions import DIM_PROJECT, DIM_TASK, DIM_USER, Dimension
-from tallyhouse.plans.silver import ENTRIES, Entity
+from tallyhouse.plans.silver import DOCUMENTS, ENTRIES, Entity
 from tallyhouse.settings import Settings
+from tallyhouse.sources import schemas
 from tallyhouse.sources.archive import Archive
 from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.tables import ArchiveTables, History
@@ -38,11 +40,21 @@ class _Results:
                 self._results[name] = work()
             return self._results[name]
 
+    def stored(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
+        return self.once(name, lambda: materialize(plan()))
+
+
+class _Copies(NamedTuple):
+    """The cleaned copies of an entity's records, and the keys under which several of them compete."""
+
+    rows: DataFrame
+    contested: DataFrame
+
 
 class StagedTables(ArchiveTables):
-    """Keeps the parsed time entries, the changes of the dimensions and the task mart as scratch data.
+    """Keeps the parsed time entries, the changes of the dimensions and the marts as scratch data.
 
-    The entries' free text is left out.
+    Only records that have several copies are shuffled to choose one. The entries' free text is left out.
     """
 
     def __init__(self, archive: Archive, settings: Settings | None = None):
@@ -53,34 +65,86 @@ class StagedTables(ArchiveTables):
     def history(self) -> History:
         return self._results.once("history", lambda: StagedHistory(self, self.archive.run_dates))
 
-    def judged(self, entity: Entity) -> DataFrame:
-        if entity is not ENTRIES:
-            return super().judged(entity)
-        contested, single = (copies.drop("_landed_at") for copies in self.entry_copies())
-        winners = latest_per_key(contested, [entity.key], entity.precedence)
-        return entity.judge(single.unionByName(winners), self.settings)
-
-    def entry_copies(self) -> tuple[DataFrame, DataFrame]:
-        """The cleaned copies of all time entries with their ``_landed_at``, as :func:`split_contested` gives them."""
+    def with_files(self, exports: DataFrame, sidecars: DataFrame) -> StagedTables:
+        """The tables once these files have landed too. They build on this scratch data and parse only the new files."""
+        return _WithLaterFiles(self, exports, sidecars)
 
-        def parse() -> tuple[DataFrame, DataFrame]:
-            copies = ENTRIES.clean(self.archive.time_exports, ["_landed_at"]).drop(*ENTRIES.free_text)
-            return split_contested(materialize(copies), ENTRIES.key)
+    def judged(self, entity: Entity) -> DataFrame:
+        survivors = self._survivors(entity)
+        if entity.name in schemas.EXTRACTS:
+            newest = self.archive.extracts(entity.name).agg(F.max("extract_date")).scalar()
+            survivors = survivors.where(F.col("extract_date") == newest).drop("extract_date")
+        return entity.judge(survivors, self.settings)
 
-        return self._results.once("entries", parse)
+    def copies(self, entity: Entity) -> tuple[DataFrame, DataFrame]:
+        """The cleaned copies that may have a rival and those that have none, with their extract's date or arrival."""
+        return sift(*self._cleaned(entity))
 
     def changes(self, dimension: Dimension) -> DataFrame:
         """Those of the :meth:`Dimension.versions` that differ from the one before."""
 
         def find() -> DataFrame:
-            versions = dimension.versions(self.archive.extracts(dimension.entity.name), self.settings)
-            return materialize(only_changes(versions, dimension.entity.key, "extract_date"))
+            entity = dimension.entity
+            versions = entity.passed(entity.judge(self._survivors(entity), self.settings), ["extract_date"])
+            return only_changes(versions, entity.key, "extract_date")
 
-        return self._results.once(dimension.table, find)
+        return self._results.stored(f"changes of {dimension.table}", find)
+
+    def _cleaned(self, entity: Entity) -> _Copies:
+        return self._results.once(f"copies of {entity.name}", lambda: self._clean(entity))
+
+    def _clean(self, entity: Entity) -> _Copies:
+        if entity.name in schemas.EXTRACTS:
+            rows = entity.clean(self.archive.extracts(entity.name), ["extract_date"])
+        else:
+            rows = _copies_in(self[entity.bronze_table], entity)
+        return _Copies(rows, contested_keys(rows, _rivals_by(entity)))
+
+    def _survivors(self, entity: Entity) -> DataFrame:
+        def choose() -> DataFrame:
+            contested, single = (rows.drop("_landed_at") for rows in self.copies(entity))
+            winners = latest_per_key(contested, _rivals_by(entity), entity.precedence)
+            return single.unionByName(_for_rereading(winners, entity))
+
+        return self._results.once(f"survivors of {entity.name}", choose)
+
+    def _dimension(self, dimension: Dimension) -> DataFrame:
+        rows = dimension.newest_of(self.changes(dimension), self.settings)
+        # Tasks meet their progress where they are grouped. Stored, the others can be broadcast up to a larger size.
+        return rows if dimension is DIM_TASK else self._results.stored(dimension.table, lambda: rows)
+
+    def _labor(self) -> DataFrame:
+        rates = facts.stored_rates(self["dim_user"])
+        return facts.priced_entries(self[ENTRIES.silver_table], rates, self.settings.rate_card)
 
     def _task_mart(self) -> DataFrame:
-        plan = super()._task_mart
-        return self._results.once("tasks", lambda: materialize(plan()))
+        return self._results.stored("task mart", super()._task_mart)
+
+    def _project_mart(self) -> DataFrame:
+        return self._results.stored("project mart", super()._project_mart)
+
+
+class _WithLaterFiles(StagedTables):
+    """Staged tables with the extracts and files of earlier ones, and more files."""
+
+    def __init__(self, earlier: StagedTables, exports: DataFrame, sidecars: DataFrame):
+        archive = copy(earlier.archive)
+        archive.time_exports = archive.time_exports.unionByName(exports)
+        archive.sidecars = archive.sidecars.unionByName(sidecars)
+        super().__init__(archive, earlier.settings)
+        self._earlier, self._files = earlier, {ENTRIES.bronze_table: exports, DOCUMENTS.bronze_table: sidecars}
+
+    def changes(self, dimension: Dimension) -> DataFrame:
+        return self._earlier.changes(dimension)
+
+    def _clean(self, entity: Entity) -> _Copies:
+        known = self._earlier._cleaned(entity)
+        if entity.bronze_table not in self._files:
+            return known
+        added = _copies_in(self._files[entity.bronze_table], entity)
+        challenged, _ = sift(known.rows, added.select(entity.key))
+        contested = contested_keys(challenged.unionByName(added), [entity.key])
+        return _Copies(known.rows.unionByName(added), known.contested.union(contested))
 
 
 class StagedHistory(History):
@@ -91,15 +155,18 @@ class StagedHistory(History):
         self._tables, self._results = tables, _Results()
 
     def _reigns(self, entity: Entity) -> DataFrame:
-        if entity is not ENTRIES:
-            return super()._reigns(entity)
-        return self._results.once("entries", self._entry_reigns)
+        def find() -> DataFrame:
+            since, key, order = self._day_number("_landed_at"), entity.key, entity.precedence
+            copies = self._tables.copies(entity)
+            contested, single = (rows.withColumn(SINCE, since).drop("_landed_at") for rows in copies)
+            decided = with_reign(latest_per_key(contested, [key, SINCE], order), key, order)
+            return union_all([_for_rereading(decided, entity), single.dropna(subset=SINCE)])
 
-    def _entry_reigns(self) -> DataFrame:
-        since, key, order = self._day_number("_landed_at"), ENTRIES.key, ENTRIES.precedence
-        contested, single = (rows.withColumn(SINCE, since).drop("_landed_at") for rows in self._tables.entry_copies())
-        decided = materialize(with_reign(latest_per_key(contested, [key, SINCE], order), key, order))
-        return union_all([decided, single.dropna(subset=SINCE)])
+        return self._results.once(f"reigns of {entity.name}", find)
+
+    def _rate_periods(self) -> DataFrame:
+        """Stored, they are so small that Spark need not shuffle the entries to price them."""
+        return self._results.stored("rates", super()._rate_periods)
 
     def _versions(self, dimension: Dimension) -> DataFrame:
         return self._tables.changes(dimension).withColumn(SINCE, self._day_number("extract_date"))
@@ -121,7 +188,7 @@ class StagedHistory(History):
         versions, key = self._versions(dimension), dimension.entity.key
         blanks = versions.select(key, F.lit(1).alias(SINCE))
         reigns = with_reign(union_all([versions, blanks]), key, ["extract_date"])
-        return reigns.withColumn("_known", F.col("extract_date").isNotNull())
+        return materialize(reigns.withColumn("_known", F.col("extract_date").isNotNull()))
 
 
 @contextmanager
@@ -132,3 +199,17 @@ def staged(tables: ArchiveTables) -> Iterator[StagedTables]:
     else:
         with scratch_scope(tables.spark):
             yield StagedTables(tables.archive, tables.settings)
+
+
+def _rivals_by(entity: Entity) -> list[str]:
+    """What competing copies have in common. Each extract stands on its own."""
+    return [entity.key, "extract_date"] if entity.name in schemas.EXTRACTS else [entity.key]
+
+
+def _copies_in(files: DataFrame, entity: Entity) -> DataFrame:
+    return _for_rereading(entity.clean(files, ["_landed_at"]).drop(*entity.free_text), entity)
+
+
+def _for_rereading(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Store rows of time entries, which are costly to parse and serve several tables. Others are simply read again."""
+    return materialize(rows) if entity is ENTRIES else rows
